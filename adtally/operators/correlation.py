@@ -22,11 +22,12 @@ HEATMAP_COLUMNS = ("clicks", "impressions", "roi", "acquisition_cost", "ctr")
 def pearson(a: str, b: str) -> Column:
     """The correlation over the rows that have both values; null if either column is constant among them.
 
-    ``corr`` alone fails on a constant column, or returns noise when rounding leaves a trace of variance. Comparing
-    the extremes tells for certain.
+    The built-in ``corr`` fails on a constant column, or returns noise when rounding leaves a trace of variance.
+    Comparing the extremes tells for certain.
     """
-    varies = [f"min({x}) FILTER (WHERE {y} IS NOT NULL) < max({x}) FILTER (WHERE {y} IS NOT NULL)" for x, y in ((a, b), (b, a))]
-    return F.expr(f"CASE WHEN {' AND '.join(varies)} THEN greatest(-1D, least(1D, corr({a}, {b}))) END")
+    x, y = f"if({b} IS NULL, NULL, {a})", f"if({a} IS NULL, NULL, {b})"
+    coefficient = "1D" if a == b else f"try_divide(covar_pop({a}, {b}), sqrt(var_pop({x}) * var_pop({y})))"
+    return F.expr(f"if(min({x}) < max({x}) AND min({y}) < max({y}), greatest(-1D, least(1D, {coefficient})), NULL)")
 
 
 def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -50,7 +50,7 @@ def load_archives(source_folder: str, store: TableStore) -> DataFrame:
     tables = {
         STAGING: csv_files.records(parsed),
         MALFORMED_LINES: csv_files.malformed_lines(parsed),
-        DAMAGED_ARCHIVES: zip_archives.damaged_archives(blocks),
+        DAMAGED_ARCHIVES: zip_archives.damaged_archives(blocks, source_folder),
     }
     store.publish(store.write_all(tables))
     return store.table(STAGING)

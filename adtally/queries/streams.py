@@ -10,17 +10,17 @@ from adtally.sources.landing import land_csv_files
 from adtally.sources.scratch import new_folder
 from adtally.sources.tables import stream_table
 from adtally.streaming import ingest, kpis, last_click, monitoring
+from adtally.streaming.runner import StreamJob
 
 
-def _new_store(spark: SparkSession) -> IncrementalStore:
-    return IncrementalStore(spark, new_folder(spark, "stream"))
+def _caught_up(spark: SparkSession, job: StreamJob) -> IncrementalStore:
+    return job.catch_up(IncrementalStore(spark, new_folder(spark, "stream")))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the typed campaign table current as CSV files arrive, setting bad lines and records aside."""
-    store = _new_store(spark)
-    ingest.ingest_csv(stream_lines(spark, land_csv_files(spark, data_dir)), store).awaitTermination()
-    return store.table(CAMPAIGN_TABLE)
+    job = ingest.ingest_csv(stream_lines(spark, land_csv_files(spark, data_dir)))
+    return _caught_up(spark, job).table(CAMPAIGN_TABLE)
 
 
 STREAM_CSV_INGEST_SQL = f"SELECT * FROM {sql.cleaned(sql.CSV_RECORDS)}"
@@ -28,9 +28,8 @@ STREAM_CSV_INGEST_SQL = f"SELECT * FROM {sql.cleaned(sql.CSV_RECORDS)}"
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each channel's monthly KPIs current as campaigns are appended."""
-    store = _new_store(spark)
-    kpis.track_monthly_kpis(stream_table(spark, data_dir, "campaigns"), store).awaitTermination()
-    return store.table(kpis.MONTHLY_KPIS)
+    job = kpis.track_monthly_kpis(stream_table(spark, data_dir, "campaigns"))
+    return _caught_up(spark, job).table(kpis.MONTHLY_KPIS)
 
 
 STREAM_MONTHLY_TREND_SQL = f"""
@@ -42,9 +41,8 @@ FROM campaigns GROUP BY 1, 2
 
 def stream_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track channel KPIs over the revision feed, in which each revision replaces a campaign's earlier figures."""
-    store = _new_store(spark)
-    kpis.track_channel_kpis(stream_table(spark, data_dir, "campaign_updates"), store).awaitTermination()
-    return kpis.channel_kpis(store)
+    job = kpis.track_channel_kpis(stream_table(spark, data_dir, "campaign_updates"))
+    return kpis.channel_kpis(_caught_up(spark, job))
 
 
 STREAM_CHANNEL_KPIS_SQL = f"""
@@ -55,9 +53,8 @@ FROM {sql.LATEST_UPDATES} GROUP BY 1
 
 def stream_daily_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the revision feed's volume and quality by day, despite redeliveries and late rows."""
-    store = _new_store(spark)
-    monitoring.monitor_feed(stream_table(spark, data_dir, "campaign_updates"), store).awaitTermination()
-    return store.table(monitoring.DAILY_COUNTS)
+    job = monitoring.monitor_feed(stream_table(spark, data_dir, "campaign_updates"))
+    return _caught_up(spark, job).table(monitoring.DAILY_COUNTS)
 
 
 STREAM_DAILY_FEED_MONITOR_SQL = f"""
@@ -70,9 +67,8 @@ FROM (SELECT DISTINCT * FROM campaign_updates) GROUP BY 1
 
 def stream_roi_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a revision lowers a campaign's ROI by a full point or more."""
-    store = _new_store(spark)
-    monitoring.alert_on_roi_drops(stream_table(spark, data_dir, "campaign_updates"), store).awaitTermination()
-    return store.table(monitoring.ALERTS)
+    job = monitoring.alert_on_roi_drops(stream_table(spark, data_dir, "campaign_updates"))
+    return _caught_up(spark, job).table(monitoring.ALERTS)
 
 
 STREAM_ROI_DROP_ALERTS_SQL = f"""
@@ -85,10 +81,9 @@ QUALIFY previous_roi - roi >= 1
 
 def stream_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each conversion to its visitor's last click while both feeds keep arriving."""
-    store = _new_store(spark)
     touchpoints, conversions = stream_table(spark, data_dir, "touchpoints"), stream_table(spark, data_dir, "conversions")
-    last_click.match_last_clicks(touchpoints, conversions, store).awaitTermination()
-    return last_click.matches(store)
+    job = last_click.match_last_clicks(touchpoints, conversions)
+    return last_click.matches(_caught_up(spark, job))
 
 
 STREAM_LAST_CLICK_SQL = """

@@ -79,3 +79,8 @@ def records(parsed: DataFrame) -> DataFrame:
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The lines with a wrong number of fields, as written and with their origin."""
     return parsed.where(~F.col("is_record")).drop(*CAMPAIGN_COLUMNS, "is_record")
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-formed records of the folder's CSV files."""
+    return records(parse_by_position(read_lines(spark, folder)))

@@ -32,6 +32,9 @@ BLOCK_BYTES = 1024 * 1024
 # Larger archives are not loaded into a row; the task seeks through the file instead.
 IN_MEMORY_BYTES = 64 * 1024 * 1024
 
+# zipfile looks for a trailer up to this far before the end, and only memory tolerates a seek before the start.
+_TRAILER_BYTES = 98
+
 # Header names, in lower case, that differ from the name of their column.
 HEADER_ALIASES = {"campaign_date": "date"}
 
@@ -52,18 +55,28 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFErro
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+
+
 def read_blocks(spark: SparkSession, folder: str, in_memory_bytes: int = IN_MEMORY_BYTES) -> DataFrame:
     """The CSV members of the folder's archives in blocks of whole lines, and one row for each damaged archive."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    small = files.where(F.col("length") <= in_memory_bytes).select(file_id(), "path", "content")
-    large = files.where(F.col("length") > in_memory_bytes).select(file_id(), "path")
+    files, limit = _archives(spark, folder), max(in_memory_bytes, _TRAILER_BYTES)
+    small = files.where(F.col("length") <= limit).select(file_id(), "path", "content")
+    large = files.where(F.col("length") > limit).select(file_id(), "path")
     archives = small.unionByName(large, allowMissingColumns=True)
     return archives.mapInArrow(_inflate_batches, _BLOCKS_DDL).repartition("file_id", "member_name", "block")
 
 
-def damaged_archives(blocks: DataFrame) -> DataFrame:
-    """``file_id`` and ``damage`` of each archive that could not be read in full."""
-    return blocks.where(F.col("damage").isNotNull()).select("file_id", "damage")
+def damaged_archives(blocks: DataFrame, folder: str) -> DataFrame:
+    """``file_id`` and ``damage`` of each of the folder's archives that could not be read in full."""
+    # Spark lists a file of zero bytes but never scans it.
+    files = _archives(blocks.sparkSession, folder)
+    listed = blocks.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    paths = listed.select(F.replace("uri", F.lit(":///"), F.lit(":/")).alias("file_path"))
+    unscanned = paths.join(files.select("_metadata.file_path"), "file_path", "left_anti")
+    unreadable = blocks.where(F.col("damage").isNotNull()).select("file_id", "damage")
+    return unreadable.union(unscanned.select(file_id("file_path"), F.lit("File has no bytes")))
 
 
 def parse_by_header(blocks: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators import cleaning
 from adtally.plans.loads import CAMPAIGN_TABLE, MALFORMED_LINES, REJECTED_ROWS
@@ -14,15 +13,15 @@ from adtally.sources import csv_files
 from adtally.sources.incremental import IncrementalStore, among
 from adtally.sources.scratch import checkpointed
 from adtally.sources.store import TableFiles, Tables
-from adtally.streaming.runner import keep_current
+from adtally.streaming.runner import StreamJob
 
 
-def ingest_csv(lines: DataFrame, store: IncrementalStore, every: str | None = None) -> StreamingQuery:
+def ingest_csv(lines: DataFrame) -> StreamJob:
     """Merge a stream of CSV lines into ``campaigns``, setting aside ``malformed_lines`` and invalid ``rejected_rows``.
 
     An id keeps the least of all its rows so far, as in the batch load, so the order of the files does not matter.
     """
-    return keep_current(lines, store, _apply, every)
+    return StreamJob(lines, _apply)
 
 
 def _apply(lines: DataFrame, store: IncrementalStore) -> Tables:

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions import measures
 from adtally.functions.arithmetic import rounded_ratio
@@ -14,7 +13,7 @@ from adtally.scaling.concurrency import run_together
 from adtally.sources.incremental import IncrementalStore, among
 from adtally.sources.scratch import checkpointed
 from adtally.sources.store import Tables
-from adtally.streaming.runner import keep_current
+from adtally.streaming.runner import StreamJob
 
 MONTHLY_KPIS = "monthly_kpis"
 CHANNEL_KPIS = "channel_kpis"
@@ -24,7 +23,7 @@ _INPUTS = ("channel_used", "clicks", "impressions", "acquisition_cost", "roi")
 _FIGURES = tuple(revisions.SUMMED)
 
 
-def track_monthly_kpis(campaigns: DataFrame, store: IncrementalStore, every: str | None = None) -> StreamingQuery:
+def track_monthly_kpis(campaigns: DataFrame) -> StreamJob:
     """Keep ``monthly_kpis`` current for a stream of new campaigns. Spark's state is one row per channel and month."""
     totals = campaigns.groupBy("channel_used", month_number().alias("month_number")).agg(
         *measures.totals("num_campaigns", "total_clicks", "total_acquisition_cost", "total_roi", "n_roi")
@@ -37,20 +36,20 @@ def track_monthly_kpis(campaigns: DataFrame, store: IncrementalStore, every: str
         F.col("total_acquisition_cost").alias("monthly_cost"),
         measures.avg_roi().alias("monthly_avg_roi"),
     )
-    return keep_current(kpis, store, _merge_months, every, output_mode="update")
+    return StreamJob(kpis, _merge_months, output_mode="update")
 
 
 def _merge_months(changed: DataFrame, store: IncrementalStore) -> Tables:
     return {MONTHLY_KPIS: store.merge(MONTHLY_KPIS, changed.hint("rebalance"), ["channel_used", "campaign_month"])}
 
 
-def track_channel_kpis(updates: DataFrame, store: IncrementalStore, every: str | None = None) -> StreamingQuery:
+def track_channel_kpis(updates: DataFrame) -> StreamJob:
     """Keep ``channel_kpis`` current for a stream of revisions, in which only a campaign's latest one counts.
 
     A streaming aggregate cannot take a row back. Each batch therefore looks up the revisions that it supersedes,
     subtracts them from their channels and adds its own.
     """
-    return keep_current(updates.select("campaign_id", *revisions.REVISION_ORDER, *_INPUTS), store, _revise_channels, every)
+    return StreamJob(updates.select("campaign_id", *revisions.REVISION_ORDER, *_INPUTS), _revise_channels)
 
 
 def channel_kpis(store: IncrementalStore) -> DataFrame:

@@ -9,7 +9,6 @@ from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators.attribution import last_clicks, lookback
 from adtally.scaling.concurrency import run_together
@@ -17,7 +16,7 @@ from adtally.scaling.joins import Lookup, join_lookup, join_null_safe
 from adtally.sources.incremental import IncrementalStore, Restriction
 from adtally.sources.scratch import checkpointed
 from adtally.sources.store import Tables
-from adtally.streaming.runner import keep_current
+from adtally.streaming.runner import StreamJob
 
 CLICKS = "clicks"
 MATCHES = "last_click_matches"
@@ -26,13 +25,11 @@ _CLICK = ("visitor_id", "touched_at", "touch_id", "campaign_id", "channel_used")
 _CONVERSION = ("visitor_id", "converted_at", "conversion_id", "revenue")
 
 
-def match_last_clicks(
-    touchpoints: DataFrame, conversions: DataFrame, store: IncrementalStore, every: str | None = None
-) -> StreamingQuery:
+def match_last_clicks(touchpoints: DataFrame, conversions: DataFrame) -> StreamJob:
     """Keep ``last_click_matches`` current. A click that arrives after its conversion still counts."""
     clicks = touchpoints.where((F.col("touch_type") == "click") & F.col("visitor_id").isNotNull())
     events = clicks.select(*_CLICK).unionByName(conversions.select(*_CONVERSION), allowMissingColumns=True)
-    return keep_current(events, store, _rematch, every)
+    return StreamJob(events, _rematch)
 
 
 def matches(store: IncrementalStore) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators import revisions
 from adtally.operators.cleaning import all_present, drop_lacking_required
@@ -14,7 +13,7 @@ from adtally.scaling.joins import Lookup, join_lookup
 from adtally.sources.incremental import DELETED, IncrementalStore, among
 from adtally.sources.scratch import checkpointed
 from adtally.sources.store import Tables
-from adtally.streaming.runner import keep_current
+from adtally.streaming.runner import StreamJob
 
 DAILY_COUNTS = "daily_counts"
 COUNTED = "counted"
@@ -28,7 +27,7 @@ _ITEM = ("update_day", "is_update", "id")
 _HISTORY = (*revisions.REVISION_ORDER, "roi")
 
 
-def monitor_feed(updates: DataFrame, store: IncrementalStore, every: str | None = None) -> StreamingQuery:
+def monitor_feed(updates: DataFrame) -> StreamJob:
     """Keep ``daily_counts`` current: by day of revision, the distinct updates and campaigns, and the late and invalid.
 
     Each row is two items to count once on its day, an update and a campaign. A batch adds only those that the table
@@ -40,7 +39,7 @@ def monitor_feed(updates: DataFrame, store: IncrementalStore, every: str | None
         "CAST(updated_at AS date) AS update_day",
         "stack(2, true, update_id, late, invalid, false, campaign_id, false, false) AS (is_update, id, late, invalid)",
     )
-    return keep_current(items.where(F.col("id").isNotNull()), store, _count_new_items, every)
+    return StreamJob(items.where(F.col("id").isNotNull()), _count_new_items)
 
 
 def _count_new_items(items: DataFrame, store: IncrementalStore) -> Tables:
@@ -57,16 +56,14 @@ def _count_new_items(items: DataFrame, store: IncrementalStore) -> Tables:
     return run_together(store.spark, writes)
 
 
-def alert_on_roi_drops(
-    updates: DataFrame, store: IncrementalStore, every: str | None = None, min_drop: Decimal = MIN_ROI_DROP
-) -> StreamingQuery:
+def alert_on_roi_drops(updates: DataFrame, min_drop: Decimal = MIN_ROI_DROP) -> StreamJob:
     """Keep ``roi_drop_alerts`` current: the revisions whose ROI is ``min_drop`` or more below the one just before.
 
     A late revision takes its place in the campaign's history, so it can also change or withdraw the alert of the
     revision after it. No other alert is touched.
     """
     usable = drop_lacking_required(updates).select("campaign_id", *_HISTORY)
-    return keep_current(usable, store, partial(_revise_alerts, min_drop=min_drop), every)
+    return StreamJob(usable, partial(_revise_alerts, min_drop=min_drop))
 
 
 def _affected_history(arrived: DataFrame, store: IncrementalStore) -> DataFrame:

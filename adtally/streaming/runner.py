@@ -5,33 +5,46 @@ campaigns, updates and clicks therefore lives in Parquet tables, which can grow,
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.sources.incremental import IncrementalStore
 from adtally.sources.store import Tables
 
-BatchStep = Callable[[DataFrame, IncrementalStore], Tables]
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream, and the ``step`` that turns one batch of it into new versions of the tables in a store.
 
-def keep_current(
-    stream: DataFrame, store: IncrementalStore, step: BatchStep, every: str | None = None, output_mode: str = "append"
-) -> StreamingQuery:
-    """Start a query that passes each batch to ``step`` and publishes the table versions that it returns.
-
-    They are published together with the batch id. A batch that stopped before that left nothing visible and is done
-    again; one that stopped after it is recognised and not applied twice. ``every`` is a trigger interval such as
-    ``1 minute``. Without it the query works off what has arrived and ends. A store serves one query.
+    The versions are published together with the batch id. A batch that stopped before that left nothing visible and
+    is done again; one that stopped after it is recognised and not applied twice. A store serves one job.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.notes.get("batch_id", -1):
-            store.publish(step(batch, store), batch_id=batch_id)
-        else:
-            # A stateful query only commits its own state when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", store.path("_checkpoint"))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(apply).start()
+    stream: DataFrame
+    step: Callable[[DataFrame, IncrementalStore], Tables]
+    output_mode: str = "append"
+
+    def start(self, store: IncrementalStore, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job. It runs a batch ``every`` so often, or by default ends once it has caught up."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            if batch_id > store.notes.get("batch_id", -1):
+                store.publish(self.step(batch, store), batch_id=batch_id)
+            else:
+                # A stateful query only commits its own state when the batch is computed.
+                batch.write.format("noop").mode("append").save()
+
+        writer = self.stream.writeStream.outputMode(self.output_mode)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", store.path("_checkpoint")).foreachBatch(apply).start()
+
+    def catch_up(self, store: IncrementalStore) -> IncrementalStore:
+        """Work off everything that has arrived and return the store. If nothing ever has, its tables are empty."""
+        self.start(store).awaitTermination()
+        if not store.tables:
+            no_rows = store.spark.createDataFrame([], self.stream.schema).where(F.lit(False))
+            store.publish(self.step(no_rows, store))
+        return store

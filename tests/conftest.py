@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from adtally.scaling.joins import BROADCAST_SETTING
 from adtally.session import build_session
-from tests.support import settings
+from tests.datasets import awkward_tables
+from tests.support import settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,13 @@ def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     too_large = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, too_large if request.param == "shuffled" else {}):
         yield request.param
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
