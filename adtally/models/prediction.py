@@ -1,44 +1,62 @@
-"""Predicting ROI with additive MLlib models.
+"""Predicting ROI with additive models.
 
-Every feature is a category: labels as they are, amounts by band. A missing value is then simply an absent feature,
-an outlier cannot pull a slope, and an unseen label adds nothing. Categories are hashed, so there is no vocabulary
-that grows with the number of companies. An L2 penalty shrinks the rare ones toward the mean.
+Every feature is a category: labels as they are, amounts by band. A missing value is then one more category, an
+outlier cannot pull a slope, and an unseen label adds nothing. MLlib fits the hashed categories, with an L2 penalty
+that shrinks the rare ones.
+
+Companies grow with the data, so they cannot be coefficients of that model. Each gets an offset afterwards, from an
+aggregate of its residuals: one penalised Newton step, which for squared error is the exact optimum.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.arithmetic import or_zero
+from adtally.scaling.joins import Lookup, join_lookup
+from adtally.schemas import LABEL_WIDTHS
+
 # Campaigns whose id is divisible by this are scored. All others train the model.
 HOLD_OUT_ONE_IN = 5
 HIGH_ROI = 5
 
-HASHED_FEATURES = 2**18
-MAX_ITERATIONS = 30
+HASHED_FEATURES = 2**15
+MAX_ITERATIONS = 25
+TOLERANCE = 1e-4
+
+# A single Newton step overshoots where the model is nearly certain, so an offset in log-odds is held within this.
+MAX_LOG_ODDS = 4
+
+
+class _Task(NamedTuple):
+    """What to learn. ``prior`` is the weight of the penalty, on the scale on which one row weighs its ``curvature``."""
 
-# How many rows of evidence the penalty weighs as much as. A yes-or-no outcome carries less than a number does.
-ROI_PRIOR_ROWS = 15.0
-HIGH_ROI_PRIOR_ROWS = 2.5
+    label: Column
+    estimator: Callable[..., Estimator]
+    estimate: Column
+    curvature: Column
+    prior: float
+    estimate_without_data: float
 
 
 def _band(column: str) -> Column:
     """Bands that each span a factor of the square root of 2."""
-    return F.floor(2 * F.log2(F.when(F.col(column) < 1, 1).otherwise(F.col(column))))
+    return F.expr(f"floor(2 * log2(if({column} < 1, 1, {column})))")
 
 
 def launch_features() -> dict[str, Column]:
-    """What is known of a campaign before it runs. Variants of a label in case or spacing share a feature."""
-    names = ["company", "campaign_type", "target_audience", "duration", "channel_used", "location", "language", "customer_segment"]
-    labels = {name: F.lower(F.trim(name)) for name in names}
+    """What is known of a campaign before it runs, apart from its company."""
     return {
-        **labels,
-        "channel_and_audience": F.concat(labels["channel_used"], F.lit("|"), labels["target_audience"]),
+        **{name: F.col(name) for name in LABEL_WIDTHS if name != "company"},
+        "channel_and_audience": F.struct("channel_used", "target_audience"),
         "season": F.month("campaign_date"),
         "cost_band": _band("acquisition_cost"),
     }
@@ -53,40 +71,43 @@ def result_features() -> dict[str, Column]:
     }
 
 
-def _score_held_out(
-    campaigns: DataFrame, features: Mapping[str, Column], label: Column, estimator: Callable[[int], Estimator]
-) -> tuple[DataFrame, bool]:
-    """The held-out campaigns with the fitted model's output columns, and whether there was anything to fit."""
-    categories = [value.cast("string").alias(name) for name, value in features.items()]
-    rows = campaigns.select("campaign_id", "roi", label.cast("double").alias("label"), *categories)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+def _score_held_out(campaigns: DataFrame, features: Mapping[str, Column], task: _Task) -> DataFrame:
+    """The held-out campaigns with the model's ``estimate`` and their company's ``offset``."""
+    categories = F.array(*[F.xxhash64(F.lit(name), value) for name, value in features.items()]).alias("categories")
+    rows = campaigns.select("campaign_id", "company", "roi", task.label.cast("double").alias("label"), categories)
+    rows = HashingTF(inputCol="categories", outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
     is_held_out = F.col("campaign_id") % HOLD_OUT_ONE_IN == 0
-    training, held_out = rows.where(~is_held_out), rows.where(is_held_out)
+    training, held_out = rows.where(~is_held_out).select("company", "label", "features"), rows.where(is_held_out)
     n_training = training.count()
     if n_training == 0:
-        return held_out, False
-    model = estimator(n_training).fit(hasher.transform(training))
-    return model.transform(hasher.transform(held_out)), True
+        return held_out.withColumns({"estimate": F.lit(task.estimate_without_data), "offset": F.lit(0.0)})
+
+    # MLlib goes over its input several times before and after it caches its own copy.
+    training.persist()
+    try:
+        penalty = task.prior / n_training
+        model = task.estimator(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(training)
+        fitted = model.transform(training).withColumn("estimate", task.estimate)
+        offset = F.sum(F.col("label") - F.col("estimate")) / (F.sum(task.curvature) + task.prior)
+        offsets = Lookup.of_query(fitted.groupBy("company").agg(offset.alias("offset")))
+    finally:
+        training.unpersist()
+    scored = model.transform(held_out).select("campaign_id", "company", "roi", task.estimate.alias("estimate"))
+    return join_lookup(scored, offsets, ["company"], "left", ["campaign_id"]).withColumn("offset", or_zero("offset"))
 
 
 def predict_roi(campaigns: DataFrame) -> DataFrame:
-    """The held-out campaigns with the ROI to expect from their set-up and results; 0 without training data."""
-
-    def ridge(n_rows: int) -> Estimator:
-        return LinearRegression(regParam=ROI_PRIOR_ROWS / n_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
-
-    scored, fitted = _score_held_out(campaigns, launch_features() | result_features(), F.col("roi"), ridge)
-    return scored.select("campaign_id", "roi", (F.col("prediction") if fitted else F.lit(0.0)).alias("predicted_roi"))
+    """The held-out campaigns with the ROI to expect from their set-up and results."""
+    task = _Task(F.col("roi"), LinearRegression, F.col("prediction"), F.lit(1.0), prior=8.0, estimate_without_data=0.0)
+    scored = _score_held_out(campaigns, launch_features() | result_features(), task)
+    return scored.selectExpr("campaign_id", "roi", "estimate + offset AS predicted_roi")
 
 
 def classify_high_roi(campaigns: DataFrame, threshold: float = HIGH_ROI) -> DataFrame:
-    """The held-out campaigns with their chance, judged before launch, of reaching ``threshold``; 0.5 without data."""
-
-    def logistic(n_rows: int) -> Estimator:
-        penalty = HIGH_ROI_PRIOR_ROWS / n_rows
-        return LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
-
-    is_high = F.col("roi") >= threshold
-    scored, fitted = _score_held_out(campaigns, launch_features(), is_high, logistic)
-    probability = vector_to_array(F.col("probability"))[1] if fitted else F.lit(0.5)
-    return scored.select("campaign_id", is_high.alias("is_high_roi"), probability.alias("probability"))
+    """The held-out campaigns with their chance, judged before launch, of an ROI of at least ``threshold``."""
+    is_high, chance = F.col("roi") >= threshold, F.col("estimate")
+    logistic, estimate = partial(LogisticRegression, family="binomial"), vector_to_array(F.col("probability"))[1]
+    task = _Task(is_high, logistic, estimate, chance * (1 - chance), prior=2.0, estimate_without_data=0.5)
+    odds_for = chance * F.expr(f"exp(greatest(-{MAX_LOG_ODDS}, least({MAX_LOG_ODDS}, offset)))")
+    probability = (odds_for / (odds_for + (1 - chance))).alias("probability")
+    return _score_held_out(campaigns, launch_features(), task).select("campaign_id", is_high.alias("is_high_roi"), probability)

@@ -23,12 +23,14 @@ COLLINEAR = 1e-11
 def roi_regression(campaigns: DataFrame, features: Sequence[str] = FEATURES, target: str = "roi") -> DataFrame:
     """One row per term, the intercept first. Coefficients and ``r_squared`` are null if the fit is not unique."""
     columns = [*features, target]
-    numbers = campaigns.where(all_present(columns)).select(*[F.col(name).cast("double") for name in columns])
-    moments = numbers.agg(
-        F.count("*").alias("n"),
-        F.array(*[F.avg(name) for name in columns]).alias("means"),
-        F.array(*[F.min(name) < F.max(name) for name in columns]).alias("varies"),
-        F.array(*[F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2)]).alias("covariances"),
+    numbers = campaigns.where(all_present(columns)).selectExpr(*[f"double({name}) AS {name}" for name in columns])
+    # The lightest aggregates are used, since Spark generates no code for more than 100 running values.
+    products = [f"var_pop({a})" if a == b else f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(columns, 2)]
+    moments = numbers.selectExpr(
+        "count(1) AS n",
+        f"array({', '.join(f'sum({name}) / count(1)' for name in columns)}) AS means",
+        f"array({', '.join(f'min({name}) < max({name})' for name in columns)}) AS varies",
+        f"array({', '.join(products)}) AS covariances",
     ).first()
     coefficients, r_squared = _solve(moments) or ([None] * len(columns), None)
     terms = pa.table({"term": ["intercept", *features], "coefficient": pa.array(coefficients, pa.float64())})

@@ -13,7 +13,7 @@ from adtally.functions.arithmetic import rounded_ratio
 from adtally.functions.measures import avg_roi, best_roi_first
 from adtally.functions.names import fold_name
 from adtally.operators.totals import totals_by
-from adtally.scaling.quantiles import exact_quantiles
+from adtally.scaling.quantiles import group_quantiles
 from adtally.scaling.windows import SlicedWindow, rank_descending
 from adtally.schemas import MONEY_TOTAL
 from adtally.sources.scratch import checkpointed
@@ -40,12 +40,8 @@ def company_scorecard(campaigns: DataFrame) -> DataFrame:
         )
     )
     ranked = rank_descending(checkpointed(companies), [], "total_acquisition_cost", 10_000, spread_by=["company"])
-    medians = exact_quantiles(
-        named.groupBy("company", "roi").count(),
-        SlicedWindow.by_value(["company"], ["roi"], F.floor(F.col("roi") / 100)),
-        "count",
-        {"median_roi": Decimal("0.5")},
-    )
+    by_roi = SlicedWindow.by_sample(["company"], ["roi"], named)
+    medians = group_quantiles(named.groupBy("company", "roi").count(), by_roi, quantiles={"median_roi": Decimal("0.5")})
     return ranked.join(medians, "company").select(
         "company",
         "num_campaigns",

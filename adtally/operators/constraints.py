@@ -14,6 +14,14 @@ from adtally.schemas import CAMPAIGN_COLUMNS, LABEL_WIDTHS
 # The campaign columns that the fact table replaces by a key into a dimension.
 DIMENSION_COLUMNS = ("company", "channel_used", "campaign_type", "location", "campaign_date")
 
+# Keys of different types are counted together as (number, day, text), which spares turning each id into text.
+_AS_KEY_VALUE = {
+    "int": "bigint(`{}`), NULL, NULL",
+    "bigint": "`{}`, NULL, NULL",
+    "date": "NULL, `{}`, NULL",
+    "string": "NULL, NULL, string(`{}`)",
+}
+
 
 class ConstraintError(Exception):
     """Stored rows break a declared key."""
@@ -75,18 +83,27 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, Keys]) ->
     Each table is scanned once, and one aggregate counts how often each value is defined. There is no join, so a
     foreign key that most rows share costs nothing extra.
     """
+    labels = [f"{name}.{column}" for name, own in keys.items() for column in (own.primary, *own.unique)]
 
     def entries(name: str) -> DataFrame:
         primary, unique, foreign = keys[name]
         roles = [(f"{name}.{column}", column, 1) for column in (primary, *unique)]
         roles += [(f"{target}.{keys[target].primary}", column, 0) for column, target in foreign.items()]
-        stacked = ", ".join(f"'{key}', CAST(`{column}` AS string), {defines}" for key, column, defines in roles)
-        rows = tables[name].selectExpr(f"stack({len(roles)}, {stacked}) AS (key_column, value, defines)")
-        return rows.where(F.col("value").isNotNull() | (F.col("key_column") == f"{name}.{primary}"))
-
-    counts = reduce(DataFrame.union, map(entries, keys)).groupBy("key_column", "value").agg(F.sum("defines").alias("n"))
-    problem = F.when(F.col("value").isNull(), "null").when(F.col("n") > 1, "repeated").when(F.col("n") == 0, "missing")
-    return counts.select("key_column", "value", problem.alias("problem")).where(F.col("problem").isNotNull())
+        dtypes = dict(tables[name].dtypes)
+        stacked = ", ".join(
+            f"{labels.index(label)}, {_AS_KEY_VALUE.get(dtypes[column], _AS_KEY_VALUE['string']).format(column)}, {defines}"
+            for label, column, defines in roles
+        )
+        rows = tables[name].selectExpr(f"stack({len(roles)}, {stacked}) AS (key, number, day, text, defines)")
+        return rows.where(f"number IS NOT NULL OR day IS NOT NULL OR text IS NOT NULL OR key = {labels.index(roles[0][0])}")
+
+    counts = reduce(DataFrame.union, map(entries, keys)).groupBy("key", "number", "day", "text").agg(F.sum("defines").alias("n"))
+    is_null = "number IS NULL AND day IS NULL AND text IS NULL"
+    return counts.where(f"n <> 1 OR {is_null}").select(
+        F.get(F.lit(labels), "key").alias("key_column"),
+        F.expr("coalesce(string(number), string(day), text) AS value"),
+        F.expr(f"CASE WHEN {is_null} THEN 'null' WHEN n > 1 THEN 'repeated' ELSE 'missing' END AS problem"),
+    )
 
 
 def verify_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Keys]) -> None:

@@ -1,9 +1,9 @@
 """Pearson correlations, any number of them from one scan."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.features import with_ctr
@@ -19,32 +19,31 @@ REPORTED_PAIRS = {
 HEATMAP_COLUMNS = ("clicks", "impressions", "roi", "acquisition_cost", "ctr")
 
 
-def pearson(a: str, b: str) -> Column:
-    """The correlation over the rows that have both values; null if either column is constant among them.
+def correlations(rows: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One row with a coefficient for each named pair, over the rows that have both of its values.
 
-    The built-in ``corr`` fails on a constant column, or returns noise when rounding leaves a trace of variance.
-    Comparing the extremes tells for certain.
+    It is null if either column is constant among those rows. The built-in ``corr`` then fails, or returns noise when
+    rounding leaves a trace of variance; comparing the extremes tells for certain. The pairs are aggregated as
+    groups and not side by side, which would be too wide for Spark to generate code for.
     """
-    x, y = f"if({b} IS NULL, NULL, {a})", f"if({a} IS NULL, NULL, {b})"
-    coefficient = "1D" if a == b else f"try_divide(covar_pop({a}, {b}), sqrt(var_pop({x}) * var_pop({y})))"
-    return F.expr(f"if(min({x}) < max({x}) AND min({y}) < max({y}), greatest(-1D, least(1D, {coefficient})), NULL)")
-
-
-def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select(*[F.col(name).cast("double") for name in dict.fromkeys(columns)])
+    names = sorted({name for pair in pairs.values() for name in pair})
+    numbers = rows.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in names])
+    stacked = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(pairs.values()))
+    points = numbers.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)").dropna()
+    coefficient = "greatest(-1D, least(1D, try_divide(covar_pop(x, y), sqrt(covar_pop(x, x) * covar_pop(y, y)))))"
+    by_pair = points.groupBy("pair").agg(F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS r"))
+    return by_pair.selectExpr(*[f"max(if(pair = {number}, r, NULL)) AS `{name}`" for number, name in enumerate(pairs)])
 
 
 def correlation_pairs(campaigns: DataFrame) -> DataFrame:
     """One row: how the measures move with ROI, to 4 places, and the correlation of cost and ROI unrounded."""
-    numbers = _as_doubles(campaigns, [name for pair in REPORTED_PAIRS.values() for name in pair])
-    exact = numbers.agg(*[pearson(*pair).alias(name) for name, pair in REPORTED_PAIRS.items()])
-    rounded = [F.round(name, 4).alias(name) for name in REPORTED_PAIRS]
-    return exact.select(*rounded, F.col("corr_cost_roi").alias("corr_cost_roi_manual"))
+    rounded = [f"round({name}, 4) AS {name}" for name in REPORTED_PAIRS]
+    return correlations(campaigns, REPORTED_PAIRS).selectExpr(*rounded, "corr_cost_roi AS corr_cost_roi_manual")
 
 
 def correlation_matrix(campaigns: DataFrame, columns: Sequence[str] = HEATMAP_COLUMNS) -> DataFrame:
     """One row per ordered pair of columns. Each pair is computed once and mirrored, so the matrix is symmetric."""
-    pairs = {pair: "_with_".join(pair) for pair in combinations_with_replacement(sorted(columns), 2)}
-    triangle = _as_doubles(with_ctr(campaigns), columns).agg(*[pearson(*pair).alias(pairs[pair]) for pair in pairs])
-    cells = [f"'{a}', '{b}', {pairs[min(a, b), max(a, b)]}" for a, b in product(columns, repeat=2)]
-    return triangle.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_a, column_b, correlation)")
+    triangle = {f"{a}_with_{b}": (a, b) for a, b in combinations_with_replacement(sorted(columns), 2)}
+    cells = [f"'{a}', '{b}', {min(a, b)}_with_{max(a, b)}" for a, b in product(columns, repeat=2)]
+    mirrored = f"stack({len(cells)}, {', '.join(cells)}) AS (column_a, column_b, correlation)"
+    return correlations(with_ctr(campaigns), triangle).selectExpr(mirrored)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from adtally.functions.arithmetic import or_zero, whole_quotient
 from adtally.functions.measures import mean_roi, totals
-from adtally.scaling.joins import join_null_safe
-from adtally.scaling.quantiles import QUARTILES, exact_quantiles
+from adtally.scaling.joins import Lookup, join_lookup
+from adtally.scaling.quantiles import QUARTILES, group_quantiles
 from adtally.scaling.windows import SlicedWindow
+from adtally.sources.scratch import checkpointed
 
 # The two-sided 5% point of the normal distribution.
 Z_95 = 1.96
@@ -55,18 +56,16 @@ def roi_histogram(campaigns: DataFrame, bins: int = 20) -> DataFrame:
 
 def roi_spread_by_channel(campaigns: DataFrame) -> DataFrame:
     """Each channel's exact ROI quartiles, and its campaigns beyond 1.5 interquartile ranges from them."""
-    levels = campaigns.groupBy("channel_used", "roi").count()
-    quartiles = exact_quantiles(levels, SlicedWindow.by_value(["channel_used"], ["roi"], F.floor("roi")), "count")
-    quartiles = quartiles.withColumns({name: F.col(name).cast("decimal(12,6)") for name in QUARTILES})
-    reach = (F.col("p75") - F.col("p25")) * F.lit(Decimal("1.5"))
-    outliers = {
-        "n_low_outliers": F.col("roi") < F.col("p25") - reach,
-        "n_high_outliers": F.col("roi") > F.col("p75") + reach,
-    }
+    levels = checkpointed(campaigns.groupBy("channel_used", "roi").count())
+    quartiles = group_quantiles(levels, SlicedWindow.by_value(["channel_used"], ["roi"], F.floor("roi")))
+    boxes = Lookup.of_query(quartiles.withColumns({name: F.col(name).cast("decimal(12,6)") for name in QUARTILES}))
     return (
-        join_null_safe(levels, quartiles, ["channel_used"])
+        join_lookup(levels, boxes, ["channel_used"], spread_by=["roi"])
         .groupBy("channel_used", F.col("n_values").alias("num_campaigns"), *QUARTILES)
-        .agg(*[or_zero(F.sum(F.when(beyond, F.col("count")))).alias(name) for name, beyond in outliers.items()])
+        .agg(
+            F.expr("sum(if(roi < p25 - 1.5 * (p75 - p25), count, 0)) AS n_low_outliers"),
+            F.expr("sum(if(roi > p75 + 1.5 * (p75 - p25), count, 0)) AS n_high_outliers"),
+        )
     )
 
 

@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType
 
 from adtally.functions.arithmetic import or_zero
-from adtally.scaling.quantiles import exact_quantiles
-from adtally.scaling.sampling import default_slices
-from adtally.scaling.windows import SlicedWindow
+from adtally.scaling.quantiles import QUARTILES, Span, column_quantiles
 
 # The checks that follow a load, and the column that each one counts the nulls of.
 LOAD_CHECKS = {
@@ -21,6 +20,12 @@ LOAD_CHECKS = {
     "missing_impressions": "impressions",
 }
 
+_MOMENTS = {"n_values": "count", "mean": "avg", "std": "stddev_samp", "min_value": "min", "max_value": "max"}
+_SUMMARY = pa.schema(
+    {"column_name": pa.string(), "n_values": pa.int64()}
+    | dict.fromkeys(["mean", "std", "min_value", *QUARTILES, "max_value"], pa.float64())
+)
+
 
 def head(rows: DataFrame, n: int = 5, key: str = "campaign_id") -> DataFrame:
     """The ``n`` rows with the smallest key. A distributed table has no first rows of its own."""
@@ -58,32 +63,26 @@ def duplicate_count(rows: DataFrame) -> DataFrame:
     return copies.agg(n_rows.alias("n_rows"), (n_rows - F.count("*")).alias("n_duplicates"))
 
 
-def _as_numbers(rows: DataFrame) -> dict[str, Column]:
-    return {
-        field.name: (F.unix_date(field.name) if field.dataType == DateType() else F.col(field.name)).cast("double")
-        for field in rows.schema
-        if isinstance(field.dataType, NumericType | DateType)
-    }
+def _as_numbers(rows: DataFrame) -> DataFrame:
+    """The number and date columns as doubles, with null for what is not finite."""
+    values = []
+    for field in rows.schema:
+        name = f"`{field.name}`"
+        if isinstance(field.dataType, DoubleType | FloatType):
+            values.append(f"if(abs({name}) < double('inf'), double({name}), NULL) AS {name}")
+        elif isinstance(field.dataType, NumericType):
+            values.append(f"double({name}) AS {name}")
+        elif isinstance(field.dataType, DateType):
+            values.append(f"double(unix_date({name})) AS {name}")
+    return rows.selectExpr(*values)
 
 
 def describe(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every number and date (in days since 1970)."""
     numbers = _as_numbers(rows)
-    values = rows.select(F.posexplode(F.array(*numbers.values())).alias("index", "value"))
-    values = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    moments = values.groupBy("index").agg(
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    window = SlicedWindow.by_sample(["index"], ["value"], values, len(numbers) * default_slices(rows.sparkSession))
-    quartiles = exact_quantiles(values, window, F.lit(1), fixed_keys=True)
-
-    # Both summaries have at most one row per column, and a column without values has none.
-    columns = rows.sparkSession.range(1, numPartitions=1)
-    columns = columns.select(F.posexplode(F.lit(list(numbers))).alias("index", "column_name"))
-    summary = columns.join(F.broadcast(moments), "index", "left").join(F.broadcast(quartiles), "index", "left")
-    return summary.select(
-        "column_name", or_zero("n_values").alias("n_values"), "mean", "std", "min_value", "p25", "p50", "p75", "max_value"
-    )
+    aggregates = [", ".join(f"{function}(`{name}`) AS {figure}" for figure, function in _MOMENTS.items()) for name in numbers.columns]
+    moments = dict(zip(numbers.columns, numbers.selectExpr(*[f"struct({each})" for each in aggregates]).first(), strict=True))
+    spans = [Span(name, own.min_value, own.max_value, own.n_values) for name, own in moments.items() if own.n_values]
+    quartiles = column_quantiles(numbers, spans)
+    summary = [{"column_name": name, **own.asDict(), **quartiles.get(name, {})} for name, own in moments.items()]
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(summary, _SUMMARY))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adtally.functions.features import month_number, month_number_label
 from adtally.operators.cleaning import all_present
 from adtally.scaling.quantiles import QUARTILES
+from adtally.scaling.sampling import shuffle_width
 from adtally.schemas import MEASURE_COLUMNS
 
 # Rank error of the quantile summary: at most one value in this many.
@@ -30,14 +31,17 @@ def _merge_group() -> Column:
 
 def approx_quartiles(campaigns: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Each channel's exact count and estimated quartiles of every measure."""
-    numbers = [F.col(name).cast("double").alias(name) for name in MEASURE_COLUMNS]
-    values = campaigns.unpivot("channel_used", numbers, "column_name", "value")
-    estimates = values.groupBy("channel_used", "column_name").agg(
-        F.count("value").alias("n_values"),
-        F.percentile_approx("value", [float(share) for share in QUARTILES.values()], accuracy).alias("quartiles"),
+    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
+    summaries = ", ".join(
+        f"struct('{name}' AS column_name, count({name}) AS n_values, "
+        f"percentile_approx(double({name}), array({shares}), {accuracy}) AS quartiles)"
+        for name in MEASURE_COLUMNS
     )
-    quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return estimates.select("channel_used", "column_name", "n_values", *quartiles)
+    # These summaries cannot be merged in SQL, so the scan is run as fewer, longer tasks instead.
+    scan = campaigns.coalesce(shuffle_width(campaigns.sparkSession))
+    channels = scan.groupBy("channel_used").agg(F.expr(f"array({summaries}) AS summaries"))
+    quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
+    return channels.select("channel_used", F.inline("summaries")).selectExpr("channel_used", "column_name", "n_values", *quartiles)
 
 
 def approx_distinct_companies(campaigns: DataFrame) -> DataFrame:

@@ -1,61 +1,99 @@
-"""Exact quantiles by selection. The built-in ``percentile`` gathers all of a group's values in one task."""
+"""Exact, linearly interpolated quantiles. The built-in ``percentile`` gathers all of a group's values in one task."""
 
-import operator
-from collections.abc import Mapping
+import math
+from collections.abc import Collection, Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.arithmetic import or_zero
-from adtally.scaling.joins import join_null_safe
-from adtally.scaling.windows import SLICE, SlicedWindow, other_rows
+from adtally.scaling.windows import SlicedWindow, before, overall
 
 QUARTILES = {"p25": Decimal("0.25"), "p50": Decimal("0.5"), "p75": Decimal("0.75")}
 
+HISTOGRAM_BINS = 8192
 
-def exact_quantiles(
-    rows: DataFrame,
-    window: SlicedWindow,
-    weight: Column | str,
-    quantiles: Mapping[str, Decimal] = QUARTILES,
-    fixed_keys: bool = False,
+
+def group_quantiles(
+    levels: DataFrame, window: SlicedWindow, weight: str = "count", quantiles: Mapping[str, Decimal] = QUARTILES
 ) -> DataFrame:
-    """One row per group of ``window``, with ``n_values`` and the linearly interpolated quantiles of its order column.
+    """One row per group of ``window``, with ``n_values`` and the quantiles of the column that it orders by.
+
+    ``levels`` has one row per group and distinct non-null value, which occurs ``weight`` times.
+    """
+    (value,) = window.order
+
+    def value_at(position: str) -> Column:
+        return F.expr(f"max(if({position} - _below BETWEEN 0 AND `{weight}` - 1, `{value}`, NULL))")
+
+    def interpolated(share: Decimal) -> Column:
+        position = f"((n_values - 1) * {share}BD)"
+        lower, upper = value_at(f"floor{position}"), value_at(f"ceil{position}")
+        return lower + (upper - lower) * F.expr(f"{position} % 1")
+
+    placed = window.annotate(levels, _below=before(F.sum, weight), n_values=overall(F.sum, weight))
+    return placed.groupBy(*window.keys, "n_values").agg(*[interpolated(share).alias(name) for name, share in quantiles.items()])
+
+
+class Span(NamedTuple):
+    """``size`` neighbouring values in a column's sorted order: from ``low``, at position ``first``, to ``high``."""
 
-    Each row stands for ``weight`` non-null values. Counting the values of each slice shows which slices hold the
-    wanted positions, and only those are sorted. ``fixed_keys`` says that the number of groups does not depend on
-    the data; the list of those slices is then broadcast, and the other rows are never shuffled. Without it, pass
-    one row per distinct value.
+    column: str
+    low: float
+    high: float
+    size: int
+    first: int = 0
+
+
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[Span], quantiles: Mapping[str, Decimal] = QUARTILES, bins: int = HISTOGRAM_BINS
+) -> dict[str, dict[str, float]]:
+    """The quantiles of whole columns of finite doubles, each given as the span of all its values.
+
+    Nothing is sorted or shuffled but counts. A scan takes a histogram of every span that holds a wanted position,
+    and the bin with that position becomes the next span. Three scans tell 500 billion values apart.
     """
-    keys, (value,) = window.keys, window.order
-    group = [*keys, SLICE]
-    positions = {name: (F.col("n_values") - 1) * F.lit(share) for name, share in quantiles.items()}
-
-    def holds(position: Column) -> Column:
-        return (F.col("_first") <= position) & (position < F.col("_first") + F.col("_size"))
-
-    def interpolated(position: Column) -> Column:
-        lower = F.max(F.when(holds(F.floor(position)), F.col(value)))
-        upper = F.max(F.when(holds(F.ceil(position)), F.col(value)))
-        return lower + (upper - lower) * (position % 1)
-
-    sliced = window.sliced(rows)
-    slices = sliced.groupBy(*group).agg(F.sum(weight).alias("_size"))
-    slices = slices.withColumns(
-        {
-            "_first": or_zero(F.sum("_size").over(other_rows(keys, [SLICE]))),
-            "n_values": F.sum("_size").over(Window.partitionBy(*keys)),
-        }
-    )
-    is_wanted = reduce(operator.or_, [holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values()])
-    wanted = slices.where(is_wanted).drop("_size")
-
-    values = (
-        join_null_safe(sliced, F.broadcast(wanted) if fixed_keys else wanted, group)
-        .groupBy(*group, "_first", "n_values", value)
-        .agg(F.sum(weight).alias("_size"))
-        .withColumn("_first", F.col("_first") + or_zero(F.sum("_size").over(other_rows(group, [value]))))
-    )
-    return values.groupBy(*keys, "n_values").agg(*[interpolated(at).alias(name) for name, at in positions.items()])
+    positions = {(span.column, name): (span.size - 1) * share for span in columns for name, share in quantiles.items()}
+    whole = {span.column: span for span in columns}
+    spans = {(column, near(at)): whole[column] for (column, _), at in positions.items() for near in (math.floor, math.ceil)}
+    found: dict[tuple[str, int], float] = {}
+    while True:
+        for (column, position), span in spans.items():
+            if span.low == span.high or position in (span.first, span.first + span.size - 1):
+                found[column, position] = span.low if position == span.first else span.high
+        spans = {wanted: span for wanted, span in spans.items() if wanted not in found}
+        if not spans:
+            break
+        histograms = _histograms(rows, set(spans.values()), bins)
+        spans = {wanted: _bin_holding(wanted[1], span, histograms[span]) for wanted, span in spans.items()}
+
+    result: dict[str, dict[str, float]] = {column: {} for column in whole}
+    for (column, name), at in positions.items():
+        lower, upper = found[column, math.floor(at)], found[column, math.ceil(at)]
+        result[column][name] = lower + (upper - lower) * float(at % 1)
+    return result
+
+
+def _histograms(rows: DataFrame, spans: Collection[Span], bins: int) -> dict[Span, pd.DataFrame]:
+    """For each span, the ``size``, ``low`` and ``high`` of its non-empty bins in order: ``bins + 1`` rows at most."""
+    offsets = {span: number * (bins + 1) for number, span in enumerate(sorted(spans))}
+    cases: dict[str, str] = {}
+    for span, offset in offsets.items():
+        value, low, high = f"`{span.column}`", f"({span.low!r}D)", f"({span.high!r}D)"
+        case = f" WHEN {value} >= {low} AND {value} <= {high} THEN {offset} + int(({value} - {low}) / ({high} - {low}) * {bins})"
+        cases[value] = cases.get(value, "") + case
+    stacked = ", ".join(f"CASE{case} END, {value}" for value, case in cases.items())
+    binned = rows.selectExpr(f"stack({len(cases)}, {stacked}) AS (bin, value)").where("bin IS NOT NULL")
+    counts = binned.groupBy("bin").agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+    table = counts.toArrow().to_pandas().set_index("bin").sort_index()
+    return {span: table.loc[offset : offset + bins] for span, offset in offsets.items()}
+
+
+def _bin_holding(position: int, span: Span, histogram: pd.DataFrame) -> Span:
+    ends = span.first + histogram["size"].to_numpy().cumsum()
+    index = np.searchsorted(ends, position, side="right")
+    low, high, size = (histogram[name].iloc[index].item() for name in ("low", "high", "size"))
+    return Span(span.column, low, high, size, int(ends[index]) - size)

@@ -23,10 +23,9 @@ class Cuts(NamedTuple):
     most_per_key: int
 
 
-def default_slices(spark: SparkSession) -> int:
-    """How many equal slices a table is thought of as: a few for each shuffle partition."""
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return SLICES_PER_PARTITION * partitions
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a large shuffle over."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> Cuts | None:
@@ -36,7 +35,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices
     ``2 * MAX_SLICES`` cuts for any input, so they can be broadcast. They are fetched once, so that a retried task
     sees the same ones.
     """
-    wanted = SAMPLES_PER_SLICE * min(slices or default_slices(rows.sparkSession), MAX_SLICES)
+    wanted = SAMPLES_PER_SLICE * min(slices or SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_SLICES)
     fraction = min(1.0, wanted / max(rows.count(), 1))
     sample = rows.select(*keys, *order).sample(fraction, _SEED).limit(2 * wanted)
     positions = F.sort_array(F.collect_list(F.struct(*order)))

@@ -6,9 +6,9 @@ is windowed on its own, and what the other slices contribute is added from a tab
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.arithmetic import or_zero
@@ -18,31 +18,41 @@ from adtally.scaling.sampling import Cuts, find_cuts
 SLICE = "_slice"
 NUMBERING_SLICES = 4096
 
+_IS_CUT = "_is_cut"
 _COMBINE = {F.sum: lambda own, carried: or_zero(own) + or_zero(carried), F.max: F.greatest, F.min: F.least}
 
+Aggregate = Callable[[Column | str], Column]
+
 
 class Running(NamedTuple):
-    """``F.sum``, ``F.max`` or ``F.min`` of a value over the rows on one side of the current row."""
+    """``F.sum``, ``F.max`` or ``F.min`` of a value over some of the rows of the current row's group."""
 
-    aggregate: Callable[[Column | str], Column]
+    aggregate: Aggregate
     value: Column | str
-    later_rows: bool
+    rows: Literal["earlier", "later", "all"]
+
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*keys)
+        if self.rows != "all":
+            # Later rows are reached by reversing the order, because an unbounded following frame is quadratic.
+            direction = F.asc if self.rows == "earlier" else F.desc
+            window = window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(self.value).over(window)
 
 
-def before(aggregate: Callable[[Column | str], Column], value: Column | str) -> Running:
+def before(aggregate: Aggregate, value: Column | str) -> Running:
     """The aggregate over the group's strictly earlier rows. Without such rows a sum is 0, the others null."""
-    return Running(aggregate, value, later_rows=False)
+    return Running(aggregate, value, "earlier")
 
 
-def after(aggregate: Callable[[Column | str], Column], value: Column | str) -> Running:
+def after(aggregate: Aggregate, value: Column | str) -> Running:
     """The aggregate over the group's strictly later rows. Without such rows a sum is 0, the others null."""
-    return Running(aggregate, value, later_rows=True)
+    return Running(aggregate, value, "later")
 
 
-def other_rows(keys: Sequence[str], order: Sequence[str], later_rows: bool = False) -> WindowSpec:
-    """The frame of strictly earlier or later rows. Later rows reverse the order: ``following`` is quadratic."""
-    ordering = [F.desc(name) if later_rows else F.asc(name) for name in order]
-    return Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+def overall(aggregate: Aggregate, value: Column | str) -> Running:
+    """The aggregate over the whole group."""
+    return Running(aggregate, value, "all")
 
 
 @dataclass(frozen=True)
@@ -70,49 +80,42 @@ class SlicedWindow:
         return cls(keys, order, cuts=find_cuts(population, keys, order, slices))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """The rows with their slice number, which is null in a group that is not cut."""
+        """The rows with their slice number. A group that is not cut is all slice 0."""
         if SLICE in rows.columns:
             return rows
         if self.cuts is None:
-            return rows.withColumn(SLICE, F.lit(None).cast("int") if self.slice_number is None else self.slice_number)
+            return rows.withColumn(SLICE, F.lit(0) if self.slice_number is None else self.slice_number)
 
-        # A binary search among the key's cuts, unrolled so that it stays in generated code.
-        position = F.struct(*self.order)
         rows = join_null_safe(rows, F.broadcast(self.cuts.points), self.keys, "left")
-        rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+        rows = rows.selectExpr("*", f"_cuts IS NOT NULL AS {_IS_CUT}", f"struct({', '.join(self.order)}) AS _at", f"0 AS {SLICE}")
+        # A binary search among the key's cuts, unrolled so that it stays in generated code.
         for bit in reversed(range(self.cuts.most_per_key.bit_length())):
-            probe = F.col(SLICE) + (1 << bit)
-            rows = rows.withColumn(SLICE, F.when(F.get("_cuts", probe - 1) <= position, probe).otherwise(F.col(SLICE)))
-        return rows.drop("_cuts")
+            step = 1 << bit
+            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if(get(_cuts, {SLICE} + {step - 1}) <= _at, {step}, 0)"))
+        return rows.drop("_cuts", "_at")
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add running aggregates. Annotating the result again reuses its slices and its shuffle."""
+        """Add running aggregates. The result keeps its slice columns, so annotating it again needs no shuffle."""
         rows = self.sliced(rows)
         group = [*self.keys, SLICE]
-        annotated = rows.withColumns(
-            {
-                name: running.aggregate(running.value).over(other_rows(group, self.order, running.later_rows))
-                for name, running in columns.items()
-            }
-        )
+        within_slice = {name: running.over(group, self.order) for name, running in columns.items()}
         if self.cuts is None and self.slice_number is None:
-            return annotated.withColumns({name: or_zero(name) for name in columns if columns[name].aggregate is F.sum})
+            sums = {name: or_zero(within_slice[name]) for name in columns if columns[name].aggregate is F.sum}
+            return rows.withColumns(within_slice | sums)
 
+        per_slice = (rows if self.cuts is None else rows.where(_IS_CUT)).groupBy(*group)
+        per_slice = per_slice.agg(*[running.aggregate(running.value).alias(name) for name, running in columns.items()])
         carried = {name: f"_carried_{name}" for name in columns}
-        cut_rows = rows if self.cuts is None else rows.where(F.col(SLICE).isNotNull())
-        per_slice = cut_rows.groupBy(*group).agg(
-            *[running.aggregate(running.value).alias(name) for name, running in columns.items()]
-        )
-        carry = per_slice.select(
-            *group,
-            *[
-                running.aggregate(name).over(other_rows(self.keys, [SLICE], running.later_rows)).alias(carried[name])
-                for name, running in columns.items()
-            ],
-        )
+        across_slices = [columns[name]._replace(value=name).over(self.keys, [SLICE]).alias(carried[name]) for name in columns]
+        carry = per_slice.select(*group, *across_slices)
         # Sampled cuts are bounded in number, and so are the slices between them.
-        joined = join_null_safe(annotated, carry if self.cuts is None else F.broadcast(carry), group, "left")
-        combined = {name: _COMBINE[running.aggregate](name, carried[name]) for name, running in columns.items()}
+        carry = carry if self.cuts is None else F.broadcast(carry)
+
+        combined = {
+            name: (F.coalesce if running.rows == "all" else _COMBINE[running.aggregate])(carried[name], name)
+            for name, running in columns.items()
+        }
+        joined = join_null_safe(rows.withColumns(within_slice), carry, group, "left")
         return joined.withColumns(combined).drop(*carried.values())
 
 
@@ -132,10 +135,6 @@ def rank_descending(
     """
     levels = rows.groupBy(*keys, value).agg(F.count("*").alias("tied"))
     window = SlicedWindow.by_value(keys, [value], F.floor(F.col(value) / slice_width))
-    ranks = window.annotate(levels, higher=after(F.sum, "tied"), lower=before(F.sum, "tied")).select(
-        *keys,
-        value,
-        (F.col("higher") + 1).alias("rank"),
-        (F.col("higher") + F.col("tied") + F.col("lower")).alias("group_size"),
-    )
+    counted = window.annotate(levels, higher=after(F.sum, "tied"), group_size=overall(F.sum, "tied"))
+    ranks = counted.select(*keys, value, (F.col("higher") + 1).alias("rank"), "group_size")
     return join_lookup(rows, Lookup.of_query(ranks), [*keys, value], spread_by=spread_by)

@@ -36,7 +36,7 @@ IN_MEMORY_BYTES = 64 * 1024 * 1024
 _TRAILER_BYTES = 98
 
 # Header names, in lower case, that differ from the name of their column.
-HEADER_ALIASES = {"campaign_date": "date"}
+HEADER_ALIASES = {"date": "campaign_date"}
 
 _BLOCKS = pa.schema(
     {
@@ -84,23 +84,20 @@ def parse_by_header(blocks: DataFrame) -> DataFrame:
 
     Header names are matched ignoring case. Absent columns and missing-value tokens are null.
     """
-    names = F.transform(split_fields("header"), lambda field: F.lower(unquote(field)))
-    named = blocks.where(F.col("damage").isNull()).select("*", evaluated_once(names).alias("names"))
-    places = []
-    for column in CAMPAIGN_COLUMNS:
-        spellings = dict.fromkeys([HEADER_ALIASES.get(column, column), column])
-        found = [F.nullif(F.array_position("names", spelling), F.lit(0)) for spelling in spellings]
-        places.append(F.coalesce(*found).cast("int") - 1)
+    aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
+    written = F.transform(split_fields("header"), lambda field: F.lower(unquote(field)))
+    names = F.transform(written, lambda name: F.coalesce(F.try_element_at(aliases, name), name))
+    named = blocks.where("damage IS NULL").select("*", evaluated_once(names).alias("names"))
 
     origin = ["file_id", "member_name"]
-    placed = named.select(*origin, "text", F.size("names").alias("width"), F.array(*places).alias("places"))
-    lines = placed.select(*origin, "width", "places", F.explode(split_lines("text")).alias("line"))
-    split = lines.where(F.col("line") != "").select("*", evaluated_once(split_fields("line")).alias("fields"))
-    values = [
-        missing_to_null(unquote(F.get("fields", F.col("places")[index]))).alias(column)
-        for index, column in enumerate(CAMPAIGN_COLUMNS)
-    ]
-    return split.select(*origin, "line", *values, (F.size("fields") == F.col("width")).alias("is_record"))
+    places = ", ".join(f"int(array_position(names, '{column}')) - 1" for column in CAMPAIGN_COLUMNS)
+    placed = named.selectExpr(*origin, "text", "size(names) AS width", f"array({places}) AS places")
+    lines = placed.select(*origin, "width", "places", F.explode(split_lines("text")).alias("line")).where("line <> ''")
+    split = lines.select("*", evaluated_once(split_fields("line")).alias("fields"))
+    values = F.transform("places", lambda place: missing_to_null(unquote(F.get("fields", place))))
+    columns = [f"values[{index}] AS {column}" for index, column in enumerate(CAMPAIGN_COLUMNS)]
+    arranged = split.select("*", evaluated_once(values).alias("values"))
+    return arranged.selectExpr(*origin, "line", *columns, "size(fields) = width AS is_record")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,13 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from adtally.scaling.concurrency import run_together
 from adtally.scaling.joins import BROADCAST_SETTING, Lookup, join_lookup
-from adtally.scaling.quantiles import exact_quantiles
+from adtally.scaling.quantiles import Span, column_quantiles, group_quantiles
 from adtally.scaling.sampling import find_cuts
 from adtally.scaling.windows import SLICE, SlicedWindow, after, before, number_distinct, rank_descending
 from tests.support import assert_same_rows, settings
@@ -76,7 +77,7 @@ def test_running_aggregates_equal_a_loop(skewed, rows, slicing):
         for place, row in enumerate(group):
             earlier, later = ([v for _, _, v in part if v is not None] for part in (group[:place], group[place + 1 :]))
             expected.append((*row, sum(earlier), max(earlier, default=None), min(later, default=None)))
-    assert_same_rows(annotated.drop(SLICE), expected)
+    assert_same_rows(annotated.select(*rows.columns, "total", "high", "low"), expected)
 
 
 def test_a_heavy_key_is_sliced_even_when_its_rows_share_one_instant(spark):
@@ -100,16 +101,33 @@ def test_ranks_leave_gaps_after_ties(skewed, rows, either_join):
     assert_same_rows(rank_descending(rows.dropna(subset="value"), [], "value", 7, spread_by=["serial"]), expected)
 
 
-@pytest.mark.parametrize("fixed_keys", [True, False])
-def test_quantiles_equal_numpy(skewed, rows, fixed_keys):
+SHARES = {"low": Decimal(0), "third": Decimal("0.33"), "median": Decimal("0.5"), "high": Decimal(1)}
+
+
+def test_group_quantiles_equal_numpy(skewed, rows):
     values = rows.dropna(subset="value").withColumn("value", F.col("value").cast("double"))
-    shares = {"low": Decimal(0), "third": Decimal("0.33"), "median": Decimal("0.5"), "high": Decimal(1)}
     window = SlicedWindow.by_sample(["key"], ["value"], values)
     groups = defaultdict(list)
     for key, _, value in skewed:
         groups[key] += [] if value is None else [value]
     expected = [(key, len(group), *np.quantile(group, [0, 0.33, 0.5, 1])) for key, group in groups.items() if group]
-    assert_same_rows(exact_quantiles(values, window, F.lit(1), shares, fixed_keys), expected)
+    assert_same_rows(group_quantiles(values.groupBy("key", "value").count(), window, quantiles=SHARES), expected)
+
+
+@pytest.mark.parametrize("bins", [8, 8192])
+def test_column_quantiles_equal_numpy(spark, bins):
+    chance = np.random.default_rng(2)
+    columns = {
+        "wide": chance.lognormal(0, 5, 1000) * chance.choice([-1, 1], 1000),
+        "tied": chance.choice([0.1, 0.1, 0.3, -7], 1000),
+        "adjacent": np.append(1 + np.arange(999) * 2.0**-52, 1e300),
+        "constant": np.full(1000, 2.5),
+    }
+    spans = [Span(name, values.min().item(), values.max().item(), 1000) for name, values in columns.items()]
+    table = pa.table({name: [None, *values] for name, values in columns.items()})
+    found = column_quantiles(spark.createDataFrame(table), spans, SHARES, bins)
+    for name, values in columns.items():
+        assert list(found[name].values()) == pytest.approx(np.quantile(values, [0, 0.33, 0.5, 1]), rel=1e-14)
 
 
 def test_concurrent_actions_return_by_name_and_raise(spark):
