@@ -80,7 +80,8 @@ def parse_date_formats(text: Column, formats: Sequence[str] = DATE_FORMATS) -> C
                 raise ValueError(f"date format {date_format!r} must hold {part} exactly once")
             pattern = pattern.replace(part, f"(?<{part}>[0-9]{{{len(part)}}})")
         pattern = rf"\A *{pattern} *\z"
-        candidates.append(F.when(text.rlike(pattern), parse_date(F.regexp_replace(text, pattern, "${yyyy}-${MM}-${dd}"))))
+        rearranged = F.regexp_replace(text, pattern, "${yyyy}-${MM}-${dd}")
+        candidates.append(F.when(text.rlike(pattern), parse_date(rearranged)))
     return F.coalesce(*candidates)
 
 

@@ -61,11 +61,8 @@ def budget_reallocation(campaigns: DataFrame, max_shift: Decimal = MAX_SHIFT) ->
 def _lines(campaigns: DataFrame) -> DataFrame:
     """The lines with their expected ROI. Campaigns that cost nothing or lack one of the labels belong to none."""
     paid = campaigns.where(all_present([*_LINE, "roi"]) & (F.col("acquisition_cost") > 0))
-    lines = checkpointed(
-        totals_by(paid, *_LINE).select(
-            *_LINE, "num_campaigns", mean_roi().alias("observed_roi"), F.col("total_acquisition_cost").alias("current_budget")
-        )
-    )
+    figures = [mean_roi().alias("observed_roi"), F.col("total_acquisition_cost").alias("current_budget")]
+    lines = checkpointed(totals_by(paid, *_LINE).select(*_LINE, "num_campaigns", *figures))
     n, observed = F.col("num_campaigns"), F.col("observed_roi")
     overall = lines.agg(F.sum(n * observed) / F.sum(n)).first()[0] or 0.0
     market_roi = (F.sum(n * observed) + PRIOR_CAMPAIGNS * overall) / (F.sum(n) + PRIOR_CAMPAIGNS)
@@ -74,4 +71,6 @@ def _lines(campaigns: DataFrame) -> DataFrame:
     advertiser = Window.partitionBy("company")
     edge = F.sum(n * (observed - F.col("market_roi"))).over(advertiser) / (F.sum(n).over(advertiser) + PRIOR_CAMPAIGNS)
     expected = (n * observed + PRIOR_CAMPAIGNS * (F.col("market_roi") + edge)) / (n + PRIOR_CAMPAIGNS)
-    return join_lookup(lines, market, _PLACEMENT, spread_by=["company"]).withColumn("expected_roi", F.round(expected, 6))
+    # Rounding keeps the order of summation from deciding between lines that are equally good.
+    compared = join_lookup(lines, market, _PLACEMENT, spread_by=["company"])
+    return compared.withColumn("expected_roi", F.round(expected, 6))

@@ -11,23 +11,26 @@ from adtally.operators.cleaning import all_present
 
 PROFILE_COLUMNS = ("acquisition_cost", "roi", "conversion_rate", "engagement_score")
 
+SEED = 1
 MAX_ITERATIONS = 60
 
 # Iteration stops once no centre moves by more than this many standard deviations.
-TOLERANCE = 0.01
+TOLERANCE = 0.02
 
 Centres = list[list[float]]
 
 
-def campaign_clusters(campaigns: DataFrame, k: int = 5, columns: Sequence[str] = PROFILE_COLUMNS, seed: int = 1) -> DataFrame:
+def campaign_clusters(campaigns: DataFrame, k: int = 5, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
     """Each campaign's cluster, from 0 to ``k - 1``; null if it lacks one of the columns."""
     points = _standardised(campaigns, columns)
     complete = points.where(F.col("point").isNotNull()).select("point")
     if complete.isEmpty():
         return points.select("campaign_id", F.lit(None).cast("int").alias("cluster_id"))
     vectors = complete.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
-    centres = _fill_empty_clusters(complete, sorted(centre.tolist() for centre in model.clusterCenters()), k)
+    model = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row").fit(vectors)
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    if sum(size > 0 for size in model.summary.clusterSizes) < k:
+        centres = _fill_empty_clusters(complete, centres, k)
     cluster = F.when(F.col("point").isNotNull(), _nearest(centres)["cluster_id"])
     return points.select("campaign_id", cluster.alias("cluster_id"))
 

@@ -105,7 +105,7 @@ def _solve_iteratively(cells: DataFrame, channels: DataFrame, penalty: float) ->
 
     diagonal, residual, direction = F.col("n") + penalty, F.col("residual"), F.col("direction")
     state = with_absorbed(checkpointed(channels), F.lit(0.0), F.col("excess"))
-    state = state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0), "residual": F.col("excess") - F.col("absorbed")})
+    state = state.selectExpr("channel_used", "n", "0D AS effect", "0D AS direction", "excess - absorbed AS residual")
     previous = float("inf")
     for _ in range(MAX_ITERATIONS):
         remaining, worst = state.agg(F.sum(residual**2 / diagonal), F.max(F.abs(residual) / diagonal)).first()
@@ -115,6 +115,7 @@ def _solve_iteratively(cells: DataFrame, channels: DataFrame, penalty: float) ->
         state = with_absorbed(state, direction, F.lit(0.0))
         response = diagonal * direction + F.col("absorbed")
         step = remaining / state.agg(F.sum(direction * response)).first()[0]
-        state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * response})
+        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
+        state = state.withColumns(moved)
         previous = remaining
     raise ArithmeticError(f"the effects did not converge in {MAX_ITERATIONS} iterations")

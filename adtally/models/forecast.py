@@ -45,12 +45,16 @@ def monthly_clicks_forecast(campaigns: DataFrame, held_out_months: int = HELD_OU
     both = _with_fit(series, ["channel_used"]).join(pooled, "month_number")
 
     channel = Window.partitionBy("channel_used")
-    own_clicks, all_clicks = (F.sum(F.col("recency") * F.col(name)).over(channel) for name in ("known_clicks", "all_clicks"))
+    recent = [F.sum(F.col("recency") * F.col(clicks)).over(channel) for clicks in ("known_clicks", "all_clicks")]
     volume = F.avg("known_campaigns").over(channel)
-    own_weight = volume / (volume + EVEN_WEIGHT_CAMPAIGNS)
-    forecast = own_weight * F.col("fit") + (1 - own_weight) * or_zero(F.try_divide(own_clicks, all_clicks)) * F.col("pooled_fit")
-    held_out = both.withColumn("forecast_clicks", forecast).where(F.col("known_clicks").isNull())
-    return held_out.select("channel_used", month_number_label(month).alias("campaign_month"), "actual_clicks", "forecast_clicks")
+    weights = {"share": or_zero(F.try_divide(*recent)), "own_weight": volume / (volume + EVEN_WEIGHT_CAMPAIGNS)}
+    held_out = both.withColumns(weights).where(F.col("known_clicks").isNull())
+    return held_out.select(
+        "channel_used",
+        month_number_label(month).alias("campaign_month"),
+        "actual_clicks",
+        F.expr("own_weight * fit + (1 - own_weight) * share * pooled_fit AS forecast_clicks"),
+    )
 
 
 def _with_fit(series: DataFrame, keys: Sequence[str]) -> DataFrame:

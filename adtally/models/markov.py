@@ -52,8 +52,8 @@ def _by_inversion(steps: DataFrame) -> DataFrame:
         if step["next_channel"] is not None:
             moves[source, index[step["next_channel"]]] = step["steps"] / step["visits"]
     passes = np.linalg.inv(np.eye(len(index)) - moves)
-    solved = {"channel_used": pa.array(list(index), pa.string()), "wins_through": visits / passes.diagonal() * (passes @ wins)}
-    return steps.sparkSession.createDataFrame(pa.table(solved))
+    names, wins_through = pa.array(list(index), pa.string()), visits / passes.diagonal() * (passes @ wins)
+    return steps.sparkSession.createDataFrame(pa.table({"channel_used": names, "wins_through": wins_through}))
 
 
 def _by_squaring(steps: DataFrame) -> DataFrame:

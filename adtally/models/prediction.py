@@ -75,18 +75,18 @@ def _score_held_out(campaigns: DataFrame, features: Mapping[str, Column], task:
     """The held-out campaigns with the model's ``estimate`` and their company's ``offset``."""
     categories = F.array(*[F.xxhash64(F.lit(name), value) for name, value in features.items()]).alias("categories")
     rows = campaigns.select("campaign_id", "company", "roi", task.label.cast("double").alias("label"), categories)
-    rows = HashingTF(inputCol="categories", outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
+    hasher = HashingTF(inputCol="categories", outputCol="features", numFeatures=HASHED_FEATURES)
     is_held_out = F.col("campaign_id") % HOLD_OUT_ONE_IN == 0
-    training, held_out = rows.where(~is_held_out).select("company", "label", "features"), rows.where(is_held_out)
+    training, held_out = rows.where(~is_held_out), hasher.transform(rows.where(is_held_out))
     n_training = training.count()
     if n_training == 0:
         return held_out.withColumns({"estimate": F.lit(task.estimate_without_data), "offset": F.lit(0.0)})
 
     # MLlib goes over its input several times before and after it caches its own copy.
-    training.persist()
+    training = hasher.transform(training).select("company", "label", "features").persist()
     try:
-        penalty = task.prior / n_training
-        model = task.estimator(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(training)
+        estimator = task.estimator(standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        model = estimator.setRegParam(task.prior / n_training).fit(training)
         fitted = model.transform(training).withColumn("estimate", task.estimate)
         offset = F.sum(F.col("label") - F.col("estimate")) / (F.sum(task.curvature) + task.prior)
         offsets = Lookup.of_query(fitted.groupBy("company").agg(offset.alias("offset")))
@@ -110,4 +110,5 @@ def classify_high_roi(campaigns: DataFrame, threshold: float = HIGH_ROI) -> Data
     task = _Task(is_high, logistic, estimate, chance * (1 - chance), prior=2.0, estimate_without_data=0.5)
     odds_for = chance * F.expr(f"exp(greatest(-{MAX_LOG_ODDS}, least({MAX_LOG_ODDS}, offset)))")
     probability = (odds_for / (odds_for + (1 - chance))).alias("probability")
-    return _score_held_out(campaigns, launch_features(), task).select("campaign_id", is_high.alias("is_high_roi"), probability)
+    scored = _score_held_out(campaigns, launch_features(), task)
+    return scored.select("campaign_id", is_high.alias("is_high_roi"), probability)

@@ -25,7 +25,8 @@ def roi_regression(campaigns: DataFrame, features: Sequence[str] = FEATURES, tar
     columns = [*features, target]
     numbers = campaigns.where(all_present(columns)).selectExpr(*[f"double({name}) AS {name}" for name in columns])
     # The lightest aggregates are used, since Spark generates no code for more than 100 running values.
-    products = [f"var_pop({a})" if a == b else f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(columns, 2)]
+    pairs = combinations_with_replacement(columns, 2)
+    products = [f"var_pop({a})" if a == b else f"covar_pop({a}, {b})" for a, b in pairs]
     moments = numbers.selectExpr(
         "count(1) AS n",
         f"array({', '.join(f'sum({name}) / count(1)' for name in columns)}) AS means",

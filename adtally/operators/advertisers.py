@@ -5,6 +5,7 @@ task or gathers one company's campaigns.
 """
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from adtally.functions.arithmetic import rounded_ratio
 from adtally.functions.measures import avg_roi, best_roi_first
 from adtally.functions.names import fold_name
 from adtally.operators.totals import totals_by
+from adtally.scaling.concurrency import run_together
 from adtally.scaling.quantiles import group_quantiles
 from adtally.scaling.windows import SlicedWindow, rank_descending
 from adtally.schemas import MONEY_TOTAL
@@ -28,20 +30,8 @@ def _with_company(campaigns: DataFrame) -> DataFrame:
 def company_scorecard(campaigns: DataFrame) -> DataFrame:
     """Each company's spend and its rank, mean and median ROI, number of channels and best channel."""
     named = _with_company(campaigns)
-    standing = F.when(F.col("channel_used").isNotNull(), F.struct(best_roi_first(), "channel_used"))
-    companies = (
-        totals_by(named, "company", "channel_used")
-        .groupBy("company")
-        .agg(
-            *[F.sum(name).alias(name) for name in _ROI_TOTALS],
-            F.sum("total_acquisition_cost").cast(MONEY_TOTAL).alias("total_acquisition_cost"),
-            F.count("channel_used").alias("n_channels"),
-            F.min(standing)["channel_used"].alias("best_channel"),
-        )
-    )
-    ranked = rank_descending(checkpointed(companies), [], "total_acquisition_cost", 10_000, spread_by=["company"])
-    by_roi = SlicedWindow.by_sample(["company"], ["roi"], named)
-    medians = group_quantiles(named.groupBy("company", "roi").count(), by_roi, quantiles={"median_roi": Decimal("0.5")})
+    parts = {"ranked": partial(_ranked_by_spend, named), "medians": partial(_median_roi, named)}
+    ranked, medians = run_together(campaigns.sparkSession, parts).values()
     return ranked.join(medians, "company").select(
         "company",
         "num_campaigns",
@@ -54,6 +44,26 @@ def company_scorecard(campaigns: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_by_spend(campaigns: DataFrame) -> DataFrame:
+    standing = F.when(F.col("channel_used").isNotNull(), F.struct(best_roi_first(), "channel_used"))
+    companies = (
+        totals_by(campaigns, "company", "channel_used")
+        .groupBy("company")
+        .agg(
+            *[F.sum(name).alias(name) for name in _ROI_TOTALS],
+            F.sum("total_acquisition_cost").cast(MONEY_TOTAL).alias("total_acquisition_cost"),
+            F.count("channel_used").alias("n_channels"),
+            F.min(standing)["channel_used"].alias("best_channel"),
+        )
+    )
+    return rank_descending(checkpointed(companies), [], "total_acquisition_cost", 10_000, spread_by=["company"])
+
+
+def _median_roi(campaigns: DataFrame) -> DataFrame:
+    by_roi = SlicedWindow.by_sample(["company"], ["roi", "campaign_id"], campaigns)
+    return checkpointed(group_quantiles(campaigns, by_roi, quantiles={"median_roi": Decimal("0.5")}))
+
+
 def company_rolling_kpis(campaigns: DataFrame, days: int = 30) -> DataFrame:
     """On each day that a company starts a campaign, its KPIs over the ``days`` calendar days that end there."""
     daily = totals_by(_with_company(campaigns).where(F.col("campaign_date").isNotNull()), "company", "campaign_date")

@@ -47,10 +47,11 @@ def _timeline(touchpoints: DataFrame, conversions: DataFrame, label: str) -> tup
     ``conversion`` is the conversion that an event belongs to: itself, a touch's next one within the lookback, or
     null. ``next_event`` is the visitor's next event of either kind, and ``remaining`` counts the later ones.
     """
-    touches = touchpoints.where(all_present(["visitor_id", label])).select("visitor_id", "touched_at", "touch_id", label)
+    usable = touchpoints.where(all_present(["visitor_id", label]))
+    touches = usable.select("visitor_id", "touched_at", "touch_id", label)
     delivered = _events(touches, conversions.select("visitor_id", "converted_at", "conversion_id", "revenue"))
     visits = SlicedWindow.by_sample(["visitor_id"], _EVENT_ORDER, delivered)
-    own = F.when(F.col("is_conversion"), F.struct("at", F.col("event_id").alias("id"), or_zero("revenue").alias("revenue")))
+    own = F.expr("if(is_conversion, struct(at, event_id AS id, coalesce(revenue, 0) AS revenue), NULL)")
     events = visits.annotate(
         delivered.distinct(),
         upcoming=after(F.min, own),

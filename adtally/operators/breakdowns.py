@@ -20,6 +20,7 @@ from adtally.functions.measures import (
     mean_roi,
     overall_ctr,
 )
+from adtally.operators.cleaning import all_present
 from adtally.operators.totals import Campaigns, totals_by
 from adtally.schemas import MONEY_TOTAL
 
@@ -34,7 +35,12 @@ def breakdown(campaigns: Campaigns, label: str, *figures: Column | str, best: st
 def kpi_overall(campaigns: Campaigns) -> DataFrame:
     """The six headline figures, in one row."""
     return totals_by(campaigns).select(
-        "total_clicks", "total_impressions", avg_roi(), "total_acquisition_cost", avg_conversion_rate_pct(), overall_ctr()
+        "total_clicks",
+        "total_impressions",
+        avg_roi(),
+        "total_acquisition_cost",
+        avg_conversion_rate_pct(),
+        overall_ctr(),
     )
 
 
@@ -83,7 +89,8 @@ def location_performance(campaigns: Campaigns) -> DataFrame:
 
 def audience_performance(campaigns: Campaigns) -> DataFrame:
     """Number of campaigns, ROI, conversion and clicks of each target audience."""
-    return breakdown(campaigns, "target_audience", "num_campaigns", avg_roi(), avg_conversion_rate_pct(), "total_clicks")
+    figures = ["num_campaigns", avg_roi(), avg_conversion_rate_pct(), "total_clicks"]
+    return breakdown(campaigns, "target_audience", *figures)
 
 
 def language_performance(campaigns: Campaigns) -> DataFrame:
@@ -154,7 +161,7 @@ def best_channel_per_audience(campaigns: DataFrame, min_campaigns: int = 10) ->
     keys = ["target_audience", "customer_segment", "channel_used"]
     audience = Window.partitionBy("target_audience", "customer_segment")
     standing = F.when(F.col("num_campaigns") >= min_campaigns, best_roi_first())
-    channels = totals_by(campaigns.dropna(subset=keys), *keys).select(
+    channels = totals_by(campaigns.where(all_present(keys)), *keys).select(
         *keys,
         "num_campaigns",
         avg_roi(),

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from adtally.functions.parsing import parse_campaign_column
 from adtally.scaling.joins import Lookup, join_lookup
@@ -14,14 +15,6 @@ from adtally.schemas import CAMPAIGN_COLUMNS, LABEL_WIDTHS
 # The campaign columns that the fact table replaces by a key into a dimension.
 DIMENSION_COLUMNS = ("company", "channel_used", "campaign_type", "location", "campaign_date")
 
-# Keys of different types are counted together as (number, day, text), which spares turning each id into text.
-_AS_KEY_VALUE = {
-    "int": "bigint(`{}`), NULL, NULL",
-    "bigint": "`{}`, NULL, NULL",
-    "date": "NULL, `{}`, NULL",
-    "string": "NULL, NULL, string(`{}`)",
-}
-
 
 class ConstraintError(Exception):
     """Stored rows break a declared key."""
@@ -86,23 +79,25 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, Keys]) ->
     labels = [f"{name}.{column}" for name, own in keys.items() for column in (own.primary, *own.unique)]
 
     def entries(name: str) -> DataFrame:
+        """Each key value in the table, as a ``number`` if it is one: turning ids into text would be the main cost."""
         primary, unique, foreign = keys[name]
         roles = [(f"{name}.{column}", column, 1) for column in (primary, *unique)]
         roles += [(f"{target}.{keys[target].primary}", column, 0) for column, target in foreign.items()]
-        dtypes = dict(tables[name].dtypes)
-        stacked = ", ".join(
-            f"{labels.index(label)}, {_AS_KEY_VALUE.get(dtypes[column], _AS_KEY_VALUE['string']).format(column)}, {defines}"
-            for label, column, defines in roles
-        )
-        rows = tables[name].selectExpr(f"stack({len(roles)}, {stacked}) AS (key, number, day, text, defines)")
-        return rows.where(f"number IS NOT NULL OR day IS NOT NULL OR text IS NOT NULL OR key = {labels.index(roles[0][0])}")
-
-    counts = reduce(DataFrame.union, map(entries, keys)).groupBy("key", "number", "day", "text").agg(F.sum("defines").alias("n"))
-    is_null = "number IS NULL AND day IS NULL AND text IS NULL"
-    return counts.where(f"n <> 1 OR {is_null}").select(
+        stacked = []
+        for label, column, defines in roles:
+            is_number = isinstance(tables[name].schema[column].dataType, IntegralType)
+            value = f"bigint(`{column}`), NULL" if is_number else f"NULL, string(`{column}`)"
+            stacked.append(f"{labels.index(label)}, {value}, {defines}")
+        rows = tables[name].selectExpr(f"stack({len(roles)}, {', '.join(stacked)}) AS (key, number, text, defines)")
+        return rows.where(f"number IS NOT NULL OR text IS NOT NULL OR key = {labels.index(f'{name}.{primary}')}")
+
+    everything = reduce(DataFrame.union, map(entries, keys))
+    counts = everything.groupBy("key", "number", "text").agg(F.sum("defines").alias("n"))
+    broken = counts.where("n <> 1 OR (number IS NULL AND text IS NULL)")
+    return broken.withColumn("value", F.expr("coalesce(string(number), text)")).select(
         F.get(F.lit(labels), "key").alias("key_column"),
-        F.expr("coalesce(string(number), string(day), text) AS value"),
-        F.expr(f"CASE WHEN {is_null} THEN 'null' WHEN n > 1 THEN 'repeated' ELSE 'missing' END AS problem"),
+        "value",
+        F.expr("CASE WHEN value IS NULL THEN 'null' WHEN n > 1 THEN 'repeated' ELSE 'missing' END AS problem"),
     )
 
 

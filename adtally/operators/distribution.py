@@ -57,7 +57,7 @@ def roi_histogram(campaigns: DataFrame, bins: int = 20) -> DataFrame:
 def roi_spread_by_channel(campaigns: DataFrame) -> DataFrame:
     """Each channel's exact ROI quartiles, and its campaigns beyond 1.5 interquartile ranges from them."""
     levels = checkpointed(campaigns.groupBy("channel_used", "roi").count())
-    quartiles = group_quantiles(levels, SlicedWindow.by_value(["channel_used"], ["roi"], F.floor("roi")))
+    quartiles = group_quantiles(levels, SlicedWindow.by_value(["channel_used"], ["roi"], F.floor("roi")), "count")
     boxes = Lookup.of_query(quartiles.withColumns({name: F.col(name).cast("decimal(12,6)") for name in QUARTILES}))
     return (
         join_lookup(levels, boxes, ["channel_used"], spread_by=["roi"])

@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType
 
 from adtally.functions.arithmetic import or_zero
 from adtally.scaling.quantiles import QUARTILES, Span, column_quantiles
+from adtally.scaling.top import leading_rows
 
 # The checks that follow a load, and the column that each one counts the nulls of.
 LOAD_CHECKS = {
@@ -29,13 +30,13 @@ _SUMMARY = pa.schema(
 
 def head(rows: DataFrame, n: int = 5, key: str = "campaign_id") -> DataFrame:
     """The ``n`` rows with the smallest key. A distributed table has no first rows of its own."""
-    return rows.orderBy(key).limit(n)
+    return leading_rows(rows, key, n, descending=False)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's position, type and missing values, with the shape of the table, from one scan. NaN is missing."""
     present = [
-        f"count_if(`{name}` IS NOT NULL AND NOT isnan(`{name}`))" if dtype in ("float", "double") else f"count(`{name}`)"
+        f"count(nanvl(`{name}`, NULL))" if dtype in ("float", "double") else f"count(`{name}`)"
         for name, dtype in rows.dtypes
     ]
     counts = rows.selectExpr("count(1) AS n_rows", f"array({', '.join(present)}) AS present")
@@ -80,8 +81,9 @@ def _as_numbers(rows: DataFrame) -> DataFrame:
 def describe(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every number and date (in days since 1970)."""
     numbers = _as_numbers(rows)
-    aggregates = [", ".join(f"{function}(`{name}`) AS {figure}" for figure, function in _MOMENTS.items()) for name in numbers.columns]
-    moments = dict(zip(numbers.columns, numbers.selectExpr(*[f"struct({each})" for each in aggregates]).first(), strict=True))
+    figures = ", ".join(f"{function}(`{{0}}`) AS {figure}" for figure, function in _MOMENTS.items())
+    moments = numbers.selectExpr(*[f"struct({figures.format(name)}) AS `{name}`" for name in numbers.columns])
+    moments = moments.first().asDict()
     spans = [Span(name, own.min_value, own.max_value, own.n_values) for name, own in moments.items() if own.n_values]
     quartiles = column_quantiles(numbers, spans)
     summary = [{"column_name": name, **own.asDict(), **quartiles.get(name, {})} for name, own in moments.items()]

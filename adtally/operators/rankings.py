@@ -14,6 +14,7 @@ from adtally.functions.features import COST_EDGES
 from adtally.functions.measures import avg_roi
 from adtally.operators.totals import Campaigns, totals_by
 from adtally.scaling.joins import Lookup, join_lookup
+from adtally.scaling.top import leading_rows
 from adtally.scaling.windows import SlicedWindow, after, rank_descending
 
 
@@ -35,11 +36,11 @@ def top_rows_by_column(
     """For each of ``columns``, the ``k`` whole records that are largest in it, with their id as a chart label."""
 
     def top(column: str) -> DataFrame:
-        order = [F.desc(column), "campaign_id", *campaigns.columns]
-        leaders = campaigns.where(F.col(column).isNotNull()).orderBy(*order).limit(k)
+        ties = ["campaign_id", *campaigns.drop("campaign_id").columns]
+        leaders = leading_rows(campaigns, column, k, descending=True, ties=ties)
         return leaders.select(
             F.lit(column).alias("ranked_by"),
-            F.row_number().over(Window.orderBy(*order)).alias("place"),
+            F.row_number().over(Window.orderBy(F.desc(column), *ties)).alias("place"),
             F.col("campaign_id").cast("string").alias("label"),
             "*",
         )

@@ -30,7 +30,7 @@ SUMMED = {
 
 def unrevised(campaigns: DataFrame) -> DataFrame:
     """Campaigns with an empty revision stamp, which any update supersedes."""
-    return campaigns.withColumns({"updated_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")})
+    return campaigns.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS updated_at", "CAST(NULL AS bigint) AS update_id")
 
 
 def latest_per_campaign(records: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Estimates from fixed-size sketches, for tables too large for the exact reports.
 
-A large scan has hundreds of thousands of tasks, and each sends a sketch per group. They are merged in two levels,
-so that no task has to read them all.
+A large scan has hundreds of thousands of tasks, each of which sends a sketch per group, so the number of sketches
+that one task must merge is kept down: by running the scan as fewer, longer tasks, or by merging in two levels.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,16 +37,17 @@ def approx_quartiles(campaigns: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
         f"percentile_approx(double({name}), array({shares}), {accuracy}) AS quartiles)"
         for name in MEASURE_COLUMNS
     )
-    # These summaries cannot be merged in SQL, so the scan is run as fewer, longer tasks instead.
     scan = campaigns.coalesce(shuffle_width(campaigns.sparkSession))
     channels = scan.groupBy("channel_used").agg(F.expr(f"array({summaries}) AS summaries"))
     quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
-    return channels.select("channel_used", F.inline("summaries")).selectExpr("channel_used", "column_name", "n_values", *quartiles)
+    estimates = channels.select("channel_used", F.inline("summaries"))
+    return estimates.selectExpr("channel_used", "column_name", "n_values", *quartiles)
 
 
 def approx_distinct_companies(campaigns: DataFrame) -> DataFrame:
     """The estimated number of companies on each channel, by month and, from the same sketches, for ``all`` time."""
     used = campaigns.where(all_present(["company", "channel_used", "campaign_date"]))
+    used = used.coalesce(shuffle_width(campaigns.sparkSession))
     # The sketch skips empty text, which is a name here, so it is fed a hash of the name.
     months = used.groupBy("channel_used", month_number().alias("month_number")).agg(
         F.count("*").alias("num_campaigns"), F.hll_sketch_agg(F.xxhash64("company"), HLL_BITS).alias("sketch")

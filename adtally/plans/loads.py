@@ -6,13 +6,14 @@ The ``write_`` functions only prepare new table versions, so that a longer job c
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from adtally.operators import cleaning, profiling
 from adtally.operators.constraints import Keys, verify_keys
 from adtally.operators.features import with_ctr
 from adtally.scaling.concurrency import run_together
-from adtally.schemas import CAMPAIGNS
+from adtally.schemas import CAMPAIGN_COLUMNS, CAMPAIGNS
 from adtally.sources import csv_files, zip_archives
 from adtally.sources.incremental import among
 from adtally.sources.scratch import checkpointed
@@ -31,10 +32,16 @@ REJECTED_ROWS = "rejected_rows"
 CAMPAIGN_KEYS = {CAMPAIGN_TABLE: Keys("campaign_id")}
 
 
+def _destination() -> Column:
+    is_record = F.col("is_record")
+    return F.when(is_record, STAGING).when(~is_record, MALFORMED_LINES).otherwise(DAMAGED_ARCHIVES)
+
+
 def write_staging(source_folder: str, store: TableStore) -> Tables:
     """The folder's CSV records by position as ``staging``, and its other lines as ``malformed_lines``."""
     parsed = csv_files.parse_by_position(csv_files.read_lines(store.spark, source_folder))
-    return store.write_all({STAGING: csv_files.records(parsed), MALFORMED_LINES: csv_files.malformed_lines(parsed)})
+    columns = {STAGING: ["file_id", *CAMPAIGN_COLUMNS], MALFORMED_LINES: ["file_id", "line"]}
+    return store.write_split(parsed, _destination(), columns)
 
 
 def load_staging(source_folder: str, store: TableStore) -> DataFrame:
@@ -45,14 +52,16 @@ def load_staging(source_folder: str, store: TableStore) -> DataFrame:
 
 def load_archives(source_folder: str, store: TableStore) -> DataFrame:
     """The same for a folder of zip archives, read by header name. Damaged ones are listed in ``damaged_archives``."""
-    blocks = checkpointed(zip_archives.read_blocks(store.spark, source_folder))
-    parsed = zip_archives.parse_by_header(blocks)
-    tables = {
-        STAGING: csv_files.records(parsed),
-        MALFORMED_LINES: csv_files.malformed_lines(parsed),
-        DAMAGED_ARCHIVES: zip_archives.damaged_archives(blocks, source_folder),
+    blocks = zip_archives.read_blocks(store.spark, source_folder).unionByName(
+        zip_archives.empty_file_blocks(store.spark, source_folder), allowMissingColumns=True
+    )
+    parsed = zip_archives.parse_by_header(blocks).withColumn("damage", F.col("line"))
+    columns = {
+        STAGING: ["file_id", "member_name", *CAMPAIGN_COLUMNS],
+        MALFORMED_LINES: ["file_id", "member_name", "line"],
+        DAMAGED_ARCHIVES: ["file_id", "damage"],
     }
-    store.publish(store.write_all(tables))
+    store.publish(store.write_split(parsed, _destination(), columns))
     return store.table(STAGING)
 
 

@@ -89,9 +89,10 @@ def refresh_summary(campaigns: DataFrame, updates: DataFrame, store: Incremental
     logged = store.write(SUMMARY_CHANGES, changes)
 
     new_rows = store.read(logged).drop("change_type").withColumn(DELETED, emptied)
+    applied = replacements.drop("replaced")
     merges = {
         SUMMARY: partial(store.merge, SUMMARY, new_rows, _SUMMARY_KEY),
-        SUMMARISED_REVISIONS: partial(store.merge, SUMMARISED_REVISIONS, replacements.drop("replaced"), ["campaign_id"]),
+        SUMMARISED_REVISIONS: partial(store.merge, SUMMARISED_REVISIONS, applied, ["campaign_id"]),
     }
     store.publish({SUMMARY_CHANGES: logged, **run_together(store.spark, merges)})
     return store.table(SUMMARY_CHANGES)

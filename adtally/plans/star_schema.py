@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtally.operators import star
 from adtally.operators.constraints import verify_keys
@@ -23,7 +22,8 @@ log = logging.getLogger(__name__)
 
 def _dimension_lookups(warehouse: Warehouse, tables: Tables) -> dict[str, Lookup]:
     names = [dimension.table for dimension in star.NAME_DIMENSIONS]
-    return run_together(warehouse.spark, {name: partial(Lookup.of_stored, warehouse.read(tables[name])) for name in names})
+    measurements = {name: partial(Lookup.of_stored, warehouse.read(tables[name])) for name in names}
+    return run_together(warehouse.spark, measurements)
 
 
 def write_star(campaigns: DataFrame, warehouse: Warehouse) -> Tables:
@@ -66,7 +66,7 @@ def named_facts(warehouse: Warehouse) -> DataFrame:
 
 def relation_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """The number of rows in each of the named tables and views."""
-    sizes = [warehouse.table(name).agg(F.lit(name).alias("relation_name"), F.count("*").alias("n_rows")) for name in names]
+    sizes = [warehouse.table(name).selectExpr(f"'{name}' AS relation_name", "count(1) AS n_rows") for name in names]
     return reduce(DataFrame.union, sizes)
 
 

@@ -74,7 +74,10 @@ WITH {_journeys_sql("channel_used")}, runs AS (
     QUALIFY place = 1 OR channel_used <> lag(channel_used) OVER (PARTITION BY conversion_id ORDER BY place)
 )
 SELECT channel_path, count(*) AS n_conversions, {sql.money("sum(revenue)")} AS total_revenue
-FROM (SELECT revenue, string_agg(channel_used, ' > ' ORDER BY place) AS channel_path FROM runs GROUP BY conversion_id, 1)
+FROM (
+    SELECT revenue, string_agg(channel_used, ' > ' ORDER BY place) AS channel_path
+    FROM runs GROUP BY conversion_id, revenue
+)
 GROUP BY 1
 """
 

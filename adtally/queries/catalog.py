@@ -6,7 +6,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.queries import attribution, kpis, loading, models, quality, rankings, statistics, streams, trends, warehouse
+from adtally.queries import (
+    attribution,
+    kpis,
+    loading,
+    models,
+    quality,
+    rankings,
+    statistics,
+    streams,
+    trends,
+    warehouse,
+)
 
 _MODULES = (loading, quality, kpis, trends, rankings, statistics, warehouse, attribution, streams, models)
 

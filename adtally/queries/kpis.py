@@ -193,7 +193,8 @@ def best_channel_per_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BEST_CHANNEL_PER_AUDIENCE_SQL = f"""
 WITH used AS (
-    SELECT * FROM campaigns WHERE target_audience IS NOT NULL AND customer_segment IS NOT NULL AND channel_used IS NOT NULL
+    SELECT * FROM campaigns
+    WHERE target_audience IS NOT NULL AND customer_segment IS NOT NULL AND channel_used IS NOT NULL
 ), qualified AS (
     SELECT target_audience, customer_segment, channel_used, {sql.NUM_CAMPAIGNS}, {sql.AVG_ROI}, sum(roi) AS total
     FROM used GROUP BY 1, 2, 3 HAVING count(*) >= 10

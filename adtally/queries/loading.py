@@ -106,7 +106,8 @@ _POLICY_FIGURES = f"""
 CLEANING_POLICY_COMPARISON_SQL = f"""
 SELECT 'required' AS policy, {_POLICY_FIGURES} FROM {sql.cleaned("campaign_staging")}
 UNION ALL
-SELECT 'complete', {_POLICY_FIGURES} FROM (SELECT DISTINCT * FROM {sql.typed("campaign_staging")} WHERE COLUMNS(*) IS NOT NULL)
+SELECT 'complete', {_POLICY_FIGURES}
+FROM (SELECT DISTINCT * FROM {sql.typed("campaign_staging")} WHERE COLUMNS(*) IS NOT NULL)
 """
 
 

@@ -77,7 +77,8 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_PRIMARY_KEY_SQL = """
-SELECT campaign_id, count(*) AS n_rows FROM campaign_staging GROUP BY campaign_id HAVING n_rows > 1 OR campaign_id IS NULL
+SELECT campaign_id, count(*) AS n_rows FROM campaign_staging
+GROUP BY campaign_id HAVING n_rows > 1 OR campaign_id IS NULL
 """
 
 

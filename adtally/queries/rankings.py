@@ -70,8 +70,7 @@ def cost_roi_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COST_ROI_FRONTIER_SQL = """
-WITH paid AS (SELECT campaign_id, company, channel_used, acquisition_cost, roi FROM campaigns WHERE acquisition_cost > 0)
-SELECT * FROM paid
+SELECT campaign_id, company, channel_used, acquisition_cost, roi FROM campaigns WHERE acquisition_cost > 0
 WINDOW by_cost AS (PARTITION BY channel_used ORDER BY acquisition_cost)
 QUALIFY roi = max(roi) OVER by_cost AND acquisition_cost = min(acquisition_cost) OVER (PARTITION BY channel_used, roi)
 """
@@ -102,7 +101,8 @@ COMPANY_SCORECARD_SQL = f"""
 WITH best AS (
     SELECT company, channel_used AS best_channel FROM campaigns WHERE channel_used IS NOT NULL GROUP BY 1, 2
     QUALIFY row_number() OVER (
-        PARTITION BY company ORDER BY CAST(sum(roi) * 10000 AS HUGEINT) * 1000000000000000000 // count(*) DESC, channel_used
+        PARTITION BY company
+        ORDER BY CAST(sum(roi) * 10000 AS HUGEINT) * 1000000000000000000 // count(*) DESC, channel_used
     ) = 1
 )
 SELECT company, {sql.NUM_CAMPAIGNS}, {sql.TOTAL_COST}, rank() OVER (ORDER BY sum(acquisition_cost) DESC) AS spend_rank,

@@ -70,7 +70,9 @@ ROI_HISTOGRAM_SQL = """
 WITH bins AS (
     SELECT bin, CAST(low + span * (bin - 1) * 0.05 AS DECIMAL(12, 6)) AS bin_from,
            CAST(low + span * bin * 0.05 AS DECIMAL(12, 6)) AS bin_to
-    FROM (SELECT min(roi) AS low, max(roi) - min(roi) AS span, CAST(unnest(range(1, 21)) AS INTEGER) AS bin FROM campaigns)
+    FROM (
+        SELECT min(roi) AS low, max(roi) - min(roi) AS span, CAST(unnest(range(1, 21)) AS INTEGER) AS bin FROM campaigns
+    )
     WHERE low IS NOT NULL
 )
 SELECT *, (SELECT count(*) FROM campaigns WHERE roi >= bin_from AND (roi < bin_to OR bin = 20)) AS num_campaigns
@@ -103,7 +105,8 @@ def channel_roi_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHANNEL_ROI_COMPARISON_SQL = """
 WITH channels AS (
-    SELECT channel_used, count(*) AS n, avg(roi) AS mean, var_samp(roi) AS variance FROM campaigns GROUP BY 1 HAVING n >= 2
+    SELECT channel_used, count(*) AS n, avg(roi) AS mean, var_samp(roi) AS variance
+    FROM campaigns GROUP BY 1 HAVING n >= 2
 )
 SELECT a.channel_used AS channel_a, b.channel_used AS channel_b, a.n AS n_a, b.n AS n_b,
        a.mean AS mean_a, b.mean AS mean_b, sqrt(a.variance / a.n + b.variance / b.n) AS std_error,

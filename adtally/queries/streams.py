@@ -72,7 +72,8 @@ def stream_roi_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_ROI_DROP_ALERTS_SQL = f"""
-SELECT update_id, campaign_id, roi, lag(update_id) OVER history AS previous_update_id, lag(roi) OVER history AS previous_roi
+SELECT update_id, campaign_id, roi,
+       lag(update_id) OVER history AS previous_update_id, lag(roi) OVER history AS previous_roi
 FROM (SELECT DISTINCT * FROM campaign_updates WHERE {sql.HAS_REQUIRED})
 WINDOW history AS (PARTITION BY campaign_id ORDER BY updated_at, update_id)
 QUALIFY previous_roi - roi >= 1
@@ -81,8 +82,8 @@ QUALIFY previous_roi - roi >= 1
 
 def stream_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each conversion to its visitor's last click while both feeds keep arriving."""
-    touchpoints, conversions = stream_table(spark, data_dir, "touchpoints"), stream_table(spark, data_dir, "conversions")
-    job = last_click.match_last_clicks(touchpoints, conversions)
+    feeds = [stream_table(spark, data_dir, name) for name in ("touchpoints", "conversions")]
+    job = last_click.match_last_clicks(*feeds)
     return last_click.matches(_caught_up(spark, job))
 
 

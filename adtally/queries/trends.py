@@ -76,7 +76,8 @@ WITH months AS (
 )
 SELECT axis.channel_used, strftime(axis.first_day, '%Y-%m') AS campaign_month,
        coalesce(own.num_campaigns, 0) AS num_campaigns, own.avg_conversion_rate_pct, own.avg_engagement_score,
-       earlier.avg_conversion_rate_pct AS prior_year_conversion_pct, earlier.avg_engagement_score AS prior_year_engagement
+       earlier.avg_conversion_rate_pct AS prior_year_conversion_pct,
+       earlier.avg_engagement_score AS prior_year_engagement
 FROM axis
 LEFT JOIN months AS own ON own.channel_used = axis.channel_used AND own.first_day = axis.first_day
 LEFT JOIN months AS earlier

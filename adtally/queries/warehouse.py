@@ -62,7 +62,8 @@ def vw_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VW_MONTHLY_TREND_SQL = f"""
 SELECT CAST(year(campaign_date) AS INTEGER) AS year_num, CAST(month(campaign_date) AS INTEGER) AS month_num,
-       monthname(campaign_date) AS month_name, {sql.total("clicks")} AS monthly_clicks, {sql.mean("roi")} AS monthly_avg_roi
+       monthname(campaign_date) AS month_name,
+       {sql.total("clicks")} AS monthly_clicks, {sql.mean("roi")} AS monthly_avg_roi
 FROM campaigns WHERE {sql.HAS_NAMES} AND campaign_date IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2
 """
 
@@ -124,7 +125,8 @@ def append_new_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPEND_NEW_CAMPAIGNS_SQL = f"""
-SELECT * FROM campaigns UNION ALL SELECT * FROM {sql.cleaned("campaign_staging")} ANTI JOIN campaigns USING (campaign_id)
+SELECT * FROM campaigns
+UNION ALL SELECT * FROM {sql.cleaned("campaign_staging")} ANTI JOIN campaigns USING (campaign_id)
 """
 
 
@@ -158,14 +160,15 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 def _summary_sql(campaigns: str) -> str:
     return f"""
     SELECT struct_pack(company, campaign_month := {sql.MONTH}) AS cell,
-           struct_pack(n := count(*), clicks := coalesce(sum(clicks), 0), cost := sum(acquisition_cost), roi := sum(roi))
-               AS sums
+           struct_pack(n := count(*), clicks := coalesce(sum(clicks), 0),
+                       cost := sum(acquisition_cost), roi := sum(roi)) AS sums
     FROM {campaigns} GROUP BY 1"""
 
 
 SUMMARY_INCREMENTAL_REFRESH_SQL = f"""
 SELECT cell.company, cell.campaign_month,
-       CASE WHEN was.sums IS NULL THEN 'insert' WHEN rebuilt.sums IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       CASE WHEN was.sums IS NULL THEN 'insert' WHEN rebuilt.sums IS NULL THEN 'delete'
+            ELSE 'update' END AS change_type,
        coalesce(rebuilt.sums.n, 0) AS num_campaigns, CAST(coalesce(rebuilt.sums.clicks, 0) AS BIGINT) AS total_clicks,
        {sql.money("coalesce(rebuilt.sums.cost, 0)")} AS total_acquisition_cost,
        CAST(coalesce(rebuilt.sums.roi, 0) AS DECIMAL(18, 4)) AS total_roi

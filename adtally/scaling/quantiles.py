@@ -18,24 +18,23 @@ HISTOGRAM_BINS = 8192
 
 
 def group_quantiles(
-    levels: DataFrame, window: SlicedWindow, weight: str = "count", quantiles: Mapping[str, Decimal] = QUARTILES
+    rows: DataFrame, window: SlicedWindow, weight: str = "1", quantiles: Mapping[str, Decimal] = QUARTILES
 ) -> DataFrame:
-    """One row per group of ``window``, with ``n_values`` and the quantiles of the column that it orders by.
+    """One row per group of ``window``, with ``n_values`` and the quantiles of the first column that it orders by.
 
-    ``levels`` has one row per group and distinct non-null value, which occurs ``weight`` times.
+    That column must not be null. ``weight`` is a SQL expression for the number of values that a row stands for.
     """
-    (value,) = window.order
 
-    def value_at(position: str) -> Column:
-        return F.expr(f"max(if({position} - _below BETWEEN 0 AND `{weight}` - 1, `{value}`, NULL))")
+    def value_at(position: str) -> str:
+        return f"max(if({position} - _below BETWEEN 0 AND {weight} - 1, `{window.order[0]}`, NULL))"
 
-    def interpolated(share: Decimal) -> Column:
-        position = f"((n_values - 1) * {share}BD)"
-        lower, upper = value_at(f"floor{position}"), value_at(f"ceil{position}")
-        return lower + (upper - lower) * F.expr(f"{position} % 1")
+    def interpolated(name: str) -> Column:
+        position = f"(n_values - 1) * {quantiles[name]}BD"
+        lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
+        return F.expr(f"{lower} + ({upper} - {lower}) * ({position} % 1) AS {name}")
 
-    placed = window.annotate(levels, _below=before(F.sum, weight), n_values=overall(F.sum, weight))
-    return placed.groupBy(*window.keys, "n_values").agg(*[interpolated(share).alias(name) for name, share in quantiles.items()])
+    placed = window.annotate(rows, _below=before(F.sum, F.expr(weight)), n_values=overall(F.sum, F.expr(weight)))
+    return placed.groupBy(*window.keys, "n_values").agg(*map(interpolated, quantiles))
 
 
 class Span(NamedTuple):
@@ -58,7 +57,8 @@ def column_quantiles(
     """
     positions = {(span.column, name): (span.size - 1) * share for span in columns for name, share in quantiles.items()}
     whole = {span.column: span for span in columns}
-    spans = {(column, near(at)): whole[column] for (column, _), at in positions.items() for near in (math.floor, math.ceil)}
+    neighbours = {(column, near(at)) for (column, _), at in positions.items() for near in (math.floor, math.ceil)}
+    spans = {(column, position): whole[column] for column, position in neighbours}
     found: dict[tuple[str, int], float] = {}
     while True:
         for (column, position), span in spans.items():
@@ -83,11 +83,11 @@ def _histograms(rows: DataFrame, spans: Collection[Span], bins: int) -> dict[Spa
     cases: dict[str, str] = {}
     for span, offset in offsets.items():
         value, low, high = f"`{span.column}`", f"({span.low!r}D)", f"({span.high!r}D)"
-        case = f" WHEN {value} >= {low} AND {value} <= {high} THEN {offset} + int(({value} - {low}) / ({high} - {low}) * {bins})"
-        cases[value] = cases.get(value, "") + case
+        number = f"{offset} + int(({value} - {low}) / ({high} - {low}) * {bins})"
+        cases[value] = f"{cases.get(value, '')} WHEN {value} >= {low} AND {value} <= {high} THEN {number}"
     stacked = ", ".join(f"CASE{case} END, {value}" for value, case in cases.items())
     binned = rows.selectExpr(f"stack({len(cases)}, {stacked}) AS (bin, value)").where("bin IS NOT NULL")
-    counts = binned.groupBy("bin").agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+    counts = binned.groupBy("bin").agg(F.count("*"), F.min("value"), F.max("value")).toDF("bin", "size", "low", "high")
     table = counts.toArrow().to_pandas().set_index("bin").sort_index()
     return {span: table.loc[offset : offset + bins] for span, offset in offsets.items()}
 

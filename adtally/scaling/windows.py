@@ -87,7 +87,8 @@ class SlicedWindow:
             return rows.withColumn(SLICE, F.lit(0) if self.slice_number is None else self.slice_number)
 
         rows = join_null_safe(rows, F.broadcast(self.cuts.points), self.keys, "left")
-        rows = rows.selectExpr("*", f"_cuts IS NOT NULL AS {_IS_CUT}", f"struct({', '.join(self.order)}) AS _at", f"0 AS {SLICE}")
+        position = f"struct({', '.join(self.order)})"
+        rows = rows.selectExpr("*", f"_cuts IS NOT NULL AS {_IS_CUT}", f"{position} AS _at", f"0 AS {SLICE}")
         # A binary search among the key's cuts, unrolled so that it stays in generated code.
         for bit in reversed(range(self.cuts.most_per_key.bit_length())):
             step = 1 << bit
@@ -106,8 +107,8 @@ class SlicedWindow:
         per_slice = (rows if self.cuts is None else rows.where(_IS_CUT)).groupBy(*group)
         per_slice = per_slice.agg(*[running.aggregate(running.value).alias(name) for name, running in columns.items()])
         carried = {name: f"_carried_{name}" for name in columns}
-        across_slices = [columns[name]._replace(value=name).over(self.keys, [SLICE]).alias(carried[name]) for name in columns]
-        carry = per_slice.select(*group, *across_slices)
+        across_slices = {carried[name]: columns[name]._replace(value=name).over(self.keys, [SLICE]) for name in columns}
+        carry = per_slice.withColumns(across_slices).drop(*columns)
         # Sampled cuts are bounded in number, and so are the slices between them.
         carry = carry if self.cuts is None else F.broadcast(carry)
 

@@ -7,13 +7,14 @@ writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.scaling.concurrency import run_together
@@ -31,6 +32,8 @@ FORMAT_OPTIONS = {
     },
 }
 
+_VERSION = re.compile(r"r([0-9]+)_[0-9a-f]{12}")
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -54,6 +57,10 @@ def _tables_in(document: Mapping[str, Any]) -> Tables:
     return {name: TableFiles(**files) for name, files in document["tables"].items()}
 
 
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"`{field.name.replace('`', '``')}` {field.dataType.simpleString()}" for field in schema)
+
+
 def _release_name(number: int) -> str:
     return f"{number:010d}.json"
 
@@ -79,8 +86,7 @@ class TableStore:
 
     def new_version(self, name: str, schema: StructType, file_format: str = "parquet") -> TableFiles:
         """Name a folder for the next version of a table."""
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        return TableFiles(f"{name}/r{self.release + 1}_{uuid.uuid4().hex[:12]}", columns, file_format)
+        return TableFiles(f"{name}/r{self.release + 1}_{uuid.uuid4().hex[:12]}", _ddl(schema), file_format)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> TableFiles:
         """Write a new version of a table. Readers do not see it until it is published."""
@@ -97,6 +103,22 @@ class TableStore:
 
         return run_together(self.spark, {name: partial(write, name) for name in tables})
 
+    def write_split(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> Tables:
+        """Deal rows out to several tables in one pass. ``destination`` names a row's table, which keeps ``columns``."""
+        parent = self.new_version(next(iter(columns)), rows.schema).folder
+        values = []
+        for column in rows.columns:
+            if owners := ", ".join(f"'{name}'" for name in columns if column in columns[name]):
+                values.append(f"if(part IN ({owners}), `{column}`, NULL) AS `{column}`")
+        dealt = rows.withColumn("part", destination).selectExpr("part", *values)
+        dealt.write.partitionBy("part").parquet(self.path(parent))
+
+        tables = {}
+        for name, own in columns.items():
+            tables[name] = TableFiles(f"{parent}/part={name}", _ddl(rows.select(*own).schema))
+            Folder(self.spark, self.path(tables[name].folder)).create()
+        return tables
+
     def read(self, files: TableFiles) -> DataFrame:
         """Read a version, published or not."""
         reader = self.spark.read.schema(files.schema).format(files.file_format)
@@ -128,7 +150,12 @@ class TableStore:
         return tables
 
     def superseded_folders(self) -> list[str]:
-        """Folders of the published tables that the latest release does not use, for a retention job to expire."""
-        in_use = {folder for files in self.tables.values() for folder in (files.folder, *files.layers)}
-        present = [f"{name}/{entry}" for name in self.tables for entry in Folder(self.spark, self.path(name)).names()]
-        return [self.path(folder) for folder in present if folder not in in_use]
+        """Table versions that neither the latest release nor a running job uses, for a retention job to expire."""
+        folders = [folder for files in self.tables.values() for folder in (files.folder, *files.layers)]
+        in_use = {folder.split("/")[1] for folder in folders}
+        return [
+            self.path(f"{name}/{version}")
+            for name in self.tables
+            for version in Folder(self.spark, self.path(name)).names()
+            if (match := _VERSION.fullmatch(version)) and int(match[1]) <= self.release and version not in in_use
+        ]

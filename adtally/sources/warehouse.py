@@ -1,6 +1,7 @@
 """Stored tables and views that SQL clients find by name in the Spark catalog."""
 
 import hashlib
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -58,7 +59,7 @@ class Warehouse(TableStore):
         self._expose(tables)
 
     def _external_table(self, files: TableFiles) -> str:
-        table = self.qualified(files.folder.replace("/", "_"))
+        table = self.qualified(re.sub(r"\W", "_", files.folder))
         if table not in self._registered:
             location = _sql_string(self.path(files.folder))
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({files.schema}) USING parquet LOCATION {location}")

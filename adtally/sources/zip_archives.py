@@ -39,16 +39,9 @@ _TRAILER_BYTES = 98
 HEADER_ALIASES = {"date": "campaign_date"}
 
 _BLOCKS = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "member_name": pa.string(),
-        "header": pa.string(),
-        "block": pa.int64(),
-        "text": pa.string(),
-        "damage": pa.string(),
-    }
+    {"file_id": pa.int64(), "member_name": pa.string(), "header": pa.string(), "block": pa.int64(), "text": pa.string()}
 )
-_BLOCKS_DDL = "file_id bigint, member_name string, header string, block bigint, text string, damage string"
+_BLOCKS_DDL = "file_id bigint, member_name string, header string, block bigint, text string"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
 
 # Tasks carry this module's functions with them, so the package need not be installed on the executors.
@@ -60,7 +53,10 @@ def _archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_blocks(spark: SparkSession, folder: str, in_memory_bytes: int = IN_MEMORY_BYTES) -> DataFrame:
-    """The CSV members of the folder's archives in blocks of whole lines, and one row for each damaged archive."""
+    """The CSV members of the folder's archives, in blocks of whole lines.
+
+    An archive that cannot be read in full gives one block without a member or header, whose text says why.
+    """
     files, limit = _archives(spark, folder), max(in_memory_bytes, _TRAILER_BYTES)
     small = files.where(F.col("length") <= limit).select(file_id(), "path", "content")
     large = files.where(F.col("length") > limit).select(file_id(), "path")
@@ -68,30 +64,29 @@ def read_blocks(spark: SparkSession, folder: str, in_memory_bytes: int = IN_MEMO
     return archives.mapInArrow(_inflate_batches, _BLOCKS_DDL).repartition("file_id", "member_name", "block")
 
 
-def damaged_archives(blocks: DataFrame, folder: str) -> DataFrame:
-    """``file_id`` and ``damage`` of each of the folder's archives that could not be read in full."""
-    # Spark lists a file of zero bytes but never scans it.
-    files = _archives(blocks.sparkSession, folder)
-    listed = blocks.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    paths = listed.select(F.replace("uri", F.lit(":///"), F.lit(":/")).alias("file_path"))
+def empty_file_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Such a block for each archive that was cut down to no bytes. Spark lists these files but never scans them."""
+    files = _archives(spark, folder)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    paths = listed.selectExpr("replace(uri, ':///', ':/') AS file_path")
     unscanned = paths.join(files.select("_metadata.file_path"), "file_path", "left_anti")
-    unreadable = blocks.where(F.col("damage").isNotNull()).select("file_id", "damage")
-    return unreadable.union(unscanned.select(file_id("file_path"), F.lit("File has no bytes")))
+    return unscanned.select(file_id("file_path"), F.lit("File has no bytes").alias("text"))
 
 
 def parse_by_header(blocks: DataFrame) -> DataFrame:
     """Each non-empty line with the 16 text columns, and ``is_record``: whether it is as wide as its header.
 
-    Header names are matched ignoring case. Absent columns and missing-value tokens are null.
+    Header names are matched ignoring case. Absent columns and missing-value tokens are null. So is ``is_record``
+    on the one line that describes a damaged archive.
     """
     aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
     written = F.transform(split_fields("header"), lambda field: F.lower(unquote(field)))
     names = F.transform(written, lambda name: F.coalesce(F.try_element_at(aliases, name), name))
-    named = blocks.where("damage IS NULL").select("*", evaluated_once(names).alias("names"))
+    named = blocks.select("*", evaluated_once(names).alias("names"))
 
     origin = ["file_id", "member_name"]
     places = ", ".join(f"int(array_position(names, '{column}')) - 1" for column in CAMPAIGN_COLUMNS)
-    placed = named.selectExpr(*origin, "text", "size(names) AS width", f"array({places}) AS places")
+    placed = named.selectExpr(*origin, "text", "array_size(names) AS width", f"array({places}) AS places")
     lines = placed.select(*origin, "width", "places", F.explode(split_lines("text")).alias("line")).where("line <> ''")
     split = lines.select("*", evaluated_once(split_fields("line")).alias("fields"))
     values = F.transform("places", lambda place: missing_to_null(unquote(F.get("fields", place))))
@@ -111,7 +106,7 @@ def _inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for archive in batch.to_pylist():
             for row in _inflate(archive["path"], archive["content"]):
                 pending.append({"file_id": archive["file_id"], **row})
-                pending_bytes += len(row.get("text", ""))
+                pending_bytes += len(row["text"])
                 if pending_bytes >= BLOCK_BYTES:
                     yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
                     pending, pending_bytes = [], 0
@@ -133,7 +128,7 @@ def _inflate(path: str, content: bytes | None) -> Iterator[dict]:
             if broken := archive.testzip():
                 raise zipfile.BadZipFile(f"Bad checksum in {broken}")
         except damage as error:
-            yield {"damage": f"{type(error).__name__}: {error}"}
+            yield {"text": repr(error)}
             return
         for member in archive.infolist():
             if member.filename.endswith(".csv"):

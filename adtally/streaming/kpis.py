@@ -19,6 +19,8 @@ MONTHLY_KPIS = "monthly_kpis"
 CHANNEL_KPIS = "channel_kpis"
 LATEST_REVISIONS = "latest_revisions"
 
+MONTHLY_STATE_PARTITIONS = 8
+
 _INPUTS = ("channel_used", "clicks", "impressions", "acquisition_cost", "roi")
 _FIGURES = tuple(revisions.SUMMED)
 
@@ -36,11 +38,11 @@ def track_monthly_kpis(campaigns: DataFrame) -> StreamJob:
         F.col("total_acquisition_cost").alias("monthly_cost"),
         measures.avg_roi().alias("monthly_avg_roi"),
     )
-    return StreamJob(kpis, _merge_months, output_mode="update")
+    return StreamJob(kpis, _merge_months, output_mode="update", state_partitions=MONTHLY_STATE_PARTITIONS)
 
 
 def _merge_months(changed: DataFrame, store: IncrementalStore) -> Tables:
-    return {MONTHLY_KPIS: store.merge(MONTHLY_KPIS, changed.hint("rebalance"), ["channel_used", "campaign_month"])}
+    return {MONTHLY_KPIS: store.merge(MONTHLY_KPIS, changed, ["channel_used", "campaign_month"])}
 
 
 def track_channel_kpis(updates: DataFrame) -> StreamJob:

@@ -7,7 +7,7 @@ affect: its own, and the stored ones within reach of one of its clicks.
 
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.attribution import last_clicks, lookback
@@ -34,7 +34,8 @@ def match_last_clicks(touchpoints: DataFrame, conversions: DataFrame) -> StreamJ
 
 def matches(store: IncrementalStore) -> DataFrame:
     """Each conversion so far, with the touch, campaign and channel of its last click."""
-    return store.table(MATCHES).select("conversion_id", "visitor_id", "revenue", "touch_id", "campaign_id", "channel_used")
+    shown = ["conversion_id", "visitor_id", "revenue", "touch_id", "campaign_id", "channel_used"]
+    return store.table(MATCHES).select(*shown)
 
 
 def _rematch(events: DataFrame, store: IncrementalStore) -> Tables:
@@ -55,22 +56,21 @@ def _rematch(events: DataFrame, store: IncrementalStore) -> Tables:
             )
         )
 
-    def within(period: Column) -> Restriction:
+    def within(period: str) -> Restriction:
         def restrict(rows: DataFrame) -> DataFrame:
             spread_by = [name for name in ("conversion_id", "touch_id") if name in rows.columns]
             return join_lookup(rows, spans(), ["visitor_id"], spread_by=spread_by).where(period).select(*rows.columns)
 
         return restrict
 
-    old_clicks = store.rows_so_far(CLICKS, new_clicks, within(F.expr("touched_at BETWEEN clicks_from AND clicks_to")))
-    reopened = store.rows_so_far(MATCHES, arrived, within(F.expr("converted_at BETWEEN conversions_from AND conversions_to")))
+    old_clicks = store.rows_so_far(CLICKS, new_clicks, within("touched_at BETWEEN clicks_from AND clicks_to"))
+    reopened = store.rows_so_far(MATCHES, arrived, within("converted_at BETWEEN conversions_from AND conversions_to"))
     reopened = checkpointed(reopened)
 
     # A stored match holds the best of the earlier clicks, so it stands in for them.
     candidates = arrived.unionByName(reopened)
-    settled = last_clicks(
-        candidates.where(is_click).select(*_CLICK).union(old_clicks), candidates.where(is_conversion).select(*_CONVERSION)
-    ).select(*_CONVERSION, "click.*")
+    clicks = candidates.where(is_click).select(*_CLICK).union(old_clicks)
+    settled = last_clicks(clicks, candidates.where(is_conversion).select(*_CONVERSION)).select(*_CONVERSION, "click.*")
     match = ["conversion_id", "touch_id"]
     changes = join_null_safe(settled, reopened.select(*match), match, "left_anti")
     writes = {

@@ -47,7 +47,7 @@ def _count_new_items(items: DataFrame, store: IncrementalStore) -> Tables:
     repeats = store.rows_so_far(COUNTED, arrived.select(*_ITEM), among(arrived, _ITEM))
     fresh = checkpointed(arrived.join(repeats, list(_ITEM), "left_anti"))
     conditions = {"n_updates": "is_update", "n_campaigns": "NOT is_update", "n_late": "late", "n_invalid": "invalid"}
-    added = fresh.selectExpr("update_day", *[f"bigint({condition}) AS {name}" for name, condition in conditions.items()])
+    added = fresh.selectExpr("update_day", *[f"bigint({holds}) AS {name}" for name, holds in conditions.items()])
     days = store.rows_so_far(DAILY_COUNTS, added).union(added).groupBy("update_day")
     writes = {
         COUNTED: partial(store.append, COUNTED, fresh.select(*_ITEM).sortWithinPartitions("update_day")),
@@ -76,7 +76,7 @@ def _affected_history(arrived: DataFrame, store: IncrementalStore) -> DataFrame:
     def of_touched_campaigns(rows: DataFrame) -> DataFrame:
         # All revisions from before the earliest arrival share the null slot, where only the last one survives.
         joined = join_lookup(rows, earliest(), ["campaign_id"], spread_by=["update_id"])
-        return joined.withColumn("slot", F.when(F.col("updated_at") >= F.col("since"), F.col("update_id"))).drop("since")
+        return joined.selectExpr(*rows.columns, "if(updated_at >= since, update_id, NULL) AS slot")
 
     new = arrived.withColumn("slot", F.col("update_id"))
     stored = store.rows_so_far(ROI_HISTORY, new, of_touched_campaigns)

@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.sources.incremental import IncrementalStore
 from adtally.sources.store import Tables
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -21,11 +23,13 @@ class StreamJob:
 
     The versions are published together with the batch id. A batch that stopped before that left nothing visible and
     is done again; one that stopped after it is recognised and not applied twice. A store serves one job.
+    ``state_partitions`` is for a small streaming aggregate, since every partition commits its own file per batch.
     """
 
     stream: DataFrame
     step: Callable[[DataFrame, IncrementalStore], Tables]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, store: IncrementalStore, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It runs a batch ``every`` so often, or by default ends once it has caught up."""
@@ -39,7 +43,17 @@ class StreamJob:
 
         writer = self.stream.writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", store.path("_checkpoint")).foreachBatch(apply).start()
+        writer = writer.option("checkpointLocation", store.path("_checkpoint")).foreachBatch(apply)
+        if self.state_partitions is None:
+            return writer.start()
+        # The query takes a copy of the session's settings as it starts.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
 
     def catch_up(self, store: IncrementalStore) -> IncrementalStore:
         """Work off everything that has arrived and return the store. If nothing ever has, its tables are empty."""

@@ -7,10 +7,16 @@ from adtally.schemas import CAMPAIGN_COLUMNS, REQUIRED_COLUMNS
 from tests.support import HEADER, conversion, csv_line, touch, update, zipped
 
 LABELS = {
-    "company": ["Acme", "Acme", "Acme", "ACME ", "Café", "Cafe\u0301", "cafe", 'Say "Hi", Ltd.', "", "\U0001f600", "\uff21"],
+    "company": [
+        *["Acme", "Acme", "Acme", "ACME ", "Café", "Cafe\u0301", "cafe"],
+        *['Say "Hi", Ltd.', "", "\U0001f600", "\uff21"],
+    ],
     "campaign_type": ["Email", "Email", "Search", "search", ""],
     "target_audience": ["Adults", "Adults", "Adults", "Teens", "NA"],
-    "duration": ["30 days", "1 day", "4 weeks", "45", "30days", "-5 days", " 7 days", "0 days", "3660 days", "3661 days", "9999999999 d"],
+    "duration": [
+        *["30 days", "1 day", "4 weeks", "45", "30days", "-5 days", " 7 days"],
+        *["0 days", "3660 days", "3661 days", "9999999999 d"],
+    ],
     "channel_used": ["Web", "Web", "Web", "Video", "Video", "Web ", "", "A > B"],
     "location": ["North", "South", "back\\slash", "x" * 51],
     "language": ["English", "日本語", "\U0001f600" * 30],
@@ -24,13 +30,27 @@ NUMBERS = {
     "impressions": [160, 160, 1000, 0, 1, -160],
     "engagement_score": [0, 1, 5, 10],
 }
-ODD_TEXT = ["", " ", "NA", "null", "NaN", "TBD", "1,204", "4%", " 12 ", "+007", ".04", "5.", "1e2", "2.5E-3", "1e30", "\t3", "3.00005", "-3.00005", "2147483648", "\u0663"]
-ODD_DATES = ["2023-02-30", "12/31/2023", "31/12/2023", "01.02.2023", "2023/03/04", " 2024-02-29 ", "2023-1-5", "0000-01-01", "Q1 2023"]
+ODD_TEXT = [
+    *["", " ", "NA", "null", "NaN", "TBD", "1,204", "4%"],
+    *[" 12 ", "+007", ".04", "5.", "1e2", "2.5E-3", "1e30", "\t3", "3.00005", "-3.00005", "2147483648", "\u0663"],
+]
+ODD_DATES = [
+    "2023-02-30",
+    "12/31/2023",
+    "31/12/2023",
+    "01.02.2023",
+    "2023/03/04",
+    " 2024-02-29 ",
+    "2023-1-5",
+    "0000-01-01",
+    "Q1 2023",
+]
 
 
 def _record(chance: random.Random, required_too: bool) -> dict:
     values = {name: chance.choice(choices) for name, choices in {**LABELS, **NUMBERS}.items()}
-    values["campaign_date"] = date(2022, 11, 20) + timedelta(days=chance.choice([0, 29, 30, 365, chance.randrange(520)]))
+    day = chance.choice([0, 29, 30, 365, chance.randrange(520)])
+    values["campaign_date"] = date(2022, 11, 20) + timedelta(days=day)
     return {
         name: None if chance.random() < 0.04 and (required_too or name not in REQUIRED_COLUMNS) else values[name]
         for name in CAMPAIGN_COLUMNS[1:]
@@ -44,7 +64,8 @@ def _raw_record(chance: random.Random) -> dict:
     text |= {name: chance.choice(ODD_TEXT) for name in NUMBERS if chance.random() < 0.1}
     if chance.random() < 0.2:
         text["campaign_date"] = chance.choice(ODD_DATES)
-    return {"campaign_id": chance.choice([0, 0, None, chance.randrange(380, 420), *chance.sample(range(10**10), 2)]), **text}
+    campaign_id = chance.choice([0, 0, None, chance.randrange(380, 420), *chance.sample(range(10**10), 2)])
+    return {"campaign_id": campaign_id, **text}
 
 
 def _csv_body(chance: random.Random) -> str:
@@ -75,23 +96,47 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return chance.choice([*LABELS["channel_used"], None])
 
     bodies = [_csv_body(chance) for _ in range(6)] + ["", HEADER, "\ufeff"]
-    archives = [zipped({"a.csv": _csv_body(chance), "more/b.csv": _csv_body(chance), "notes.txt": "x"}) for _ in range(3)]
+    archives = [
+        zipped({"a.csv": _csv_body(chance), "more/b.csv": _csv_body(chance), "notes.txt": "x"}) for _ in range(3)
+    ]
     updates = [
-        update(number, hours(), chance.choice([key(), key(), 1000 + number % 9]), chance.choice([0, 1, 1.001]), **_record(chance, True))
+        update(
+            number,
+            hours(),
+            chance.choice([key(), key(), 1000 + number % 9]),
+            chance.choice([0, 1, 1.001]),
+            **_record(chance, True),
+        )
         for number in range(300)
     ]
-    touches = [touch(number, hours(), key(), channel(), chance.choice([key(), 9999]), chance.choice(["click", "click", "Click", None])) for number in range(500)]
+    touches = [
+        touch(
+            number,
+            hours(),
+            key(),
+            channel(),
+            chance.choice([key(), 9999]),
+            chance.choice(["click", "click", "Click", None]),
+        )
+        for number in range(500)
+    ]
     orders = [conversion(number, hours(), key(), chance.choice(["100", "0", "-5.55", None])) for number in range(70)]
     return {
         "campaigns": [{"campaign_id": number, **_record(chance, False)} for number in range(-5, 400)],
         "campaign_staging": _with_copies(chance, [_raw_record(chance) for _ in range(300)]),
-        "csv_files": [{"file_id": number, "file_name": "../same.csv", "body": body} for number, body in enumerate(bodies + bodies[:1], -1)],
+        "csv_files": [
+            {"file_id": number, "file_name": "../same.csv", "body": body}
+            for number, body in enumerate(bodies + bodies[:1], -1)
+        ],
         "zip_files": [
             {"file_id": number, "file_name": "same.zip", "content": content}
             for number, content in enumerate([*archives, archives[0], archives[1][:-30], zipped({}), b""])
         ],
         "campaign_updates": _with_copies(chance, updates),
-        "companies": [{"company_id": 7 * number, "company_name": name} for number, name in enumerate(["Acme", "Acme", None, None, "", "", "Unused"])],
+        "companies": [
+            {"company_id": 7 * number, "company_name": name}
+            for number, name in enumerate(["Acme", "Acme", None, None, "", "", "Unused"])
+        ],
         "touchpoints": _with_copies(chance, touches),
         "conversions": _with_copies(chance, orders),
     }

@@ -58,7 +58,9 @@ def update(update_id: int, hours: float, campaign_id: int | None, delay: float =
     return {**stamps, **campaign(campaign_id, **changes)}
 
 
-def touch(touch_id: int, hours: float, visitor_id: int | None, channel: str | None, campaign_id=1, kind="click") -> dict:
+def touch(
+    touch_id: int, hours: float, visitor_id: int | None, channel: str | None, campaign_id=1, kind="click"
+) -> dict:
     stamps = {"touch_id": touch_id, "touched_at": at(hours), "received_at": at(hours)}
     return {**stamps, "visitor_id": visitor_id, "campaign_id": campaign_id, "channel_used": channel, "touch_type": kind}
 

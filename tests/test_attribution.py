@@ -18,7 +18,13 @@ from tests.support import assert_same_rows, campaign, conversion, frame, touch
 @pytest.fixture
 def feeds(spark):
     """One visitor goes A, B, B, C in weekly steps and converts twice at once. Another's touch is just too old."""
-    touches = [touch(1, 0, 1, "A"), touch(2, 168, 1, "B", 2), touch(3, 336, 1, "B", 99), touch(4, 504, 1, "C"), touch(5, 0, 2, "A")]
+    touches = [
+        touch(1, 0, 1, "A"),
+        touch(2, 168, 1, "B", 2),
+        touch(3, 336, 1, "B", 99),
+        touch(4, 504, 1, "C"),
+        touch(5, 0, 2, "A"),
+    ]
     orders = [conversion(1, 504, 1, "150"), conversion(2, 504, 1, None), conversion(3, 720.001, 2, "7")]
     return frame(spark, "touchpoints", touches * 2), frame(spark, "conversions", orders * 2)
 
@@ -31,12 +37,18 @@ def test_the_five_models(feeds):
         "position": {"A": 0.4, "B": 0.2, "C": 0.4},
         "time_decay": {"A": 1 / 15, "B": 6 / 15, "C": 8 / 15},
     }
-    expected = [(model, channel, weight, 150 * weight) for model, shares in weights.items() for channel, weight in shares.items()]
+    expected = [
+        (model, channel, weight, 150 * weight)
+        for model, shares in weights.items()
+        for channel, weight in shares.items()
+    ]
     assert_same_rows(attribution.channel_attribution(*feeds), expected + [(model, None, 2.0, 7.0) for model in weights])
 
 
 def test_paths(feeds):
-    assert_same_rows(attribution.conversion_paths(*feeds), [("A > B > C", 1, Decimal("150.00")), (None, 2, Decimal("7.00"))])
+    assert_same_rows(
+        attribution.conversion_paths(*feeds), [("A > B > C", 1, Decimal("150.00")), (None, 2, Decimal("7.00"))]
+    )
 
 
 def test_the_share_of_an_unknown_campaign_is_lost(spark, feeds):
@@ -55,14 +67,25 @@ START, WON, LOST = object(), object(), object()
 
 
 def chain_steps(data_dir):
-    orders = sorted((row["converted_at"], row["conversion_id"], row["visitor_id"]) for row in plain_python.table_rows(data_dir, "conversions"))
+    orders = sorted(
+        (row["converted_at"], row["conversion_id"], row["visitor_id"])
+        for row in plain_python.table_rows(data_dir, "conversions")
+    )
     touches = {(row["touched_at"], row["touch_id"]): row for row in plain_python.table_rows(data_dir, "touchpoints")}
     journeys = defaultdict(list)
     for (time, _), row in sorted(touches.items()):
         if row["visitor_id"] is not None and row["channel_used"] is not None:
-            reached = (key for at, key, visitor in orders if visitor == row["visitor_id"] and time <= at <= time + timedelta(hours=720))
+            reached = (
+                key
+                for at, key, visitor in orders
+                if visitor == row["visitor_id"] and time <= at <= time + timedelta(hours=720)
+            )
             journeys[row["visitor_id"], next(reached, None)].append(row["channel_used"])
-    return Counter(step for (_, order), path in journeys.items() for step in pairwise([START, *path, LOST if order is None else WON]))
+    return Counter(
+        step
+        for (_, order), path in journeys.items()
+        for step in pairwise([START, *path, LOST if order is None else WON])
+    )
 
 
 def chance_of_winning(steps, removed=None):
@@ -77,7 +100,8 @@ def chance_of_winning(steps, removed=None):
 def test_removal_effects_equal_brute_force(spark, request, data, max_direct_channels):
     data_dir = request.getfixturevalue(data)
     steps = chain_steps(data_dir)
-    base, without = chance_of_winning(steps), {source: chance_of_winning(steps, source) for source, _ in steps if source is not START}
+    base = chance_of_winning(steps)
+    without = {source: chance_of_winning(steps, source) for source, _ in steps if source is not START}
     touches, orders = read_table(spark, data_dir, "touchpoints"), read_table(spark, data_dir, "conversions")
     assert_same_rows(
         channel_removal_effects(touches, orders, max_direct_channels),

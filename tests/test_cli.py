@@ -25,10 +25,12 @@ def test_one_warehouse_is_refreshed_revised_and_appended_to(spark, tmp_path):
     source.mkdir()
     (source / "first.csv").write_text(csv_text(staged("1")))
     main(["refresh", "--source", str(source), *store])
-    main(["upsert", "--data", write_data_folder(tmp_path, {"campaign_updates": [update(1, 0, 1, company="Bolt")]}), *store])
+    data = write_data_folder(tmp_path, {"campaign_updates": [update(1, 0, 1, company="Bolt")]})
+    main(["upsert", "--data", data, *store])
     (source / "second.csv").write_text(csv_text(staged("2")))
     main(["append", "--source", str(source), *store])
-    assert tuples(spark.sql("SELECT campaign_id, company_name FROM marketing.vw_top_campaigns")) == [(1, "Bolt"), (2, "Acme")]
+    view = spark.sql("SELECT campaign_id, company_name FROM marketing.vw_top_campaigns")
+    assert tuples(view) == [(1, "Bolt"), (2, "Acme")]
 
 
 def test_analysis_runs_and_streams(spark, tmp_path):

@@ -54,8 +54,9 @@ def test_frequent_companies_are_all_found(table):
 
 def test_frequent_companies_stand_out_of_a_tail_far_longer_than_the_sketch(spark):
     slot = F.col("id") % 1000
-    company = F.when(slot < 333, "").when(slot < 343, "one percent").when(slot < 347, "rare").otherwise(F.col("id").cast("string"))
-    found = dict(sketches.frequent_companies(spark.range(1_000_000, numPartitions=6).select(company.alias("company"))).collect())
+    leader = F.when(slot < 333, "").when(slot < 343, "one percent").when(slot < 347, "rare")
+    campaigns = spark.range(1_000_000, numPartitions=6).withColumn("company", leader.otherwise(F.expr("string(id)")))
+    found = dict(sketches.frequent_companies(campaigns).collect())
     assert found == pytest.approx({"": 333_000, "one percent": 10_000}, abs=1001)
 
 
@@ -67,7 +68,8 @@ def test_the_sample_is_even_and_ignores_the_stored_order(spark, medium_data):
     for column in ("campaign_id", "roi"):
         rows.sort(key=lambda row, column=column: row[column])
         for part in (rows[:half], rows[half:]):
-            assert abs(sum(row["campaign_id"] in drawn for row in part) - 0.05 * len(part)) <= 5 * (0.0475 * len(part)) ** 0.5
+            hits = sum(row["campaign_id"] in drawn for row in part)
+            assert abs(hits - 0.05 * len(part)) <= 5 * (0.0475 * len(part)) ** 0.5
 
 
 def test_a_column_that_is_constant_among_complete_pairs_has_no_correlation(table):

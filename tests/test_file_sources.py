@@ -28,29 +28,52 @@ def store(spark, tmp_path):
 
 def test_landing_writes_each_body_byte_for_byte_under_its_id(spark, source):
     bodies = {1: "\ufeffa,b\r\n1,é", -2: "", 3: "x\n"}
-    files = frame(spark, "csv_files", [{"file_id": key, "file_name": "../same.csv", "body": body} for key, body in bodies.items()])
+    rows = [{"file_id": key, "file_name": "../same.csv", "body": body} for key, body in bodies.items()]
+    files = frame(spark, "csv_files", rows)
     empty_mark = folder_mark(spark, str(source))
     for _ in range(2):
         land_files(files, "body", str(source), "csv")
-    assert {path.name: path.read_bytes() for path in source.iterdir()} == {f"{key}.csv": body.encode() for key, body in bodies.items()}
+    landed = {path.name: path.read_bytes() for path in source.iterdir()}
+    assert landed == {f"{key}.csv": body.encode() for key, body in bodies.items()}
     assert folder_mark(spark, str(source)) == folder_mark(spark, str(source)) != empty_mark
 
 
 def test_every_line_after_the_first_is_loaded_or_set_aside(source, store):
     odd = staged("2", company=' Say "Hi", Ltd. ', location="back\\", language="lone\rreturn", duration="NA", roi=None)
     broken = ["   ", "1,2,3", csv_line(staged("3")) + ",", '4,"never closed' + "," * 14]
-    lines = [csv_line(staged("skipped")), csv_line(odd), "", *broken, csv_line(staged("5")), HEADER, ",".join(['""'] * 16)]
+    lines = [
+        csv_line(staged("skipped")),
+        csv_line(odd),
+        "",
+        *broken,
+        csv_line(staged("5")),
+        HEADER,
+        ",".join(['""'] * 16),
+    ]
     (source / "1.csv").write_bytes("\r\n".join(lines).encode())
     (source / "2.csv").write_text("\n" + csv_line(staged("6")) + "\n")
     (source / "3.csv").write_text("")
     (source / "notes.txt").write_text("not\na delivery")
 
-    expected = [(1, *odd.values()), (1, *staged("5").values()), (1, *HEADER.split(",")), (1, *[None] * 16), (2, *staged("6").values())]
+    expected = [
+        (1, *odd.values()),
+        (1, *staged("5").values()),
+        (1, *HEADER.split(",")),
+        (1, *[None] * 16),
+        (2, *staged("6").values()),
+    ]
     for _ in range(2):
         assert_same_rows(loads.load_staging(str(source), store), expected)
         assert_same_rows(store.table(loads.MALFORMED_LINES), [(1, line) for line in broken])
 
 
+def test_lines_that_trip_up_the_csv_parser(source, store):
+    rows = [staged("\ufeff1", campaign_date='"\0'), staged("2", company="," * 50_000)]
+    (source / "1.csv").write_text(csv_text(*rows) + "," * 50_000)
+    assert_same_rows(loads.load_staging(str(source), store), [(1, *row.values()) for row in rows])
+    assert tuples(store.table(loads.MALFORMED_LINES)) == [(1, "," * 50_000)]
+
+
 def test_a_large_file_is_split_between_tasks_without_losing_a_line(spark, source):
     (source / "big.csv").write_text(csv_text(*[staged(str(number)) for number in range(3000)]))
     (source / "packed.csv.gz").write_bytes(gzip.compress(csv_text(staged("3000")).encode()))
@@ -77,7 +100,7 @@ def test_types_are_inferred_per_file_and_widened_across_files(spark, source, eit
         ],
     )
     table = inference.read_inferred(lines)
-    assert table.dtypes == [("file_id", "bigint"), ("a.b", "double"), ("id", "bigint"), ("cost", "string"), ("note", "string")]
+    assert table.schema.simpleString() == "struct<file_id:bigint,a.b:double,id:bigint,cost:string,note:string>"
     assert_same_rows(table, [(1, 2.0, 1, "$5", None), (1, None, 2, "6", None), (2, 2.0**63, -3, None, None)])
 
 
@@ -100,22 +123,28 @@ def write_archives(source):
     (source / "3.zip").write_bytes(two_members[:-25])
     (source / "4.zip").write_bytes(zipped({}))
     (source / "5.zip").write_bytes(b"")
-    return [(1, "deep/folder/a.csv", "7", None, None, "2023-01-05"), (1, "deep/folder/a.csv", None, None, "1.5", 'a "b", c')]
+    return [
+        (1, "deep/folder/a.csv", "7", None, None, "2023-01-05"),
+        (1, "deep/folder/a.csv", None, None, "1.5", 'a "b", c'),
+    ]
 
 
 def test_archives_are_read_by_header_and_damage_is_listed(source, store):
     expected = write_archives(source)
     loaded = loads.load_archives(str(source), store)
-    assert_same_rows(loaded.select("file_id", "member_name", "campaign_id", "company", "roi", "campaign_date"), expected)
+    assert_same_rows(
+        loaded.select("file_id", "member_name", "campaign_id", "company", "roi", "campaign_date"), expected
+    )
     assert tuples(store.table(loads.MALFORMED_LINES)) == [(1, "deep/folder/a.csv", "short,line")]
     assert sorted(row.file_id for row in store.table(loads.DAMAGED_ARCHIVES).collect()) == [2, 3, 5]
 
 
 def test_large_archives_are_streamed_from_their_path_in_blocks(spark, source):
     write_archives(source)
-    (source / "6.zip").write_bytes(zipped({"big.csv": csv_text(*[staged(str(n), company="é" * 20) for n in range(20_000)])}))
+    long_text = csv_text(*[staged(str(number), company="é" * 20) for number in range(20_000)])
+    (source / "6.zip").write_bytes(zipped({"big.csv": long_text}))
     streamed = zip_archives.read_blocks(spark, str(source), in_memory_bytes=0)
-    assert_same_rows(streamed.drop("damage"), zip_archives.read_blocks(spark, str(source)).drop("damage"))
+    assert_same_rows(streamed, zip_archives.read_blocks(spark, str(source)))
     big = streamed.where("file_id = 6")
     assert big.count() > 1
     assert zip_archives.parse_by_header(big).where("is_record AND company = repeat('é', 20)").count() == 20_000

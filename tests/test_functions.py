@@ -36,9 +36,14 @@ def parse_roi(text):
     return parsing.parse_decimal(text, DecimalType(8, 4))
 
 
+def field_values(line):
+    return F.transform(split_fields(line), unquote)
+
+
 def test_integers(spark):
     cases = {" +007 ": 7, "-2147483648": -(2**31), "0" * 40 + "1": 1}
-    assert_cases(spark, parsing.parse_integer, cases, ["2147483648", "1.0", "1e2", "1,204", "\t1", "1\n", "\u0663", "", "-"])
+    rejected = ["2147483648", "1.0", "1e2", "1,204", "\t1", "1\n", "\u0663", "", "-"]
+    assert_cases(spark, parsing.parse_integer, cases, rejected)
 
 
 def test_decimals(spark):
@@ -53,7 +58,8 @@ def test_decimals(spark):
         "0e99": 0,
         "1e-999999999": 0,
     }
-    assert_cases(spark, parse_roi, cases, ["9999.99995", "1e2147483647", "NaN", "Infinity", "1d", ".", "e1", "3,25", "1\n"])
+    rejected = ["9999.99995", "1e2147483647", "NaN", "Infinity", "1d", ".", "e1", "3,25", "1\n"]
+    assert_cases(spark, parse_roi, cases, rejected)
 
 
 @settings(max_examples=15, deadline=None)
@@ -89,14 +95,23 @@ def test_a_date_format_must_name_every_part(spark):
 
 
 def test_duration_days(spark):
-    expected = {"30 days": 30, "4 weeks": 4, "45": 45, "30days": None, "-5 days": None, " 7 days": None, "+7 days": None}
+    expected = {
+        "30 days": 30,
+        "4 weeks": 4,
+        "45": 45,
+        "30days": None,
+        "-5 days": None,
+        " 7 days": None,
+        "+7 days": None,
+    }
     rows = frame(spark, "campaigns", [campaign(1, duration=text) for text in expected])
     assert dict(rows.select("duration", features.duration_days()).collect()) == expected
 
 
 def test_cost_buckets_take_other_edges_and_leave_null_alone(spark):
     rows = frame(spark, "campaigns", [campaign(1, acquisition_cost=cost) for cost in ("9.99", "10", None)])
-    assert [row[0] for row in rows.select(features.cost_bucket([10], ["cheap", "dear"])).collect()] == ["cheap", "dear", None]
+    buckets = rows.select(features.cost_bucket([10], ["cheap", "dear"]))
+    assert [row[0] for row in buckets.collect()] == ["cheap", "dear", None]
 
 
 def test_rounded_ratio_is_exact_next_to_halves(spark):
@@ -108,14 +123,18 @@ def test_rounded_ratio_is_exact_next_to_halves(spark):
         pairs += [(half + nudge, denominator) for nudge in (-1, 0, 1)]
     rows = spark.createDataFrame([*pairs, (1, 0)], "n bigint, d bigint")
     *actual, by_zero = [row[0] for row in rows.select(rounded_ratio(F.col("n"), F.col("d"))).collect()]
-    expected = [Decimal(int(abs(Fraction(n, d)) * 100 + Fraction(1, 2))) / (100 if n * d > 0 else -100) for n, d in pairs]
+    expected = [
+        Decimal(int(abs(Fraction(n, d)) * 100 + Fraction(1, 2))) / (100 if n * d > 0 else -100) for n, d in pairs
+    ]
     assert (actual, by_zero) == (expected, None)
 
 
 def test_exact_mean_order_separates_the_closest_means(spark):
     n = 10**12
     units = [(n + 1, n), (n + 2, n + 1), (-n - 1, n), (-n - 2, n + 1), (1, 3), (2, 6), (-1, 3), (0, 1), (5, 1)]
-    rows = spark.createDataFrame([(Decimal(total).scaleb(-4), count) for total, count in units], "t decimal(18,4), n bigint")
+    rows = spark.createDataFrame(
+        [(Decimal(total).scaleb(-4), count) for total, count in units], "t decimal(18,4), n bigint"
+    )
     keys = [tuple(row[0]) for row in rows.select(exact_mean_order(F.col("t"), F.col("n"))).collect()]
     means = [Fraction(*pair) for pair in units]
     assert [sorted(set(keys)).index(key) for key in keys] == [sorted(set(means)).index(mean) for mean in means]
@@ -124,14 +143,22 @@ def test_exact_mean_order_separates_the_closest_means(spark):
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.lists(st.text('a ",\\\té', max_size=5), min_size=2, max_size=5), min_size=20, max_size=100))
 def test_fields_survive_csv_quoting(spark, records):
-    assert apply(spark, lambda line: F.transform(split_fields(line), unquote), [csv_line(r) for r in records]) == records
+    assert apply(spark, field_values, [csv_line(r) for r in records]) == records
 
 
 def test_a_very_long_quoted_field_is_kept_whole(spark):
     value = 'say "a", ' * 50_000
-    assert apply(spark, lambda line: F.transform(split_fields(line), unquote), [csv_line([value, "x"])]) == [[value, "x"]]
+    assert apply(spark, field_values, [csv_line([value, "x"])]) == [[value, "x"]]
 
 
 def test_folded_names(spark):
-    cases = {" CAFÉ ": "cafe", "Cafe\u0301": "cafe", "İpek": "ipek", "Søn": "søn", "Straße": "straße", "A  B": "a  b", "": ""}
+    cases = {
+        " CAFÉ ": "cafe",
+        "Cafe\u0301": "cafe",
+        "İpek": "ipek",
+        "Søn": "søn",
+        "Straße": "straße",
+        "A  B": "a  b",
+        "": "",
+    }
     assert_cases(spark, fold_name, cases, [])

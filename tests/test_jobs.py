@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
@@ -38,7 +37,12 @@ def test_key_violations_finds_every_kind(spark):
         "fact": spark.createDataFrame([(10, 2), (11, 2), (12, None), (13, 9)], "id int, dim_id int"),
     }
     keys = {"dim": Keys("id", unique=["name"]), "fact": Keys("id", foreign={"dim_id": "dim"})}
-    expected = [("dim.id", "1", "repeated"), ("dim.id", None, "null"), ("dim.name", "b", "repeated"), ("dim.id", "9", "missing")]
+    expected = [
+        ("dim.id", "1", "repeated"),
+        ("dim.id", None, "null"),
+        ("dim.name", "b", "repeated"),
+        ("dim.id", "9", "missing"),
+    ]
     assert_same_rows(key_violations(tables, keys), expected)
 
 
@@ -46,7 +50,8 @@ def test_a_load_replaces_the_table_and_reports_its_gaps(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     delivery = [staged(1, company=None), staged(1, company="Zeta", clicks="many"), staged(1, company="A", roi="TBD")]
     for _ in range(2):
-        assert tuples(loads.load_campaigns(frame(spark, "campaign_staging", delivery), warehouse).select("company")) == [("Zeta",)]
+        loaded = loads.load_campaigns(frame(spark, "campaign_staging", delivery), warehouse)
+        assert tuples(loaded.select("company")) == [("Zeta",)]
     checks = warehouse.notes["load_checks"]
     assert (checks["total_rows"], checks["missing_clicks"], checks["missing_company"]) == (1, 1, 0)
 
@@ -56,14 +61,15 @@ def test_an_append_that_was_half_done_inserts_only_the_rest(spark, tmp_path):
     delivery = [staged(2), staged(1, roi="9"), staged(0)]
     for part in (delivery[:1], delivery, delivery):
         table = loads.append_campaigns(frame(spark, "campaign_staging", part), Warehouse(spark, str(tmp_path)))
-    assert_same_rows(table.select("campaign_id", "roi"), [(0, Decimal("2.0000")), (1, Decimal("1.0000")), (2, Decimal("2.0000"))])
+    assert sorted(tuples(table.select("campaign_id", "roi"))) == [(0, 2), (1, 1), (2, 2)]
 
 
 def test_name_dimensions_number_every_value_once(spark, awkward_data):
     campaigns = plain_python.table_rows(awkward_data, "campaigns")
     members = queries.name_dimensions(spark, awkward_data).collect()
     for dimension in star.NAME_DIMENSIONS:
-        own, names = [row for row in members if row.dimension == dimension.table], {row[dimension.source] for row in campaigns}
+        own = [row for row in members if row.dimension == dimension.table]
+        names = {row[dimension.source] for row in campaigns}
         assert {row.member_name for row in own} == names
         assert sorted(row.member_id for row in own) == list(range(1, len(names) + 1))
 
@@ -116,7 +122,8 @@ def test_a_refresh_does_not_resume_from_other_files(spark, tmp_path, monkeypatch
 
 
 def test_upserts_in_any_batches_give_the_same_table(spark, awkward_data, tmp_path, monkeypatch):
-    campaigns, updates = read_table(spark, awkward_data, "campaigns"), read_table(spark, awkward_data, "campaign_updates")
+    campaigns = read_table(spark, awkward_data, "campaigns")
+    updates = read_table(spark, awkward_data, "campaign_updates")
     TableStore(spark, str(tmp_path)).replace("campaigns", campaigns)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(TableStore, "publish", stop)
@@ -130,7 +137,8 @@ def test_upserts_in_any_batches_give_the_same_table(spark, awkward_data, tmp_pat
 
 def test_new_companies_continue_the_ids(spark, awkward_data):
     known = [tuple(row.values()) for row in plain_python.table_rows(awkward_data, "companies")]
-    unknown = {row["company"] for row in plain_python.table_rows(awkward_data, "campaigns")} - {name for _, name in known}
+    advertisers = {row["company"] for row in plain_python.table_rows(awkward_data, "campaigns")}
+    unknown = advertisers - {name for _, name in known}
     members = queries.company_dimension_upsert(spark, awkward_data).collect()
     added, last_id = [row for row in members if row.is_new], max(key for key, _ in known)
     assert_same_rows([row[:2] for row in members if not row.is_new], known)
@@ -139,7 +147,8 @@ def test_new_companies_continue_the_ids(spark, awkward_data):
 
 
 def test_an_empty_company_dimension_starts_at_one_and_a_rerun_adds_nothing(spark, tmp_path):
-    store, campaigns = IncrementalStore(spark, str(tmp_path)), frame(spark, "campaigns", [campaign(1), campaign(2, company=None)])
+    store = IncrementalStore(spark, str(tmp_path))
+    campaigns = frame(spark, "campaigns", [campaign(1), campaign(2, company=None)])
     store.replace(maintenance.COMPANIES, frame(spark, "companies", []))
     assert tuples(maintenance.add_new_companies(campaigns, store)) == [(1, "Acme", True)]
     assert tuples(maintenance.add_new_companies(campaigns, store)) == [(1, "Acme", False)]
@@ -147,19 +156,28 @@ def test_an_empty_company_dimension_starts_at_one_and_a_rerun_adds_nothing(spark
 
 def test_summary_changes_name_what_happened_to_each_group(spark, tmp_path):
     campaigns = frame(spark, "campaigns", [campaign(1), campaign(2, company="Bolt"), campaign(3, company="Same")])
-    updates = [update(1, 0, 1, clicks=None), update(2, 0, 2, company=None, campaign_date=date(2023, 2, 1)), update(3, 0, 3, company="Same")]
+    updates = [
+        update(1, 0, 1, clicks=None),
+        update(2, 0, 2, company=None, campaign_date=date(2023, 2, 1)),
+        update(3, 0, 3, company="Same"),
+    ]
     store = IncrementalStore(spark, str(tmp_path))
     for _ in range(2):
         maintenance.build_summary(campaigns, store)
         changes = maintenance.refresh_summary(campaigns, frame(spark, "campaign_updates", updates), store)
         assert_same_rows(
             changes.select("company", "campaign_month", "change_type", "num_campaigns", "total_clicks"),
-            [("Acme", "2023-01", "update", 1, 0), ("Bolt", "2023-01", "delete", 0, 0), (None, "2023-02", "insert", 1, 100)],
+            [
+                ("Acme", "2023-01", "update", 1, 0),
+                ("Bolt", "2023-01", "delete", 0, 0),
+                (None, "2023-02", "insert", 1, 100),
+            ],
         )
 
 
 def test_a_summary_refreshed_in_batches_equals_a_rebuild(spark, awkward_data, tmp_path):
-    campaigns, updates = read_table(spark, awkward_data, "campaigns"), read_table(spark, awkward_data, "campaign_updates")
+    campaigns = read_table(spark, awkward_data, "campaigns")
+    updates = read_table(spark, awkward_data, "campaign_updates")
     maintenance.build_summary(campaigns, IncrementalStore(spark, str(tmp_path)))
     for batch in ("update_id >= 150", "update_id < 200", "true"):
         changes = maintenance.refresh_summary(campaigns, updates.where(batch), IncrementalStore(spark, str(tmp_path)))
@@ -176,7 +194,9 @@ def test_exploration_kpis_equal_plain_python(spark, awkward_data):
         for period in ("all", f"{row['campaign_date']:%Y-%m}"):
             periods[period].append((1, row["clicks"], row["impressions"], row["roi"], row["acquisition_cost"]))
     sums = {period: map(sum, zip(*rows, strict=True)) for period, rows in periods.items()}
-    expected = [(period, n, clicks, views, float(roi) / n, cost) for period, (n, clicks, views, roi, cost) in sums.items()]
+    expected = [
+        (period, n, clicks, views, float(roi) / n, cost) for period, (n, clicks, views, roi, cost) in sums.items()
+    ]
     assert_same_rows(loading.exploration_run(spark, awkward_data), expected)
 
 
@@ -188,8 +208,15 @@ def test_exploration_stores_every_output_and_a_rerun_replaces_them(spark, tmp_pa
         reports.run_exploration(spark, str(source), output)
     store = TableStore(spark, output)
     assert tuples(store.table("duplicate_count")) == [(4, 1)]
-    assert tuples(store.table("column_profile").where("n_missing > 0").select("column_name", "n_rows")) == [("clicks", 4)]
+    gaps = store.table("column_profile").where("n_missing > 0")
+    assert tuples(gaps.select("column_name", "n_rows")) == [("clicks", 4)]
     assert tuples(store.table("describe").where("column_name = 'roi'").select("n_values", "p25")) == [(2, 2.5)]
     assert tuples(store.table("top_campaigns").orderBy("place").select("label", "roi")) == [("1", 4), ("1", 2)]
-    sizes = {loads.CLEANED_EXPORT: 2, "channel_summary": 1, "campaign_type_summary": 1, "correlation_matrix": 25, "monthly_clicks": 1}
+    sizes = {
+        loads.CLEANED_EXPORT: 2,
+        "channel_summary": 1,
+        "campaign_type_summary": 1,
+        "correlation_matrix": 25,
+        "monthly_clicks": 1,
+    }
     assert {name: store.table(name).count() for name in sizes} == sizes

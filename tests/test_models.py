@@ -19,10 +19,14 @@ def matrix(rows, columns):
 
 
 def having(data_dir, columns):
-    return [row for row in plain_python.table_rows(data_dir, "campaigns") if all(row[name] is not None for name in columns)]
+    return [
+        row for row in plain_python.table_rows(data_dir, "campaigns") if all(row[name] is not None for name in columns)
+    ]
 
 
-@pytest.mark.parametrize(("data", "max_direct_channels"), [("small_data", 500), ("awkward_data", 500), ("awkward_data", 0)])
+@pytest.mark.parametrize(
+    ("data", "max_direct_channels"), [("small_data", 500), ("awkward_data", 500), ("awkward_data", 0)]
+)
 def test_effects_equal_a_dense_ridge_regression(spark, request, data, max_direct_channels):
     data_dir, factors = request.getfixturevalue(data), ["company", "channel_used"]
     rows = having(data_dir, factors)
@@ -94,7 +98,10 @@ def test_classifier_ranks_held_out_campaigns_and_is_calibrated(spark, request, d
 
 @pytest.mark.parametrize(
     ("model", "unknown"),
-    [(prediction.predict_roi, []), (prediction.classify_high_roi, ["clicks", "impressions", "conversion_rate", "engagement_score"])],
+    [
+        (prediction.predict_roi, []),
+        (prediction.classify_high_roi, ["clicks", "impressions", "conversion_rate", "engagement_score"]),
+    ],
 )
 def test_what_a_model_may_not_know_does_not_move_it(spark, awkward_data, model, unknown):
     campaigns = read_table(spark, awkward_data, "campaigns")
@@ -108,7 +115,8 @@ def test_what_a_model_may_not_know_does_not_move_it(spark, awkward_data, model,
 @pytest.mark.parametrize(("training_roi", "roi", "chance"), [([], 0.0, 0.5), ([2], 2.0, 0.0), ([7, 7], 7.0, 1.0)])
 def test_models_cope_with_next_to_no_training_data(spark, training_roi, roi, chance):
     blank = {"campaign_id": 5, "acquisition_cost": 0, "roi": 1}
-    campaigns = frame(spark, "campaigns", [blank, *[campaign(key, roi=value) for key, value in enumerate(training_roi, 1)]])
+    training = [campaign(key, roi=value) for key, value in enumerate(training_roi, 1)]
+    campaigns = frame(spark, "campaigns", [blank, *training])
     assert prediction.predict_roi(campaigns).first().predicted_roi == pytest.approx(roi)
     assert prediction.classify_high_roi(campaigns).first().probability == pytest.approx(chance)
 
@@ -131,7 +139,8 @@ def test_clusters_are_compact_and_settled(spark, request, data):
 @pytest.mark.parametrize("others", [[], ["9"], ["2.0001", "2.0002", "50", "9000"]])
 def test_each_of_up_to_five_distinct_points_gets_its_own_cluster(spark, others):
     campaigns = frame(spark, "campaigns", [campaign(key, roi=roi) for key, roi in enumerate(["2"] * 500 + others)])
-    placed = clustering.campaign_clusters(campaigns).join(campaigns, "campaign_id").select("roi", "cluster_id").distinct()
+    clustered = clustering.campaign_clusters(campaigns).join(campaigns, "campaign_id")
+    placed = clustered.select("roi", "cluster_id").distinct()
     assert sorted(row.cluster_id for row in placed.collect()) == list(range(1 + len(others)))
 
 
@@ -147,7 +156,8 @@ def monthly(spark, clicks_by_channel):
 def test_forecast_recovers_an_exact_trend_and_season_across_an_outage(spark):
     truth = {month: round(1e7 * 1.02**month * (1 + month % 12)) for month in range(36) if month != 10}
     forecasts = forecast.monthly_clicks_forecast(monthly(spark, {"Web": truth})).orderBy("campaign_month").collect()
-    assert [(row.campaign_month, row.actual_clicks) for row in forecasts] == [(f"2022-{m - 23}", truth[m]) for m in (33, 34, 35)]
+    actual = {row.campaign_month: row.actual_clicks for row in forecasts}
+    assert actual == {"2022-10": truth[33], "2022-11": truth[34], "2022-12": truth[35]}
     assert [row.forecast_clicks for row in forecasts] == pytest.approx([row.actual_clicks for row in forecasts])
 
 
@@ -161,7 +171,9 @@ def test_forecast_beats_the_mean_month_without_seeing_the_last_three(spark, medi
     campaigns = read_table(spark, medium_data, "campaigns")
     forecasts = forecast.monthly_clicks_forecast(campaigns).collect()
     first_held_out = date.fromisoformat(min(row.campaign_month for row in forecasts) + "-01")
-    known = [row for row in having(medium_data, ["channel_used", "campaign_date"]) if row["campaign_date"] < first_held_out]
+    known = [
+        row for row in having(medium_data, ["channel_used", "campaign_date"]) if row["campaign_date"] < first_held_out
+    ]
     start, clicks = min(row["campaign_date"] for row in known), Counter()
     for row in known:
         clicks[row["channel_used"]] += row["clicks"] or 0
@@ -170,13 +182,16 @@ def test_forecast_beats_the_mean_month_without_seeing_the_last_three(spark, medi
     assert error <= 0.75 * sum(abs(row.actual_clicks - clicks[row.channel_used] / months) for row in forecasts)
 
     blanked = campaigns.withColumn("clicks", F.when(F.col("campaign_date") < first_held_out, F.col("clicks")))
-    assert_same_rows(forecast.monthly_clicks_forecast(blanked).drop("actual_clicks"), [(*row[:2], row[3]) for row in forecasts])
+    assert_same_rows(
+        forecast.monthly_clicks_forecast(blanked).drop("actual_clicks"), [(*row[:2], row[3]) for row in forecasts]
+    )
 
 
 def test_budget_moves_from_the_worst_line_to_the_best(spark):
     lines = [("Best", 1000, 9), ("Middle", 1000, 3), ("Worst", 1500, 1)]
     rows = [campaign(1, channel_used=channel, acquisition_cost=cost, roi=roi) for channel, cost, roi in lines]
-    plan = budget.budget_reallocation(frame(spark, "campaigns", [*rows, campaign(2, company="Solo"), campaign(3, company=None)]))
+    rows += [campaign(2, company="Solo"), campaign(3, company=None)]
+    plan = budget.budget_reallocation(frame(spark, "campaigns", rows))
     assert tuples(plan.orderBy("channel_used").select("channel_used", "recommended_budget", "action")) == [
         ("Best", 1200, "increase"),
         ("Middle", 1100, "increase"),
@@ -186,7 +201,10 @@ def test_budget_moves_from_the_worst_line_to_the_best(spark):
 
 
 def test_one_lucky_campaign_does_not_outweigh_the_market(spark):
-    market = [campaign(1, company="Others", channel_used=channel, roi=roi) for channel, roi in [("Good", 5), ("Poor", 1)] * 100]
+    market = [
+        campaign(1, company="Others", channel_used=channel, roi=roi)
+        for channel, roi in [("Good", 5), ("Poor", 1)] * 100
+    ]
     own = [campaign(2, channel_used="Poor", roi=8), campaign(3, channel_used="Good", roi=5)]
     plan = budget.budget_reallocation(frame(spark, "campaigns", market + own)).where("company = 'Acme'")
     assert dict(plan.select("channel_used", "action").collect()) == {"Good": "increase", "Poor": "decrease"}

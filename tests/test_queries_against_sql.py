@@ -1,5 +1,7 @@
 """Every named query that has a SQL statement returns the same columns, types and rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from adtally.queries.catalog import named_queries
@@ -42,29 +44,51 @@ UNFRIENDLY_SESSION = {
 }
 
 
-def check(spark, name, data_dir):
-    actual, expected = STATED[name].run(spark, data_dir).toArrow(), run_sql(STATED[name].sql, data_dir)
+def run_all(spark, data_dir, names):
+    """Run the queries side by side, since small ones mostly wait. A failure surfaces in the test that reads it."""
+    queries = named_queries()
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run: run(spark, data_dir).toArrow(), queries[name].run) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, small_data):
+    return run_all(spark, small_data, STATED)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_data):
+    with settings(spark, UNFRIENDLY_SESSION):
+        return run_all(spark, awkward_data, STATED)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_data):
+    return run_all(spark, empty_data, named_queries())
+
+
+def check(name, results, data_dir):
+    actual, expected = results[name].result(), run_sql(STATED[name].sql, data_dir)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, small_data, name):
-    check(spark, name, small_data)
+def test_on_sample_data(sample_results, small_data, name):
+    check(name, sample_results, small_data)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_in_an_unfriendly_session(spark, awkward_data, name):
-    with settings(spark, UNFRIENDLY_SESSION):
-        check(spark, name, awkward_data)
+def test_on_awkward_data_in_an_unfriendly_session(awkward_results, awkward_data, name):
+    check(name, awkward_results, awkward_data)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_on_empty_tables(empty_results, empty_data, name):
+    check(name, empty_results, empty_data)
 
 
 @pytest.mark.parametrize("name", sorted(named_queries().keys() - STATED.keys()))
-def test_other_queries_on_empty_tables(spark, empty_data, name):
+def test_other_queries_on_empty_tables(empty_results, name):
     always_present = {"exploration_run": 1, "roi_driver_regression": 6}
-    assert len(named_queries()[name].run(spark, empty_data).collect()) == always_present.get(name, 0)
+    assert empty_results[name].result().num_rows == always_present.get(name, 0)

@@ -70,7 +70,9 @@ def test_running_aggregates_equal_a_loop(skewed, rows, slicing):
         "sample": SlicedWindow.by_sample(["key"], ["serial"], rows),
         "none": SlicedWindow(["key"], ["serial"]),
     }[slicing]
-    annotated = window.annotate(rows, total=before(F.sum, "value"), high=before(F.max, "value"), low=after(F.min, "value"))
+    annotated = window.annotate(
+        rows, total=before(F.sum, "value"), high=before(F.max, "value"), low=after(F.min, "value")
+    )
     expected = []
     for key in {key for key, _, _ in skewed}:
         group = [row for row in skewed if row[0] == key]
@@ -111,7 +113,7 @@ def test_group_quantiles_equal_numpy(skewed, rows):
     for key, _, value in skewed:
         groups[key] += [] if value is None else [value]
     expected = [(key, len(group), *np.quantile(group, [0, 0.33, 0.5, 1])) for key, group in groups.items() if group]
-    assert_same_rows(group_quantiles(values.groupBy("key", "value").count(), window, quantiles=SHARES), expected)
+    assert_same_rows(group_quantiles(values.groupBy("key", "value").count(), window, "count", SHARES), expected)
 
 
 @pytest.mark.parametrize("bins", [8, 8192])

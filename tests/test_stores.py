@@ -67,7 +67,9 @@ def test_merges_equal_a_dictionary_through_every_kind_of_folding(spark, tmp_path
     monkeypatch.setattr(incremental, "MAX_LAYERS", 2)
     chance, store, expected = random.Random(5), IncrementalStore(spark, str(tmp_path)), {}
     batches = [[(key, key, False) for key in range(initial_rows)]]
-    batches += [[(key, step, chance.random() < 0.4) for key in chance.sample([None, *range(8)], 5)] for step in range(6)]
+    batches += [
+        [(key, step, chance.random() < 0.4) for key in chance.sample([None, *range(8)], 5)] for step in range(6)
+    ]
     for batch in batches:
         changes = spark.createDataFrame(batch, f"key int, value int, {DELETED} boolean")
         store.publish({"a": store.merge("a", changes, ["key"])})

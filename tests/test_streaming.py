@@ -19,11 +19,31 @@ from tests import plain_python
 from tests.support import Stopped, arrow_table, assert_same_rows, conversion, run_sql, touch, tuples, update
 
 JOBS = {
-    "monthly kpis": (kpis.track_monthly_kpis, ["campaigns"], lambda store: store.table(kpis.MONTHLY_KPIS), streams.STREAM_MONTHLY_TREND_SQL),
+    "monthly kpis": (
+        kpis.track_monthly_kpis,
+        ["campaigns"],
+        lambda store: store.table(kpis.MONTHLY_KPIS),
+        streams.STREAM_MONTHLY_TREND_SQL,
+    ),
     "channel kpis": (kpis.track_channel_kpis, ["campaign_updates"], kpis.channel_kpis, streams.STREAM_CHANNEL_KPIS_SQL),
-    "feed monitor": (monitoring.monitor_feed, ["campaign_updates"], lambda store: store.table(monitoring.DAILY_COUNTS), streams.STREAM_DAILY_FEED_MONITOR_SQL),
-    "alerts": (monitoring.alert_on_roi_drops, ["campaign_updates"], lambda store: store.table(monitoring.ALERTS), streams.STREAM_ROI_DROP_ALERTS_SQL),
-    "last click": (last_click.match_last_clicks, ["touchpoints", "conversions"], last_click.matches, streams.STREAM_LAST_CLICK_SQL),
+    "feed monitor": (
+        monitoring.monitor_feed,
+        ["campaign_updates"],
+        lambda store: store.table(monitoring.DAILY_COUNTS),
+        streams.STREAM_DAILY_FEED_MONITOR_SQL,
+    ),
+    "alerts": (
+        monitoring.alert_on_roi_drops,
+        ["campaign_updates"],
+        lambda store: store.table(monitoring.ALERTS),
+        streams.STREAM_ROI_DROP_ALERTS_SQL,
+    ),
+    "last click": (
+        last_click.match_last_clicks,
+        ["touchpoints", "conversions"],
+        last_click.matches,
+        streams.STREAM_LAST_CLICK_SQL,
+    ),
 }
 
 
@@ -58,7 +78,8 @@ class Feed:
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_with_stops_give_the_batch_answer(spark, awkward_data, tmp_path, name, either_join):
     define, tables, result, statement = JOBS[name]
-    feed, rows = Feed(spark, tmp_path, define, tables), {table: plain_python.table_rows(awkward_data, table) for table in tables}
+    feed = Feed(spark, tmp_path, define, tables)
+    rows = {table: plain_python.table_rows(awkward_data, table) for table in tables}
     for table in tables:
         random.Random(either_join).shuffle(rows[table])
 
@@ -97,7 +118,11 @@ def test_csv_files_in_several_batches_with_stops_are_ingested_once(spark, awkwar
 
 def test_a_revision_empties_a_channel_and_an_older_one_cannot_undo_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, *JOBS["channel kpis"][:2])
-    for revision in (update(1, 0, 7), update(3, 2, 7, channel_used=None, clicks=None), update(4, 1, 7, channel_used="Old")):
+    for revision in (
+        update(1, 0, 7),
+        update(3, 2, 7, channel_used=None, clicks=None),
+        update(4, 1, 7, channel_used="Old"),
+    ):
         feed.deliver("campaign_updates", [revision])
         store = feed.run()
     assert tuples(kpis.channel_kpis(store)) == [(None, 1, None, 1000, Decimal(1000), Decimal(2))]

@@ -47,7 +47,9 @@ def stored(spark, raw, tmp_path_factory):
 
 
 def shown(stored, report, column, order):
-    return [None if row[0] is None else str(row[0]) for row in stored.table(report).orderBy(order).select(column).collect()]
+    return [
+        None if row[0] is None else str(row[0]) for row in stored.table(report).orderBy(order).select(column).collect()
+    ]
 
 
 def test_cleaning(raw, stored):
@@ -93,7 +95,9 @@ def test_top_campaign_per_channel(stored):
     assert shown(stored, "top_campaign_per_channel", "campaign_id", "campaign_id") == ["1", "2", "4", "5"]
 
 
-@pytest.mark.parametrize("report", [*reports.TOTALS_REPORTS, *reports.TABLE_REPORTS], ids=lambda report: report.__name__)
+@pytest.mark.parametrize(
+    "report", [*reports.TOTALS_REPORTS, *reports.TABLE_REPORTS], ids=lambda report: report.__name__
+)
 def test_each_stored_report_equals_the_report_run_alone(stored, report):
     alone = report(stored.table("campaigns"))
     assert stored.table(report.__name__).dtypes == alone.dtypes
