@@ -9,16 +9,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.csv_text import evaluated_once, split_lines, strip_byte_order_mark
+from adtally.functions.csv_text import evaluated_once, split_fields, split_lines, strip_byte_order_mark
 from adtally.schemas import CAMPAIGN_COLUMNS, CAMPAIGN_TEXT
 from adtally.sources.landing import file_id
 from adtally.sources.tables import BATCH_BYTES
 
 LINES_PER_CHUNK = 1024
 
+_PARSER_MAX_FIELDS = 20_480
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 
 
@@ -58,12 +59,22 @@ def _lines(text: DataFrame) -> DataFrame:
     return pieces.mapInArrow(mark_headers, "file_id bigint, line string, is_header boolean")
 
 
+def _staging_fields(line: Column) -> Column:
+    """The line under the staging schema, with a ``malformed`` field that is set unless it has exactly 16 fields.
+
+    Spark's parser fails the job on a line with too many fields, so a long line has them counted first. It also drops
+    a byte order mark from the first field and NUL from the last, so the line is padded with a field on either side.
+    """
+    is_safe = (F.octet_length(line) < _PARSER_MAX_FIELDS - 2) | (F.size(split_fields(line)) == len(CAMPAIGN_TEXT))
+    padded = F.concat(F.lit(","), F.when(is_safe, line).otherwise(""), F.lit(","))
+    options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+    return F.from_csv(padded, f"_first string, {CAMPAIGN_TEXT.toDDL()}, _last string, malformed string", options)
+
+
 def parse_by_position(lines: DataFrame) -> DataFrame:
     """Each non-empty line after the header, with its 16 text fields and ``is_record``: whether it has exactly 16."""
-    options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
-    fields = F.from_csv("line", f"{CAMPAIGN_TEXT.toDDL()}, malformed string", options)
     body = lines.where(~F.col("is_header") & (F.col("line") != ""))
-    return body.select("file_id", "line", evaluated_once(fields).alias("fields")).select(
+    return body.select("file_id", "line", evaluated_once(_staging_fields(F.col("line"))).alias("fields")).select(
         "file_id",
         "line",
         *[f"fields.{name}" for name in CAMPAIGN_COLUMNS],
