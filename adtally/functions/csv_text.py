@@ -1,19 +1,21 @@
 """Lines and fields of CSV text whose width is only known from its header, which ``from_csv`` cannot handle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adtally.functions.parsing import missing_to_null
+
+BYTE_ORDER_MARK = "﻿"
+
 # After a comma: a quoted field with its inner quotes doubled, or else everything up to the next comma.
 _FIELD = r',((?:"[^"]*+")++(?=,|\z)|[^,]*+)'
 
 
 def split_lines(text: Column | str) -> Column:
     """The lines of a text that ends them in LF or CRLF."""
-    return F.split(text, r"\r?\n")
-
-
-def strip_byte_order_mark(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_fields(line: Column | str) -> Column:
@@ -27,6 +29,17 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"') & (field != '"'), inner).otherwise(field)
 
 
+def places_in_header(names: Column | str, wanted: Sequence[str]) -> Column:
+    """The index at which each wanted name first occurs among a header's names; -1 if it is absent."""
+    return F.transform(F.lit(list(wanted)), lambda name: F.array_position(names, name).cast("int") - 1)
+
+
+def values_at(fields: Column | str, places: Column | str) -> Column:
+    """The values of the fields at those indexes, with null for an absent field and for a missing-value token."""
+    chosen = F.transform(places, lambda place: F.get(fields, place))
+    return F.transform(F.transform(chosen, unquote), missing_to_null)
+
+
 def evaluated_once(value: Column) -> Column:
     """The value as a one-row generator. Catalyst would otherwise copy a costly expression into every later filter."""
     return F.explode(F.array(value))

@@ -24,7 +24,6 @@ class Dimension(NamedTuple):
     name: str
 
 
-# The company comes first: it is the one dimension that can outgrow a broadcast, and its join then samples its input.
 NAME_DIMENSIONS = (
     Dimension("dim_company", "company", "company_id", "company_name"),
     Dimension("dim_channel", "channel_used", "channel_id", "channel_name"),
@@ -103,18 +102,18 @@ def fact_table(campaigns: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFr
         "duration_days": features.duration_days(),
         "ctr": features.ctr().try_cast("decimal(6,2)"),
     }
-    facts = campaigns.where(is_fact()).withColumns(derived)
-    for dimension in NAME_DIMENSIONS:
-        facts = facts.withColumnRenamed(dimension.source, dimension.name)
-        facts = join_lookup(facts, dimensions[dimension.table], [dimension.name], spread_by=["campaign_id"])
-    return facts.select(*FACT_COLUMNS)
+    names = {dimension.source: dimension.name for dimension in NAME_DIMENSIONS}
+    facts = campaigns.where(is_fact()).withColumns(derived).withColumnsRenamed(names)
+    return join_dimensions(facts, dimensions).select(*FACT_COLUMNS)
 
 
-def facts_with_names(facts: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFrame:
-    """The fact table with the four names that its ids stand for."""
+def join_dimensions(facts: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFrame:
+    """Complete rows from the four name dimensions: add the name where they have an id, and the id otherwise."""
+    joined = facts
     for dimension in NAME_DIMENSIONS:
-        facts = join_lookup(facts, dimensions[dimension.table], [dimension.id], spread_by=["campaign_id"])
-    return facts
+        key = dimension.id if dimension.id in facts.columns else dimension.name
+        joined = join_lookup(joined, dimensions[dimension.table], [key], spread_by=["campaign_id"], population=facts)
+    return joined
 
 
 def new_companies(companies: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def build_star_schema(campaigns: DataFrame, warehouse: Warehouse) -> None:
 
 def named_facts(warehouse: Warehouse) -> DataFrame:
     """The published fact table with the names that its ids stand for."""
-    return star.facts_with_names(warehouse.table(star.FACT), _dimension_lookups(warehouse, warehouse.tables))
+    return star.join_dimensions(warehouse.table(star.FACT), _dimension_lookups(warehouse, warehouse.tables))
 
 
 def relation_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:

@@ -25,7 +25,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of flat columns with one row per key, and its measured size in bytes."""
+    """A table with one row per key, of plain columns or arrays of numbers, and its measured size in bytes."""
 
     table: DataFrame
     size: int
@@ -34,7 +34,8 @@ class Lookup:
     def of_stored(cls, table: DataFrame) -> "Lookup":
         """Measure a table that is cheap to read again."""
         texts = [f"coalesce(octet_length(`{name}`), 0)" for name, dtype in table.dtypes if dtype == "string"]
-        row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(table.columns) + 1)}L", *texts])
+        lists = [f"8L * coalesce(array_size(`{name}`), 0)" for name, dtype in table.dtypes if dtype.startswith("array")]
+        row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(table.columns) + 1)}L", *texts, *lists])
         return cls(table, table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0])
 
     @classmethod
@@ -48,18 +49,24 @@ class Lookup:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: Lookup, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: Lookup,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    population: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a lookup table, null matching null. ``how`` is inner, left, left_semi or left_anti.
 
     A table that was measured to be small is broadcast, so ``rows`` is not shuffled at all. Otherwise both sides
     are shuffled, and each heavy key is salted in proportion to its share of the rows. The salt is a hash of
     ``spread_by``, columns that tell one key's rows apart, so a retried task routes every row as before. Leave it
-    out only if no key of ``rows`` can be heavy.
+    out only if no key of ``rows`` can be heavy. Where ``rows`` is costly to compute, the heavy keys can be looked
+    for in a cheaper ``population`` with the same keys.
     """
     if lookup.fits_broadcast:
         return join_null_safe(rows, F.broadcast(lookup.table), keys, how)
-    cuts = find_cuts(rows, keys, spread_by) if spread_by else None
+    cuts = find_cuts(population or rows, keys, spread_by) if spread_by else None
     if cuts is None:
         return join_null_safe(rows, lookup.table.hint("merge"), keys, how)
 

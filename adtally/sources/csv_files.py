@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.csv_text import evaluated_once, split_fields, split_lines, strip_byte_order_mark
+from adtally.functions.csv_text import BYTE_ORDER_MARK, evaluated_once, split_fields, split_lines, unquote
 from adtally.schemas import CAMPAIGN_COLUMNS, CAMPAIGN_TEXT
 from adtally.sources.landing import file_id
 from adtally.sources.tables import BATCH_BYTES
@@ -35,7 +35,9 @@ def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTE
 
 def lines_of_bodies(files: DataFrame) -> DataFrame:
     """The same lines for files held in a table as ``file_id, body``. A long file is spread over several tasks."""
-    lines = files.select("file_id", F.posexplode(split_lines(strip_byte_order_mark("body"))).alias("number", "line"))
+    body = F.col("body")
+    text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    lines = files.select("file_id", F.posexplode(split_lines(text)).alias("number", "line"))
     spread = lines.repartition("file_id", F.floor(F.col("number") / LINES_PER_CHUNK))
     return spread.select("file_id", "line", (F.col("number") == 0).alias("is_header"))
 
@@ -62,13 +64,20 @@ def _lines(text: DataFrame) -> DataFrame:
 def _staging_fields(line: Column) -> Column:
     """The line under the staging schema, with a ``malformed`` field that is set unless it has exactly 16 fields.
 
-    Spark's parser fails the job on a line with too many fields, so a long line has them counted first. It also drops
-    a byte order mark from the first field and NUL from the last, so the line is padded with a field on either side.
+    Spark's parser fails the job on a line with too many fields, and can drop NUL and a byte order mark. The rare
+    lines at risk are split by the slower pattern.
     """
-    is_safe = (F.octet_length(line) < _PARSER_MAX_FIELDS - 2) | (F.size(split_fields(line)) == len(CAMPAIGN_TEXT))
-    padded = F.concat(F.lit(","), F.when(is_safe, line).otherwise(""), F.lit(","))
+
+    def as_record(values: Column) -> Column:
+        fields = [F.get(values, index).alias(name) for index, name in enumerate(CAMPAIGN_COLUMNS)]
+        return F.struct(*fields, F.when(F.size(values) != len(fields), "").alias("malformed"))
+
     options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
-    return F.from_csv(padded, f"_first string, {CAMPAIGN_TEXT.toDDL()}, _last string, malformed string", options)
+    by_parser = F.from_csv(line, f"{CAMPAIGN_TEXT.toDDL()}, malformed string", options)
+    values = F.transform(F.transform(split_fields(line), unquote), lambda value: F.when(value != "", value))
+    by_pattern = F.transform(F.array(values), as_record)[0]
+    at_risk = (F.octet_length(line) >= _PARSER_MAX_FIELDS) | line.contains("\0") | line.startswith(BYTE_ORDER_MARK)
+    return F.when(at_risk, by_pattern).otherwise(by_parser)
 
 
 def parse_by_position(lines: DataFrame) -> DataFrame:

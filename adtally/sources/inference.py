@@ -6,7 +6,7 @@ Spark's own ``inferSchema`` gives one answer for a whole folder, and a single ``
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.csv_text import evaluated_once, split_fields, unquote
+from adtally.functions.csv_text import evaluated_once, places_in_header, split_fields, unquote, values_at
 from adtally.functions.parsing import is_numeral, missing_to_null, parse_integer
 from adtally.scaling.joins import Lookup, join_lookup
 
@@ -63,20 +63,19 @@ def read_inferred(lines: DataFrame) -> DataFrame:
 
     Files may order their columns differently or lack some. Lines that are not as wide as their header are skipped.
     """
-    by_name = _header_fields(lines).groupBy("name").agg(F.min("index").alias("index"), F.max("width").alias("width"))
+    widest = F.coalesce(F.max("width"), F.lit(INFERRED_TYPES.index("string")))
+    by_name = _header_fields(lines).groupBy("name").agg(F.min("index").alias("index"), widest.alias("width"))
     columns = by_name.orderBy("index", "name").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do all files start with a header?")
 
-    headers = Lookup.of_query(lines.where("is_header").select("file_id", F.col("line").alias("header")))
-    body = join_lookup(lines.where(~F.col("is_header")), headers, ["file_id"], spread_by=["line"])
-    named = _with_fields(body).select(
-        "file_id", "fields", evaluated_once(F.transform(split_fields("header"), unquote)).alias("names")
-    )
-    values = []
-    for column in columns:
-        index = F.array_position("names", F.lit(column["name"])).cast("int") - 1
-        text = missing_to_null(unquote(F.get("fields", index)))
-        dtype = "string" if column["width"] is None else INFERRED_TYPES[column["width"]]
-        values.append(text.cast(dtype).alias(column["name"]))
-    return named.where(F.size("fields") == F.size("names")).select("file_id", *values)
+    places = places_in_header(F.transform("fields", unquote), [column["name"] for column in columns])
+    headers = _with_fields(lines.where("is_header"))
+    layouts = Lookup.of_query(headers.select("file_id", F.size("fields").alias("n_fields"), places.alias("places")))
+    body = _with_fields(join_lookup(lines.where(~F.col("is_header")), layouts, ["file_id"], spread_by=["line"]))
+    records = body.where(F.size("fields") == F.col("n_fields"))
+    typed = [
+        F.col("values")[index].cast(INFERRED_TYPES[column["width"]]).alias(column["name"])
+        for index, column in enumerate(columns)
+    ]
+    return records.withColumn("values", evaluated_once(values_at("fields", "places"))).select("file_id", *typed)

@@ -21,8 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.csv_text import evaluated_once, split_fields, split_lines, unquote
-from adtally.functions.parsing import missing_to_null
+from adtally.functions.csv_text import evaluated_once, places_in_header, split_fields, split_lines, unquote, values_at
 from adtally.schemas import CAMPAIGN_COLUMNS
 from adtally.sources.csv_files import records
 from adtally.sources.landing import file_id
@@ -85,13 +84,12 @@ def parse_by_header(blocks: DataFrame) -> DataFrame:
     named = blocks.select("*", evaluated_once(names).alias("names"))
 
     origin = ["file_id", "member_name"]
-    places = ", ".join(f"int(array_position(names, '{column}')) - 1" for column in CAMPAIGN_COLUMNS)
-    placed = named.selectExpr(*origin, "text", "array_size(names) AS width", f"array({places}) AS places")
+    places = places_in_header("names", CAMPAIGN_COLUMNS)
+    placed = named.select(*origin, "text", F.array_size("names").alias("width"), places.alias("places"))
     lines = placed.select(*origin, "width", "places", F.explode(split_lines("text")).alias("line")).where("line <> ''")
     split = lines.select("*", evaluated_once(split_fields("line")).alias("fields"))
-    values = F.transform("places", lambda place: missing_to_null(unquote(F.get("fields", place))))
     columns = [f"values[{index}] AS {column}" for index, column in enumerate(CAMPAIGN_COLUMNS)]
-    arranged = split.select("*", evaluated_once(values).alias("values"))
+    arranged = split.select("*", evaluated_once(values_at("fields", "places")).alias("values"))
     return arranged.selectExpr(*origin, "line", *columns, "size(fields) = width AS is_record")
 
 

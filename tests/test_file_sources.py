@@ -1,6 +1,7 @@
 """Reading CSV files and zip archives. The broken lines and damaged archives are made up for the tests."""
 
 import gzip
+import random
 import zipfile
 
 import pytest
@@ -74,6 +75,17 @@ def test_lines_that_trip_up_the_csv_parser(source, store):
     assert tuples(store.table(loads.MALFORMED_LINES)) == [(1, "," * 50_000)]
 
 
+def test_random_fields_survive_the_staging_load(source, store):
+    chance = random.Random(4)
+    alphabet = 'a ",\\\t\r#\0é\ufeff\u2028'
+    records = [
+        ["".join(chance.choices(alphabet[:size], k=chance.randrange(4))) for _ in range(16)] for size in [8, 12] * 1000
+    ]
+    (source / "1.csv").write_bytes("\n".join([HEADER, *map(csv_line, records)]).encode())
+    expected = [(1, *[field or None for field in record]) for record in records]
+    assert_same_rows(loads.load_staging(str(source), store), expected)
+
+
 def test_a_large_file_is_split_between_tasks_without_losing_a_line(spark, source):
     (source / "big.csv").write_text(csv_text(*[staged(str(number)) for number in range(3000)]))
     (source / "packed.csv.gz").write_bytes(gzip.compress(csv_text(staged("3000")).encode()))
