@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.parsing import missing_to_null
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # After a comma: a quoted field with its inner quotes doubled, or else everything up to the next comma.
 _FIELD = r',((?:"[^"]*+")++(?=,|\z)|[^,]*+)'
@@ -38,8 +38,3 @@ def values_at(fields: Column | str, places: Column | str) -> Column:
     """The values of the fields at those indexes, with null for an absent field and for a missing-value token."""
     chosen = F.transform(places, lambda place: F.get(fields, place))
     return F.transform(F.transform(chosen, unquote), missing_to_null)
-
-
-def evaluated_once(value: Column) -> Column:
-    """The value as a one-row generator. Catalyst would otherwise copy a costly expression into every later filter."""
-    return F.explode(F.array(value))

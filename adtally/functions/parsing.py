@@ -28,7 +28,8 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def missing_to_null(text: Column) -> Column:
     """Null for empty text and for the tokens that stand for a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    tokens = F.expr(f"array{MISSING_TOKENS}")
+    return F.when((F.octet_length(text) > max(map(len, MISSING_TOKENS))) | ~F.array_contains(tokens, text), text)
 
 
 def is_numeral(text: Column) -> Column:

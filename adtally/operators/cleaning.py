@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions import measures
+from adtally.functions.evaluation import evaluated_once
 from adtally.functions.parsing import DATE_FORMATS, parse_campaign_column, parse_date_formats
 from adtally.operators.totals import totals_by
 from adtally.scaling.joins import Lookup, join_lookup
@@ -28,7 +29,8 @@ def _typed_value(raw: DataFrame, name: str) -> Column:
 
 def with_types(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """The 16 columns in their declared types, then ``extra``. Columns that are no longer text pass through."""
-    return raw.select(*[_typed_value(raw, name).alias(name) for name in CAMPAIGN_COLUMNS], *extra)
+    typed = raw.select(*[_typed_value(raw, name).alias(name) for name in CAMPAIGN_COLUMNS], *extra)
+    return typed.select(evaluated_once(F.struct("*")).alias("typed")).select("typed.*")
 
 
 def all_present(columns: Sequence[str] = REQUIRED_COLUMNS) -> Column:

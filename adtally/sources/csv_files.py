@@ -11,15 +11,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adtally.functions.csv_text import BYTE_ORDER_MARK, evaluated_once, split_fields, split_lines, unquote
+from adtally.functions.csv_text import BYTE_ORDER_MARK, split_fields, split_lines, unquote
+from adtally.functions.evaluation import evaluated_once
 from adtally.schemas import CAMPAIGN_COLUMNS, CAMPAIGN_TEXT
 from adtally.sources.landing import file_id
 from adtally.sources.tables import BATCH_BYTES
 
 LINES_PER_CHUNK = 1024
 
-_PARSER_MAX_FIELDS = 20_480
+# Spark's CSV parser takes 20,480 fields at most.
+_PARSER_SAFE_BYTES = 20_000
+
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 
 
@@ -61,34 +65,34 @@ def _lines(text: DataFrame) -> DataFrame:
     return pieces.mapInArrow(mark_headers, "file_id bigint, line string, is_header boolean")
 
 
-def _staging_fields(line: Column) -> Column:
-    """The line under the staging schema, with a ``malformed`` field that is set unless it has exactly 16 fields.
+def parse_lines(lines: DataFrame, schema: StructType, width: Column) -> DataFrame:
+    """Add the array ``values``, with null for empty fields, and ``is_record``: whether ``line`` has ``width`` fields.
 
-    Spark's parser fails the job on a line with too many fields, and can drop NUL and a byte order mark. The rare
-    lines at risk are split by the slower pattern.
+    A line is padded to the all-text ``schema`` and given to Spark's parser. That parser fails the job on a line with
+    very many fields, and can drop NUL and a byte order mark, so the rare lines at risk go to the slower pattern, as
+    do those of a file that is wider than the schema.
     """
-
-    def as_record(values: Column) -> Column:
-        fields = [F.get(values, index).alias(name) for index, name in enumerate(CAMPAIGN_COLUMNS)]
-        return F.struct(*fields, F.when(F.size(values) != len(fields), "").alias("malformed"))
-
+    line, missing = F.col("line"), len(schema) - width
+    is_odd = (F.octet_length(line) > _PARSER_SAFE_BYTES) | line.contains("\0") | line.startswith(BYTE_ORDER_MARK)
+    needs_pattern = is_odd | (missing < 0)
     options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
-    by_parser = F.from_csv(line, f"{CAMPAIGN_TEXT.toDDL()}, malformed string", options)
-    values = F.transform(F.transform(split_fields(line), unquote), lambda value: F.when(value != "", value))
-    by_pattern = F.transform(F.array(values), as_record)[0]
-    at_risk = (F.octet_length(line) >= _PARSER_MAX_FIELDS) | line.contains("\0") | line.startswith(BYTE_ORDER_MARK)
-    return F.when(at_risk, by_pattern).otherwise(by_parser)
+    by_parser = F.from_csv(
+        F.concat(line, F.repeat(F.lit(","), missing)), f"{schema.toDDL()}, malformed string", options
+    )
+    by_pattern = F.transform(split_fields(line), lambda field: F.when(~field.isin("", '""'), unquote(field)))
+    split = lines.withColumns({"parsed": F.when(~needs_pattern, by_parser), "split": F.when(needs_pattern, by_pattern)})
+
+    values = f"coalesce(split, array({', '.join(f'parsed.{name}' for name in schema.names)})) AS values"
+    is_record = F.coalesce(F.array_size("split") == width, F.col("parsed.malformed").isNull()).alias("is_record")
+    both = evaluated_once(F.struct(F.expr(values), is_record))
+    return split.select(*lines.columns, both.alias("both")).select(*lines.columns, "both.*")
 
 
 def parse_by_position(lines: DataFrame) -> DataFrame:
-    """Each non-empty line after the header, with its 16 text fields and ``is_record``: whether it has exactly 16."""
-    body = lines.where(~F.col("is_header") & (F.col("line") != ""))
-    return body.select("file_id", "line", evaluated_once(_staging_fields(F.col("line"))).alias("fields")).select(
-        "file_id",
-        "line",
-        *[f"fields.{name}" for name in CAMPAIGN_COLUMNS],
-        F.col("fields.malformed").isNull().alias("is_record"),
-    )
+    """Each non-empty line after the header under the staging schema, and whether it has exactly its 16 fields."""
+    parsed = parse_lines(lines.where("NOT is_header AND line <> ''"), CAMPAIGN_TEXT, F.lit(len(CAMPAIGN_TEXT)))
+    columns = [f"get(values, {index}) AS {name}" for index, name in enumerate(CAMPAIGN_TEXT.names)]
+    return parsed.selectExpr("file_id", "line", *columns, "is_record")
 
 
 def records(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ Spark's own ``inferSchema`` gives one answer for a whole folder, and a single ``
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.csv_text import evaluated_once, places_in_header, split_fields, unquote, values_at
+from adtally.functions.csv_text import places_in_header, split_fields, unquote, values_at
+from adtally.functions.evaluation import evaluated_once
 from adtally.functions.parsing import is_numeral, missing_to_null, parse_integer
 from adtally.scaling.joins import Lookup, join_lookup
 

@@ -46,10 +46,11 @@ def land_zip_files(spark: SparkSession, data_dir: str) -> str:
     return land_files(read_table(spark, data_dir, "zip_files"), "content", new_folder(spark, "landing"), "zip")
 
 
-def file_id(uri: str = "_metadata.file_path") -> Column:
+def file_id(name: Column | str = "_metadata.file_name", uri: Column | str = "_metadata.file_path") -> Column:
     """The id of a file, by default the one that a row is read from: its name if a number, else a hash of its path."""
-    number = F.regexp_extract(F.substring_index(uri, "/", -1), r"\A(0|-?[1-9][0-9]*)\.(?:csv|zip)\z", 1)
-    return F.coalesce(F.when(number != "", number).try_cast("bigint"), F.xxhash64(uri)).alias("file_id")
+    is_number = F.rlike(name, F.lit(r"\A(?:0|-?[1-9][0-9]*+)\.(?:csv|zip)\z"))
+    number = F.when(is_number, F.substring_index(name, ".", 1).try_cast("bigint"))
+    return F.coalesce(number, F.xxhash64(uri)).alias("file_id")
 
 
 def folder_mark(spark: SparkSession, folder: str) -> str:

@@ -20,10 +20,13 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from adtally.functions.csv_text import evaluated_once, places_in_header, split_fields, split_lines, unquote, values_at
+from adtally.functions.csv_text import places_in_header, split_fields, split_lines, unquote
+from adtally.functions.evaluation import evaluated_once
+from adtally.functions.parsing import missing_to_null
 from adtally.schemas import CAMPAIGN_COLUMNS
-from adtally.sources.csv_files import records
+from adtally.sources.csv_files import parse_lines, records
 from adtally.sources.landing import file_id
 
 BLOCK_BYTES = 1024 * 1024
@@ -37,6 +40,9 @@ _TRAILER_BYTES = 98
 # Header names, in lower case, that differ from the name of their column.
 HEADER_ALIASES = {"date": "campaign_date"}
 
+# Room for the 16 columns and a few extra ones, in any order.
+_USUAL_FIELDS = StructType([StructField(f"field_{index}", StringType()) for index in range(20)])
+
 _BLOCKS = pa.schema(
     {"file_id": pa.int64(), "member_name": pa.string(), "header": pa.string(), "block": pa.int64(), "text": pa.string()}
 )
@@ -69,7 +75,8 @@ def empty_file_blocks(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     paths = listed.selectExpr("replace(uri, ':///', ':/') AS file_path")
     unscanned = paths.join(files.select("_metadata.file_path"), "file_path", "left_anti")
-    return unscanned.select(file_id("file_path"), F.lit("File has no bytes").alias("text"))
+    name = F.substring_index("file_path", "/", -1)
+    return unscanned.select(file_id(name, "file_path"), F.lit("File has no bytes").alias("text"))
 
 
 def parse_by_header(blocks: DataFrame) -> DataFrame:
@@ -87,10 +94,12 @@ def parse_by_header(blocks: DataFrame) -> DataFrame:
     places = places_in_header("names", CAMPAIGN_COLUMNS)
     placed = named.select(*origin, "text", F.array_size("names").alias("width"), places.alias("places"))
     lines = placed.select(*origin, "width", "places", F.explode(split_lines("text")).alias("line")).where("line <> ''")
-    split = lines.select("*", evaluated_once(split_fields("line")).alias("fields"))
-    columns = [f"values[{index}] AS {column}" for index, column in enumerate(CAMPAIGN_COLUMNS)]
-    arranged = split.select("*", evaluated_once(values_at("fields", "places")).alias("values"))
-    return arranged.selectExpr(*origin, "line", *columns, "size(fields) = width AS is_record")
+    parsed = parse_lines(lines, _USUAL_FIELDS, F.col("width"))
+    columns = [
+        missing_to_null(F.expr(f"get(values, places[{index}])")).alias(name)
+        for index, name in enumerate(CAMPAIGN_COLUMNS)
+    ]
+    return parsed.select(*origin, "line", *columns, F.expr("if(member_name IS NULL, NULL, is_record) AS is_record"))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

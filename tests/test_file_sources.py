@@ -151,6 +151,13 @@ def test_archives_are_read_by_header_and_damage_is_listed(source, store):
     assert sorted(row.file_id for row in store.table(loads.DAMAGED_ARCHIVES).collect()) == [2, 3, 5]
 
 
+def test_a_member_may_have_many_extra_columns(spark, source):
+    extras = [f"extra {number}" for number in range(30)]
+    lines = [csv_line([*extras, "Company", "ROI"]), csv_line([*extras, 'a "b", c', "n/a"]), csv_line(extras)]
+    (source / "1.zip").write_bytes(zipped({"wide.csv": "\n".join(lines)}))
+    assert tuples(zip_archives.read_records(spark, str(source)).select("company", "roi")) == [('a "b", c', None)]
+
+
 def test_large_archives_are_streamed_from_their_path_in_blocks(spark, source):
     write_archives(source)
     long_text = csv_text(*[staged(str(number), company="é" * 20) for number in range(20_000)])
