@@ -8,13 +8,16 @@ conversion. The timelines of heavy visitors are cut into slices.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.arithmetic import or_zero
+from adtally.functions.arithmetic import or_zero, rounded_percentage
 from adtally.operators.cleaning import all_present
 from adtally.scaling.joins import Lookup, join_lookup
+from adtally.scaling.quantiles import QUARTILES, group_quantiles
 from adtally.scaling.windows import SLICE, SlicedWindow, after, before
 from adtally.schemas import MONEY_TOTAL
 from adtally.sources.scratch import checkpointed
 
+MODELS = ("first_touch", "last_touch", "linear", "position", "time_decay")
+
 LOOKBACK_HOURS = 720
 HALF_LIFE_HOURS = 168
 
@@ -41,14 +44,16 @@ def _events(touches: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(touchpoints: DataFrame, conversions: DataFrame, label: str) -> tuple[DataFrame, SlicedWindow]:
+def _timeline(
+    touchpoints: DataFrame, conversions: DataFrame, label: str, *carried: str
+) -> tuple[DataFrame, SlicedWindow]:
     """The distinct conversions and touches that have a visitor and a ``label``, and the window that orders them.
 
     ``conversion`` is the conversion that an event belongs to: itself, a touch's next one within the lookback, or
     null. ``next_event`` is the visitor's next event of either kind, and ``remaining`` counts the later ones.
     """
     usable = touchpoints.where(all_present(["visitor_id", label]))
-    touches = usable.select("visitor_id", "touched_at", "touch_id", label)
+    touches = usable.select("visitor_id", "touched_at", "touch_id", label, *carried)
     delivered = _events(touches, conversions.select("visitor_id", "converted_at", "conversion_id", "revenue"))
     visits = SlicedWindow.by_sample(["visitor_id"], _EVENT_ORDER, delivered)
     own = F.expr("if(is_conversion, struct(at, event_id AS id, coalesce(revenue, 0) AS revenue), NULL)")
@@ -62,6 +67,10 @@ def _timeline(touchpoints: DataFrame, conversions: DataFrame, label: str) -> tup
     return events.withColumn("conversion", F.coalesce(own, in_reach)), visits
 
 
+def _hours_to_conversion() -> Column:
+    return (F.col("conversion.at") - F.col("at")).cast("decimal(18,6)").cast("double") / 3600
+
+
 def _model_weights() -> dict[str, Column]:
     """The share of a conversion that each model gives to one channel's touches on it."""
     journey = Window.partitionBy("id")
@@ -86,7 +95,6 @@ def channel_attribution(touchpoints: DataFrame, conversions: DataFrame) -> DataF
     """Conversions and revenue credited to each channel under five models. Untouched ones go to the null channel."""
     events, _ = _timeline(touchpoints, conversions, "channel_used")
     is_touch = ~F.col("is_conversion")
-    age_hours = (F.col("conversion.at") - F.col("at")).cast("decimal(18,6)").cast("double") / 3600
     # One row per conversion and channel, so the window over a conversion is small however many touches it has.
     contributions = (
         events.where(F.col("conversion").isNotNull())
@@ -95,11 +103,11 @@ def channel_attribution(touchpoints: DataFrame, conversions: DataFrame) -> DataF
             F.count_if(is_touch).alias("touches"),
             F.max(F.when(is_touch, F.col("remaining"))).alias("earliest"),
             F.min(F.when(is_touch, F.col("remaining"))).alias("latest"),
-            F.sum(F.when(is_touch, F.pow(0.5, age_hours / HALF_LIFE_HOURS))).alias("recency"),
+            F.sum(F.when(is_touch, F.pow(0.5, _hours_to_conversion() / HALF_LIFE_HOURS))).alias("recency"),
         )
     )
-    weights = _model_weights()
-    credits = contributions.withColumns(weights).unpivot(["channel_used", "revenue"], list(weights), "model", "weight")
+    weighted = contributions.withColumns(_model_weights())
+    credits = weighted.unpivot(["channel_used", "revenue"], list(MODELS), "model", "weight")
     return (
         credits.where(F.col("weight") > 0)
         .groupBy("model", "channel_used")
@@ -132,6 +140,53 @@ def campaign_attributed_return(touchpoints: DataFrame, conversions: DataFrame, c
     return tracked.select(*credit.columns, cost, "roi", return_on_spend)
 
 
+def channel_attributed_return(touchpoints: DataFrame, conversions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Under each model, a channel's credited revenue against the cost of its campaigns that have any tracked touch."""
+    tracked = Lookup.of_query(touchpoints.select("campaign_id").distinct())
+    costs = campaigns.select("campaign_id", "channel_used", "acquisition_cost").where(all_present(["channel_used"]))
+    spend = (
+        join_lookup(costs, tracked, ["campaign_id"], "left_semi")
+        .groupBy("channel_used")
+        .agg(F.sum("acquisition_cost").alias("tracked_spend"))
+        .withColumn("model", F.explode(F.lit(list(MODELS))))
+    )
+    credit = channel_attribution(touchpoints, conversions)
+    returns = spend.join(credit, ["model", "channel_used"], "left").fillna(
+        0.0, ["credited_conversions", "credited_revenue"]
+    )
+    return returns.withColumn(
+        "return_on_spend", F.expr("if(tracked_spend > 0, credited_revenue / tracked_spend, NULL)")
+    )
+
+
+def channel_funnel(touchpoints: DataFrame, conversions: DataFrame) -> DataFrame:
+    """For each channel, the visitors that it reached, that clicked on it, and that converted after a touch on it."""
+    events, _ = _timeline(touchpoints, conversions, "channel_used", "touch_type")
+    visitors = (
+        events.where(~F.col("is_conversion"))
+        .groupBy("channel_used", "visitor_id")
+        .agg(
+            F.expr("bool_or(touch_type <=> 'click') AS clicked"), F.expr("bool_or(conversion IS NOT NULL) AS converted")
+        )
+    )
+    return visitors.groupBy("channel_used").agg(
+        F.count("*").alias("visitors_reached"),
+        F.count_if("clicked").alias("visitors_clicked"),
+        F.count_if("converted").alias("visitors_converted"),
+        rounded_percentage(F.count_if("converted"), F.count("*")).alias("conversion_pct"),
+    )
+
+
+def conversion_lag(touchpoints: DataFrame, conversions: DataFrame) -> DataFrame:
+    """By the channel that opens a journey, exact quartiles of the hours from that first touch to the conversion."""
+    events, _ = _timeline(touchpoints, conversions, "channel_used")
+    opening = F.max(F.struct("remaining", "channel_used", _hours_to_conversion().alias("hours"))).alias("opening")
+    credited = events.where(~F.col("is_conversion") & F.col("conversion").isNotNull())
+    journeys = checkpointed(credited.groupBy("conversion.id").agg(opening).select("id", "opening.*"))
+    quartiles = group_quantiles(journeys, SlicedWindow.by_sample(["channel_used"], ["hours", "id"], journeys))
+    return quartiles.withColumnsRenamed({"n_values": "n_conversions", **{name: f"{name}_hours" for name in QUARTILES}})
+
+
 def _joined_in_order(text: Column, position: Column) -> Column:
     """An aggregate: the group's non-null texts in order of position, as one path; null if there are none."""
     steps = F.sort_array(F.collect_list(F.when(text.isNotNull(), F.struct(position, text.alias("text")))))

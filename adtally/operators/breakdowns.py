@@ -4,6 +4,7 @@ Each report is one aggregation that is combined within every task before its shu
 row per label, never campaigns.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,7 @@ from adtally.operators.totals import Campaigns, totals_by
 from adtally.schemas import MONEY_TOTAL
 
 HEADLINE_LABELS = ("channel_used", "campaign_type", "customer_segment", "location", "target_audience", "language")
+CUBE_FILTERS = ("channel_used", "campaign_type", "customer_segment", "campaign_month")
 
 
 def breakdown(campaigns: Campaigns, label: str, *figures: Column | str, best: str = "avg_roi") -> DataFrame:
@@ -177,7 +179,7 @@ def dashboard_cube(campaigns: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit set for each filter that is off, from 8 for the channel to 1 for the month. The cube is
     taken of the finest totals, so those are expanded 16 times and not the campaigns.
     """
-    labels = ["channel_used", "campaign_type", "customer_segment"]
+    labels = CUBE_FILTERS[:-1]
     finest = totals_by(campaigns, *labels, "month_number")
     cube = finest.cube(*labels, "month_number").agg(
         F.grouping_id().cast("int").alias("rolled_up"), *[F.sum(name).alias(name) for name in TOTALS]
@@ -193,3 +195,15 @@ def dashboard_cube(campaigns: DataFrame) -> DataFrame:
         avg_roi(),
         overall_ctr(),
     )
+
+
+def dashboard_view(cube: DataFrame, by: Sequence[str] = (), **chosen: str | None) -> DataFrame:
+    """The cube's rows for the ``chosen`` filter values, one for each value of the filters ``by``."""
+    active = {*by, *chosen}
+    if unknown := active - set(CUBE_FILTERS):
+        raise ValueError(f"the cube has no filter {sorted(unknown)}")
+    rolled_up = sum(1 << bit for bit, name in enumerate(reversed(CUBE_FILTERS)) if name not in active)
+    rows = cube.where(F.col("rolled_up") == rolled_up)
+    for name, value in chosen.items():
+        rows = rows.where(F.col(name).eqNullSafe(value))
+    return rows.drop("rolled_up", *(set(CUBE_FILTERS) - set(by)))

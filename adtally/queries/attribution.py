@@ -63,6 +63,53 @@ GROUP BY campaign_id, acquisition_cost, roi
 """
 
 
+def channel_attributed_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the choice of attribution model changes each channel's return on its tracked spend."""
+    return attribution.channel_attributed_return(*_feeds(spark, data_dir), read_table(spark, data_dir, "campaigns"))
+
+
+CHANNEL_ATTRIBUTED_RETURN_SQL = f"""
+SELECT model, channel_used, tracked_spend, coalesce(credit.credited_conversions, 0) AS credited_conversions,
+       coalesce(credit.credited_revenue, 0) AS credited_revenue,
+       CASE WHEN tracked_spend > 0 THEN coalesce(credit.credited_revenue, 0) / tracked_spend END AS return_on_spend
+FROM (
+    SELECT unnest({list(attribution.MODELS)}) AS model, channel_used,
+           {sql.money("sum(acquisition_cost)")} AS tracked_spend
+    FROM campaigns SEMI JOIN touchpoints USING (campaign_id) WHERE channel_used IS NOT NULL GROUP BY channel_used
+)
+LEFT JOIN ({CHANNEL_ATTRIBUTION_SQL}) AS credit USING (model, channel_used)
+"""
+
+
+def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each channel's visitors from being reached to clicking and to converting."""
+    return attribution.channel_funnel(*_feeds(spark, data_dir))
+
+
+CHANNEL_FUNNEL_SQL = f"""
+WITH {_journeys_sql("channel_used")}
+SELECT channel_used, count(DISTINCT visitor_id) AS visitors_reached,
+       count(DISTINCT visitor_id) FILTER (touch_type = 'click') AS visitors_clicked,
+       count(DISTINCT visitor_id) FILTER (conversion_id IS NOT NULL) AS visitors_converted,
+       {sql.ratio("100 * visitors_converted", "visitors_reached")} AS conversion_pct
+FROM touches LEFT JOIN credited USING (touch_id, channel_used) GROUP BY 1
+"""
+
+
+def conversion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long visitors take to convert after each opening channel, to judge the attribution window by."""
+    return attribution.conversion_lag(*_feeds(spark, data_dir))
+
+
+CONVERSION_LAG_SQL = f"""
+WITH {_journeys_sql("channel_used")}
+SELECT channel_used, count(*) AS n_conversions, quantile_cont(lag_hours, 0.25) AS p25_hours,
+       quantile_cont(lag_hours, 0.5) AS p50_hours, quantile_cont(lag_hours, 0.75) AS p75_hours
+FROM (SELECT *, epoch(converted_at - touched_at) / 3600 AS lag_hours FROM journeys)
+WHERE place = 1 AND touch_id IS NOT NULL GROUP BY 1
+"""
+
+
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the channel sequences that lead visitors to convert."""
     return attribution.conversion_paths(*_feeds(spark, data_dir))

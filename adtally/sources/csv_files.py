@@ -17,7 +17,7 @@ from adtally.functions.csv_text import BYTE_ORDER_MARK, split_fields, split_line
 from adtally.functions.evaluation import evaluated_once
 from adtally.schemas import CAMPAIGN_COLUMNS, CAMPAIGN_TEXT
 from adtally.sources.landing import file_id
-from adtally.sources.tables import BATCH_BYTES
+from adtally.sources.tables import BATCH_BYTES, file_stream
 
 LINES_PER_CHUNK = 1024
 
@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of the folder's CSV files as a stream, which also picks up files that land later."""
-    return _lines(spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes).text(folder))
+    return _lines(file_stream(spark, batch_bytes).options(**_TEXT_OPTIONS).text(folder))
 
 
 def lines_of_bodies(files: DataFrame) -> DataFrame:
@@ -76,9 +76,8 @@ def parse_lines(lines: DataFrame, schema: StructType, width: Column) -> DataFram
     is_odd = (F.octet_length(line) > _PARSER_SAFE_BYTES) | line.contains("\0") | line.startswith(BYTE_ORDER_MARK)
     needs_pattern = is_odd | (missing < 0)
     options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
-    by_parser = F.from_csv(
-        F.concat(line, F.repeat(F.lit(","), missing)), f"{schema.toDDL()}, malformed string", options
-    )
+    padded = F.concat(line, F.repeat(F.lit(","), missing))
+    by_parser = F.from_csv(padded, f"{schema.toDDL()}, malformed string", options)
     by_pattern = F.transform(split_fields(line), lambda field: F.when(~field.isin("", '""'), unquote(field)))
     split = lines.withColumns({"parsed": F.when(~needs_pattern, by_parser), "split": F.when(needs_pattern, by_pattern)})
 

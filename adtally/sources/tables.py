@@ -1,6 +1,7 @@
 """The input tables: ``<data folder>/<name>.parquet``, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from adtally.schemas import TABLES
 
@@ -13,8 +14,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader for arriving files. By default Spark would skip one that is moved in with an old modification time."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read a table as a stream that also picks up files added later."""
     # The braces make the path a glob; the file stream source refuses a plain path to a single file.
     path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return file_stream(spark, batch_bytes).schema(TABLES[name]).parquet(path)

@@ -116,6 +116,15 @@ def test_csv_files_in_several_batches_with_stops_are_ingested_once(spark, awkwar
     assert_same_rows(store.table(REJECTED_ROWS), cleaning.invalid_rows(csv_files.records(parsed)))
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, tmp_path):
+    feed = Feed(spark, tmp_path, *JOBS["feed monitor"][:2])
+    feed.deliver("campaign_updates", [update(1, 0, 7)])
+    feed.run()
+    feed.deliver("campaign_updates", [update(2, 0, 7)])
+    os.utime(tmp_path / "campaign_updates.parquet" / "1.parquet", (1e9, 1e9))
+    assert tuples(feed.run().table(monitoring.DAILY_COUNTS).select("n_updates", "n_campaigns")) == [(2, 1)]
+
+
 def test_a_revision_empties_a_channel_and_an_older_one_cannot_undo_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, *JOBS["channel kpis"][:2])
     for revision in (

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from adtally.operators import cleaning, profiling
+from adtally.operators import breakdowns, cleaning, profiling
 from adtally.plans import reports, star_schema
 from adtally.sources import csv_files
 from adtally.sources.store import TableStore
@@ -91,6 +91,16 @@ def test_trends(stored):
     assert shown(stored, "monthly_roi_change", "mom_pct_change", month) == [None, "-100.00", None, "-131.95"]
 
 
+def test_dashboard_filters(stored):
+    cube = breakdowns.dashboard_cube(stored.table("campaigns"))
+    web = breakdowns.dashboard_view(cube, ["campaign_month"], channel_used="Web")
+    assert_same_rows(web.select("campaign_month", "total_clicks"), [("2021-01", 123), ("2021-05", 67)])
+    assert tuples(breakdowns.dashboard_view(cube, channel_used=None).select("num_campaigns")) == [(1,)]
+    assert tuples(breakdowns.dashboard_view(cube).select("num_campaigns")) == [(6,)]
+    with pytest.raises(ValueError, match="location"):
+        breakdowns.dashboard_view(cube, location="North")
+
+
 def test_top_campaign_per_channel(stored):
     assert shown(stored, "top_campaign_per_channel", "campaign_id", "campaign_id") == ["1", "2", "4", "5"]
 
