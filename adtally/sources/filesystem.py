@@ -1,9 +1,21 @@
 """Small bookkeeping files, through the same Hadoop file systems that Spark reads and writes."""
 
+import re
+import sys
 import uuid
+from urllib.parse import quote
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Tasks carry this module's functions with them, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def arrow_uri(path: str) -> str:
+    """A Hadoop path as PyArrow's file systems take it, for tasks that handle whole files in Python."""
+    return quote(re.sub(r"\As3[an]:", "s3:", path), safe="/:@")
+
 
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
@@ -20,11 +32,6 @@ class Folder:
         """The absolute path with its scheme, as Spark's readers and writers take it."""
         return self._path.toString()
 
-    @property
-    def uri(self) -> str:
-        """The path as an escaped URI."""
-        return self._path.toUri().toASCIIString()
-
     def create(self) -> "Folder":
         self._system.mkdirs(self._path)
         return self

@@ -8,7 +8,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.sources.filesystem import Folder
+from adtally.sources.filesystem import Folder, arrow_uri
 from adtally.sources.scratch import new_folder
 from adtally.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def land_files(deliveries: DataFrame, content: str, folder: str, extension: str)
     Spark has no writer for whole files. A file is written under a hidden name and then renamed, so a stream never
     sees half of it and a retried task merely lands the same bytes again.
     """
-    target = Folder(deliveries.sparkSession, folder).create().uri
+    target = arrow_uri(Folder(deliveries.sparkSession, folder).create().path)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(target)

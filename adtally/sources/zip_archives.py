@@ -13,7 +13,6 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -27,6 +26,7 @@ from adtally.functions.evaluation import evaluated_once
 from adtally.functions.parsing import missing_to_null
 from adtally.schemas import CAMPAIGN_COLUMNS
 from adtally.sources.csv_files import parse_lines, records
+from adtally.sources.filesystem import arrow_uri
 from adtally.sources.landing import file_id
 
 BLOCK_BYTES = 1024 * 1024
@@ -125,7 +125,7 @@ def _inflate(path: str, content: bytes | None) -> Iterator[dict]:
     """The blocks of one archive. Every checksum is verified first, so a damaged archive gives no lines at all."""
     with contextlib.ExitStack() as resources:
         if content is None:
-            system, name = FileSystem.from_uri(quote(path, safe="/:@"))
+            system, name = FileSystem.from_uri(arrow_uri(path))
             # An OSError may now be a fault of the storage, which must fail the task so that it is retried.
             source, damage = resources.enter_context(system.open_input_file(name)), _DAMAGE
         else:

@@ -12,11 +12,13 @@ from tests.support import settings, write_data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    """A local session in which a failed task gets a second attempt, and whose JIT is tuned for short jobs."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
