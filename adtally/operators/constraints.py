@@ -54,6 +54,9 @@ def foreign_key_violations(
     key = ["foreign_key", "missing_value"]
     missing = Lookup.of_query(values(updates).distinct().join(values(campaigns).distinct(), key, "left_anti"))
     used = values(updates, "update_id", "campaign_id")
+    if not missing.fits_broadcast:
+        # No salt can spread the copies of one update, so they are dropped before the shuffle.
+        used = used.distinct()
     return join_lookup(used, missing, key, "left_semi", spread_by=["update_id"]).distinct()
 
 

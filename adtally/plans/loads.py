@@ -100,9 +100,10 @@ def load_campaigns(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def append_campaigns(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the cleaned rows whose id the campaign table lacks. A rerun finds them there and inserts nothing."""
+    files = warehouse.published(CAMPAIGN_TABLE)
     delivered = checkpointed(cleaning.clean_required(staged))
     resent = among(delivered, ["campaign_id"])(warehouse.table(CAMPAIGN_TABLE).select("campaign_id"))
-    warehouse.insert(warehouse.tables[CAMPAIGN_TABLE], delivered.join(resent, "campaign_id", "left_anti"))
+    warehouse.insert(files, delivered.join(resent, "campaign_id", "left_anti"))
     campaigns = warehouse.table(CAMPAIGN_TABLE)
     verify_keys({CAMPAIGN_TABLE: campaigns}, CAMPAIGN_KEYS)
     return campaigns

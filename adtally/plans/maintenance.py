@@ -80,7 +80,7 @@ def refresh_summary(campaigns: DataFrame, updates: DataFrame, store: Incremental
 
     differences = _summarise(revisions.signed_records(replacements))
     differences = checkpointed(differences.where(" OR ".join(f"{name} <> 0" for name in _SUMMARY_FIGURES)))
-    before = store.read(store.tables[SUMMARY], among(differences, _SUMMARY_KEY))
+    before = store.read(store.published(SUMMARY), among(differences, _SUMMARY_KEY))
     emptied = F.col("num_campaigns") == 0
     change_type = F.when(~F.col("was_stored"), "insert").when(emptied, "delete").otherwise("update")
     changes = revisions.add_totals(before, differences, _SUMMARY_KEY, _SUMMARY_FIGURES).select(

@@ -32,6 +32,7 @@ FORMAT_OPTIONS = {
     },
 }
 
+_RELEASE = re.compile(r"([0-9]{10})\.json")
 _VERSION = re.compile(r"r([0-9]+)_[0-9a-f]{12}")
 
 
@@ -72,7 +73,7 @@ class TableStore:
         self.spark = spark
         self.location = Folder(spark, location).path
         self._releases = Folder(spark, f"{self.location}/_releases")
-        numbers = [int(name.removesuffix(".json")) for name in self._releases.names() if not name.startswith(".")]
+        numbers = [int(match[1]) for name in self._releases.names() if (match := _RELEASE.fullmatch(name))]
         self.release = max(numbers, default=0)
         self.tables: Tables = {}
         self.notes: dict[str, Any] = {}
@@ -124,9 +125,15 @@ class TableStore:
         reader = self.spark.read.schema(files.schema).format(files.file_format)
         return reader.options(**FORMAT_OPTIONS[files.file_format]).load(self.path(files.folder))
 
+    def published(self, name: str) -> TableFiles:
+        """The current version of a table."""
+        if name not in self.tables:
+            raise LookupError(f"{self.location} has no published table {name!r}")
+        return self.tables[name]
+
     def table(self, name: str) -> DataFrame:
         """Read the published version of a table."""
-        return self.read(self.tables[name])
+        return self.read(self.published(name))
 
     def publish(self, tables: Tables, **notes: Any) -> None:
         """Make the given versions current, all at once. Other tables and notes stay as they are."""

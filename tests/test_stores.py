@@ -32,6 +32,11 @@ def test_replacing_a_table_keeps_old_and_foreign_files(spark, tmp_path):
     assert store.superseded_folders() == [old_folder]
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(LookupError, match="no published table 'a'"):
+        TableStore(spark, str(tmp_path)).table("a")
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.replace("a", spark.range(1))
