@@ -1,6 +1,12 @@
-"""Performance profiles: k-means over the standardised cost, ROI, conversion and engagement of all campaigns."""
+"""Performance profiles: k-means over the standardised cost, ROI, conversion and engagement of all campaigns.
+
+K-means goes over its input dozens of times. One scan therefore condenses the campaigns to the cells of a fine grid,
+each with the mean and the number of its points, and MLlib clusters those. Their number levels off however many
+campaigns there are. Every campaign is then assigned by its own position.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.cleaning import all_present
+from adtally.scaling.concurrency import run_together
+from adtally.sources.scratch import checkpointed
 
 PROFILE_COLUMNS = ("acquisition_cost", "roi", "conversion_rate", "engagement_score")
 
-SEED = 1
+CELLS_PER_DEVIATION = 5
+SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 60
 
 # Iteration stops once no centre moves by more than this many standard deviations.
@@ -24,15 +33,11 @@ def campaign_clusters(campaigns: DataFrame, k: int = 5, columns: Sequence[str] =
     """Each campaign's cluster, from 0 to ``k - 1``; null if it lacks one of the columns."""
     points = _standardised(campaigns, columns)
     complete = points.where(F.col("point").isNotNull()).select("point")
-    if complete.isEmpty():
+    cells = checkpointed(_grid_cells(complete, len(columns)))
+    if cells.isEmpty():
         return points.select("campaign_id", F.lit(None).cast("int").alias("cluster_id"))
-    vectors = complete.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row").fit(vectors)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    if sum(size > 0 for size in model.summary.clusterSizes) < k:
-        centres = _fill_empty_clusters(complete, centres, k)
-    cluster = F.when(F.col("point").isNotNull(), _nearest(centres)["cluster_id"])
-    return points.select("campaign_id", cluster.alias("cluster_id"))
+    nearest = _nearest(_fill_empty_clusters(complete, _best_centres(cells, k), k))
+    return points.select("campaign_id", F.when(F.col("point").isNotNull(), nearest["cluster_id"]).alias("cluster_id"))
 
 
 def _standardised(campaigns: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,6 +49,21 @@ def _standardised(campaigns: DataFrame, columns: Sequence[str]) -> DataFrame:
     return campaigns.select("campaign_id", F.when(all_present(columns), F.array(*scores)).alias("point"))
 
 
+def _grid_cells(points: DataFrame, dimensions: int) -> DataFrame:
+    axes = [F.col("point")[axis] for axis in range(dimensions)]
+    cells = points.groupBy(*[F.floor(axis * CELLS_PER_DEVIATION) for axis in axes])
+    centroid = array_to_vector(F.array(*map(F.avg, axes)))
+    return cells.agg(centroid.alias("features"), F.count("*").alias("weight")).select("features", "weight")
+
+
+def _best_centres(cells: DataFrame, k: int) -> Centres:
+    """The best of a few starts, since one start may spend several clusters on outliers."""
+    settings = {"k": k, "weightCol": "weight", "maxIter": MAX_ITERATIONS, "tol": TOLERANCE, "solver": "row"}
+    starts = {str(seed): partial(KMeans(seed=seed, **settings).fit, cells) for seed in SEEDS}
+    best = min(run_together(cells.sparkSession, starts).values(), key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
 def _nearest(centres: Centres) -> Column:
     """The squared ``distance`` from ``point`` to its nearest centre, and that centre's ``cluster_id``."""
     choices = []
@@ -56,16 +76,15 @@ def _nearest(centres: Centres) -> Column:
 def _fill_empty_clusters(points: DataFrame, centres: Centres, k: int) -> Centres:
     """Give the worst-served point a centre of its own until ``k`` are in use or every point has one.
 
-    MLlib returns fewer clusters than asked for when most points are copies of a few.
+    Fewer clusters than asked for come out when most points are copies of a few, or share a few cells.
     """
     while True:
         served = points.select("point", _nearest(centres).alias("nearest"))
-        farthest = F.max(F.struct("nearest.distance", "point")).alias("farthest")
-        clusters = sorted(served.groupBy("nearest.cluster_id").count().collect())
-        centres = [centres[cluster.cluster_id] for cluster in clusters]
+        in_use = sorted(row.cluster_id for row in served.select("nearest.cluster_id").distinct().collect())
+        centres = [centres[number] for number in in_use]
         if len(centres) == k:
             return centres
-        worst = served.agg(farthest).first().farthest
+        worst = served.agg(F.max(F.struct("nearest.distance", "point"))).first()[0]
         if worst.distance == 0:
             return centres
         centres.append(worst.point)
