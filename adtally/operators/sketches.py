@@ -4,7 +4,7 @@ A large scan has hundreds of thousands of tasks, each of which sends a sketch pe
 that one task must merge is kept down: by running the scan as fewer, longer tasks, or by merging in two levels.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.features import month_number, month_number_label
@@ -25,10 +25,6 @@ TRACKED_COMPANIES = 6000
 MERGE_GROUPS = 256
 
 
-def _merge_group() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group")
-
-
 def approx_quartiles(campaigns: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Each channel's exact count and estimated quartiles of every measure."""
     shares = ", ".join(f"{share}D" for share in QUARTILES.values())
@@ -64,10 +60,12 @@ def frequent_companies(campaigns: DataFrame, min_share: float = 0.01) -> DataFra
     # A null is added because Spark cannot combine zero sketches. It is neither counted nor reported.
     no_name = campaigns.sparkSession.sql("SELECT CAST(NULL AS string) AS company")
     names = campaigns.select("company").where(F.col("company").isNotNull()).union(no_name)
-    partial = names.select("company", _merge_group()).groupBy("merge_group").agg(
+    groups = names.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group")
+    sketches = groups.agg(
         F.count("company").alias("n"), F.expr(f"approx_top_k_accumulate(company, {TRACKED_COMPANIES}) AS sketch")
     )
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_COMPANIES}), {int(2 / min_share) + 1})"
-    estimates = partial.selectExpr("sum(n) AS n", f"{leaders} AS leaders").select("n", F.inline("leaders"))
+    estimates = sketches.selectExpr("sum(n) AS n", f"{leaders} AS leaders").select("n", F.inline("leaders"))
+    # The cut lies midway between the two promised shares, which leaves the sketch's error room on both sides.
     frequent = estimates.where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * min_share * F.col("n")))
     return frequent.select(F.col("item").alias("company"), F.col("count").alias("approx_campaigns"))

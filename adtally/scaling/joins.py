@@ -66,7 +66,7 @@ def join_lookup(
     """
     if lookup.fits_broadcast:
         return join_null_safe(rows, F.broadcast(lookup.table), keys, how)
-    cuts = find_cuts(population or rows, keys, spread_by) if spread_by else None
+    cuts = find_cuts(rows if population is None else population, keys, spread_by) if spread_by else None
     if cuts is None:
         return join_null_safe(rows, lookup.table.hint("merge"), keys, how)
 

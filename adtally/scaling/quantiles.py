@@ -16,6 +16,9 @@ QUARTILES = {"p25": Decimal("0.25"), "p50": Decimal("0.5"), "p75": Decimal("0.75
 
 HISTOGRAM_BINS = 8192
 
+# A column, and a position among its sorted values, counted from 0.
+Place = tuple[str, int]
+
 
 def group_quantiles(
     rows: DataFrame, window: SlicedWindow, weight: str = "1", quantiles: Mapping[str, Decimal] = QUARTILES
@@ -46,35 +49,41 @@ class Span(NamedTuple):
     size: int
     first: int = 0
 
+    def value_at(self, position: int) -> float | None:
+        """The value at a position within the span, if its ends already tell."""
+        if position == self.first or self.low == self.high:
+            return self.low
+        return self.high if position == self.first + self.size - 1 else None
+
 
 def column_quantiles(
     rows: DataFrame, columns: Sequence[Span], quantiles: Mapping[str, Decimal] = QUARTILES, bins: int = HISTOGRAM_BINS
 ) -> dict[str, dict[str, float]]:
-    """The quantiles of whole columns of finite doubles, each given as the span of all its values.
+    """The quantiles of whole columns of finite doubles, each given as the span of all its values."""
+    positions = [(span, name, (span.size - 1) * share) for span in columns for name, share in quantiles.items()]
+    neighbours = {(span.column, near): span for span, _, at in positions for near in (math.floor(at), math.ceil(at))}
+    values = _sorted_values(rows, neighbours, bins)
+
+    result: dict[str, dict[str, float]] = {span.column: {} for span in columns}
+    for span, name, at in positions:
+        lower, upper = values[span.column, math.floor(at)], values[span.column, math.ceil(at)]
+        result[span.column][name] = lower + (upper - lower) * float(at % 1)
+    return result
 
-    Nothing is sorted or shuffled but counts. A scan takes a histogram of every span that holds a wanted position,
-    and the bin with that position becomes the next span. Three scans tell 500 billion values apart.
+
+def _sorted_values(rows: DataFrame, spans: Mapping[Place, Span], bins: int) -> dict[Place, float]:
+    """The value at each place, given a span that holds it.
+
+    Nothing is sorted, and only counts are shuffled. A scan takes a histogram of every span that leaves its value in
+    doubt, and the bin with the place becomes the next span. Three scans tell 500 billion even steps apart.
     """
-    positions = {(span.column, name): (span.size - 1) * share for span in columns for name, share in quantiles.items()}
-    whole = {span.column: span for span in columns}
-    neighbours = {(column, near(at)) for (column, _), at in positions.items() for near in (math.floor, math.ceil)}
-    spans = {(column, position): whole[column] for column, position in neighbours}
-    found: dict[tuple[str, int], float] = {}
-    while True:
-        for (column, position), span in spans.items():
-            if span.low == span.high or position in (span.first, span.first + span.size - 1):
-                found[column, position] = span.low if position == span.first else span.high
-        spans = {wanted: span for wanted, span in spans.items() if wanted not in found}
-        if not spans:
-            break
-        histograms = _histograms(rows, set(spans.values()), bins)
-        spans = {wanted: _bin_holding(wanted[1], span, histograms[span]) for wanted, span in spans.items()}
-
-    result: dict[str, dict[str, float]] = {column: {} for column in whole}
-    for (column, name), at in positions.items():
-        lower, upper = found[column, math.floor(at)], found[column, math.ceil(at)]
-        result[column][name] = lower + (upper - lower) * float(at % 1)
-    return result
+    spans = dict(spans)
+    while in_doubt := [(column, at) for (column, at), span in spans.items() if span.value_at(at) is None]:
+        histograms = _histograms(rows, {spans[place] for place in in_doubt}, bins)
+        for column, at in in_doubt:
+            span = spans[column, at]
+            spans[column, at] = _bin_holding(at, span, histograms[span])
+    return {(column, at): span.value_at(at) for (column, at), span in spans.items()}
 
 
 def _histograms(rows: DataFrame, spans: Collection[Span], bins: int) -> dict[Span, pd.DataFrame]:

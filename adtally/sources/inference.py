@@ -17,7 +17,7 @@ INFERRED_TYPES = ("bigint", "double", "string")
 MAX_COLUMNS = 2000
 
 
-def _width(value: Column) -> Column:
+def _type_index(value: Column) -> Column:
     """The position in ``INFERRED_TYPES`` of the narrowest type that holds the value; null for null."""
     return F.when(parse_integer(value, "bigint").isNotNull(), 0).when(is_numeral(value), 1).when(value.isNotNull(), 2)
 
@@ -38,12 +38,14 @@ def _header_fields(lines: DataFrame) -> DataFrame:
     )
     column = ["file_id", "n_fields", "index"]
     tallies = cells.groupBy(*column, "name").agg(
-        F.max(_width(F.col("value"))).alias("width"),
+        F.max(_type_index(F.col("value"))).alias("type_index"),
         F.count("value").alias("non_null"),
         F.count_if(~F.col("is_header")).alias("n_lines"),
     )
     same_column = Window.partitionBy(*column)
-    merged = tallies.withColumns({name: F.max(name).over(same_column) for name in ("width", "non_null", "n_lines")})
+    merged = tallies.withColumns(
+        {name: F.max(name).over(same_column) for name in ("type_index", "non_null", "n_lines")}
+    )
     return merged.where(F.col("name").isNotNull())
 
 
@@ -53,7 +55,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         "file_id",
         (F.col("index") + 1).alias("ordinal"),
         F.col("name").alias("column_name"),
-        F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "width"), F.lit("string")).alias("inferred_type"),
+        F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "type_index"), F.lit("string")).alias("inferred_type"),
         "non_null",
         (F.col("n_lines") - F.col("non_null")).alias("n_missing"),
     )
@@ -64,8 +66,8 @@ def read_inferred(lines: DataFrame) -> DataFrame:
 
     Files may order their columns differently or lack some. Lines that are not as wide as their header are skipped.
     """
-    widest = F.coalesce(F.max("width"), F.lit(INFERRED_TYPES.index("string")))
-    by_name = _header_fields(lines).groupBy("name").agg(F.min("index").alias("index"), widest.alias("width"))
+    widest = F.coalesce(F.max("type_index"), F.lit(INFERRED_TYPES.index("string")))
+    by_name = _header_fields(lines).groupBy("name").agg(F.min("index").alias("index"), widest.alias("type_index"))
     columns = by_name.orderBy("index", "name").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do all files start with a header?")
@@ -76,7 +78,7 @@ def read_inferred(lines: DataFrame) -> DataFrame:
     body = _with_fields(join_lookup(lines.where(~F.col("is_header")), layouts, ["file_id"], spread_by=["line"]))
     records = body.where(F.size("fields") == F.col("n_fields"))
     typed = [
-        F.col("values")[index].cast(INFERRED_TYPES[column["width"]]).alias(column["name"])
+        F.col("values")[index].cast(INFERRED_TYPES[column["type_index"]]).alias(column["name"])
         for index, column in enumerate(columns)
     ]
     return records.withColumn("values", evaluated_once(values_at("fields", "places"))).select("file_id", *typed)
