@@ -25,7 +25,10 @@ from adtally.operators.cleaning import all_present
 from adtally.operators.totals import Campaigns, totals_by
 from adtally.schemas import MONEY_TOTAL
 
+# The labels that the headline figures are broken down by.
 HEADLINE_LABELS = ("channel_used", "campaign_type", "customer_segment", "location", "target_audience", "language")
+
+# The dashboard's filters, from the highest bit of ``rolled_up`` to the lowest.
 CUBE_FILTERS = ("channel_used", "campaign_type", "customer_segment", "campaign_month")
 
 

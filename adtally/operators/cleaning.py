@@ -113,8 +113,8 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
 def displaced_rows(raw: DataFrame) -> DataFrame:
     """The valid rows that lose to another row of their id, unchanged, with the ``reason`` duplicate_id.
 
-    Only the rows of repeated ids are looked at. Exact copies can be told apart by nothing but a serial number,
-    which a checkpoint fixes before it is used twice.
+    While the repeated ids are few enough to broadcast, only their rows are looked at. Exact copies can be told apart
+    by nothing but a serial number, which a checkpoint fixes before it is used twice.
     """
     valid = raw.where(_defect(raw).isNull()).withColumn("_id", _typed_value(raw, "campaign_id"))
     repeated = Lookup.of_query(valid.groupBy("_id").count().where(F.col("count") > 1).select("_id"))

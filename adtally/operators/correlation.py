@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.features import with_ctr
 
+# The columns of the correlation report, and the two measures that each one correlates.
 REPORTED_PAIRS = {
     "corr_clicks_impressions": ("clicks", "impressions"),
     "corr_clicks_roi": ("clicks", "roi"),
@@ -16,6 +17,8 @@ REPORTED_PAIRS = {
     "corr_cost_roi": ("acquisition_cost", "roi"),
     "corr_engagement_roi": ("engagement_score", "roi"),
 }
+
+# The measures on both axes of the heatmap.
 HEATMAP_COLUMNS = ("clicks", "impressions", "roi", "acquisition_cost", "ctr")
 
 

@@ -33,6 +33,7 @@ NAME_DIMENSIONS = (
 DATE_DIMENSION = "dim_date"
 FACT = "fact_campaign_performance"
 
+# The columns of the fact table, in stored order.
 FACT_COLUMNS = (
     "campaign_id",
     *[dimension.id for dimension in NAME_DIMENSIONS],
@@ -59,6 +60,7 @@ STAR_KEYS = {
     ),
 }
 
+# Full English names. Spark's own name functions abbreviate, and date_format passes through the time zone.
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 

@@ -37,6 +37,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices
     """
     wanted = SAMPLES_PER_SLICE * min(slices or SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_SLICES)
     fraction = min(1.0, wanted / max(rows.count(), 1))
+    # The limit only turns the expected size of the sample into a certain bound.
     sample = rows.select(*keys, *order).sample(fraction, _SEED).limit(2 * wanted)
     positions = F.sort_array(F.collect_list(F.struct(*order)))
     evenly_spaced = F.filter(positions, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)

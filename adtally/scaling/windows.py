@@ -121,7 +121,10 @@ class SlicedWindow:
 
 
 def number_distinct(rows: DataFrame, keys: Sequence[str], value: str, number: str) -> DataFrame:
-    """Number each group's distinct values from 1 without gaps, in an order that depends on the values alone."""
+    """Number each group's distinct values from 1 without gaps, in an order that depends on the values alone.
+
+    The order is by a hash of the value first, which makes slices of even size whatever the values look like.
+    """
     window = SlicedWindow.by_value(keys, [value], F.pmod(F.xxhash64(value), F.lit(NUMBERING_SLICES)))
     counted = window.annotate(rows, _earlier=before(F.sum, F.lit(1)))
     return counted.select(*rows.columns, (F.col("_earlier") + 1).alias(number))
