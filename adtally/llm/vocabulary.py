@@ -45,9 +45,10 @@ class Vocabulary:
         if _SHAPES + size > 1 << 16:
             raise ValueError(f"a vocabulary has {(1 << 16) - _SHAPES} words at most")
         (counts,) = count_keys(documents.select("text"), "text", [lambda rows: _tokens(rows["text"])[0]])
-        frequent = counts.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "key").limit(size)
-        words = frequent.toArrow()["key"].to_numpy()
-        shapes = counts.groupBy(F.pmod("key", F.lit(_SHAPES)).alias("shape")).count().toArrow()
+        counts = counts.withColumn("shape", F.pmod("key", F.lit(_SHAPES)))
+        frequent = counts.where((F.col("n") >= LEAST_COUNT) & (F.col("shape") < _WORD_SHAPES))
+        words = frequent.orderBy(F.desc("n"), "key").limit(size).toArrow()["key"].to_numpy()
+        shapes = counts.groupBy("shape").count().toArrow()
         rare = np.bincount(shapes["shape"].to_numpy(), shapes["count"].to_numpy(), _SHAPES)
         rare = rare - np.bincount(words % _SHAPES, minlength=_SHAPES)
         # A run, or a shape that was never seen, could be any word.
