@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from adtally.scaling.joins import Lookup, join_lookup
 from adtally.sources.scratch import new_folder
 
+# The 64-bit cells of a sieve. It stays useful up to some tens of millions of wanted ids.
+SIEVE_CELLS = 1 << 20
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows once as a table in the shared folder, where they outlive any executor, and read them back."""
@@ -43,6 +46,17 @@ def parts_for(total: int, per_part: int) -> int:
     return max(1, -(-total // per_part))
 
 
+def sieved(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is wanted and a few others, found without a shuffle, ahead of an exact join.
+
+    The wanted ids set bits in a bitmap of fixed size, which is broadcast. The fuller it gets, the more others pass.
+    """
+    cell, bit = hashed_into(SIEVE_CELLS, "doc_id"), F.expr("shiftleft(1L, hash(doc_id) & 63)")
+    bitmap = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return documents.join(F.broadcast(bitmap), passes, "left_semi")
+
+
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``, with all their columns. Null matches null."""
     ids = unwanted.select("doc_id").distinct().alias("unwanted")

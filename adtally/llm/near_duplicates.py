@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import spans, to_lists
 from adtally.llm.components import connected_components
-from adtally.llm.frames import join_salted, stored
+from adtally.llm.frames import join_salted, sieved, stored
 from adtally.llm.prefix_filter import possible_links
 from adtally.llm.shingles import MinMaxHash, fingerprints, shingle_sets
 from adtally.llm.words import CHUNK_BYTES, chunks
@@ -61,7 +61,8 @@ def _class_links(texts: DataFrame, classes: DataFrame, shingle_words: int, perce
     stars = stored(_stars(classes), "stars")
     candidates = stars.select(F.explode(F.array("a", "b")).alias("doc_id"), "crowded")
     candidates = candidates.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
-    texts = stored(texts.where("text IS NOT NULL").join(candidates, "doc_id").distinct(), "candidate-texts")
+    texts = sieved(texts.where("text IS NOT NULL"), candidates).join(candidates, "doc_id")
+    texts = stored(texts.distinct(), "candidate-texts")
     components = connected_components(_confirmed(stars, texts, shingle_words, percent))
 
     crowd = texts.where("crowded").join(components.toDF("doc_id", "component"), "doc_id", "left")
