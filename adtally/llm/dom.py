@@ -43,6 +43,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rb rp rt ruby s "
     "samp small span strike strong sub sup time tt u var".split()
 )
+_BOXES = frozenset("address aside center details dialog div fieldset footer form header hgroup menu nav".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button input select".split())
 _NOT_TEXT = frozenset("audio button canvas datalist map object select svg template video".split())
@@ -74,6 +75,16 @@ class Node(NamedTuple):
     text: str = ""
 
 
+class _Open(NamedTuple):
+    """An element that has not ended: the ``node`` that text in it belongs to, and whether that node is its own."""
+
+    name: str
+    node: int
+    is_block: bool
+    linked: bool = False
+    hidden: bool = False
+
+
 class Forest:
     """The nodes of several pages in page order, each page under a root. Elements without text are left out.
 
@@ -91,8 +102,7 @@ class Forest:
 
     def _add_page(self, page: str) -> None:
         self.roots.append(len(self.nodes))
-        # Per open element: its tag, the node that text in it belongs to, whether that is its own, and its state.
-        self._open = [("", self._add(Node(-1, _BOX)), True, False, False)]
+        self._open = [_Open("", self._add(Node(-1, _BOX)), is_block=True)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._run: list[str] = []
         self._link_chars = 0
@@ -118,16 +128,15 @@ class Forest:
         return len(self.nodes) - 1
 
     def _read(self, text: str) -> None:
-        _, _, _, linked, hidden = self._open[-1]
-        if not hidden:
+        if not self._open[-1].hidden:
             self._run.append(markup.decoded(text))
-            if linked:
+            if self._open[-1].linked:
                 self._link_chars += len(self._run[-1].strip())
 
     def _end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self._add(Node(self._open[-1][1], _TEXT, 0, 0, min(self._link_chars, len(text)), text))
+                self._add(Node(self._open[-1].node, _TEXT, 0, 0, min(self._link_chars, len(text)), text))
             self._run, self._link_chars = [], 0
 
     def _pass(self, name: str, after_break: bool) -> None:
@@ -137,13 +146,12 @@ class Forest:
         elif name == "br":
             self._read(" ")
         elif name in _CONTROLS:
-            self.controls.append(self._open[-1][1])
+            self.controls.append(self._open[-1].node)
 
     def _start(self, name: str, unparsed: str) -> None:
-        is_block = name not in _INLINE and name not in _NOT_TEXT
-        if is_block:
+        if is_block := self._is_block(name):
             self._end_implied(name)
-        elif name == "a" and self._open[-1][0] == "a":
+        elif name == "a" and self._open[-1].name == "a":
             self._close(name)
         elif unparsed.endswith("/") and name in _NOT_TEXT:
             return
@@ -159,7 +167,13 @@ class Forest:
             self._end_run()
             node = self._add(self._element(node, name, values))
         self._depths[name].append(len(self._open))
-        self._open.append((name, node, is_block, linked or name == "a" and "href" in unparsed.lower(), hidden))
+        self._open.append(_Open(name, node, is_block, linked or name == "a" and "href" in unparsed.lower(), hidden))
+
+    def _is_block(self, name: str) -> bool:
+        """An unknown tag is a box, except within a paragraph. Nothing within a control or a drawing is a block."""
+        if name in _INLINE or name in _NOT_TEXT or self._open[-1].hidden and self._innermost(_NOT_TEXT):
+            return False
+        return name in _KIND_OF_TAG or name in _BOXES or not self._depths["p"]
 
     def _element(self, parent: int, name: str, values: dict[str, str]) -> Node:
         cues, look = _CUE_OF_WORD.get(name, 0), (name,)
@@ -180,7 +194,7 @@ class Forest:
             ended, scope = map(self._innermost, _ENDS[name])
             if ended > scope:
                 self._close_from(ended)
-        elif self._open[-1][0] in _HEADINGS and (name == "p" or name in _HEADINGS):
+        elif self._open[-1].name in _HEADINGS and (name == "p" or name in _HEADINGS):
             self._close_from(len(self._open) - 1)
 
     def _close(self, name: str) -> None:
@@ -190,7 +204,7 @@ class Forest:
             if name == "p":
                 self._end_run()
         # The end of bold or other formatting does not end a block that began within it.
-        elif name not in _INLINE or name == "a" or self._open[depth][1] == self._open[-1][1]:
+        elif name not in _INLINE or name == "a" or self._open[depth].node == self._open[-1].node:
             self._close_from(depth)
 
     def _close_from(self, depth: int) -> None:
@@ -201,7 +215,7 @@ class Forest:
                 self.ends[node] = len(self.nodes)
                 if name and node == len(self.nodes) - 1:
                     self._drop_last()
-            if self._open.pop()[0]:
+            if self._open.pop().name:
                 self._depths[name].pop()
 
     def _drop_last(self) -> None:

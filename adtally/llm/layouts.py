@@ -40,6 +40,7 @@ class _Site(random.Random):
         self.main_text: list[str] = []
         self._semantic, self._telling = self.choice([0, 0, 0.6, 1, 1]), self.choice([0, 0.5, 0.9, 1, 1])
         self._classless = self.choice([0, 0, 0.5, 1])
+        self._boxes_only = self._chance(0.08)
         self._stops = self.choice([0.2, 0.8, 0.95, 1])
         self._words = ["".join(self.choices(string.ascii_lowercase, k=self.randint(2, 9))) for _ in range(400)]
 
@@ -66,17 +67,14 @@ class _Site(random.Random):
     def _article(self) -> str:
         head = []
         if self._chance(0.9):
-            head.append(self._tag(self.choice(["h1"] * 6 + ["h2"]), self._kept(self._text(1, 14, 0.3), 0.03)))
+            tag = "div" if self._boxes_only else self.choice(["h1"] * 6 + ["h2"])
+            head.append(self._tag(tag, self._kept(self._text(1, 14, 0.3), 0.03)))
         if self._chance(0.25):
             head.append(self._tag(self.choice(["div", "p"]), self._text(2, 8, 0), self._class("byline", 1)))
         if head and self._chance(0.2):
             head = [self._tag(self.choice(["header", "div"]), "".join(head), self._class("header"))]
 
-        body = self._body(self._size(1, 24))
-        if self._chance(0.12):
-            tag, name = self.choice(["section", "div"]), self._class("content")
-            parts = [self._subheading() + self._body(self._size(1, 6)) for _ in self._times(1, 4)]
-            body += "".join(self._tag(tag, part, name) for part in parts)
+        body = self._sections() if self._chance(0.25) else self._body(self._size(1, 24))
         for _ in range(self.choice([0, 0, 0, 1, 1, 2])):
             body = self._tag("div", body, self._class("content"))
         tail = self._some(0.1, self._comments, self._comments, self._teasers, self._form)
@@ -90,9 +88,17 @@ class _Site(random.Random):
             return self._tag(self.choice(["article"] * 4 + ["main", "section"]), inner, self._class(None))
         return self._tag("div", inner, self._class("content"))
 
+    def _sections(self) -> str:
+        tag, name, titled = self.choice(["section", "div"]), self._class(self.choice(["content", None])), self.random()
+        parts = [self._body(self._size(1, 6))] if self._chance(0.4) else []
+        for _ in self._times(1, 4):
+            title = self._subheading() if titled < 0.5 else ""
+            parts += [self._tag(tag, title + self._body(self._size(1, 8)), name), *self._some(0.3, self._inline_advert)]
+        return "".join(parts)
+
     def _body(self, n_blocks: int) -> str:
         box = f"<div{self._class(None)}>{{}}</div>"
-        form = self.choice(["<p>{}</p>"] * 7 + ["<p>{}", box, box, "{}<br><br>"])
+        form = box if self._boxes_only else self.choice(["<p>{}</p>"] * 7 + ["<p>{}", box, "{}<br><br>"])
         longest, parts = self.choice([8, 40, 150, 300]), []
         for _ in range(n_blocks):
             parts.append(form.format(self._kept(self._text(self.choice([1, longest // 8]), longest), 0.2)))
@@ -128,7 +134,8 @@ class _Site(random.Random):
 
     def _footer(self) -> str:
         parts = self._some(0.4, lambda: self._links(3), lambda: self._paragraphs(2, 60))
-        return self._region("footer", "".join(parts) + self.choice(["{}", "<p>{}</p>"]).format(self._text(3, 30)))
+        line = " | ".join([self._text(3, 30), *self._some(0.25, self._link, self._link, self._link)])
+        return self._region("footer", "".join(parts) + self.choice(["{}", "<p>{}</p>"]).format(line))
 
     def _sidebar(self) -> str:
         def widget() -> str:

@@ -97,6 +97,8 @@ class _Tree:
         n_siblings = among_siblings(np.ones(len(self.parent)))
         yield _magnitude(n_siblings)
         yield _share(among_siblings(self.kind == _KIND["paragraph"]), n_siblings)
+        yield _share(among_siblings(self.prose * 2 < self.chars), n_siblings)
+        yield _share(among_siblings(self.prose * (self.blocks == 1)), self.prose[self.parent])
         yield _share(self.prose, self.prose[self.parent])
         yield _share(self.position - self.parent - (self.depth > 1), self.end[self.parent] - self.parent)
         yield self.end == self.end[self.parent]
@@ -125,6 +127,10 @@ class _Tree:
             yield self.depth - common
             yield self.depth[landmark] - common
             yield 1 + np.sign(self.position - landmark)
+        # An element that opens with links before the core is the frame of the page rather than of the article.
+        links_before = offsets_of(self.own_prose * 2 < self.own_chars)
+        frames = self.above(self.holds(core) & (links_before[core] > links_before[:-1]))
+        yield near_core - frames
         yield self.depth[core] - near_core[headline]
         yield self.depth[headline] - near_core[headline]
 

@@ -54,9 +54,10 @@ def blocks(page):
         ("<ul><li>a<ul><li>b</ul><li>c</ul><select><option>no</select><svg/>d", ["a", "b", "c", "d"]),
         ("<b><p>bold</b> plain</p><p>cut <a href='x", ["bold plain", "cut"]),
         ("a<!-- never closed <p>b", ["a"]),
+        ("<p>a <svg><g><text>no</text></g></svg><x-y>b</x-y> c<p hidden>no<p>d</p><x-y>e</x-y>f", ["a b c", *"def"]),
         ("&#" + "9" * 5000 + "; &#0000000000065;", ["\ufffd A"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_as_blocks(page, expected):
     assert blocks(page) == expected
