@@ -112,3 +112,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings with a cosine of 0.9 or more."""
     return similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+QUERIES = (
+    main_text,
+    url_verdicts,
+    document_quality,
+    code_lengths,
+    duplicate_documents,
+    duplicate_vectors,
+    nearest_vectors,
+    source_mix,
+    token_export,
+    packed_sequences,
+)

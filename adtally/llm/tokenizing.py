@@ -36,7 +36,7 @@ class Encoder:
         if by_word and not np.array_equal(self._encode_each([_PROBE])[0], self._encode_each(_PROBE.split())[0]):
             raise ValueError(f"{tokenizer_file} keeps white space, so it cannot encode word by word")
 
-    def shared(self, spark: SparkSession) -> "Broadcast[Encoder]":
+    def shared(self, spark: SparkSession) -> Broadcast:
         """The encoder as each worker keeps it between tasks. The executors need not see the tokenizer's file."""
         return spark.sparkContext.broadcast(_WithItsCode(self))
 

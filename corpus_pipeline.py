@@ -2,13 +2,18 @@
 
 Each stage takes the session, what the stage before it kept, and the data folder. The first three return documents with
 all their columns, whatever those are called. Every stage turns an empty table into an empty one.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.llm import mixing, packing, queries
 from adtally.llm.frames import stored, without_ids
 from adtally.llm.near_duplicates import near_duplicates
+from adtally.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    data_folder, output_folder = sys.argv[1:]
+    run(build_session(), data_folder).write.parquet(output_folder)

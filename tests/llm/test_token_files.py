@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from adtally.llm import token_files, tokenizing
+from adtally.llm.__main__ import main
 from adtally.llm.queries import corpus_encoder
 from tests import support
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table
@@ -20,6 +21,10 @@ def encoder(tokenizer_dir):
     return corpus_encoder(tokenizer_dir)
 
 
+def checksum(ids):
+    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+
+
 def encoded(encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     return [row.tolist() for row in np.split(ids, offsets[1:-1])]
@@ -55,7 +60,7 @@ def test_files_hold_all_ids_in_order_in_small_indexed_pages(spark, encoder, plai
 
     expected, start = [], 0
     for doc_id, ids in ((doc_id, plain_ids(text)) for doc_id, text in rows):
-        expected.append((doc_id, start, len(ids), ids, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        expected.append((doc_id, start, len(ids), ids, checksum(ids)))
         start += len(ids)
     read = token_files.read_token_files(spark, str(tmp_path))
     assert support.tuples(read.withColumn("crc", token_files.ids_checksum("ids")).orderBy("start")) == expected
@@ -70,3 +75,16 @@ def test_files_hold_all_ids_in_order_in_small_indexed_pages(spark, encoder, plai
 def test_an_empty_table_gives_an_empty_folder(spark, encoder, tmp_path):
     token_files.write_token_files(table(spark, DOCUMENTS, []), str(tmp_path), encoder)
     assert token_files.read_token_files(spark, str(tmp_path)).count() == 0
+
+
+def test_exported_and_packed_checksums_agree_from_the_command_line(spark, small_data, plain_ids, tmp_path):
+    def result(query, *columns):
+        main([query, "--data", small_data, "--output", str(tmp_path / query)])
+        return pq.read_table(tmp_path / query, columns=list(columns))
+
+    rows = pq.read_table(f"{small_data}/documents.parquet").to_pylist()
+    documents = [(row["doc_id"], plain_ids(row["text"])) for row in rows]
+    whole = [(n, checksum(ids)) for n, ids in documents]
+    pieces = [(n, at, checksum(ids[at : at + 4096])) for n, ids in documents for at in range(0, len(ids), 4096)]
+    support.assert_same_rows(result("token_export", "doc_id", "ids_crc32"), whole)
+    support.assert_same_rows(result("packed_sequences", "doc_id", "start", "ids_crc32"), pieces)
