@@ -28,7 +28,7 @@ STREAM_CSV_INGEST_SQL = f"SELECT * FROM {sql.cleaned(sql.CSV_RECORDS)}"
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each channel's monthly KPIs current as campaigns are appended."""
-    job = kpis.track_monthly_kpis(stream_table(spark, data_dir, "campaigns"))
+    job = kpis.track_monthly_kpis(stream_table(kpis.small_state_session(spark), data_dir, "campaigns"))
     return _caught_up(spark, job).table(kpis.MONTHLY_KPIS)
 
 

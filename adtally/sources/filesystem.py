@@ -39,6 +39,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names of the entries, in order."""
         if not self._system.exists(self._path):

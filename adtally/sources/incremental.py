@@ -1,8 +1,9 @@
 """Appending to and merging into stored tables without rewriting them.
 
 Plain Parquet has no ``MERGE``. A batch of changes is written as a layer beside the table's base folder, and readers
-take each key's newest row. Layers are folded together when there are many, and into the base once they rival its
-size, so what is written follows the volume of changes and not the size of the table.
+take each key's newest row. When there are many layers, those of similar size are folded together, and into the base
+once they rival it, so a row is rewritten only a few times however many batches follow. A table that is written in
+the ``order`` by which batches look it up is read only in the pages that they touch.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.scaling.joins import Lookup, join_lookup, join_null_safe
-from adtally.sources.store import TableFiles, TableStore
+from adtally.scaling.ranges import within_ranges
+from adtally.sources.filesystem import Folder
+from adtally.sources.store import TableFiles, TableStore, schema_text
 
 MAX_LAYERS = 16
 
-# The flag by which a change row removes its key.
+# The flag by which a change row removes its key, and the release that wrote the row.
 DELETED = "_deleted"
-_RELEASE = "_release"
+RELEASE = "_release"
 
 Restriction = Callable[[DataFrame], DataFrame]
 
@@ -28,38 +31,49 @@ def _everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def among(wanted: DataFrame, key: Sequence[str]) -> Restriction:
+def among(wanted: DataFrame, key: Sequence[str], spread_by: Sequence[str] = ()) -> Restriction:
     """Keep the rows whose ``key`` occurs in ``wanted``, a stored or checkpointed table with one row per key.
 
-    The range of the first key column goes to the Parquet scan, which skips the files of earlier days or ids.
+    The ranges of the first key column go to the Parquet scan. ``spread_by`` is for rows in which a key can be heavy.
     """
 
     @cache
     def prepared() -> tuple[Lookup, Column]:
-        low, high = wanted.agg(F.min(key[0]), F.max(key[0])).first()
-        return Lookup.of_stored(wanted.select(*key)), F.col(key[0]).between(low, high) | F.col(key[0]).isNull()
+        in_range = within_ranges(key[0], wanted.select(key[0], key[0])) | F.col(key[0]).isNull()
+        return Lookup.of_stored(wanted.select(*key)), in_range
 
     def restrict(rows: DataFrame) -> DataFrame:
         keys, in_range = prepared()
-        return join_lookup(rows.where(in_range), keys, key, "left_semi")
+        return join_lookup(rows.where(in_range), keys, key, "left_semi", spread_by)
 
     return restrict
 
 
+def layer_schema(files: TableFiles) -> str:
+    return f"{files.schema}, {DELETED} boolean, {RELEASE} bigint"
+
+
 class IncrementalStore(TableStore):
-    """A store whose tables also change by appends and keyed merges."""
+    """A store whose tables also change by appends and keyed merges. Changes may bring new columns."""
 
-    def append(self, name: str, rows: DataFrame) -> TableFiles:
+    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> TableFiles:
         """The next version of a table, with ``rows`` added. The table is created if it is missing."""
-        return self._add_layer(name, rows) if name in self.tables else self.write(name, rows)
+        return self.merge(name, rows, self.tables[name].key if name in self.tables else (), order)
 
-    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> TableFiles:
+    def merge(self, name: str, changes: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> TableFiles:
         """The next version of a table, in which each change row replaces, adds or removes the row of its key."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        if name in self.tables:
-            return self._add_layer(name, changes.withColumn(_RELEASE, F.lit(self.release + 1).cast("bigint")), key)
-        return self.write(name, changes.where(~F.col(DELETED)).drop(DELETED))
+        if name not in self.tables:
+            return self.write(name, changes.where(~F.col(DELETED)).drop(DELETED), order=order)
+
+        current = self.tables[name]
+        base = self.read_folder(current)
+        changes = changes.withColumns({c: F.col(c).cast(dtype) for c, dtype in base.dtypes if c in changes.columns})
+        layer = self.write(name, changes.withColumn(RELEASE, F.lit(self.release + 1).cast("bigint")), order=order)
+        schema = schema_text(base.unionByName(changes.drop(DELETED), allowMissingColumns=True).schema)
+        files = replace(current, schema=schema, layers=(*current.layers, layer.folder), key=tuple(key))
+        return self._folded(name, files, order) if len(files.layers) > MAX_LAYERS else files
 
     def read(self, files: TableFiles, restrict: Restriction = _everything) -> DataFrame:
         """Read a version, or the part of it that ``restrict`` keeps.
@@ -67,37 +81,30 @@ class IncrementalStore(TableStore):
         The restriction is applied before changes are resolved, so the rest of the table is never shuffled. It may
         only look at columns that no change to a row can alter.
         """
-        base = restrict(super().read(files))
+        base = restrict(self.read_folder(files))
         if not files.layers:
             return base
         changes = self._changes(files, restrict)
-        if not files.key:
-            return base.unionByName(changes)
-        unchanged = join_null_safe(base, changes.select(*files.key), files.key, "left_anti")
-        return unchanged.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, _RELEASE))
+        if files.key:
+            base = join_null_safe(base, changes.select(*files.key), files.key, "left_anti")
+        return base.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, RELEASE))
 
     def rows_so_far(self, name: str, like: DataFrame, restrict: Restriction = _everything) -> DataFrame:
         """The published rows that ``restrict`` keeps; before the first release, none with the columns of ``like``."""
         return self.read(self.tables[name], restrict) if name in self.tables else like.where(F.lit(False))
 
     def _changes(self, files: TableFiles, restrict: Restriction = _everything) -> DataFrame:
-        schema = f"{files.schema}, {DELETED} boolean, {_RELEASE} bigint" if files.key else files.schema
-        changes = restrict(self.spark.read.schema(schema).parquet(*map(self.path, files.layers)))
+        changes = restrict(self.spark.read.schema(layer_schema(files)).parquet(*map(self.path, files.layers)))
         if not files.key or len(files.layers) == 1:
             return changes
-        newest = changes.groupBy(*files.key).agg(F.max_by(F.struct(*changes.columns), _RELEASE).alias("newest"))
+        newest = changes.groupBy(*files.key).agg(F.max_by(F.struct(*changes.columns), RELEASE).alias("newest"))
         return newest.select("newest.*")
 
-    def _add_layer(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> TableFiles:
-        current = self.tables[name]
-        rows = rows.withColumns({column: F.col(column).cast(dtype) for column, dtype in super().read(current).dtypes})
-        files = replace(current, layers=(*current.layers, self.write(name, rows).folder), key=tuple(key))
-        if len(files.layers) <= MAX_LAYERS:
-            return files
-        if self._bytes(files.layers) >= self._bytes([files.folder]) / 2:
-            return self.write(name, self.read(files))
-        return replace(files, layers=(self.write(name, self._changes(files)).folder,))
-
-    def _bytes(self, folders: Sequence[str]) -> int:
-        listing = self.spark.read.format("binaryFile").load([self.path(folder) for folder in folders])
-        return listing.agg(F.sum("length")).first()[0] or 0
+    def _folded(self, name: str, files: TableFiles, order: Sequence[str]) -> TableFiles:
+        """Fold from the oldest layer that is no larger than all the newer ones together."""
+        base, *sizes = (Folder(self.spark, self.path(folder)).size() for folder in (files.folder, *files.layers))
+        if sum(sizes) >= base / 2:
+            return self.write(name, self.read(files), order=order, partition_by=files.partition_by)
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        folded = self.write(name, self._changes(replace(files, layers=files.layers[first:])), order=order)
+        return replace(files, layers=(*files.layers[:first], folded.folder))

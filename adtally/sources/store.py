@@ -9,8 +9,9 @@ writer at a time.
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -32,7 +33,9 @@ FORMAT_OPTIONS = {
     },
 }
 
-_RELEASE = re.compile(r"([0-9]{10})\.json")
+# A sorted table is looked up by key, and a lookup reads whole pages.
+SORTED_PAGE_ROWS = 2000
+
 _VERSION = re.compile(r"r([0-9]+)_[0-9a-f]{12}")
 
 
@@ -45,6 +48,7 @@ class TableFiles:
     file_format: str = "parquet"
     layers: Sequence[str] = ()
     key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
 
 Tables = dict[str, TableFiles]
@@ -58,7 +62,7 @@ def _tables_in(document: Mapping[str, Any]) -> Tables:
     return {name: TableFiles(**files) for name, files in document["tables"].items()}
 
 
-def _ddl(schema: StructType) -> str:
+def schema_text(schema: StructType) -> str:
     return ", ".join(f"`{field.name.replace('`', '``')}` {field.dataType.simpleString()}" for field in schema)
 
 
@@ -66,6 +70,14 @@ def _release_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _latest_release(releases: Folder) -> int:
+    """Releases are numbered from 1 without gaps, so a few probes find the last, however many a stream has made."""
+    beyond = 1
+    while releases.has(_release_name(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not releases.has(_release_name(n))) - 1
+
+
 class TableStore:
     """The tables at one location, as of the latest release. ``notes`` holds what the jobs recorded with them."""
 
@@ -73,8 +85,7 @@ class TableStore:
         self.spark = spark
         self.location = Folder(spark, location).path
         self._releases = Folder(spark, f"{self.location}/_releases")
-        numbers = [int(match[1]) for name in self._releases.names() if (match := _RELEASE.fullmatch(name))]
-        self.release = max(numbers, default=0)
+        self.release = _latest_release(self._releases)
         self.tables: Tables = {}
         self.notes: dict[str, Any] = {}
         if self.release:
@@ -87,12 +98,25 @@ class TableStore:
 
     def new_version(self, name: str, schema: StructType, file_format: str = "parquet") -> TableFiles:
         """Name a folder for the next version of a table."""
-        return TableFiles(f"{name}/r{self.release + 1}_{uuid.uuid4().hex[:12]}", _ddl(schema), file_format)
-
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> TableFiles:
-        """Write a new version of a table. Readers do not see it until it is published."""
-        files = self.new_version(name, rows.schema, file_format)
-        rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(self.path(files.folder))
+        return TableFiles(f"{name}/r{self.release + 1}_{uuid.uuid4().hex[:12]}", schema_text(schema), file_format)
+
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        order: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> TableFiles:
+        """Write a new version of a table, sorted or in subfolders if asked. Readers see it once it is published."""
+        files = replace(self.new_version(name, rows.schema, file_format), partition_by=tuple(partition_by))
+        options = dict(FORMAT_OPTIONS[file_format])
+        if order:
+            rows = rows.repartitionByRange(*partition_by, *order).sortWithinPartitions(*partition_by, *order)
+            options["parquet.page.row.count.limit"] = SORTED_PAGE_ROWS
+        elif partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.save(self.path(files.folder), file_format, partitionBy=list(partition_by) or None, **options)
         return files
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> Tables:
@@ -116,12 +140,18 @@ class TableStore:
 
         tables = {}
         for name, own in columns.items():
-            tables[name] = TableFiles(f"{parent}/part={name}", _ddl(rows.select(*own).schema))
+            tables[name] = TableFiles(f"{parent}/part={name}", schema_text(rows.select(*own).schema))
             Folder(self.spark, self.path(tables[name].folder)).create()
         return tables
 
     def read(self, files: TableFiles) -> DataFrame:
         """Read a version, published or not."""
+        if files.layers:
+            raise ValueError(f"{self.path(files.folder)} has layers of changes; read it with an IncrementalStore")
+        return self.read_folder(files)
+
+    def read_folder(self, files: TableFiles) -> DataFrame:
+        """Read a version's base folder, without any changes to it."""
         reader = self.spark.read.schema(files.schema).format(files.file_format)
         return reader.options(**FORMAT_OPTIONS[files.file_format]).load(self.path(files.folder))
 

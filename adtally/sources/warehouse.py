@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adtally.functions.sql_text import sql_string
 from adtally.sources.filesystem import Folder
-from adtally.sources.store import TableFiles, Tables, TableStore
+from adtally.sources.incremental import DELETED, RELEASE, IncrementalStore, layer_schema
+from adtally.sources.store import TableFiles, Tables
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-class Warehouse(TableStore):
+class Warehouse(IncrementalStore):
     """A store whose tables are registered in a catalog database.
 
-    Each version of a table is an external table, and the table's plain name is a view of the published version.
+    Each folder of a table is an external table, and the table's plain name is a view of the published version.
     Reporting views are bound to the versions of one release, so a query never meets new dimensions with an old
     fact table. Opening a warehouse registers its latest release, which also repairs a stop during publication.
     """
@@ -28,7 +26,7 @@ class Warehouse(TableStore):
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         super().__init__(spark, location)
         self.database = database or f"adtally_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_string(self.path('_catalog'))}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_string(self.path('_catalog'))}")
         self._registered: set[str] = set()
         self._expose(self.tables)
 
@@ -44,7 +42,7 @@ class Warehouse(TableStore):
         return files
 
     def insert(self, files: TableFiles, rows: DataFrame) -> None:
-        """Append rows to a table, matching columns by name. A column that the rows lack is null."""
+        """Fill a recreated table, matching columns by name. A column that the rows lack is null."""
         table = self._external_table(files)
         values = [name if name in rows.columns else F.lit(None).alias(name) for name in self.spark.table(table).columns]
         rows.select(*values).write.insertInto(table)
@@ -59,15 +57,35 @@ class Warehouse(TableStore):
         self._expose(tables)
 
     def _external_table(self, files: TableFiles) -> str:
-        table = self.qualified(re.sub(r"\W", "_", files.folder))
+        # Changes may bring new columns, and the same folder is then another table.
+        columns = hashlib.sha256(files.schema.encode()).hexdigest()[:6]
+        table = self.qualified(re.sub(r"\W", "_", f"{files.folder}_{columns}"))
         if table not in self._registered:
-            location = _sql_string(self.path(files.folder))
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({files.schema}) USING parquet LOCATION {location}")
+            partitions = f"PARTITIONED BY ({', '.join(files.partition_by)})" if files.partition_by else ""
+            storage = f"USING parquet {partitions} LOCATION {sql_string(self.path(files.folder))}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({files.schema}) {storage}")
+            if partitions:
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
             self._registered.add(table)
         return table
 
+    def _relation(self, files: TableFiles) -> str:
+        """The SQL form of ``read``."""
+        base = self._external_table(files)
+        if not files.layers:
+            return base
+        layers = [self._external_table(TableFiles(folder, layer_schema(files))) for folder in files.layers]
+        changes = f"({' UNION ALL '.join(f'SELECT * FROM {layer}' for layer in layers)})"
+        if files.key:
+            same_key = " AND ".join(f"base.{column} <=> changed.{column}" for column in files.key)
+            base = f"{base} AS base LEFT ANTI JOIN {changes} AS changed ON {same_key}"
+            newest = f"SELECT max_by(struct(*), {RELEASE}) AS newest FROM {changes} GROUP BY {', '.join(files.key)}"
+            changes = f"(SELECT newest.* FROM ({newest}))" if len(layers) > 1 else changes
+        changed = f"SELECT * EXCEPT ({DELETED}, {RELEASE}) FROM {changes} WHERE NOT {DELETED}"
+        return f"(SELECT * FROM {base} UNION ALL {changed})"
+
     def _expose(self, changed: Tables) -> None:
-        versions = {name: self._external_table(files) for name, files in self.tables.items()}
+        versions = {name: self._relation(files) for name, files in self.tables.items()}
         views = {name: f"SELECT * FROM {versions[name]}" for name in changed}
         views |= {name: text.format(**versions) for name, text in self.notes.get("views", {}).items()}
         for name, text in views.items():

@@ -44,4 +44,4 @@ def _merge_campaigns(records: DataFrame, store: IncrementalStore) -> TableFiles:
     held = store.rows_so_far(CAMPAIGN_TABLE, arrived, among(arrived, ["campaign_id"]))
     compared = arrived.join(held.select("campaign_id", order.alias("held")), "campaign_id", "left")
     winners = compared.where(F.col("held").isNull() | (order < F.col("held"))).drop("held")
-    return store.merge(CAMPAIGN_TABLE, winners, ["campaign_id"])
+    return store.merge(CAMPAIGN_TABLE, winners, ["campaign_id"], order=["campaign_id"])

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions import measures
@@ -10,6 +10,7 @@ from adtally.functions.arithmetic import rounded_ratio
 from adtally.functions.features import month_number, month_number_label
 from adtally.operators import revisions
 from adtally.scaling.concurrency import run_together
+from adtally.session import own_session
 from adtally.sources.incremental import IncrementalStore, among
 from adtally.sources.scratch import checkpointed
 from adtally.sources.store import Tables
@@ -25,6 +26,11 @@ _INPUTS = ("channel_used", "clicks", "impressions", "acquisition_cost", "roi")
 _FIGURES = tuple(revisions.SUMMED)
 
 
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """The session to read the stream of the monthly KPIs in. Each partition of their state commits a file per batch."""
+    return own_session(spark, {"spark.sql.shuffle.partitions": str(MONTHLY_STATE_PARTITIONS)})
+
+
 def track_monthly_kpis(campaigns: DataFrame) -> StreamJob:
     """Keep ``monthly_kpis`` current for a stream of new campaigns. Spark's state is one row per channel and month."""
     totals = campaigns.groupBy("channel_used", month_number().alias("month_number")).agg(
@@ -38,7 +44,7 @@ def track_monthly_kpis(campaigns: DataFrame) -> StreamJob:
         F.col("total_acquisition_cost").alias("monthly_cost"),
         measures.avg_roi().alias("monthly_avg_roi"),
     )
-    return StreamJob(kpis, _merge_months, output_mode="update", state_partitions=MONTHLY_STATE_PARTITIONS)
+    return StreamJob(kpis, _merge_months, output_mode="update")
 
 
 def _merge_months(changed: DataFrame, store: IncrementalStore) -> Tables:
@@ -73,8 +79,9 @@ def _revise_channels(updates: DataFrame, store: IncrementalStore) -> Tables:
             "avg_roi": rounded_ratio(F.col("total_roi"), F.col("num_campaigns")),
         }
     )
+    latest = replacements.drop("replaced")
     writes = {
-        LATEST_REVISIONS: partial(store.merge, LATEST_REVISIONS, replacements.drop("replaced"), ["campaign_id"]),
+        LATEST_REVISIONS: partial(store.merge, LATEST_REVISIONS, latest, ["campaign_id"], ["campaign_id"]),
         CHANNEL_KPIS: partial(store.write, CHANNEL_KPIS, kpis.drop("was_stored")),
     }
     return run_together(store.spark, writes)

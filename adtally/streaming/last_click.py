@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adtally.operators.attribution import last_clicks, lookback
 from adtally.scaling.concurrency import run_together
 from adtally.scaling.joins import Lookup, join_lookup, join_null_safe
+from adtally.scaling.ranges import within_ranges
 from adtally.sources.incremental import IncrementalStore, Restriction
 from adtally.sources.scratch import checkpointed
 from adtally.sources.store import Tables
@@ -56,15 +57,19 @@ def _rematch(events: DataFrame, store: IncrementalStore) -> Tables:
             )
         )
 
-    def within(period: str) -> Restriction:
+    def within(moment: str, start: str, end: str) -> Restriction:
+        """The stored tables are sorted by time, so only the pages within these periods are read."""
+        in_range = cache(lambda: within_ranges(moment, spans().table.select(start, end)))
+
         def restrict(rows: DataFrame) -> DataFrame:
             spread_by = [name for name in ("conversion_id", "touch_id") if name in rows.columns]
-            return join_lookup(rows, spans(), ["visitor_id"], spread_by=spread_by).where(period).select(*rows.columns)
+            joined = join_lookup(rows.where(in_range()), spans(), ["visitor_id"], spread_by=spread_by)
+            return joined.where(f"{moment} BETWEEN {start} AND {end}").select(*rows.columns)
 
         return restrict
 
-    old_clicks = store.rows_so_far(CLICKS, new_clicks, within("touched_at BETWEEN clicks_from AND clicks_to"))
-    reopened = store.rows_so_far(MATCHES, arrived, within("converted_at BETWEEN conversions_from AND conversions_to"))
+    old_clicks = store.rows_so_far(CLICKS, new_clicks, within("touched_at", "clicks_from", "clicks_to"))
+    reopened = store.rows_so_far(MATCHES, arrived, within("converted_at", "conversions_from", "conversions_to"))
     reopened = checkpointed(reopened)
 
     # A stored match holds the best of the earlier clicks, so it stands in for them.
@@ -74,7 +79,7 @@ def _rematch(events: DataFrame, store: IncrementalStore) -> Tables:
     match = ["conversion_id", "touch_id"]
     changes = join_null_safe(settled, reopened.select(*match), match, "left_anti")
     writes = {
-        CLICKS: partial(store.append, CLICKS, new_clicks),
-        MATCHES: partial(store.merge, MATCHES, changes, ["conversion_id"]),
+        CLICKS: partial(store.append, CLICKS, new_clicks, ["touched_at", "touch_id"]),
+        MATCHES: partial(store.merge, MATCHES, changes, ["conversion_id"], ["converted_at", "conversion_id"]),
     }
     return run_together(store.spark, writes)

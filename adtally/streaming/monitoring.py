@@ -3,13 +3,14 @@
 from decimal import Decimal
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators import revisions
 from adtally.operators.cleaning import all_present, drop_lacking_required
 from adtally.scaling.concurrency import run_together
 from adtally.scaling.joins import Lookup, join_lookup
+from adtally.scaling.ranges import within_ranges
 from adtally.sources.incremental import DELETED, IncrementalStore, among
 from adtally.sources.scratch import checkpointed
 from adtally.sources.store import Tables
@@ -50,7 +51,7 @@ def _count_new_items(items: DataFrame, store: IncrementalStore) -> Tables:
     added = fresh.selectExpr("update_day", *[f"bigint({holds}) AS {name}" for name, holds in conditions.items()])
     days = store.rows_so_far(DAILY_COUNTS, added).union(added).groupBy("update_day")
     writes = {
-        COUNTED: partial(store.append, COUNTED, fresh.select(*_ITEM).sortWithinPartitions("update_day")),
+        COUNTED: partial(store.append, COUNTED, fresh.select(*_ITEM), _ITEM),
         DAILY_COUNTS: partial(store.write, DAILY_COUNTS, days.agg(*[F.sum(name).alias(name) for name in conditions])),
     }
     return run_together(store.spark, writes)
@@ -70,12 +71,14 @@ def _affected_history(arrived: DataFrame, store: IncrementalStore) -> DataFrame:
     """Each touched campaign's revisions from its earliest arrival on, and the one before, flagged ``was_stored``."""
 
     @cache
-    def earliest() -> Lookup:
-        return Lookup.of_query(arrived.groupBy("campaign_id").agg(F.min("updated_at").alias("since")))
+    def touched() -> tuple[Lookup, Column]:
+        earliest = Lookup.of_query(arrived.groupBy("campaign_id").agg(F.min("updated_at").alias("since")))
+        return earliest, within_ranges("campaign_id", earliest.table.select("campaign_id", "campaign_id"))
 
     def of_touched_campaigns(rows: DataFrame) -> DataFrame:
+        earliest, in_range = touched()
+        joined = join_lookup(rows.where(in_range), earliest, ["campaign_id"], spread_by=["update_id"])
         # All revisions from before the earliest arrival share the null slot, where only the last one survives.
-        joined = join_lookup(rows, earliest(), ["campaign_id"], spread_by=["update_id"])
         return joined.selectExpr(*rows.columns, "if(updated_at >= since, update_id, NULL) AS slot")
 
     new = arrived.withColumn("slot", F.col("update_id"))
@@ -97,8 +100,9 @@ def _revise_alerts(arrived: DataFrame, store: IncrementalStore, min_drop: Decima
         F.col("previous.roi").alias("previous_roi"),
         (~is_drop).alias(DELETED),
     )
+    fresh = history.where(~was_stored).drop("was_stored")
     writes = {
-        ROI_HISTORY: partial(store.append, ROI_HISTORY, history.where(~was_stored).drop("was_stored")),
+        ROI_HISTORY: partial(store.append, ROI_HISTORY, fresh, ["campaign_id", "update_id"]),
         ALERTS: partial(store.merge, ALERTS, changes, ["update_id"]),
     }
     return run_together(store.spark, writes)

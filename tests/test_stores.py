@@ -109,3 +109,31 @@ def test_the_configured_shared_folder_is_used():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     cluster = SimpleNamespace(conf={scratch.SETTING: "hdfs:///shared"}, sparkContext=context)
     assert scratch.new_folder(cluster, "work").startswith("hdfs:///shared/") and chosen == ["hdfs:///shared"]
+
+
+def test_the_latest_of_any_number_of_releases_is_found(spark, tmp_path):
+    for release in range(10):
+        store = TableStore(spark, str(tmp_path))
+        assert store.release == release
+        store.publish({})
+
+
+def test_small_layers_are_folded_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_LAYERS", 2)
+    store = IncrementalStore(spark, str(tmp_path))
+    for size in (100_000, 10_000, 1, 1, 1):
+        store.publish({"a": store.append("a", spark.range(size))})
+    assert store.tables["a"].layers[0].startswith("a/r2_") and store.table("a").count() == 110_003
+    with pytest.raises(ValueError, match="layers"):
+        TableStore(spark, str(tmp_path)).table("a")
+
+
+def test_sql_clients_see_appended_merged_and_added_columns(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace("a", spark.range(2))
+    warehouse.publish({"a": warehouse.append("a", spark.range(2, 4))})
+    for changes in ([(1, "old", False), (2, None, True)], [(1, "new", False), (None, "no id", False)]):
+        rows = spark.createDataFrame(changes, f"id int, note string, {DELETED} boolean")
+        warehouse.publish({"a": warehouse.merge("a", rows, ["id"])})
+    for table in (warehouse.table("a"), warehouse.read(warehouse.tables["a"])):
+        assert_same_rows(table, [(0, None), (1, "new"), (3, None), (None, "no id")])
