@@ -1,4 +1,7 @@
-"""Lines and fields of CSV text whose width is only known from its header, which ``from_csv`` cannot handle."""
+"""Lines and fields of CSV text. Every reader splits with this one pattern, so a field means the same in any line.
+
+``from_csv`` needs a fixed width, fails on very wide lines, and takes U+FFFF for the end of one.
+"""
 
 from collections.abc import Sequence
 
@@ -9,8 +12,9 @@ from adtally.functions.parsing import missing_to_null
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# After a comma: a quoted field with its inner quotes doubled, or else everything up to the next comma.
-_FIELD = r',((?:"[^"]*+")++(?=,|\z)|[^,]*+)'
+_QUOTED = r'(?:"[^"]*+")++'
+# After a comma: a quoted field with its inner quotes doubled, a broken one with the rest of the line, or a bare one.
+_FIELD = rf'(?s),({_QUOTED}(?=,|\z)|".*+|[^,]*+)'
 
 
 def split_lines(text: Column | str) -> Column:
@@ -23,6 +27,18 @@ def split_fields(line: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
 
 
+def has_width(fields: Column, width: Column | int) -> Column:
+    """Whether a line has that many fields, none of which opens a quote without closing it properly."""
+    last = F.element_at(fields, -1)
+    return (F.array_size(fields) == width) & (~last.startswith('"') | last.rlike(rf"\A{_QUOTED}\z"))
+
+
+def value_sql(field: str) -> str:
+    """The SQL form of ``unquote`` for a line that has its width. Many such columns are planned much faster as text."""
+    inner = f"substring({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+
+
 def unquote(field: Column) -> Column:
     """A field's value: without enclosing quotes, and with doubled quotes made single."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -4,9 +4,11 @@ The ``write_`` functions only prepare new table versions, so that a longer job c
 """
 
 import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators import cleaning, profiling
@@ -14,8 +16,9 @@ from adtally.operators.constraints import Keys, verify_keys
 from adtally.operators.features import with_ctr
 from adtally.scaling.concurrency import run_together
 from adtally.schemas import CAMPAIGN_COLUMNS, CAMPAIGNS
-from adtally.sources import csv_files, zip_archives
-from adtally.sources.incremental import among
+from adtally.sources import csv_files, inference, zip_archives
+from adtally.sources.incremental import IncrementalStore, among
+from adtally.sources.landing import other_files
 from adtally.sources.scratch import checkpointed
 from adtally.sources.store import Tables, TableStore
 from adtally.sources.warehouse import Warehouse
@@ -28,20 +31,30 @@ CLEANED_EXPORT = "cleaned_campaigns"
 MALFORMED_LINES = "malformed_lines"
 DAMAGED_ARCHIVES = "damaged_archives"
 REJECTED_ROWS = "rejected_rows"
+SKIPPED_FILES = "skipped_files"
 
 CAMPAIGN_KEYS = {CAMPAIGN_TABLE: Keys("campaign_id")}
 
 
-def _destination() -> Column:
+def _write_lines(
+    parsed: DataFrame, columns: Mapping[str, Sequence[str]], folder: str, extensions: Sequence[str], store: TableStore
+) -> Tables:
+    """Deal the lines out to their tables, and list the folder's files of other kinds as ``skipped_files``."""
     is_record = F.col("is_record")
-    return F.when(is_record, STAGING).when(~is_record, MALFORMED_LINES).otherwise(DAMAGED_ARCHIVES)
+    destination = F.when(is_record, STAGING).when(~is_record, MALFORMED_LINES).otherwise(DAMAGED_ARCHIVES)
+    writes = {
+        "lines": partial(store.write_split, parsed, destination, columns),
+        "files": partial(store.write_all, {SKIPPED_FILES: partial(other_files, store.spark, folder, extensions)}),
+    }
+    written = run_together(store.spark, writes)
+    return written["lines"] | written["files"]
 
 
 def write_staging(source_folder: str, store: TableStore) -> Tables:
     """The folder's CSV records by position as ``staging``, and its other lines as ``malformed_lines``."""
     parsed = csv_files.parse_by_position(csv_files.read_lines(store.spark, source_folder))
     columns = {STAGING: ["file_id", *CAMPAIGN_COLUMNS], MALFORMED_LINES: ["file_id", "line"]}
-    return store.write_split(parsed, _destination(), columns)
+    return _write_lines(parsed, columns, source_folder, csv_files.EXTENSIONS, store)
 
 
 def load_staging(source_folder: str, store: TableStore) -> DataFrame:
@@ -61,7 +74,14 @@ def load_archives(source_folder: str, store: TableStore) -> DataFrame:
         MALFORMED_LINES: ["file_id", "member_name", "line"],
         DAMAGED_ARCHIVES: ["file_id", "damage"],
     }
-    store.publish(store.write_split(parsed, _destination(), columns))
+    store.publish(_write_lines(parsed, columns, source_folder, zip_archives.EXTENSIONS, store))
+    return store.table(STAGING)
+
+
+def load_inferred(lines: DataFrame, store: TableStore, columns: Sequence[str] | None = None) -> DataFrame:
+    """The same for CSV lines of senders who share no layout, as one table whose types are inferred."""
+    table, set_aside = inference.read_inferred(lines, columns)
+    store.publish(store.write_all({STAGING: table, MALFORMED_LINES: set_aside}))
     return store.table(STAGING)
 
 
@@ -98,15 +118,35 @@ def load_campaigns(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.table(CAMPAIGN_TABLE)
 
 
-def append_campaigns(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Insert the cleaned rows whose id the campaign table lacks. A rerun finds them there and inserts nothing."""
-    files = warehouse.published(CAMPAIGN_TABLE)
+class CampaignChanges(NamedTuple):
+    """The next version of the campaign table, verified but not yet published, and the ``rows`` that are new in it."""
+
+    tables: Tables
+    rows: DataFrame
+
+
+def write_changes(rows: DataFrame, store: IncrementalStore) -> CampaignChanges:
+    """Write campaigns as a layer over the campaign table, whose other files stay.
+
+    A row takes the place of any stored one with its id, so the primary key holds if it holds among these rows.
+    """
+    rows = checkpointed(rows)
+    verify_keys({CAMPAIGN_TABLE: rows}, CAMPAIGN_KEYS)
+    files = store.merge(CAMPAIGN_TABLE, rows, ["campaign_id"], order=["campaign_id"])
+    return CampaignChanges({CAMPAIGN_TABLE: files}, rows)
+
+
+def write_appended(staged: DataFrame, store: IncrementalStore) -> CampaignChanges:
+    """The campaign table with the cleaned rows whose id it lacks. A rerun finds them there and adds nothing."""
     delivered = checkpointed(cleaning.clean_required(staged))
-    resent = among(delivered, ["campaign_id"])(warehouse.table(CAMPAIGN_TABLE).select("campaign_id"))
-    warehouse.insert(files, delivered.join(resent, "campaign_id", "left_anti"))
-    campaigns = warehouse.table(CAMPAIGN_TABLE)
-    verify_keys({CAMPAIGN_TABLE: campaigns}, CAMPAIGN_KEYS)
-    return campaigns
+    resent = store.read(store.published(CAMPAIGN_TABLE), among(delivered, ["campaign_id"]))
+    return write_changes(delivered.join(resent.select("campaign_id"), "campaign_id", "left_anti"), store)
+
+
+def append_campaigns(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Insert the new campaigns of a delivery. They become visible all at once, after the primary key is verified."""
+    warehouse.publish(write_appended(staged, warehouse).tables)
+    return warehouse.table(CAMPAIGN_TABLE)
 
 
 def quarantine_rejected(staged: DataFrame, store: TableStore) -> DataFrame:

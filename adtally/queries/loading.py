@@ -8,7 +8,7 @@ from adtally.operators import cleaning
 from adtally.plans import loads, reports
 from adtally.queries import sql_parts as sql
 from adtally.sources import csv_files, inference
-from adtally.sources.landing import land_csv_files, land_zip_files
+from adtally.sources.landing import land_csv_files, land_files, land_zip_files
 from adtally.sources.scratch import new_folder
 from adtally.sources.store import TableStore
 from adtally.sources.tables import read_table
@@ -59,7 +59,14 @@ GROUP BY file_id, ordinal, head.text
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all CSV files by header into one table, with inferred types and missing-value tokens as null."""
-    return inference.read_inferred(csv_files.lines_of_bodies(read_table(spark, data_dir, "csv_files")))
+    return inference.read_inferred(csv_files.lines_of_bodies(read_table(spark, data_dir, "csv_files"))).table
+
+
+def mixed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV files of senders who share no layout into one typed table, setting aside what does not fit."""
+    folder = land_files(read_table(spark, data_dir, "mixed_csv_files"), "body", new_folder(spark, "landing"), "csv")
+    lines = csv_files.read_lines(spark, folder, skip_blank=True)
+    return loads.load_inferred(lines, TableStore(spark, new_folder(spark, "staging")))
 
 
 def campaign_table_load(spark: SparkSession, data_dir: str) -> DataFrame:

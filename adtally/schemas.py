@@ -68,6 +68,7 @@ TABLES: dict[str, StructType] = {
     "campaigns": CAMPAIGNS,
     "campaign_staging": _schema(campaign_id=LongType(), **dict.fromkeys(CAMPAIGN_COLUMNS[1:], StringType())),
     "csv_files": _schema(file_id=LongType(), file_name=StringType(), body=StringType()),
+    "mixed_csv_files": _schema(file_id=LongType(), file_name=StringType(), body=StringType()),
     "zip_files": _schema(file_id=LongType(), file_name=StringType(), content=BinaryType()),
     "campaign_updates": _schema(
         update_id=LongType(), updated_at=TimestampNTZType(), received_at=TimestampNTZType(), **CAMPAIGN_TYPES

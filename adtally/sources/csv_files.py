@@ -2,7 +2,7 @@
 
 ``spark.read.csv`` silently drops lines of spaces, takes the first *non-blank* line for the header and also ends
 lines at a lone CR. The files are therefore scanned as text, which still splits a large file between tasks, and each
-line goes through Spark's CSV parser on its own. A stray quote can then spoil only its own line.
+line is split on its own. A stray quote can then spoil only its own line.
 """
 
 from collections.abc import Iterator
@@ -11,87 +11,81 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from adtally.functions.csv_text import BYTE_ORDER_MARK, split_fields, split_lines, unquote
+from adtally.functions.csv_text import BYTE_ORDER_MARK, has_width, split_fields, split_lines, value_sql
 from adtally.functions.evaluation import evaluated_once
 from adtally.schemas import CAMPAIGN_COLUMNS, CAMPAIGN_TEXT
-from adtally.sources.landing import file_id
+from adtally.sources.landing import file_id, name_pattern
 from adtally.sources.tables import BATCH_BYTES, file_stream
 
 LINES_PER_CHUNK = 1024
 
-# Spark's CSV parser takes 20,480 fields at most.
-_PARSER_SAFE_BYTES = 20_000
+EXTENSIONS = ("csv", "csv.gz", "csv.bz2")
 
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
+_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": name_pattern(EXTENSIONS)}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id, line, is_header`` for every line of the folder's CSV files."""
-    return _lines(spark.read.options(**_TEXT_OPTIONS).text(folder))
+def read_lines(spark: SparkSession, folder: str, skip_blank: bool = False) -> DataFrame:
+    """``file_id, line, is_header`` for every line of the folder's CSV files.
+
+    The header is a file's first line, or with ``skip_blank`` its first that holds more than spaces.
+    """
+    return _lines(spark.read.options(**_TEXT_OPTIONS).text(folder), skip_blank)
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of the folder's CSV files as a stream, which also picks up files that land later."""
-    return _lines(file_stream(spark, batch_bytes).options(**_TEXT_OPTIONS).text(folder))
+    return _lines(file_stream(spark, batch_bytes).options(**_TEXT_OPTIONS).text(folder), skip_blank=False)
 
 
-def lines_of_bodies(files: DataFrame) -> DataFrame:
+def lines_of_bodies(files: DataFrame, skip_blank: bool = False) -> DataFrame:
     """The same lines for files held in a table as ``file_id, body``. A long file is spread over several tasks."""
     body = F.col("body")
     text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    if skip_blank:
+        text = F.regexp_replace(text, r"\A[ \r\n]*\n", "")
     lines = files.select("file_id", F.posexplode(split_lines(text)).alias("number", "line"))
     spread = lines.repartition("file_id", F.floor(F.col("number") / LINES_PER_CHUNK))
     return spread.select("file_id", "line", (F.col("number") == 0).alias("is_header"))
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    def mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task reads one piece of a file after another. The header opens the piece that starts at byte 0."""
-        last_file, last_from_start = 0, False
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            files = np.append(last_file, batch["file_id"].to_numpy())
-            from_start = np.append(last_from_start, batch["from_start"].to_numpy(zero_copy_only=False))
-            is_header = from_start[1:] & ~(from_start[:-1] & (files[1:] == files[:-1]))
-            last_file, last_from_start = files[-1], from_start[-1]
-            yield batch.select(["file_id", "line"]).append_column("is_header", pa.array(is_header))
-
+def _lines(text: DataFrame, skip_blank: bool) -> DataFrame:
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.substring(value, 1, F.length(value) - 1)).otherwise(value)
     pieces = text.select(file_id(), line.alias("line"), (F.col("_metadata.file_block_start") == 0).alias("from_start"))
-    return pieces.mapInArrow(mark_headers, "file_id bigint, line string, is_header boolean")
+    if skip_blank:
+        pieces = pieces.where("trim(line) <> ''")
+    return pieces.select("file_id", "line", _opens_file("file_id", "from_start").alias("is_header"))
 
 
-def parse_lines(lines: DataFrame, schema: StructType, width: Column) -> DataFrame:
-    """Add the array ``values``, with null for empty fields, and ``is_record``: whether ``line`` has ``width`` fields.
+def _opens_file(file: str, from_start: str) -> Column:
+    """A task reads one piece of a file after another. The header opens the piece that starts at byte 0.
 
-    A line is padded to the all-text ``schema`` and given to Spark's parser. That parser fails the job on a line with
-    very many fields, and can drop NUL and a byte order mark, so the rare lines at risk go to the slower pattern, as
-    do those of a file that is wider than the schema.
+    Spark numbers no lines of a text file, so Python watches the two small columns go by. The text stays in the JVM.
     """
-    line, missing = F.col("line"), len(schema) - width
-    is_odd = (F.octet_length(line) > _PARSER_SAFE_BYTES) | line.contains("\0") | line.startswith(BYTE_ORDER_MARK)
-    needs_pattern = is_odd | (missing < 0)
-    options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
-    padded = F.concat(line, F.repeat(F.lit(","), missing))
-    by_parser = F.from_csv(padded, f"{schema.toDDL()}, malformed string", options)
-    by_pattern = F.transform(split_fields(line), lambda field: F.when(~field.isin("", '""'), unquote(field)))
-    split = lines.withColumns({"parsed": F.when(~needs_pattern, by_parser), "split": F.when(needs_pattern, by_pattern)})
 
-    values = f"coalesce(split, array({', '.join(f'parsed.{name}' for name in schema.names)})) AS values"
-    is_record = F.coalesce(F.array_size("split") == width, F.col("parsed.malformed").isNull()).alias("is_record")
-    both = evaluated_once(F.struct(F.expr(values), is_record))
-    return split.select(*lines.columns, both.alias("both")).select(*lines.columns, "both.*")
+    @F.arrow_udf("boolean")
+    def mark(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        last_file, last_is_first = 0, False
+        for batch_files, batch_is_first in batches:
+            files = np.append(last_file, batch_files.to_numpy())
+            is_first = np.append(last_is_first, batch_is_first.to_numpy(zero_copy_only=False))
+            last_file, last_is_first = files[-1], is_first[-1]
+            yield pa.array(is_first[1:] & ~(is_first[:-1] & (files[1:] == files[:-1])))
+
+    # No later filter may be moved before it, since it has to see every line.
+    return mark.asNondeterministic()(file, from_start)
 
 
 def parse_by_position(lines: DataFrame) -> DataFrame:
     """Each non-empty line after the header under the staging schema, and whether it has exactly its 16 fields."""
-    parsed = parse_lines(lines.where("NOT is_header AND line <> ''"), CAMPAIGN_TEXT, F.lit(len(CAMPAIGN_TEXT)))
-    columns = [f"get(values, {index}) AS {name}" for index, name in enumerate(CAMPAIGN_TEXT.names)]
-    return parsed.selectExpr("file_id", "line", *columns, "is_record")
+    split = lines.where("NOT is_header AND line <> ''").withColumn("fields", evaluated_once(split_fields("line")))
+    split = split.withColumn("is_record", has_width(F.col("fields"), len(CAMPAIGN_TEXT)))
+    columns = [
+        f"""if(get(fields, {at}) IN ('', '""'), NULL, {value_sql(f"get(fields, {at})")}) AS {name}"""
+        for at, name in enumerate(CAMPAIGN_TEXT.names)
+    ]
+    return split.selectExpr("file_id", "line", *columns, "is_record")
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -100,7 +94,7 @@ def records(parsed: DataFrame) -> DataFrame:
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
-    """The lines with a wrong number of fields, as written and with their origin."""
+    """The lines with a wrong number of fields or a broken quote, as written and with their origin."""
     return parsed.where(~F.col("is_record")).drop(*CAMPAIGN_COLUMNS, "is_record")
 
 

@@ -3,13 +3,17 @@
 Spark's own ``inferSchema`` gives one answer for a whole folder, and a single ``NA`` turns a column into text.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.csv_text import places_in_header, split_fields, unquote, values_at
+from adtally.functions.csv_text import has_width, places_in_header, split_fields, unquote, values_at
 from adtally.functions.evaluation import evaluated_once
 from adtally.functions.parsing import is_numeral, missing_to_null, parse_integer
 from adtally.scaling.joins import Lookup, join_lookup
+from adtally.sources.scratch import checkpointed
 
 # From narrowest to widest: a column has the widest type that any of its values needs.
 INFERRED_TYPES = ("bigint", "double", "string")
@@ -17,6 +21,13 @@ INFERRED_TYPES = ("bigint", "double", "string")
 MAX_COLUMNS = 2000
 
 
+class InferredRead(NamedTuple):
+    """The records as one typed ``table``, and every other line as ``set_aside`` with ``file_id, line, reason``."""
+
+    table: DataFrame
+    set_aside: DataFrame
+
+
 def _type_index(value: Column) -> Column:
     """The position in ``INFERRED_TYPES`` of the narrowest type that holds the value; null for null."""
     return F.when(parse_integer(value, "bigint").isNotNull(), 0).when(is_numeral(value), 1).when(value.isNotNull(), 2)
@@ -61,24 +72,90 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_inferred(lines: DataFrame) -> DataFrame:
+def read_inferred(
+    lines: DataFrame, columns: Sequence[str] | None = None, max_columns: int = MAX_COLUMNS
+) -> InferredRead:
     """All files as one table: ``file_id`` and a column for each header name, typed by the values of all files.
 
-    Files may order their columns differently or lack some. Lines that are not as wide as their header are skipped.
+    Files may order their columns differently or lack some. Names match regardless of case and surrounding spaces, and
+    come out in lower case. A name that a header repeats is numbered, as in ``roi_2``, and an empty one is ``unnamed``.
+
+    The table has the named ``columns``, by default the ``max_columns`` that most files have. A file with any other
+    column is set aside whole, so no value is lost unseen; so is one whose first line has broken quotes or, unless the
+    columns are named, a number. Repeated headers and lines that are not as wide as their header are set aside too.
     """
-    widest = F.coalesce(F.max("type_index"), F.lit(INFERRED_TYPES.index("string")))
-    by_name = _header_fields(lines).groupBy("name").agg(F.min("index").alias("index"), widest.alias("type_index"))
-    columns = by_name.orderBy("index", "name").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do all files start with a header?")
-
-    places = places_in_header(F.transform("fields", unquote), [column["name"] for column in columns])
-    headers = _with_fields(lines.where("is_header"))
-    layouts = Lookup.of_query(headers.select("file_id", F.size("fields").alias("n_fields"), places.alias("places")))
-    body = _with_fields(join_lookup(lines.where(~F.col("is_header")), layouts, ["file_id"], spread_by=["line"]))
-    records = body.where(F.size("fields") == F.col("n_fields"))
+    headers = checkpointed(_headers(lines, numbers_are_names=columns is not None))
+    if columns is None:
+        labels = _usual_labels(headers, max_columns)
+    else:
+        labels = lines.sparkSession.range(1).select(_labels(F.lit(list(columns)))).first()[0]
+
+    has_others = F.size(F.array_except("labels", F.lit(labels))) > 0
+    problem = F.when(~F.col("readable"), "no_header").when(has_others, "other_columns")
+    layouts = headers.select("file_id", "digest", F.size("labels"), places_in_header("labels", labels), problem)
+    layouts = Lookup.of_query(layouts.toDF("file_id", "digest", "width", "places", "problem"))
+
+    body = lines.where("NOT is_header AND trim(line) <> ''")
+    body = _with_fields(join_lookup(body, layouts, ["file_id"], "left", spread_by=["line"]))
+    reason = F.coalesce(
+        F.when(F.col("width").isNull(), "no_header").otherwise(F.col("problem")),
+        F.when(~has_width(F.col("fields"), F.col("width")), "malformed"),
+        F.when(_digest("fields") == F.col("digest"), "repeated_header"),
+    )
+    body = body.select("*", evaluated_once(reason).alias("reason"))
+    records = body.where("reason IS NULL").withColumn("values", evaluated_once(values_at("fields", "places")))
+
+    cells = records.select(F.posexplode("values").alias("index", "value")).where("value IS NOT NULL")
+    widest = dict(cells.groupBy("index").agg(F.max(_type_index(F.col("value")))).collect())
     typed = [
-        F.col("values")[index].cast(INFERRED_TYPES[column["type_index"]]).alias(column["name"])
-        for index, column in enumerate(columns)
+        F.col("values")[index].cast(INFERRED_TYPES[widest.get(index, -1)]).alias(name)
+        for index, name in enumerate(_column_names(labels))
     ]
-    return records.withColumn("values", evaluated_once(values_at("fields", "places"))).select("file_id", *typed)
+    set_aside = body.where("reason IS NOT NULL").select("file_id", "line", "reason")
+    return InferredRead(records.select("file_id", *typed), set_aside)
+
+
+def _headers(lines: DataFrame, numbers_are_names: bool) -> DataFrame:
+    names = F.transform("fields", unquote)
+    readable = has_width(F.col("fields"), F.size("fields")) & (~F.exists(names, is_numeral) | F.lit(numbers_are_names))
+    described = {"labels": _labels(F.col("names")), "digest": _digest("fields"), "readable": readable}
+    headers = _with_fields(lines.where("is_header")).select("*", evaluated_once(names).alias("names"))
+    return headers.withColumns(described).select("file_id", *described)
+
+
+def _labels(names: Column) -> Column:
+    """What identifies each column of a header: the how-manieth of its name it is, a colon, and the plain name."""
+
+    def plain(name: Column) -> Column:
+        return F.lower(F.trim(name))
+
+    def label(name: Column, index: Column) -> Column:
+        namesakes = F.filter(F.slice(names, 1, index + 1), lambda other: plain(other) == plain(name))
+        return F.concat_ws(":", F.size(namesakes), plain(name))
+
+    return F.transform(names, label)
+
+
+def _digest(fields: str) -> Column:
+    return F.xxhash64(F.transform(fields, unquote))
+
+
+def _usual_labels(headers: DataFrame, most: int) -> list[str]:
+    """The labels that most files have, in the order of their mean place in the headers."""
+    placed = headers.where("readable").select(F.posexplode("labels").alias("place", "label"))
+    counted = placed.groupBy("label").agg(F.count("*").alias("n_files"), F.avg("place").alias("place"))
+    usual = counted.orderBy(F.desc("n_files"), "label").take(most)
+    return [label for _, label in sorted((row.place, row.label) for row in usual)]
+
+
+def _column_names(labels: Sequence[str]) -> list[str]:
+    """A name of its own for each label. First occurrences choose first, so they keep their names."""
+    chosen: dict[str, str] = {}
+    for label in sorted(labels):
+        stem = name = label.partition(":")[2] or "unnamed"
+        number = 1
+        while name == "file_id" or name in chosen.values():
+            number += 1
+            name = f"{stem}_{number}"
+        chosen[label] = name
+    return [chosen[label] for label in labels]

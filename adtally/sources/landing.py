@@ -1,7 +1,8 @@
 """The landing folder: delivered files, each named after its id."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -48,11 +49,23 @@ def land_zip_files(spark: SparkSession, data_dir: str) -> str:
 
 def file_id(name: Column | str = "_metadata.file_name", uri: Column | str = "_metadata.file_path") -> Column:
     """The id of a file, by default the one that a row is read from: its name if a number, else a hash of its path."""
-    is_number = F.rlike(name, F.lit(r"\A(?:0|-?[1-9][0-9]*+)\.(?:csv|zip)\z"))
+    is_number = F.rlike(name, F.lit(r"\A(?:0|-?[1-9][0-9]*+)\.(?i:csv|zip)\z"))
     number = F.when(is_number, F.substring_index(name, ".", 1).try_cast("bigint"))
     return F.coalesce(number, F.xxhash64(uri)).alias("file_id")
 
 
+def name_pattern(extensions: Sequence[str]) -> str:
+    """A glob for the file names that end in one of the extensions, in any case."""
+    any_case = ("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in extension) for extension in extensions)
+    return f"*.{{{','.join(any_case)}}}"
+
+
+def other_files(spark: SparkSession, folder: str, extensions: Sequence[str]) -> DataFrame:
+    """``path`` and ``length`` of the folder's files that hold anything and that a reader of these extensions skips."""
+    listing = spark.read.format("binaryFile").load(folder).select("path", "length")
+    return listing.where(~F.col("path").rlike(rf"(?i)\.(?:{'|'.join(map(re.escape, extensions))})\z"))
+
+
 def folder_mark(spark: SparkSession, folder: str) -> str:
     """A short text that changes when a file in the folder is added, removed or rewritten. No file is opened."""
     listing = spark.read.format("binaryFile").load(folder)

@@ -19,61 +19,65 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from adtally.functions.csv_text import places_in_header, split_fields, split_lines, unquote
+from adtally.functions.csv_text import has_width, places_in_header, split_fields, split_lines, unquote, value_sql
 from adtally.functions.evaluation import evaluated_once
 from adtally.functions.parsing import missing_to_null
 from adtally.schemas import CAMPAIGN_COLUMNS
-from adtally.sources.csv_files import parse_lines, records
+from adtally.scaling.joins import Lookup, join_lookup
+from adtally.sources.csv_files import records
 from adtally.sources.filesystem import arrow_uri
-from adtally.sources.landing import file_id
+from adtally.sources.landing import file_id, name_pattern
+from adtally.sources.scratch import checkpointed
+
+EXTENSIONS = ("zip",)
 
 BLOCK_BYTES = 1024 * 1024
 
 # Larger archives are not loaded into a row; the task seeks through the file instead.
 IN_MEMORY_BYTES = 64 * 1024 * 1024
 
-# zipfile looks for a trailer up to this far before the end, and only memory tolerates a seek before the start.
-_TRAILER_BYTES = 98
-
 # Header names, in lower case, that differ from the name of their column.
 HEADER_ALIASES = {"date": "campaign_date"}
 
-# Room for the 16 columns and a few extra ones, in any order.
-_USUAL_FIELDS = StructType([StructField(f"field_{index}", StringType()) for index in range(20)])
-
 _BLOCKS = pa.schema(
     {"file_id": pa.int64(), "member_name": pa.string(), "header": pa.string(), "block": pa.int64(), "text": pa.string()}
 )
 _BLOCKS_DDL = "file_id bigint, member_name string, header string, block bigint, text string"
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
 # Tasks carry this module's functions with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    return spark.read.format("binaryFile").option("pathGlobFilter", name_pattern(EXTENSIONS)).load(folder)
 
 
 def read_blocks(spark: SparkSession, folder: str, in_memory_bytes: int = IN_MEMORY_BYTES) -> DataFrame:
     """The CSV members of the folder's archives, in blocks of whole lines.
 
-    An archive that cannot be read in full gives one block without a member or header, whose text says why.
+    An archive that cannot be read in full gives only one block, without a member or header, whose text says why.
+    Each archive is inflated once, into the shared folder; what came out of it before the damage is dropped by its id.
     """
-    files, limit = _archives(spark, folder), max(in_memory_bytes, _TRAILER_BYTES)
-    small = files.where(F.col("length") <= limit).select(file_id(), "path", "content")
-    large = files.where(F.col("length") > limit).select(file_id(), "path")
+    files = _archives(spark, folder)
+    small = files.where(F.col("length") <= in_memory_bytes).select(file_id(), "path", "content")
+    large = files.where(F.col("length") > in_memory_bytes).select(file_id(), "path")
     archives = small.unionByName(large, allowMissingColumns=True)
-    return archives.mapInArrow(_inflate_batches, _BLOCKS_DDL).repartition("file_id", "member_name", "block")
+    blocks = archives.mapInArrow(_inflate_batches, _BLOCKS_DDL).repartition("file_id", "member_name", "block")
+    blocks = checkpointed(blocks)
+    damage = blocks.where(F.col("member_name").isNull())
+    damaged = Lookup.of_stored(damage.select("file_id"))
+    return join_lookup(blocks, damaged, ["file_id"], "left_anti", ["block"]).union(damage) if damaged.size else blocks
 
 
 def empty_file_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Such a block for each archive that was cut down to no bytes. Spark lists these files but never scans them."""
-    files = _archives(spark, folder)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    paths = listed.selectExpr("replace(uri, ':///', ':/') AS file_path")
+    files, jvm = _archives(spark, folder), spark.sparkContext._jvm
+    # The listing that Spark already holds becomes a table without passing through Python.
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()), spark)
+    paths = listed.selectExpr("replace(value, ':///', ':/') AS file_path")
     unscanned = paths.join(files.select("_metadata.file_path"), "file_path", "left_anti")
     name = F.substring_index("file_path", "/", -1)
     return unscanned.select(file_id(name, "file_path"), F.lit("File has no bytes").alias("text"))
@@ -94,12 +98,11 @@ def parse_by_header(blocks: DataFrame) -> DataFrame:
     places = places_in_header("names", CAMPAIGN_COLUMNS)
     placed = named.select(*origin, "text", F.array_size("names").alias("width"), places.alias("places"))
     lines = placed.select(*origin, "width", "places", F.explode(split_lines("text")).alias("line")).where("line <> ''")
-    parsed = parse_lines(lines, _USUAL_FIELDS, F.col("width"))
-    columns = [
-        missing_to_null(F.expr(f"get(values, places[{index}])")).alias(name)
-        for index, name in enumerate(CAMPAIGN_COLUMNS)
-    ]
-    return parsed.select(*origin, "line", *columns, F.expr("if(member_name IS NULL, NULL, is_record) AS is_record"))
+    split = lines.withColumn("fields", evaluated_once(split_fields("line")))
+    values = [f"{value_sql(f'get(fields, places[{at}])')} AS {name}" for at, name in enumerate(CAMPAIGN_COLUMNS)]
+    columns = [missing_to_null(F.col(name)).alias(name) for name in CAMPAIGN_COLUMNS]
+    is_record = F.when(F.col("member_name").isNotNull(), has_width(F.col("fields"), F.col("width")))
+    return split.selectExpr("*", *values).select(*origin, "line", *columns, is_record.alias("is_record"))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,24 +125,61 @@ def _inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _inflate(path: str, content: bytes | None) -> Iterator[dict]:
-    """The blocks of one archive. Every checksum is verified first, so a damaged archive gives no lines at all."""
+    """The blocks of one archive, as far as it can be read, and then the reason if that was not to its end."""
     with contextlib.ExitStack() as resources:
         if content is None:
             system, name = FileSystem.from_uri(arrow_uri(path))
-            # An OSError may now be a fault of the storage, which must fail the task so that it is retried.
-            source, damage = resources.enter_context(system.open_input_file(name)), _DAMAGE
+            source = StoredFile(resources.enter_context(system.open_input_file(name)))
         else:
-            source, damage = io.BytesIO(content), (*_DAMAGE, OSError)
+            source = StoredFile(pa.BufferReader(content))
         try:
             archive = resources.enter_context(zipfile.ZipFile(source))
-            if broken := archive.testzip():
-                raise zipfile.BadZipFile(f"Bad checksum in {broken}")
-        except damage as error:
+            for member in archive.infolist():
+                if member.filename.endswith(".csv"):
+                    yield from _member_blocks(archive, member)
+                else:
+                    _verify(archive, member)
+        except _DAMAGE as error:
             yield {"text": repr(error)}
-            return
-        for member in archive.infolist():
-            if member.filename.endswith(".csv"):
-                yield from _member_blocks(archive, member)
+
+
+class StorageError(Exception):
+    """The storage failed to deliver bytes. That is no damage: it fails the task, which is then retried."""
+
+
+class StoredFile:
+    """A file for ``zipfile`` whose faults of storage cannot be mistaken for the ``OSError`` of a decoder."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        if position < 0:
+            raise OSError("The archive points before its start")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._position, 0)
+        try:
+            data = self._file.read_at(left if size < 0 else min(size, left), self._position) if left else b""
+        except OSError as error:
+            raise StorageError(error) from error
+        self._position += len(data)
+        return data
+
+
+def _verify(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
+    with archive.open(member) as stream:
+        while stream.read(BLOCK_BYTES):
+            pass
 
 
 def _member_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[dict]:

@@ -1,18 +1,34 @@
 """Reading CSV files and zip archives. The broken lines and damaged archives are made up for the tests."""
 
+import csv
 import gzip
 import random
+import re
 import zipfile
+from collections import Counter
+from functools import partial
 
 import pytest
 
 from adtally.plans import loads
-from adtally.queries import loading
+from adtally.queries import loading, streams, warehouse
+from adtally.scaling.concurrency import run_together
 from adtally.sources import csv_files, inference, zip_archives
 from adtally.sources.landing import folder_mark, land_files
 from adtally.sources.store import TableStore
 from tests import plain_python
-from tests.support import HEADER, assert_same_rows, csv_line, csv_text, frame, settings, staged, tuples, zipped
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    csv_line,
+    csv_text,
+    frame,
+    settings,
+    staged,
+    tuples,
+    write_data_folder,
+    zipped,
+)
 
 
 @pytest.fixture
@@ -111,7 +127,7 @@ def test_types_are_inferred_per_file_and_widened_across_files(spark, source, eit
             (2, 2, "id", "bigint", 1, 0),
         ],
     )
-    table = inference.read_inferred(lines)
+    table = inference.read_inferred(lines).table
     assert table.schema.simpleString() == "struct<file_id:bigint,a.b:double,id:bigint,cost:string,note:string>"
     assert_same_rows(table, [(1, 2.0, 1, "$5", None), (1, None, 2, "6", None), (2, 2.0**63, -3, None, None)])
 
@@ -123,6 +139,7 @@ def test_inferred_table_holds_every_record(spark, small_data):
         (file["file_id"], *[value and to_type(value) for to_type, value in zip(convert, record.values(), strict=True)])
         for file in plain_python.table_rows(small_data, "csv_files")
         for record in plain_python.records_by_header(file["body"])
+        if list(record) != list(record.values())
     ]
     assert_same_rows(table, expected)
 
@@ -194,3 +211,115 @@ def test_a_second_export_replaces_the_first_and_keeps_odd_labels(spark, source,
     assert sorted(row.company for row in loads.export_cleaned(str(source), store).collect()) == sorted(labels)
     first_line = spark.read.text(store.path(store.tables[loads.CLEANED_EXPORT].folder)).first().value
     assert first_line.startswith("campaign_id,company,") and first_line.endswith(",campaign_date,ctr")
+
+
+def test_no_character_ends_a_line_in_any_load(spark, tmp_path):
+    text = csv_text(*[staged(str(number), company="a\uffffb" if number == 2 else "Acme") for number in range(1, 7)])
+    delivery = {"file_id": 1, "body": text, "content": zipped({"a.csv": text})}
+    files = {"csv_files": [delivery], "zip_files": [delivery]}
+    jobs = [loading.csv_staging_load, loading.zip_archive_load, loading.cleaned_csv_export, streams.stream_csv_ingest]
+    data_dir, summaries = write_data_folder(tmp_path, files), [loading.exploration_run, warehouse.warehouse_refresh]
+    results = run_together(spark, {job.__name__: partial(job, spark, data_dir) for job in jobs + summaries})
+    for job in jobs:
+        assert sorted(row.company for row in results[job.__name__].collect()) == ["Acme"] * 5 + ["a\uffffb"]
+    assert {row[1] for row in results["exploration_run"].collect()} == {6}
+    assert dict(tuples(results["warehouse_refresh"]))["campaigns"] == 6
+
+
+def test_a_field_means_the_same_in_a_short_a_long_and_a_wide_line(spark, source):
+    fields = {'"a""b"': 'a"b', 'a"b': 'a"b', "a\uffffb": "a\uffffb", '"a"b"': None, '"open': None}
+    expected = [(str(number), value) for number, value in enumerate(fields.values()) if value]
+    for name, last, extra in [("1", "", 0), ("2", "x" * 21_000, 0), ("3", "", 9)]:
+        lines = [f"{number},{field}{',' * (14 + extra)}{last}" for number, field in enumerate(fields)]
+        text = "\n".join([HEADER + ",extra" * extra, *lines, "9" + "," * (15 + extra) + '"open'])
+        (source / f"{name}.csv").write_text(text)
+        (source / f"{name}.zip").write_bytes(zipped({"a.csv": text}))
+    assert_same_rows(csv_files.read_records(spark, str(source)).select("campaign_id", "company"), expected * 2)
+    assert_same_rows(zip_archives.read_records(spark, str(source)).select("campaign_id", "company"), expected * 3)
+
+
+def test_extensions_match_in_any_case_and_other_files_are_listed(source, store):
+    (source / "2.CSV").write_text(csv_text(staged("2")))
+    (source / "packed.Csv.GZ").write_bytes(gzip.compress(csv_text(staged("4")).encode()))
+    (source / "3.Zip").write_bytes(zipped({"a.csv": csv_text(staged("3"))}))
+
+    def skipped():
+        return sorted(row.path.rpartition("/")[2] for row in store.table(loads.SKIPPED_FILES).collect())
+
+    assert_same_rows(loads.load_staging(str(source), store).select("campaign_id"), [("2",), ("4",)])
+    assert skipped() == ["3.Zip"]
+    assert tuples(loads.load_archives(str(source), store).select("file_id", "campaign_id")) == [(3, "3")]
+    assert skipped() == ["2.CSV", "packed.Csv.GZ"]
+
+
+@pytest.mark.parametrize("in_memory_bytes", [0, zip_archives.IN_MEMORY_BYTES])
+def test_a_corrupt_member_is_damage_at_any_size(spark, source, in_memory_bytes):
+    methods = [zipfile.ZIP_BZIP2, zipfile.ZIP_DEFLATED, zipfile.ZIP_LZMA]
+    for method in methods:
+        content = bytearray(zipped({"a.csv": csv_text(staged("1"))}, method))
+        content[50:70] = b"\xff" * 20
+        (source / f"{method}.zip").write_bytes(content)
+    (source / "1.zip").write_bytes(b"PK")
+    blocks = zip_archives.read_blocks(spark, str(source), in_memory_bytes)
+    assert_same_rows(blocks.select("file_id", "member_name"), [(file_id, None) for file_id in [1, *methods]])
+
+
+def test_a_fault_of_the_storage_is_no_damage():
+    class Unreachable:
+        def size(self):
+            return 1000
+
+        def read_at(self, size, position):
+            raise OSError("connection reset")
+
+    with pytest.raises(zip_archives.StorageError):
+        zipfile.ZipFile(zip_archives.StoredFile(Unreachable()))
+
+
+def test_repeated_and_case_variant_names_lose_no_value(spark, source, store):
+    (source / "1.csv").write_text('\n  \na,a, ROI ,File_ID,\n1,2,3,4,5\n"a","a"," ROI ",File_ID,""\n1,2\n')
+    (source / "2.csv").write_text("roi,A_2\n0.5,x\n")
+    (source / "3.csv").write_text('a,"broken\n1,2\n')
+    table = loads.load_inferred(csv_files.read_lines(spark, str(source), skip_blank=True), store)
+    assert [row.asDict() for row in table.orderBy("file_id").collect()] == [
+        {"file_id": 1, "a": 1, "a_3": 2, "roi": 3.0, "file_id_2": 4, "unnamed": 5, "a_2": None},
+        {"file_id": 2, "a": None, "a_3": None, "roi": 0.5, "file_id_2": None, "unnamed": None, "a_2": "x"},
+    ]
+    reasons = store.table(loads.MALFORMED_LINES).select("file_id", "reason")
+    assert_same_rows(reasons, [(1, "repeated_header"), (1, "malformed"), (3, "no_header")])
+
+
+def test_files_that_do_not_fit_are_set_aside_instead_of_failing_the_read(spark):
+    bodies = ["id,roi\n1,2", "ROI,id\n3,4", "id,other\n5,x"]
+    bodies += [",".join(f"{number}.{place}" for place in range(16)) + "\n1" for number in range(300)]
+    files = [{"file_id": number, "body": body} for number, body in enumerate(bodies)]
+    lines = csv_files.lines_of_bodies(frame(spark, "csv_files", files))
+    table, set_aside = inference.read_inferred(lines, max_columns=2)
+    assert_same_rows(table.select("file_id", "id", "roi"), [(0, 1, 2), (1, 4, 3)])
+    assert_same_rows(set_aside.groupBy("reason").count(), [("no_header", 300), ("other_columns", 1)])
+    assert tuples(inference.read_inferred(lines, columns=["Other", "ID"]).table) == [(2, "x", 5)]
+
+
+def test_mixed_files_load_as_plain_python_reads_them(spark, small_data):
+    table = loading.mixed_csv_load(spark, small_data)
+    convert = {name: {"bigint": int, "double": float, "string": str}[dtype] for name, dtype in table.dtypes}
+
+    def fields(line):
+        try:
+            return next(csv.reader([line], strict=True))
+        except csv.Error:
+            return []
+
+    expected = []
+    for file in plain_python.table_rows(small_data, "mixed_csv_files"):
+        lines = [line for line in re.split("\r?\n", file["body"].removeprefix("\ufeff")) if line.strip(" ")]
+        (header, *records), seen, names = map(fields, lines or [""]), Counter(["file_id"]), []
+        for name in (written.strip(" ").lower() or "unnamed" for written in header):
+            seen[name] += 1
+            names.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
+        for record in (record for record in records if len(record) == len(header) and record != header):
+            given = [(name, text) for name, text in zip(names, record) if text not in plain_python.MISSING]
+            values = {name: convert[name](text) for name, text in given}
+            expected.append((file["file_id"], *map(values.get, table.columns[1:])))
+    assert expected
+    assert_same_rows(table, expected)
