@@ -36,6 +36,7 @@ OPTIONS = {
     "--database": {"help": "catalog database for the tables and views"},
     "--save": {"metavar": "STORE", "help": "also store the whole result in this folder"},
     "--format": {"choices": FORMAT_OPTIONS, "default": "parquet", "help": "file format for --save"},
+    "--columns": {"nargs": "+", "help": "the columns to expect; files with others are set aside"},
     "--every": {"help": "keep running, with a trigger interval such as '1 minute'"},
 }
 
@@ -54,17 +55,21 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def append(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the new campaigns in CSV files to the warehouse and rebuild its star schema."""
+    """Add the new campaigns in CSV files to the warehouse and its star schema."""
     warehouse = Warehouse(spark, args.store, args.database)
-    campaigns = loads.append_campaigns(csv_files.read_records(spark, args.source), warehouse)
-    star_schema.build_star_schema(campaigns, warehouse)
+    star_schema.publish_changes(loads.write_appended(csv_files.read_records(spark, args.source), warehouse), warehouse)
 
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the revision feed into the warehouse and rebuild its star schema."""
-    warehouse = Warehouse(spark, args.store, args.database)
-    campaigns = maintenance.upsert_campaigns(read_table(spark, args.data, "campaign_updates"), warehouse)
-    star_schema.build_star_schema(campaigns, warehouse)
+    """Merge the revision feed into the warehouse and its star schema."""
+    warehouse, updates = Warehouse(spark, args.store, args.database), read_table(spark, args.data, "campaign_updates")
+    star_schema.publish_changes(maintenance.write_upserted(updates, warehouse), warehouse)
+
+
+def infer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load CSV files of differing layouts as one table with inferred types."""
+    lines = csv_files.read_lines(spark, args.source, skip_blank=True)
+    return loads.load_inferred(lines, TableStore(spark, args.store), args.columns)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,7 +91,8 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep KPIs, alerts or matches current as rows arrive in the input tables."""
     define, tables = FEED_JOBS[args.job]
-    job = define(*[stream_table(spark, args.data, name) for name in tables])
+    source = kpis.small_state_session(spark) if define is kpis.track_monthly_kpis else spark
+    job = define(*[stream_table(source, args.data, name) for name in tables])
     job.start(IncrementalStore(spark, args.store), args.every).awaitTermination()
 
 
@@ -104,6 +110,7 @@ COMMANDS: dict[Command, list[str]] = {
     refresh: ["--source", "--store", "--database"],
     append: ["--source", "--store", "--database"],
     upsert: ["--data", "--store", "--database"],
+    infer: ["--source", "--store", "--columns"],
     report: ["--source", "--store"],
     explore: ["--source", "--store"],
     watch: ["--source", "--store", "--every"],

@@ -1,6 +1,7 @@
 """The star schema: four name dimensions, a date dimension and the campaign fact table."""
 
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from adtally.functions import features
 from adtally.functions.arithmetic import or_zero
 from adtally.operators.cleaning import all_present
 from adtally.operators.constraints import Keys
-from adtally.scaling.joins import Lookup, join_lookup
+from adtally.scaling.joins import Lookup, join_lookup, join_null_safe
 from adtally.scaling.windows import number_distinct
 from adtally.schemas import MONEY_TOTAL
 
@@ -24,8 +25,9 @@ class Dimension(NamedTuple):
     name: str
 
 
+COMPANY_DIMENSION = Dimension("dim_company", "company", "company_id", "company_name")
 NAME_DIMENSIONS = (
-    Dimension("dim_company", "company", "company_id", "company_name"),
+    COMPANY_DIMENSION,
     Dimension("dim_channel", "channel_used", "channel_id", "channel_name"),
     Dimension("dim_campaign_type", "campaign_type", "campaign_type_id", "campaign_type_name"),
     Dimension("dim_location", "location", "location_id", "location_name"),
@@ -33,6 +35,13 @@ NAME_DIMENSIONS = (
 DATE_DIMENSION = "dim_date"
 FACT = "fact_campaign_performance"
 
+# The fact table lies in one subfolder per month, numbered as yyyyMM.
+FACT_MONTH = "month_id"
+
+# The companies with the most campaigns, few enough to broadcast. No other can have more than a thousandth of them.
+LARGE_COMPANIES = "large_companies"
+MAX_LARGE_COMPANIES = 1000
+
 # The columns of the fact table, in stored order.
 FACT_COLUMNS = (
     "campaign_id",
@@ -70,18 +79,48 @@ def is_fact() -> Column:
     return all_present([dimension.source for dimension in NAME_DIMENSIONS])
 
 
+def members_in_use(campaigns: DataFrame) -> DataFrame:
+    """From one scan: each ``dimension``'s different ``member_name`` or ``campaign_date``, and its ``num_campaigns``."""
+    entries = [f"'{dimension.table}', {dimension.source}, NULL" for dimension in NAME_DIMENSIONS]
+    entries.append(f"'{DATE_DIMENSION}', NULL, campaign_date")
+    stacked = campaigns.selectExpr(f"stack({len(entries)}, {', '.join(entries)})")
+    used = stacked.toDF("dimension", "member_name", "campaign_date")
+    return used.groupBy(*used.columns).agg(F.count("*").alias("num_campaigns"))
+
+
+def number_members(members: DataFrame) -> DataFrame:
+    """Add ``member_id``, from 1 in each dimension."""
+    return number_distinct(members, ["dimension"], "member_name", "member_id")
+
+
 def name_members(campaigns: DataFrame) -> DataFrame:
     """The members of all four name dimensions from one scan, null included, each dimension numbered from 1."""
-    columns = [F.col(dimension.source).alias(dimension.table) for dimension in NAME_DIMENSIONS]
-    names = campaigns.unpivot([], columns, "dimension", "member_name").distinct()
-    numbered = number_distinct(names, ["dimension"], "member_name", "member_id")
-    return numbered.select("dimension", "member_id", "member_name")
+    names = members_in_use(campaigns).where(F.col("dimension") != DATE_DIMENSION)
+    return number_members(names).select("dimension", "member_id", "member_name")
+
+
+def new_members(members: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The names in use that their dimension lacks, with ids that continue after its largest."""
+    stored = [dimensions[each.table].select(F.lit(each.table), each.id, each.name) for each in NAME_DIMENSIONS]
+    known = reduce(DataFrame.union, stored).toDF("dimension", "member_id", "member_name")
+    names = members.where(F.col("dimension") != DATE_DIMENSION)
+    unknown = join_null_safe(names, known, ["dimension", "member_name"], "left_anti")
+    last_ids = F.broadcast(known.groupBy("dimension").agg(F.max("member_id").alias("last_id")))
+    numbered = number_members(unknown).join(last_ids, "dimension", "left")
+    return numbered.select("dimension", (F.col("member_id") + or_zero("last_id")).alias("member_id"), "member_name")
+
+
+def large_companies(counted: DataFrame) -> DataFrame:
+    """The largest of some companies, given as id, name and a number of campaigns; a company may have several rows."""
+    companies = counted.toDF("company_id", "company_name", "n").groupBy("company_id", "company_name")
+    totals = companies.agg(F.sum("n").alias("num_campaigns"))
+    return totals.orderBy(F.desc("num_campaigns"), "company_id").limit(MAX_LARGE_COMPANIES)
 
 
-def name_dimension(members: DataFrame, dimension: Dimension) -> DataFrame:
+def name_dimension(members: DataFrame, dimension: Dimension, *carried: str) -> DataFrame:
     """One dimension's part of ``name_members``, under its own column names."""
     own = members.where(F.col("dimension") == dimension.table)
-    return own.select(F.col("member_id").alias(dimension.id), F.col("member_name").alias(dimension.name))
+    return own.select(F.col("member_id").alias(dimension.id), F.col("member_name").alias(dimension.name), *carried)
 
 
 def date_dimension(campaigns: DataFrame) -> DataFrame:
@@ -103,10 +142,11 @@ def fact_table(campaigns: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFr
         "date_id": F.col("campaign_date"),
         "duration_days": features.duration_days(),
         "ctr": features.ctr().try_cast("decimal(6,2)"),
+        FACT_MONTH: F.year("campaign_date") * 100 + F.month("campaign_date"),
     }
     names = {dimension.source: dimension.name for dimension in NAME_DIMENSIONS}
     facts = campaigns.where(is_fact()).withColumns(derived).withColumnsRenamed(names)
-    return join_dimensions(facts, dimensions).select(*FACT_COLUMNS)
+    return join_dimensions(facts, dimensions).select(*FACT_COLUMNS, FACT_MONTH)
 
 
 def join_dimensions(facts: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFrame:

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from adtally.functions.features import month_number, month_number_label
 from adtally.operators import revisions, star
-from adtally.plans.loads import CAMPAIGN_TABLE
+from adtally.plans.loads import CAMPAIGN_TABLE, CampaignChanges, write_changes
 from adtally.scaling.concurrency import run_together
-from adtally.scaling.joins import Lookup, join_lookup
 from adtally.schemas import CAMPAIGN_COLUMNS
 from adtally.sources.incremental import DELETED, IncrementalStore, among
 from adtally.sources.scratch import checkpointed
-from adtally.sources.store import TableStore
 
 COMPANIES = "companies"
 SUMMARY = "company_month_summary"
@@ -28,20 +26,21 @@ _SUMMARY_FIGURES = ("num_campaigns", "total_clicks", "total_acquisition_cost", "
 _SUMMARY_INPUTS = ("company", "campaign_date", "clicks", "acquisition_cost", "roi")
 
 
-def upsert_campaigns(updates: DataFrame, store: TableStore) -> DataFrame:
-    """Merge revisions into the stored campaign table, and return it with the revision that each row came from.
-
-    Which revisions win is settled on ids and stamps alone. The table is then copied once without the rows that
-    they replace, and readers keep the old copy until the new one is published.
-    """
-    stored = store.table(CAMPAIGN_TABLE).withColumnsRenamed({kept: name for name, kept in _STAMP_COLUMNS.items()})
-    if "update_id" not in stored.columns:
-        stored = revisions.unrevised(stored)
+def write_upserted(updates: DataFrame, store: IncrementalStore) -> CampaignChanges:
+    """The campaign table with the revisions that are later than its rows, which ids and stamps alone settle."""
     latest = checkpointed(revisions.latest_revisions(updates, CAMPAIGN_COLUMNS[1:]))
-    revised = stored.where(F.col("update_id").isNotNull()).select("campaign_id", *revisions.REVISION_ORDER)
-    winners = checkpointed(revisions.superseding(latest, among(latest, ["campaign_id"])(revised)).drop("replaced"))
-    kept = join_lookup(stored, Lookup.of_stored(winners.select("campaign_id")), ["campaign_id"], "left_anti")
-    return store.replace(CAMPAIGN_TABLE, kept.unionByName(winners).withColumnsRenamed(_STAMP_COLUMNS))
+    files = store.published(CAMPAIGN_TABLE)
+    if _STAMP_COLUMNS["update_id"] in store.read_folder(files).columns:
+        held = store.read(files, among(latest, ["campaign_id"]))
+        stamps = [F.col(kept).alias(name) for name, kept in _STAMP_COLUMNS.items()]
+        latest = revisions.superseding(latest, held.select("campaign_id", *stamps)).drop("replaced")
+    return write_changes(latest.withColumnsRenamed(_STAMP_COLUMNS), store)
+
+
+def upsert_campaigns(updates: DataFrame, store: IncrementalStore) -> DataFrame:
+    """Merge revisions into the stored campaign table, and return it with the revision that each row came from."""
+    store.publish(write_upserted(updates, store).tables)
+    return store.table(CAMPAIGN_TABLE)
 
 
 def add_new_companies(campaigns: DataFrame, store: IncrementalStore) -> DataFrame:
@@ -59,10 +58,10 @@ def _summarise(signed: DataFrame) -> DataFrame:
 
 def build_summary(campaigns: DataFrame, store: IncrementalStore) -> DataFrame:
     """Store the company-by-month summary of the campaigns, reflecting no revisions yet."""
-    tables = {SUMMARY: _summarise(campaigns.withColumn("sign", F.lit(1)))}
+    tables = {SUMMARY: store.write(SUMMARY, _summarise(campaigns.withColumn("sign", F.lit(1))), order=_SUMMARY_KEY)}
     if SUMMARISED_REVISIONS in store.tables:
-        tables[SUMMARISED_REVISIONS] = store.table(SUMMARISED_REVISIONS).where(F.lit(False))
-    store.publish(store.write_all(tables))
+        tables |= store.write_all({SUMMARISED_REVISIONS: store.table(SUMMARISED_REVISIONS).where(F.lit(False))})
+    store.publish(tables)
     return store.table(SUMMARY)
 
 
@@ -91,8 +90,8 @@ def refresh_summary(campaigns: DataFrame, updates: DataFrame, store: Incremental
     new_rows = store.read(logged).drop("change_type").withColumn(DELETED, emptied)
     applied = replacements.drop("replaced")
     merges = {
-        SUMMARY: partial(store.merge, SUMMARY, new_rows, _SUMMARY_KEY),
-        SUMMARISED_REVISIONS: partial(store.merge, SUMMARISED_REVISIONS, applied, ["campaign_id"]),
+        SUMMARY: partial(store.merge, SUMMARY, new_rows, _SUMMARY_KEY, _SUMMARY_KEY),
+        SUMMARISED_REVISIONS: partial(store.merge, SUMMARISED_REVISIONS, applied, ["campaign_id"], ["campaign_id"]),
     }
     store.publish({SUMMARY_CHANGES: logged, **run_together(store.spark, merges)})
     return store.table(SUMMARY_CHANGES)

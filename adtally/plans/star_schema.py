@@ -1,10 +1,11 @@
-"""Building the star schema, and refreshing the whole warehouse from delivered files."""
+"""Building the star schema, carrying changes into it, and refreshing the whole warehouse from delivered files."""
 
 import logging
 from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.operators import star
 from adtally.operators.constraints import verify_keys
@@ -12,6 +13,7 @@ from adtally.plans import loads
 from adtally.plans.views import REPORTING_VIEWS
 from adtally.scaling.concurrency import run_together
 from adtally.scaling.joins import Lookup
+from adtally.sources.incremental import DELETED, among
 from adtally.sources.landing import folder_mark
 from adtally.sources.scratch import checkpointed
 from adtally.sources.store import Tables
@@ -28,15 +30,50 @@ def _dimension_lookups(warehouse: Warehouse, tables: Tables) -> dict[str, Lookup
 
 def write_star(campaigns: DataFrame, warehouse: Warehouse) -> Tables:
     """New versions of the five dimensions, and of a fact table that points into them."""
-
-    def write_names() -> Tables:
-        members = checkpointed(star.name_members(campaigns))
-        return warehouse.write_all({each.table: star.name_dimension(members, each) for each in star.NAME_DIMENSIONS})
-
-    write_dates = partial(warehouse.write_all, {star.DATE_DIMENSION: star.date_dimension(campaigns)})
-    written = run_together(warehouse.spark, {"names": write_names, "dates": write_dates})
-    facts = star.fact_table(campaigns, _dimension_lookups(warehouse, written["names"]))
-    return {**written["names"], **written["dates"], star.FACT: warehouse.write(star.FACT, facts)}
+    members = checkpointed(star.number_members(star.members_in_use(campaigns)))
+    dimensions = {each.table: star.name_dimension(members, each) for each in star.NAME_DIMENSIONS}
+    large = star.large_companies(star.name_dimension(members, star.COMPANY_DIMENSION, "num_campaigns"))
+    derived = {star.DATE_DIMENSION: star.date_dimension(members), star.LARGE_COMPANIES: large}
+    tables = warehouse.write_all(dimensions | derived)
+    facts = star.fact_table(campaigns, _dimension_lookups(warehouse, tables))
+    return tables | {star.FACT: warehouse.write(star.FACT, facts, partition_by=[star.FACT_MONTH])}
+
+
+def _extend_dimensions(campaigns: DataFrame, warehouse: Warehouse) -> Tables:
+    """The dimensions with the campaigns' new names and dates appended. No member is renumbered or removed."""
+    used = checkpointed(star.members_in_use(campaigns))
+    stored = {name: warehouse.read(warehouse.published(name)) for name in (*star.STAR_KEYS, star.LARGE_COMPANIES)}
+    names = checkpointed(star.new_members(used, stored))
+    added = {each.table: star.name_dimension(names, each) for each in star.NAME_DIMENSIONS}
+    added[star.DATE_DIMENSION] = star.date_dimension(used).join(stored[star.DATE_DIMENSION], "date_id", "left_anti")
+    tables = run_together(warehouse.spark, {name: partial(warehouse.append, name, added[name]) for name in added})
+
+    company = star.COMPANY_DIMENSION
+    counts = used.where(F.col("dimension") == company.table).withColumnRenamed("member_name", company.name)
+    counts = counts.join(warehouse.read(tables[company.table]), company.name)
+    counts = stored[star.LARGE_COMPANIES].union(counts.select(company.id, company.name, "num_campaigns"))
+    return tables | warehouse.write_all({star.LARGE_COMPANIES: star.large_companies(counts)})
+
+
+def publish_changes(changes: loads.CampaignChanges, warehouse: Warehouse) -> None:
+    """Carry new and revised campaigns into the star schema, and publish both in one release once the keys hold.
+
+    Only their facts are written and verified. A campaign that has lost one of its names loses its fact.
+    """
+    tables = _extend_dimensions(changes.rows, warehouse)
+    nameless = changes.rows.where(~star.is_fact())
+    facts = star.fact_table(changes.rows, _dimension_lookups(warehouse, tables)).withColumn(DELETED, F.lit(False))
+    facts = facts.unionByName(nameless.select("campaign_id", F.lit(True).alias(DELETED)), allowMissingColumns=True)
+    tables[star.FACT] = warehouse.merge(star.FACT, facts, ["campaign_id"])
+
+    touched = among(changes.rows, ["campaign_id"])
+    stored = {name: warehouse.read(tables[name]) for name in star.STAR_KEYS}
+    stored[star.FACT] = warehouse.read(tables[star.FACT], touched)
+    replaced = warehouse.read(warehouse.published(loads.CAMPAIGN_TABLE), touched).where(~star.is_fact())
+    checks = {"keys": partial(verify_keys, stored, star.STAR_KEYS), "now": nameless.count, "before": replaced.count}
+    outcomes = run_together(warehouse.spark, checks)
+    lost = warehouse.notes["campaigns_without_fact"] + outcomes["now"] - outcomes["before"]
+    warehouse.publish(changes.tables | tables, campaigns_without_fact=lost)
 
 
 def _verify_and_publish(campaigns: DataFrame, tables: Tables, warehouse: Warehouse) -> None:
@@ -61,7 +98,8 @@ def build_star_schema(campaigns: DataFrame, warehouse: Warehouse) -> None:
 
 def named_facts(warehouse: Warehouse) -> DataFrame:
     """The published fact table with the names that its ids stand for."""
-    return star.join_dimensions(warehouse.table(star.FACT), _dimension_lookups(warehouse, warehouse.tables))
+    facts = warehouse.table(star.FACT).drop(star.FACT_MONTH)
+    return star.join_dimensions(facts, _dimension_lookups(warehouse, warehouse.tables))
 
 
 def relation_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:

@@ -36,12 +36,20 @@ GROUP BY year_num, month_num, month_name
 ORDER BY year_num, month_num
 """
 
-# Spark broadcasts a dimension if its stored size allows, and otherwise splits skewed partitions at run time.
+# The facts of the large companies get their names from a broadcast, so the others can be shuffled evenly.
 # The id in the sort lets a large tie in ROI be spread over several tasks.
 TOP_CAMPAIGNS = """
 SELECT campaign_id, company_name, campaign_type_name, channel_name, roi, clicks, acquisition_cost
-FROM {fact_campaign_performance}
-JOIN {dim_company} USING (company_id)
+FROM (
+    SELECT /*+ BROADCAST(large) */ fact.*, company_name
+    FROM {fact_campaign_performance} AS fact
+    JOIN {large_companies} AS large ON large.company_id = fact.company_id
+    UNION ALL
+    SELECT /*+ BROADCAST(large) */ fact.*, company_name
+    FROM {fact_campaign_performance} AS fact
+    LEFT ANTI JOIN {large_companies} AS large ON large.company_id = fact.company_id
+    JOIN {dim_company} AS company ON company.company_id = fact.company_id
+) AS named
 JOIN {dim_campaign_type} USING (campaign_type_id)
 JOIN {dim_channel} USING (channel_id)
 ORDER BY roi DESC, campaign_id

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import star
-from adtally.plans import loads, maintenance, star_schema
+from adtally.plans import history, loads, maintenance, star_schema
 from adtally.queries import sql_parts as sql
 from adtally.sources.incremental import IncrementalStore
 from adtally.sources.landing import land_csv_files
 from adtally.sources.scratch import new_folder
-from adtally.sources.store import TableStore
 from adtally.sources.tables import read_table
 from adtally.sources.warehouse import Warehouse
 
@@ -132,7 +131,7 @@ UNION ALL SELECT * FROM {sql.cleaned("campaign_staging")} ANTI JOIN campaigns US
 
 def campaign_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the revisions into a stored copy of the campaign table: the latest wins, and new ids are inserted."""
-    store = TableStore(spark, new_folder(spark, "campaigns"))
+    store = IncrementalStore(spark, new_folder(spark, "campaigns"))
     store.replace(loads.CAMPAIGN_TABLE, read_table(spark, data_dir, "campaigns"))
     return maintenance.upsert_campaigns(read_table(spark, data_dir, "campaign_updates"), store).drop("last_updated_at")
 
@@ -143,6 +142,40 @@ UNION ALL SELECT *, NULL FROM campaigns ANTI JOIN {sql.LATEST_UPDATES} USING (ca
 """
 
 
+def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the revisions into a stored star schema without a rebuild, and return its facts with their names."""
+    warehouse = Warehouse(spark, new_folder(spark, "star"))
+    campaigns = warehouse.replace(loads.CAMPAIGN_TABLE, read_table(spark, data_dir, "campaigns"))
+    star_schema.build_star_schema(campaigns, warehouse)
+    changes = maintenance.write_upserted(read_table(spark, data_dir, "campaign_updates"), warehouse)
+    star_schema.publish_changes(changes, warehouse)
+
+    revised = warehouse.table(loads.CAMPAIGN_TABLE).select("campaign_id", "last_update_id").dropna()
+    return star_schema.named_facts(warehouse).drop("duration_days", "ctr").join(revised, "campaign_id", "left")
+
+
+def campaign_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of every campaign with its period of validity, to reproduce reports as of any moment."""
+    store = IncrementalStore(spark, new_folder(spark, "history"))
+    history.start_history(read_table(spark, data_dir, "campaigns"), store)
+    return history.merge_history(read_table(spark, data_dir, "campaign_updates"), store)
+
+
+CAMPAIGN_VERSION_HISTORY_SQL = f"""
+WITH states AS (
+    SELECT {sql.COLUMNS}, update_id, updated_at FROM campaign_updates WHERE {sql.HAS_REQUIRED}
+    QUALIFY row_number() OVER (PARTITION BY campaign_id, updated_at ORDER BY update_id DESC) = 1
+    UNION ALL SELECT *, NULL, NULL FROM campaigns
+), opening AS (
+    SELECT * FROM (SELECT *, struct_pack({sql.COLUMNS}) AS record FROM states)
+    QUALIFY record IS DISTINCT FROM lag(record) OVER (PARTITION BY campaign_id ORDER BY updated_at NULLS FIRST)
+)
+SELECT {sql.COLUMNS}, row_number() OVER timeline AS version, update_id, updated_at AS valid_from,
+       lead(updated_at) OVER timeline AS valid_to, valid_to IS NULL AS is_current
+FROM opening WINDOW timeline AS (PARTITION BY campaign_id ORDER BY updated_at NULLS FIRST)
+"""
+
+
 def company_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newly seen advertisers to a stored copy of the company dimension, keeping every id already given out."""
     store = IncrementalStore(spark, new_folder(spark, "companies"))

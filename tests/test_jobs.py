@@ -127,11 +127,11 @@ def test_upserts_in_any_batches_give_the_same_table(spark, awkward_data, tmp_pat
     TableStore(spark, str(tmp_path)).replace("campaigns", campaigns)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(TableStore, "publish", stop)
-        maintenance.upsert_campaigns(updates, TableStore(spark, str(tmp_path)))
+        maintenance.upsert_campaigns(updates, IncrementalStore(spark, str(tmp_path)))
     assert_same_rows(TableStore(spark, str(tmp_path)).table("campaigns"), campaigns)
 
     for batch in ("update_id >= 150", "update_id < 200", "update_id < 50"):
-        merged = maintenance.upsert_campaigns(updates.where(batch), TableStore(spark, str(tmp_path)))
+        merged = maintenance.upsert_campaigns(updates.where(batch), IncrementalStore(spark, str(tmp_path)))
     assert_same_rows(merged.drop("last_updated_at"), run_sql(queries.CAMPAIGN_UPSERT_SQL, awkward_data))
 
 
