@@ -35,9 +35,10 @@ def budget_reallocation(campaigns: DataFrame, max_shift: Decimal = MAX_SHIFT) ->
     """One row per line with its present and recommended budget. Each advertiser's total is kept to the cent.
 
     ``expected_return_change`` is the budget change times the expected ROI; its sum for an advertiser is the gain.
+    Spend without a channel or type cannot be directed anywhere, so its lines are listed and kept as they are.
     """
     budget = F.col("current_budget")
-    movable = F.floor(budget * F.lit(max_shift), 2)
+    movable = F.when(all_present(_PLACEMENT), F.floor(budget * F.lit(max_shift), 2)).otherwise(0)
     advertiser = Window.partitionBy("company")
     better_lines = advertiser.orderBy(F.desc("expected_roi"), *_PLACEMENT).rowsBetween(Window.unboundedPreceding, -1)
     left_in_pool = F.sum(movable).over(advertiser) - 2 * or_zero(F.sum(movable).over(better_lines))
@@ -59,8 +60,8 @@ def budget_reallocation(campaigns: DataFrame, max_shift: Decimal = MAX_SHIFT) ->
 
 
 def _lines(campaigns: DataFrame) -> DataFrame:
-    """The lines with their expected ROI. Campaigns that cost nothing or lack one of the labels belong to none."""
-    paid = campaigns.where(all_present([*_LINE, "roi"]) & (F.col("acquisition_cost") > 0))
+    """The lines with their expected ROI. Campaigns that cost nothing or name no advertiser belong to none."""
+    paid = campaigns.where(all_present(["company", "roi"]) & (F.col("acquisition_cost") > 0))
     figures = [mean_roi().alias("observed_roi"), F.col("total_acquisition_cost").alias("current_budget")]
     lines = checkpointed(totals_by(paid, *_LINE).select(*_LINE, "num_campaigns", *figures))
     n, observed = F.col("num_campaigns"), F.col("observed_roi")

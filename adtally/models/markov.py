@@ -5,17 +5,24 @@ and would have won from there. With ``N = (I - Q)^-1`` for the transitions ``Q``
 channel ``c`` with probability ``visits(c) / N[c, c]``, and wins from there with probability ``(N @ wins)[c]``.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.attribution import journey_steps
+from adtally.scaling.windows import number_distinct
 from adtally.sources.scratch import checkpointed
 
 # Up to this many channels the transition matrix is inverted directly. Beyond, Spark sums its powers.
 MAX_DIRECT_CHANNELS = 1000
 TOLERANCE = 1e-14
+BLOCK_CHANNELS = 256
+
+# Each squaring doubles the length of the journeys that are accounted for.
+MAX_SQUARINGS = 50
 
 
 def channel_removal_effects(
@@ -57,24 +64,58 @@ def _by_inversion(steps: DataFrame) -> DataFrame:
 
 
 def _by_squaring(steps: DataFrame) -> DataFrame:
-    """The same from sparse matrices held as tables: ``N = (I + Q)(I + Q^2)(I + Q^4)...``, until no journey is left."""
+    """The same from tables of matrix blocks: ``N = (I + Q)(I + Q^2)(I + Q^4)...``, until no journey is left."""
+    channels = steps.groupBy("channel_used", "visits").agg(F.sum("wins").alias("wins"))
+    channels = checkpointed(number_distinct(channels, [], "channel_used", "number"))
+    moves = steps.join(channels.selectExpr("channel_used", "number AS source"), "channel_used")
+    moves = moves.join(channels.selectExpr("channel_used AS next_channel", "number AS target"), "next_channel")
+    power = _blocks(moves.selectExpr("source", "target", "steps / visits AS value"))
+    passes = identity = _blocks(channels.selectExpr("number AS source", "number AS target", "1D AS value"))
+    for _ in range(MAX_SQUARINGS):
+        if (power.agg(F.max(F.array_max("values"))).first()[0] or 0) <= TOLERANCE:
+            break
+        passes, power = _product(passes, identity.union(power)), _product(power, power)
+    else:
+        raise RuntimeError(f"journeys are still under way after 2^{MAX_SQUARINGS} steps")
 
-    def product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-        pairs = left.toDF("source", "via", "left").join(right.toDF("via", "target", "right"), "via")
-        return pairs.select("source", "target", (F.col("left") * F.col("right")).alias("value"))
+    entries = passes.select("row", "column", F.posexplode("values").alias("at", "value")).where("value > 0")
+    entries = entries.selectExpr(
+        f"row * {BLOCK_CHANNELS} + at div {BLOCK_CHANNELS} AS source",
+        f"column * {BLOCK_CHANNELS} + at % {BLOCK_CHANNELS} AS number",
+        "value",
+    )
+    is_own = F.col("source") == F.col("number")
+    journeys_reaching = F.max(F.when(is_own, F.col("visits") / F.col("value")))
+    chance_of_winning = F.sum(F.col("value") * F.col("wins") / F.col("visits"))
+    solved = entries.join(channels, "number").groupBy("source")
+    solved = solved.agg(F.max(F.when(is_own, F.col("channel_used"))), journeys_reaching * chance_of_winning)
+    return solved.drop("source").toDF("channel_used", "wins_through")
 
-    def summed(terms: DataFrame) -> DataFrame:
-        return checkpointed(terms.groupBy("source", "target").agg(F.sum("value").alias("value")))
 
-    channels = steps.groupBy(F.col("channel_used").alias("target"), "visits").agg(F.sum("wins").alias("wins"))
-    passes = channels.select(F.col("target").alias("source"), "target", F.lit(1.0).alias("value"))
-    power = steps.where(F.col("next_channel").isNotNull()).selectExpr(
-        "channel_used AS source", "next_channel AS target", "steps / visits AS value"
-    )
-    while (power.agg(F.sum("value")).first()[0] or 0) > TOLERANCE:
-        passes, power = summed(passes.union(product_terms(passes, power))), summed(product_terms(power, power))
+def _blocks(entries: DataFrame) -> DataFrame:
+    """A matrix of ``source, target, value`` as its non-empty square blocks, each with its ``values`` row by row."""
+    side = BLOCK_CHANNELS
 
-    journeys_reaching = F.max(F.when(F.col("source") == F.col("target"), F.col("visits") / F.col("value")))
-    chance_of_winning = F.sum(F.col("value") * F.col("wins") / F.col("visits"))
-    solved = passes.join(channels, "target").groupBy("source").agg(journeys_reaching * chance_of_winning)
-    return solved.toDF("channel_used", "wins_through")
+    def fill(block: pa.Table) -> np.ndarray:
+        cells = block["source"].to_numpy() % side * side + block["target"].to_numpy() % side
+        return np.bincount(cells, block["value"].to_numpy(), side * side)
+
+    return _per_block(entries.selectExpr("*", f"source div {side} AS row", f"target div {side} AS column"), fill)
+
+
+def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    side = BLOCK_CHANNELS
+
+    def multiply(pairs: pa.Table) -> np.ndarray:
+        a, b = (pairs[name].combine_chunks().flatten().to_numpy().reshape(-1, side, side) for name in "ab")
+        return (a @ b).sum(axis=0)
+
+    return _per_block(left.toDF("row", "via", "a").join(right.toDF("via", "column", "b"), "via"), multiply)
+
+
+def _per_block(rows: DataFrame, values_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    def reduce(block: pa.Table) -> pa.Table:
+        return block.select(["row", "column"])[:1].append_column("values", pa.array([values_of(block).ravel()]))
+
+    blocks = rows.groupBy("row", "column").applyInArrow(reduce, "row long, column long, values array<double>")
+    return checkpointed(blocks)

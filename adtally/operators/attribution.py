@@ -50,7 +50,8 @@ def _timeline(
     """The distinct conversions and touches that have a visitor and a ``label``, and the window that orders them.
 
     ``conversion`` is the conversion that an event belongs to: itself, a touch's next one within the lookback, or
-    null. ``next_event`` is the visitor's next event of either kind, and ``remaining`` counts the later ones.
+    null. ``upcoming`` is the visitor's next conversion however far off, ``next_event`` the next event of either kind,
+    and ``remaining`` counts the later ones.
     """
     usable = touchpoints.where(all_present(["visitor_id", label]))
     touches = usable.select("visitor_id", "touched_at", "touch_id", label, *carried)
@@ -67,8 +68,8 @@ def _timeline(
     return events.withColumn("conversion", F.coalesce(own, in_reach)), visits
 
 
-def _hours_to_conversion() -> Column:
-    return (F.col("conversion.at") - F.col("at")).cast("decimal(18,6)").cast("double") / 3600
+def _hours_to(conversion: str) -> Column:
+    return (F.col(f"{conversion}.at") - F.col("at")).cast("decimal(18,6)").cast("double") / 3600
 
 
 def _model_weights() -> dict[str, Column]:
@@ -103,7 +104,7 @@ def channel_attribution(touchpoints: DataFrame, conversions: DataFrame) -> DataF
             F.count_if(is_touch).alias("touches"),
             F.max(F.when(is_touch, F.col("remaining"))).alias("earliest"),
             F.min(F.when(is_touch, F.col("remaining"))).alias("latest"),
-            F.sum(F.when(is_touch, F.pow(0.5, _hours_to_conversion() / HALF_LIFE_HOURS))).alias("recency"),
+            F.sum(F.when(is_touch, F.pow(0.5, _hours_to("conversion") / HALF_LIFE_HOURS))).alias("recency"),
         )
     )
     weighted = contributions.withColumns(_model_weights())
@@ -141,50 +142,59 @@ def campaign_attributed_return(touchpoints: DataFrame, conversions: DataFrame, c
 
 
 def channel_attributed_return(touchpoints: DataFrame, conversions: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Under each model, a channel's credited revenue against the cost of its campaigns that have any tracked touch."""
-    tracked = Lookup.of_query(touchpoints.select("campaign_id").distinct())
-    costs = campaigns.select("campaign_id", "channel_used", "acquisition_cost").where(all_present(["channel_used"]))
+    """Under each model, a channel's credited revenue against the spend behind its touches.
+
+    Both sides go by the channel that the tracker logged: a campaign's cost is shared equally among its touches. The
+    null channel holds the unattributed revenue and the spend on unnamed touches, so each model adds up to all revenue.
+    """
+    touches = touchpoints.select("touch_id", "campaign_id", "channel_used").where(all_present(["campaign_id"]))
+    counts = touches.distinct().groupBy("campaign_id", "channel_used").count()
+    shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("campaign_id")))
     spend = (
-        join_lookup(costs, tracked, ["campaign_id"], "left_semi")
+        shares.join(campaigns.select("campaign_id", "acquisition_cost"), "campaign_id")
         .groupBy("channel_used")
-        .agg(F.sum("acquisition_cost").alias("tracked_spend"))
+        .agg(F.sum(F.col("share") * F.col("acquisition_cost")).alias("tracked_spend"))
         .withColumn("model", F.explode(F.lit(list(MODELS))))
     )
-    credit = channel_attribution(touchpoints, conversions)
-    returns = spend.join(credit, ["model", "channel_used"], "left").fillna(
-        0.0, ["credited_conversions", "credited_revenue"]
-    )
-    return returns.withColumn(
-        "return_on_spend", F.expr("if(tracked_spend > 0, credited_revenue / tracked_spend, NULL)")
-    )
+    both = spend.unionByName(channel_attribution(touchpoints, conversions), allowMissingColumns=True)
+    figures = ("tracked_spend", "credited_conversions", "credited_revenue")
+    returns = both.groupBy("model", "channel_used").agg(*[or_zero(F.sum(name)).alias(name) for name in figures])
+    return returns.selectExpr("*", "if(tracked_spend > 0, credited_revenue / tracked_spend, NULL) AS return_on_spend")
 
 
 def channel_funnel(touchpoints: DataFrame, conversions: DataFrame) -> DataFrame:
-    """For each channel, the visitors that it reached, that clicked on it, and that converted after a touch on it."""
+    """For each channel, the visitors that it reached, those of them who clicked, and those who converted after that.
+
+    Visitors who converted after a touch on the channel but never after a click on it are counted apart.
+    """
     events, _ = _timeline(touchpoints, conversions, "channel_used", "touch_type")
-    visitors = (
-        events.where(~F.col("is_conversion"))
-        .groupBy("channel_used", "visitor_id")
-        .agg(
-            F.expr("bool_or(touch_type <=> 'click') AS clicked"), F.expr("bool_or(conversion IS NOT NULL) AS converted")
-        )
-    )
+    is_click, is_credited = F.col("touch_type").eqNullSafe("click"), F.col("conversion").isNotNull()
+    stages = {"clicked": is_click, "converted": is_click & is_credited, "credited": is_credited}
+    visitors = events.where(~F.col("is_conversion")).groupBy("channel_used", "visitor_id")
+    visitors = visitors.agg(*[F.bool_or(reached).alias(name) for name, reached in stages.items()])
     return visitors.groupBy("channel_used").agg(
         F.count("*").alias("visitors_reached"),
         F.count_if("clicked").alias("visitors_clicked"),
         F.count_if("converted").alias("visitors_converted"),
         rounded_percentage(F.count_if("converted"), F.count("*")).alias("conversion_pct"),
+        F.expr("count_if(credited AND NOT converted) AS view_through_visitors"),
     )
 
 
 def conversion_lag(touchpoints: DataFrame, conversions: DataFrame) -> DataFrame:
-    """By the channel that opens a journey, exact quartiles of the hours from that first touch to the conversion."""
+    """By the channel that opens a journey, exact quartiles of the hours from that first touch to the conversion.
+
+    A journey holds all touches since the visitor's previous conversion, however old. ``beyond_lookback_pct`` is the
+    share of journeys whose first touch the attribution window leaves out.
+    """
     events, _ = _timeline(touchpoints, conversions, "channel_used")
-    opening = F.max(F.struct("remaining", "channel_used", _hours_to_conversion().alias("hours"))).alias("opening")
-    credited = events.where(~F.col("is_conversion") & F.col("conversion").isNotNull())
-    journeys = checkpointed(credited.groupBy("conversion.id").agg(opening).select("id", "opening.*"))
+    opening = F.max(F.struct("remaining", "channel_used", _hours_to("upcoming").alias("hours"))).alias("opening")
+    leading = events.where(~F.col("is_conversion") & F.col("upcoming").isNotNull())
+    journeys = checkpointed(leading.groupBy("upcoming.id").agg(opening).select("id", "opening.*"))
     quartiles = group_quantiles(journeys, SlicedWindow.by_sample(["channel_used"], ["hours", "id"], journeys))
-    return quartiles.withColumnsRenamed({"n_values": "n_conversions", **{name: f"{name}_hours" for name in QUARTILES}})
+    beyond = rounded_percentage(F.count_if(F.col("hours") > LOOKBACK_HOURS), F.count("*")).alias("beyond_lookback_pct")
+    names = {"n_values": "n_conversions", **{name: f"{name}_hours" for name in QUARTILES}}
+    return quartiles.withColumnsRenamed(names).join(journeys.groupBy("channel_used").agg(beyond), "channel_used")
 
 
 def _joined_in_order(text: Column, position: Column) -> Column:

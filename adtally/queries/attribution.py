@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.models import markov
-from adtally.operators import attribution
+from adtally.operators import attribution, cohorts
 from adtally.queries import sql_parts as sql
 from adtally.sources.tables import read_table
 
@@ -12,7 +12,7 @@ def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "touchpoints"), read_table(spark, data_dir, "conversions")
 
 
-def _journeys_sql(label: str) -> str:
+def _journeys_sql(label: str, reach: str = "converted_at <= touched_at + INTERVAL 720 HOURS") -> str:
     """``touches``, and ``journeys``: each conversion with its numbered touches, or once without any."""
     return f"""
 touches AS (
@@ -21,7 +21,7 @@ touches AS (
     SELECT DISTINCT conversion_id, converted_at, visitor_id, coalesce(revenue, 0) AS revenue FROM conversions
 ), credited AS (
     SELECT conversion_id, touch_id, touched_at, {label} FROM touches JOIN sales USING (visitor_id)
-    WHERE converted_at BETWEEN touched_at AND touched_at + INTERVAL 720 HOURS
+    WHERE converted_at >= touched_at AND {reach}
     QUALIFY row_number() OVER (PARTITION BY touch_id ORDER BY converted_at, conversion_id) = 1
 ), journeys AS (
     SELECT *, row_number() OVER (PARTITION BY conversion_id ORDER BY touched_at, touch_id) AS place,
@@ -69,20 +69,25 @@ def channel_attributed_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHANNEL_ATTRIBUTED_RETURN_SQL = f"""
-SELECT model, channel_used, tracked_spend, coalesce(credit.credited_conversions, 0) AS credited_conversions,
-       coalesce(credit.credited_revenue, 0) AS credited_revenue,
-       CASE WHEN tracked_spend > 0 THEN coalesce(credit.credited_revenue, 0) / tracked_spend END AS return_on_spend
+WITH priced AS (
+    SELECT touches.channel_used, acquisition_cost / count(*) OVER (PARTITION BY campaign_id) AS cost
+    FROM (SELECT DISTINCT * FROM touchpoints) AS touches JOIN campaigns USING (campaign_id)
+), sides AS (
+    SELECT unnest({list(attribution.MODELS)}) AS model, channel_used, cost FROM priced
+    UNION ALL BY NAME SELECT * FROM ({CHANNEL_ATTRIBUTION_SQL})
+)
+SELECT *, CASE WHEN tracked_spend > 0 THEN credited_revenue / tracked_spend END AS return_on_spend
 FROM (
-    SELECT unnest({list(attribution.MODELS)}) AS model, channel_used,
-           {sql.money("sum(acquisition_cost)")} AS tracked_spend
-    FROM campaigns SEMI JOIN touchpoints USING (campaign_id) WHERE channel_used IS NOT NULL GROUP BY channel_used
+    SELECT model, channel_used, coalesce(sum(cost), 0) AS tracked_spend,
+           coalesce(sum(credited_conversions), 0) AS credited_conversions,
+           coalesce(sum(credited_revenue), 0) AS credited_revenue
+    FROM sides GROUP BY 1, 2
 )
-LEFT JOIN ({CHANNEL_ATTRIBUTION_SQL}) AS credit USING (model, channel_used)
 """
 
 
 def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each channel's visitors from being reached to clicking and to converting."""
+    """Follow each channel's visitors from being reached to clicking and to converting after a click."""
     return attribution.channel_funnel(*_feeds(spark, data_dir))
 
 
@@ -90,8 +95,9 @@ CHANNEL_FUNNEL_SQL = f"""
 WITH {_journeys_sql("channel_used")}
 SELECT channel_used, count(DISTINCT visitor_id) AS visitors_reached,
        count(DISTINCT visitor_id) FILTER (touch_type = 'click') AS visitors_clicked,
-       count(DISTINCT visitor_id) FILTER (conversion_id IS NOT NULL) AS visitors_converted,
-       {sql.ratio("100 * visitors_converted", "visitors_reached")} AS conversion_pct
+       count(DISTINCT visitor_id) FILTER (touch_type = 'click' AND conversion_id IS NOT NULL) AS visitors_converted,
+       {sql.ratio("100 * visitors_converted", "visitors_reached")} AS conversion_pct,
+       count(DISTINCT visitor_id) FILTER (conversion_id IS NOT NULL) - visitors_converted AS view_through_visitors
 FROM touches LEFT JOIN credited USING (touch_id, channel_used) GROUP BY 1
 """
 
@@ -102,9 +108,10 @@ def conversion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONVERSION_LAG_SQL = f"""
-WITH {_journeys_sql("channel_used")}
+WITH {_journeys_sql("channel_used", reach="true")}
 SELECT channel_used, count(*) AS n_conversions, quantile_cont(lag_hours, 0.25) AS p25_hours,
-       quantile_cont(lag_hours, 0.5) AS p50_hours, quantile_cont(lag_hours, 0.75) AS p75_hours
+       quantile_cont(lag_hours, 0.5) AS p50_hours, quantile_cont(lag_hours, 0.75) AS p75_hours,
+       {sql.ratio("100 * count(*) FILTER (lag_hours > 720)", "count(*)")} AS beyond_lookback_pct
 FROM (SELECT *, epoch(converted_at - touched_at) / 3600 AS lag_hours FROM journeys)
 WHERE place = 1 AND touch_id IS NOT NULL GROUP BY 1
 """
@@ -132,3 +139,32 @@ GROUP BY 1
 def channel_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each channel's contribution as the share of conversions that would be lost without it."""
     return markov.channel_removal_effects(*_feeds(spark, data_dir))
+
+
+def acquisition_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the customers that each channel wins, by month of first order, through their later orders and revenue."""
+    return cohorts.acquisition_cohort_value(*_feeds(spark, data_dir))
+
+
+ACQUISITION_COHORT_VALUE_SQL = f"""
+WITH sales AS (
+    SELECT DISTINCT * FROM conversions WHERE visitor_id IS NOT NULL
+), customers AS (
+    SELECT visitor_id, date_trunc('month', won_at) AS cohort, (
+        SELECT channel_used FROM touchpoints
+        WHERE touchpoints.visitor_id = won.visitor_id AND touched_at <= won_at AND channel_used IS NOT NULL
+        ORDER BY touched_at, touch_id LIMIT 1
+    ) AS channel_used
+    FROM (SELECT visitor_id, min(converted_at) AS won_at FROM sales GROUP BY 1) AS won
+), months AS (
+    SELECT channel_used, strftime(cohort, '%Y-%m') AS cohort_month, strftime(converted_at, '%Y-%m') AS order_month,
+           CAST(date_diff('month', cohort, converted_at) AS INTEGER) AS months_since, cohort_customers,
+           count(DISTINCT visitor_id) AS active_customers, count(*) AS n_conversions,
+           {sql.money("coalesce(sum(revenue), 0)")} AS revenue
+    FROM (SELECT *, count(*) OVER (PARTITION BY channel_used, cohort) AS cohort_customers FROM customers)
+    JOIN sales USING (visitor_id) GROUP BY 1, 2, 3, 4, 5
+)
+SELECT *, {sql.money("sum(revenue) OVER so_far")} AS cumulative_revenue,
+       sum(revenue) OVER so_far / cohort_customers AS revenue_per_customer
+FROM months WINDOW so_far AS (PARTITION BY channel_used, cohort_month ORDER BY order_month)
+"""

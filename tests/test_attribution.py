@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from adtally.models import markov
 from adtally.models.markov import MAX_DIRECT_CHANNELS, channel_removal_effects
 from adtally.operators import attribution
 from adtally.sources.tables import read_table
@@ -57,6 +58,40 @@ def test_the_share_of_an_unknown_campaign_is_lost(spark, feeds):
     assert_same_rows(returns, [(1, 3, 0.5, 75.0, 0.075), (2, 1, 0.25, 37.5, None)])
 
 
+def test_every_model_returns_all_revenue_against_the_spend_behind_the_touches(spark, feeds):
+    campaigns = frame(spark, "campaigns", [campaign(1, acquisition_cost=300), campaign(2, acquisition_cost=0)])
+    returns = attribution.channel_attributed_return(*feeds, campaigns).collect()
+    assert_same_rows(
+        [row[1:] for row in returns if row.model == "linear"],
+        [
+            ("A", 200.0, 0.25, 37.5, 0.1875),
+            ("B", 0.0, 0.5, 75.0, None),
+            ("C", 100.0, 0.25, 37.5, 0.375),
+            (None, 0.0, 2.0, 7.0, None),
+        ],
+    )
+    for model in attribution.MODELS:
+        assert sum(row.credited_revenue for row in returns if row.model == model) == pytest.approx(157)
+
+
+def test_the_stages_of_the_funnel_nest(spark):
+    """Visitor 1 clicks and buys, 2 only sees and buys, 3 clicks too late, 4 only clicks and 5 only sees."""
+    seen = [touch(visitor, 0, visitor, "A", kind="impression") for visitor in (1, 2, 3, 5)]
+    clicks = [touch(11, 1, 1, "A"), touch(13, 9, 3, "A"), touch(14, 1, 4, "A")]
+    orders = frame(spark, "conversions", [conversion(visitor, 5, visitor) for visitor in (1, 2, 3)])
+    funnel = attribution.channel_funnel(frame(spark, "touchpoints", seen + clicks), orders)
+    assert_same_rows(funnel, [("A", 5, 3, 1, Decimal("20.00"), 2)])
+
+
+def test_the_lag_counts_from_the_first_touch_however_old(spark):
+    touches = [touch(1, 0, 1, "A"), touch(2, 990, 1, "B"), touch(3, 1280, 1, "B"), touch(4, 2001, 1, "C")]
+    orders = frame(spark, "conversions", [conversion(1, 1000, 1), conversion(2, 2000, 1)])
+    assert_same_rows(
+        attribution.conversion_lag(frame(spark, "touchpoints", touches), orders),
+        [("A", 1, 1000.0, 1000.0, 1000.0, Decimal("100.00")), ("B", 1, 720.0, 720.0, 720.0, Decimal("0.00"))],
+    )
+
+
 def test_a_path_across_many_slices_is_whole_and_in_order(spark):
     touches = frame(spark, "touchpoints", [touch(number, 0, 1, str(number // 7)) for number in range(7000)])
     paths = attribution.conversion_paths(touches, frame(spark, "conversions", [conversion(1, 0, 1)]))
@@ -97,7 +132,8 @@ def chance_of_winning(steps, removed=None):
 
 @pytest.mark.parametrize("max_direct_channels", [MAX_DIRECT_CHANNELS, 0])
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
-def test_removal_effects_equal_brute_force(spark, request, data, max_direct_channels):
+def test_removal_effects_equal_brute_force(spark, request, monkeypatch, data, max_direct_channels):
+    monkeypatch.setattr(markov, "BLOCK_CHANNELS", 4)
     data_dir = request.getfixturevalue(data)
     steps = chain_steps(data_dir)
     base = chance_of_winning(steps)
@@ -112,3 +148,9 @@ def test_removal_effects_equal_brute_force(spark, request, data, max_direct_chan
 def test_removal_effect_is_null_when_nothing_is_ever_won(spark, feeds):
     effects = channel_removal_effects(feeds[0], frame(spark, "conversions", []))
     assert_same_rows(effects, [(channel, 0.0, 0.0, None) for channel in "ABC"])
+
+
+def test_a_chain_that_does_not_settle_in_time_is_an_error(feeds, monkeypatch):
+    monkeypatch.setattr(markov, "MAX_SQUARINGS", 1)
+    with pytest.raises(RuntimeError, match="still under way"):
+        channel_removal_effects(*feeds, max_direct_channels=0)

@@ -200,6 +200,16 @@ def test_budget_moves_from_the_worst_line_to_the_best(spark):
     ]
 
 
+def test_spend_without_a_channel_or_type_stays_in_the_budget(spark):
+    rows = [campaign(1, channel_used="Best", roi=9), campaign(2, channel_used="Worst", roi=1)]
+    rows += [campaign(3, channel_used=None, acquisition_cost=70, roi=99), campaign(4, campaign_type=None, roi=-9)]
+    plan = budget.budget_reallocation(frame(spark, "campaigns", rows))
+    assert_same_rows(
+        plan.select("channel_used", "current_budget", "recommended_budget"),
+        [("Best", 1000, 1200), ("Worst", 1000, 800), (None, 70, 70), ("Web", 1000, 1000)],
+    )
+
+
 def test_one_lucky_campaign_does_not_outweigh_the_market(spark):
     market = [
         campaign(1, company="Others", channel_used=channel, roi=roi)
@@ -213,7 +223,8 @@ def test_one_lucky_campaign_does_not_outweigh_the_market(spark):
 def test_budget_plans_keep_the_total_and_no_allowed_swap_improves_them(spark, awkward_data, either_join):
     plans = defaultdict(list)
     for line in budget.budget_reallocation(read_table(spark, awkward_data, "campaigns")).collect():
-        plans[line.company].append((line.budget_change, line.current_budget * 20 // 1 / 100, line.expected_roi))
+        limit = 0 if None in (line.channel_used, line.campaign_type) else line.current_budget * 20 // 1 / 100
+        plans[line.company].append((line.budget_change, limit, line.expected_roi))
     assert plans
     for lines in plans.values():
         assert sum(change for change, _, _ in lines) == 0
