@@ -1,8 +1,9 @@
 """Predicting ROI with additive models.
 
 Every feature is a category: labels as they are, amounts by band. A missing value is then one more category, an
-outlier cannot pull a slope, and an unseen label adds nothing. MLlib fits the hashed categories, with an L2 penalty
-that shrinks the rare ones.
+outlier cannot pull a slope, and an unseen label adds nothing. MLlib fits the most frequent categories, with an L2
+penalty that shrinks the rare ones. The regression solves the normal equations, whose counts of category pairs and
+sums of labels come from one pass over all rows. The classifier has to iterate, and does so on a bounded sample.
 
 Companies grow with the data, so they cannot be coefficients of that model. Each gets an offset afterwards, from an
 aggregate of its residuals: one penalised Newton step, which for squared error is the exact optimum.
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,8 @@ from adtally.schemas import LABEL_WIDTHS
 HOLD_OUT_ONE_IN = 5
 HIGH_ROI = 5
 
-HASHED_FEATURES = 2**15
+MAX_CATEGORIES = 2048
+MAX_CLASSIFIER_ROWS = 2_000_000
 MAX_ITERATIONS = 25
 TOLERANCE = 1e-4
 
@@ -45,6 +47,7 @@ class _Task(NamedTuple):
     curvature: Column
     prior: float
     estimate_without_data: float
+    max_rows: int | None = None
 
 
 def _band(column: str) -> Column:
@@ -73,41 +76,47 @@ def result_features() -> dict[str, Column]:
 
 def _score_held_out(campaigns: DataFrame, features: Mapping[str, Column], task: _Task) -> DataFrame:
     """The held-out campaigns with the model's ``estimate`` and their company's ``offset``."""
-    categories = F.array(*[F.xxhash64(F.lit(name), value) for name, value in features.items()]).alias("categories")
-    rows = campaigns.select("campaign_id", "company", "roi", task.label.cast("double").alias("label"), categories)
-    hasher = HashingTF(inputCol="categories", outputCol="features", numFeatures=HASHED_FEATURES)
+    hashes = [F.xxhash64(F.lit(name), value).cast("string") for name, value in features.items()]
+    label, categories = task.label.cast("double").alias("label"), F.array(*hashes).alias("categories")
+    rows = campaigns.select("campaign_id", "company", "roi", label, categories)
     is_held_out = F.col("campaign_id") % HOLD_OUT_ONE_IN == 0
-    training, held_out = rows.where(~is_held_out), hasher.transform(rows.where(is_held_out))
+    training, held_out = rows.where(~is_held_out), rows.where(is_held_out)
     n_training = training.count()
     if n_training == 0:
         return held_out.withColumns({"estimate": F.lit(task.estimate_without_data), "offset": F.lit(0.0)})
 
-    # MLlib goes over its input several times before and after it caches its own copy.
-    training = hasher.transform(training).select("company", "label", "features").persist()
-    try:
-        estimator = task.estimator(standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        model = estimator.setRegParam(task.prior / n_training).fit(training)
-        fitted = model.transform(training).withColumn("estimate", task.estimate)
-        offset = F.sum(F.col("label") - F.col("estimate")) / (F.sum(task.curvature) + task.prior)
-        offsets = Lookup.of_query(fitted.groupBy("company").agg(offset.alias("offset")))
-    finally:
-        training.unpersist()
-    scored = model.transform(held_out).select("campaign_id", "company", "roi", task.estimate.alias("estimate"))
+    n_fitted = min(n_training, task.max_rows or n_training)
+    sample = training.where(F.pmod(F.xxhash64("campaign_id"), F.lit(n_training)) < n_fitted)
+    encoder = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=MAX_CATEGORIES).fit(sample)
+    model = task.estimator(standardization=False, regParam=task.prior / n_fitted).fit(encoder.transform(sample))
+
+    fitted = model.transform(encoder.transform(training)).withColumn("estimate", task.estimate)
+    offset = F.sum(F.col("label") - F.col("estimate")) / (F.sum(task.curvature) + task.prior)
+    offsets = Lookup.of_query(fitted.groupBy("company").agg(offset.alias("offset")))
+    scored = model.transform(encoder.transform(held_out))
+    scored = scored.select("campaign_id", "company", "roi", task.estimate.alias("estimate"))
     return join_lookup(scored, offsets, ["company"], "left", ["campaign_id"]).withColumn("offset", or_zero("offset"))
 
 
 def predict_roi(campaigns: DataFrame) -> DataFrame:
     """The held-out campaigns with the ROI to expect from their set-up and results."""
-    task = _Task(F.col("roi"), LinearRegression, F.col("prediction"), F.lit(1.0), prior=8.0, estimate_without_data=0.0)
+    linear = partial(LinearRegression, solver="normal")
+    task = _Task(F.col("roi"), linear, F.col("prediction"), F.lit(1.0), prior=8.0, estimate_without_data=0.0)
     scored = _score_held_out(campaigns, launch_features() | result_features(), task)
     return scored.selectExpr("campaign_id", "roi", "estimate + offset AS predicted_roi")
 
 
-def classify_high_roi(campaigns: DataFrame, threshold: float = HIGH_ROI) -> DataFrame:
-    """The held-out campaigns with their chance, judged before launch, of an ROI of at least ``threshold``."""
+def classify_high_roi(
+    campaigns: DataFrame, threshold: float = HIGH_ROI, max_rows: int = MAX_CLASSIFIER_ROWS
+) -> DataFrame:
+    """The held-out campaigns with their chance, judged before launch, of an ROI of at least ``threshold``.
+
+    The coefficients are fitted on about ``max_rows`` campaigns at most, the companies' offsets on all.
+    """
     is_high, chance = F.col("roi") >= threshold, F.col("estimate")
-    logistic, estimate = partial(LogisticRegression, family="binomial"), vector_to_array(F.col("probability"))[1]
-    task = _Task(is_high, logistic, estimate, chance * (1 - chance), prior=2.0, estimate_without_data=0.5)
+    logistic = partial(LogisticRegression, family="binomial", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    estimate, variance = vector_to_array(F.col("probability"))[1], chance * (1 - chance)
+    task = _Task(is_high, logistic, estimate, variance, prior=2.0, estimate_without_data=0.5, max_rows=max_rows)
     odds_for = chance * F.expr(f"exp(greatest(-{MAX_LOG_ODDS}, least({MAX_LOG_ODDS}, offset)))")
     probability = (odds_for / (odds_for + (1 - chance))).alias("probability")
     scored = _score_held_out(campaigns, launch_features(), task)

@@ -1,20 +1,19 @@
 """Estimates from fixed-size sketches, for tables too large for the exact reports.
 
-A large scan has hundreds of thousands of tasks, each of which sends a sketch per group, so the number of sketches
-that one task must merge is kept down: by running the scan as fewer, longer tasks, or by merging in two levels.
+A large scan has hundreds of thousands of tasks, each of which sends a sketch per group, so the sketches are merged in
+two levels: first within groups of tasks, then across them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adtally.functions.features import month_number, month_number_label
 from adtally.operators.cleaning import all_present
 from adtally.scaling.quantiles import QUARTILES
-from adtally.scaling.sampling import shuffle_width
 from adtally.schemas import MEASURE_COLUMNS
 
-# Rank error of the quantile summary: at most one value in this many.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces a quantile by more than 0.03% of the values once in a hundred times.
+QUANTILE_SKETCH_SIZE = 10_000
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
@@ -25,27 +24,31 @@ TRACKED_COMPANIES = 6000
 MERGE_GROUPS = 256
 
 
-def approx_quartiles(campaigns: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def _within_merge_groups(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "merge_group")
+
+
+def approx_quartiles(campaigns: DataFrame, sketch_size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
     """Each channel's exact count and estimated quartiles of every measure."""
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
-    summaries = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS n_values, "
-        f"percentile_approx(double({name}), array({shares}), {accuracy}) AS quartiles)"
-        for name in MEASURE_COLUMNS
+    partial = _within_merge_groups(campaigns.select("channel_used", *MEASURE_COLUMNS), "channel_used").agg(
+        *[F.kll_sketch_agg_double(F.col(name).cast("double"), sketch_size).alias(name) for name in MEASURE_COLUMNS]
     )
-    scan = campaigns.coalesce(shuffle_width(campaigns.sparkSession))
-    channels = scan.groupBy("channel_used").agg(F.expr(f"array({summaries}) AS summaries"))
-    quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
-    estimates = channels.select("channel_used", F.inline("summaries"))
-    return estimates.selectExpr("channel_used", "column_name", "n_values", *quartiles)
+    sketches = partial.unpivot(["channel_used"], list(MEASURE_COLUMNS), "column_name", "sketch")
+    merged = sketches.groupBy("channel_used", "column_name").agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    n_values = F.kll_sketch_get_n_double("sketch")
+    quartiles = [
+        F.when(n_values > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(float(share)))).alias(name)
+        for name, share in QUARTILES.items()
+    ]
+    return merged.select("channel_used", "column_name", n_values.alias("n_values"), *quartiles)
 
 
 def approx_distinct_companies(campaigns: DataFrame) -> DataFrame:
     """The estimated number of companies on each channel, by month and, from the same sketches, for ``all`` time."""
-    used = campaigns.where(all_present(["company", "channel_used", "campaign_date"]))
-    used = used.coalesce(shuffle_width(campaigns.sparkSession))
+    needed = ["company", "channel_used", "campaign_date"]
+    used = campaigns.select(*needed).where(all_present(needed))
     # The sketch skips empty text, which is a name here, so it is fed a hash of the name.
-    months = used.groupBy("channel_used", month_number().alias("month_number")).agg(
+    months = _within_merge_groups(used, "channel_used", month_number().alias("month_number")).agg(
         F.count("*").alias("num_campaigns"), F.hll_sketch_agg(F.xxhash64("company"), HLL_BITS).alias("sketch")
     )
     periods = months.withColumn("period", F.explode(F.array(month_number_label(F.col("month_number")), F.lit("all"))))
@@ -60,8 +63,7 @@ def frequent_companies(campaigns: DataFrame, min_share: float = 0.01) -> DataFra
     # A null is added because Spark cannot combine zero sketches. It is neither counted nor reported.
     no_name = campaigns.sparkSession.sql("SELECT CAST(NULL AS string) AS company")
     names = campaigns.select("company").where(F.col("company").isNotNull()).union(no_name)
-    groups = names.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group")
-    sketches = groups.agg(
+    sketches = _within_merge_groups(names).agg(
         F.count("company").alias("n"), F.expr(f"approx_top_k_accumulate(company, {TRACKED_COMPANIES}) AS sketch")
     )
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_COMPANIES}), {int(2 / min_share) + 1})"

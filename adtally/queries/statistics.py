@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators import correlation, distribution, sketches
+from adtally.operators import correlation, distribution, patterns, sketches
 from adtally.queries import sql_parts as sql
 from adtally.sources.tables import read_table
 
@@ -128,3 +128,25 @@ def approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the advertisers with at least 1% of the campaigns, without counting the long tail."""
     return sketches.frequent_companies(read_table(spark, data_dir, "campaigns"))
+
+
+def high_roi_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the combinations of advertiser, targeting, channel and budget that reach a high ROI unusually often."""
+    return patterns.high_roi_patterns(read_table(spark, data_dir, "campaigns"))
+
+
+_TRAITS = ", ".join(patterns.TRAITS)
+
+HIGH_ROI_PATTERNS_SQL = f"""
+WITH overall AS (
+    SELECT count(*) AS n_all, count(*) FILTER (roi >= 5) AS n_high FROM campaigns
+), cells AS (
+    SELECT {_TRAITS}, CAST(list_count([{_TRAITS}]) AS INTEGER) AS n_traits,
+           {sql.NUM_CAMPAIGNS}, count(*) FILTER (roi >= 5) AS high_roi_campaigns
+    FROM (SELECT *, {sql.COST_BUCKET} AS cost_bucket FROM campaigns) GROUP BY CUBE ({_TRAITS})
+    HAVING count(*) >= 10 AND list_count([{_TRAITS}]) + bit_count(grouping({_TRAITS})) = 9
+)
+SELECT cells.*, high_roi_campaigns / num_campaigns / (n_high / n_all) AS lift FROM cells, overall
+WHERE n_traits > 0 AND n_high > 0 AND 1000 * num_campaigns >= n_all
+  AND 2 * high_roi_campaigns * n_all >= 3 * num_campaigns * n_high
+"""
