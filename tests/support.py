@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -160,6 +161,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def flaky(rows: DataFrame) -> DataFrame:
+    """Every first attempt to read the rows fails after some of them, and the second delivers them in reverse."""
+
+    def unreliable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                yield batch.slice(0, batch.num_rows // 2)
+                raise OSError("lost")
+            yield batch[::-1]
+
+    return rows.mapInArrow(unreliable, rows.schema)
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

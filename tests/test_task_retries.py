@@ -1,7 +1,5 @@
 """Tasks that die halfway and are run again, as when an executor is lost, leave no trace in the results."""
 
-from pyspark import TaskContext
-
 from adtally.operators import attribution
 from adtally.plans import loads
 from adtally.queries.attribution import CHANNEL_ATTRIBUTION_SQL
@@ -9,21 +7,11 @@ from adtally.queries.loading import CSV_STAGING_LOAD_SQL, STAGING_QUARANTINE_SQL
 from adtally.sources.landing import land_files
 from adtally.sources.store import TableStore
 from adtally.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, flaky, run_sql
 
 
 def flaky_table(spark, data_dir, name):
-    """Every first attempt to read the table fails after some rows, and the second delivers them in reverse."""
-
-    def unreliable(batches):
-        for batch in batches:
-            if TaskContext.get().attemptNumber() == 0:
-                yield batch.slice(0, batch.num_rows // 2)
-                raise OSError("lost")
-            yield batch[::-1]
-
-    rows = read_table(spark, data_dir, name)
-    return rows.mapInArrow(unreliable, rows.schema)
+    return flaky(read_table(spark, data_dir, name))
 
 
 def test_landing(spark, awkward_data, tmp_path):
