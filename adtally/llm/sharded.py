@@ -2,11 +2,13 @@
 
 A row per token would shuffle many times the corpus, and a frequent token would be a heavy key. So documents are dealt
 into blocks of a few megabytes, and each block asks for each of its keys once. The tables are sharded by a hash of the
-key, and the keys that go from one block to one shard travel as one compressed array.
+key, and the keys that go from one block to one shard travel as one compressed array. Where a corpus needs more tasks
+than its tables need shards, the shards are replicated instead of being cut finer, which keeps those arrays long.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -22,13 +24,15 @@ from adtally.llm.words import chunks
 
 BLOCK_BYTES = 8 << 20
 SHARD_KEYS = 1 << 20
-BLOCKS_PER_SHARD = 4
+BLOCKS_PER_TASK = 4
+SHARDS_BEFORE_REPLICAS = 256
 
 # A message carries keys to a shard: with their weights from a table, or without from a block that asks for them.
 _MESSAGE = pa.schema(
     {"shard": "int32", "table": "int32", "block": "int32", "size": "int32", "keys": "binary", "weights": "binary"}
 )
 _FROM_TABLE = -1
+_ADDRESS = ("shard", "replica", "table")
 
 KeysOfRows = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -79,7 +83,9 @@ def score_blocks(rows: DataFrame, column: str, models: Sequence[Model], blocks:
     """Replace ``column`` by the scores of all models. ``doc_id`` deals the rows into that many blocks."""
     scorers = [model.scorer for model in models]
     n_keys = sum(model.table.count() for model in models)
-    shards = max(parts_for(n_keys, SHARD_KEYS), parts_for(blocks, BLOCKS_PER_SHARD))
+    tasks = parts_for(blocks, BLOCKS_PER_TASK)
+    shards = max(parts_for(n_keys, SHARD_KEYS), min(tasks, SHARDS_BEFORE_REPLICAS))
+    replicas = parts_for(tasks, shards)
 
     def ask(block: pa.Table) -> pa.Table:
         number, messages = block["block"][0].as_py(), []
@@ -103,8 +109,9 @@ def score_blocks(rows: DataFrame, column: str, models: Sequence[Model], blocks:
     messages = dealt.groupBy("block").applyInArrow(ask, from_arrow_schema(_MESSAGE))
     for table, model in enumerate(models):
         messages = messages.union(_offered(model.table, table, shards))
-    answers = messages.repartition("shard").sortWithinPartitions("shard", "table", "block")
-    answers = answers.mapInArrow(_answer, messages.schema)
+    replica = f"explode(if(block = {_FROM_TABLE}, sequence(0, {replicas - 1}), array(block % {replicas})))"
+    delivered = messages.withColumn("replica", F.expr(replica)).repartition("shard", "replica")
+    answers = delivered.sortWithinPartitions(*_ADDRESS, "block").mapInArrow(_answer, messages.schema)
     schema = ", ".join([rows.drop(column).schema.toDDL(), *(scorer.schema for scorer in scorers)])
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
@@ -132,7 +139,7 @@ def _offered(weights: DataFrame, table: int, shards: int) -> DataFrame:
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard of one table at a time, and stream the questions past it."""
     messages = (message for batch in batches for rows in chunks(batch, "keys") for message in rows.to_pylist())
-    for _, to_shard in groupby(messages, lambda message: (message["shard"], message["table"])):
+    for _, to_shard in groupby(messages, itemgetter(*_ADDRESS)):
         index, parts, weights = KeyIndex(), [], None
         for message in to_shard:
             if message["block"] == _FROM_TABLE:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from adtally.llm import partial_matching, quality, queries
+from adtally.llm import partial_matching, quality, queries, sharded
 from adtally.llm.arrays import offsets_of
 from adtally.llm.kneser_ney import kneser_ney_weights
 from adtally.llm.ngrams import Grams
@@ -51,7 +51,8 @@ def plain_scores(training, rows, history):
 
 
 @pytest.mark.parametrize("history, n_training", [(4, 30), (1, 30), (4, 0)])
-def test_code_lengths_equal_those_of_the_textbook_coder(spark, history, n_training):
+def test_code_lengths_equal_those_of_the_textbook_coder(spark, monkeypatch, history, n_training):
+    monkeypatch.setattr(sharded, "SHARDS_BEFORE_REPLICAS", 2)
     training = [*ODD_TEXTS[:6], *(prose(n, 60) for n in range(30))][:n_training]
     texts = [*ODD_TEXTS, *training, prose(50, 50_000), *(prose(n, 30).title() + "!" for n in range(60, 70))]
     rows = [*enumerate(texts), (None, "no id"), (3, "one")]
