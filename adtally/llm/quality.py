@@ -52,8 +52,9 @@ class QualityModel:
         grams = Grams(order, vocabulary.n_symbols)
         if grams.spare_bits < _LEAST_LANGUAGE_BITS:
             raise ValueError("lower the order or the vocabulary size: the keys leave no room for the language")
-        reader = _Perplexity(grams)
-        (windows,) = count_keys(_encoded(sample, vocabulary, grams), "symbols", [lambda rows: reader.windows(rows)[0]])
+        # Encoding and counting in one task would take two Python workers per core.
+        encoded, reader = stored(_encoded(sample, vocabulary, grams), "trusted-symbols"), _Perplexity(grams)
+        (windows,) = count_keys(encoded, "symbols", [lambda rows: reader.windows(rows)[0]])
         return cls(vocabulary, grams, stored(kneser_ney_weights(grams, windows), "quality-model"))
 
     def perplexities(self, documents: DataFrame, block_bytes: int = _TEXT_BYTES_PER_BLOCK) -> DataFrame:

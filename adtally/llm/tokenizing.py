@@ -1,6 +1,7 @@
 """Encoding whole texts with a file of the ``tokenizers`` library."""
 
 import itertools
+import os
 from functools import cached_property
 from pathlib import Path
 
@@ -54,6 +55,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and each further thread would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
