@@ -2,7 +2,7 @@
 
 Frequent words are symbols of their own. Any other word stands for its shape: its length, and the kinds of character
 that it starts and ends with. It then costs what it takes to pick one of the words of that shape. Three or more equal
-words in a row are one such rare token, because an n-gram model cannot tell a stutter from a likely word.
+words in a row have a shape of their own, because an n-gram model cannot tell a stutter from a likely word.
 """
 
 from collections.abc import Iterator
@@ -77,7 +77,7 @@ class Vocabulary:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of the texts as a ragged array of keys: hashes with the shape in their lowest bits."""
+    """The words of the texts as a ragged array of keys: hashes with the shape in their lowest bits."""
     words = Words.of(texts)
     hashes = words.hashes().view(np.int64)
     first, last = _KINDS[words.data[words.starts]], _KINDS[words.data[words.ends - 1]]
@@ -90,5 +90,4 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     run_length = np.repeat(run_lengths, run_lengths)
     stutter = run_length >= _SHORTEST_RUN
     shapes[stutter] = _WORD_SHAPES + np.minimum(run_length[stutter], _LONGEST_RUN)
-    tokens = np.flatnonzero(leading[:-1] | ~stutter)
-    return (hashes & -_SHAPES | shapes)[tokens], np.searchsorted(tokens, words.offsets)
+    return hashes & -_SHAPES | shapes, words.offsets
