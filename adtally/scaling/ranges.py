@@ -12,15 +12,11 @@ MAX_RANGES = 128
 
 _BINS = 4096
 # A number that rises with a value of each type, to tell the wide gaps between ranges from the narrow ones.
-_POSITIONS = {
-    "date": "unix_date({})",
-    "timestamp_ntz": "timestampdiff(SECOND, TIMESTAMP_NTZ '2000-01-01', {})",
-    "string": "conv(rpad(hex({}), 16, '0'), 16, 10)",
-}
+_POSITIONS = {"date": "unix_date({})", "string": "conv(rpad(hex({}), 16, '0'), 16, 10)"}
 
 
 def within_ranges(column: str, spans: DataFrame, max_ranges: int = MAX_RANGES) -> Column:
-    """A condition that holds wherever ``column`` lies between the two columns of some row of ``spans``.
+    """A condition that holds wherever a number, date or text lies between the two columns of some row of ``spans``.
 
     It names ``max_ranges`` ranges at most. Beyond that the narrowest gaps are bridged, so it may also hold elsewhere.
     """

@@ -25,6 +25,9 @@ MATCHES = "last_click_matches"
 _CLICK = ("visitor_id", "touched_at", "touch_id", "campaign_id", "channel_used")
 _CONVERSION = ("visitor_id", "converted_at", "conversion_id", "revenue")
 
+# Spark hands Parquet no filter on a timestamp without a zone, so the stored rows carry their day as well.
+_DAY = "event_day"
+
 
 def match_last_clicks(touchpoints: DataFrame, conversions: DataFrame) -> StreamJob:
     """Keep ``last_click_matches`` current. A click that arrives after its conversion still counts."""
@@ -39,6 +42,10 @@ def matches(store: IncrementalStore) -> DataFrame:
     return store.table(MATCHES).select(*shown)
 
 
+def _dated(rows: DataFrame, moment: str) -> DataFrame:
+    return rows.withColumn(_DAY, F.col(moment).cast("date"))
+
+
 def _rematch(events: DataFrame, store: IncrementalStore) -> Tables:
     arrived = checkpointed(events.distinct())
     is_click, is_conversion = F.col("touch_id").isNotNull(), F.col("conversion_id").isNotNull()
@@ -58,8 +65,8 @@ def _rematch(events: DataFrame, store: IncrementalStore) -> Tables:
         )
 
     def within(moment: str, start: str, end: str) -> Restriction:
-        """The stored tables are sorted by time, so only the pages within these periods are read."""
-        in_range = cache(lambda: within_ranges(moment, spans().table.select(start, end)))
+        """The stored tables are sorted by day, so only the pages within these periods are read."""
+        in_range = cache(lambda: within_ranges(_DAY, spans().table.selectExpr(f"date({start})", f"date({end})")))
 
         def restrict(rows: DataFrame) -> DataFrame:
             spread_by = [name for name in ("conversion_id", "touch_id") if name in rows.columns]
@@ -68,18 +75,18 @@ def _rematch(events: DataFrame, store: IncrementalStore) -> Tables:
 
         return restrict
 
-    old_clicks = store.rows_so_far(CLICKS, new_clicks, within("touched_at", "clicks_from", "clicks_to"))
+    old_clicks = store.rows_so_far(CLICKS, new_clicks, within("touched_at", "clicks_from", "clicks_to")).drop(_DAY)
     reopened = store.rows_so_far(MATCHES, arrived, within("converted_at", "conversions_from", "conversions_to"))
-    reopened = checkpointed(reopened)
+    reopened = checkpointed(reopened.drop(_DAY))
 
     # A stored match holds the best of the earlier clicks, so it stands in for them.
     candidates = arrived.unionByName(reopened)
     clicks = candidates.where(is_click).select(*_CLICK).union(old_clicks)
     settled = last_clicks(clicks, candidates.where(is_conversion).select(*_CONVERSION)).select(*_CONVERSION, "click.*")
     match = ["conversion_id", "touch_id"]
-    changes = join_null_safe(settled, reopened.select(*match), match, "left_anti")
+    changes = checkpointed(_dated(join_null_safe(settled, reopened.select(*match), match, "left_anti"), "converted_at"))
     writes = {
-        CLICKS: partial(store.append, CLICKS, new_clicks, ["touched_at", "touch_id"]),
-        MATCHES: partial(store.merge, MATCHES, changes, ["conversion_id"], ["converted_at", "conversion_id"]),
+        CLICKS: partial(store.append, CLICKS, _dated(new_clicks, "touched_at"), [_DAY, "touch_id"]),
+        MATCHES: partial(store.merge, MATCHES, changes, ["conversion_id"], [_DAY, "conversion_id"]),
     }
     return run_together(store.spark, writes)

@@ -49,10 +49,11 @@ def _count_new_items(items: DataFrame, store: IncrementalStore) -> Tables:
     fresh = checkpointed(arrived.join(repeats, list(_ITEM), "left_anti"))
     conditions = {"n_updates": "is_update", "n_campaigns": "NOT is_update", "n_late": "late", "n_invalid": "invalid"}
     added = fresh.selectExpr("update_day", *[f"bigint({holds}) AS {name}" for name, holds in conditions.items()])
-    days = store.rows_so_far(DAILY_COUNTS, added).union(added).groupBy("update_day")
+    held = store.rows_so_far(DAILY_COUNTS, added, among(fresh.select("update_day").distinct(), ["update_day"]))
+    days = held.union(added).groupBy("update_day").agg(*[F.sum(name).alias(name) for name in conditions])
     writes = {
         COUNTED: partial(store.append, COUNTED, fresh.select(*_ITEM), _ITEM),
-        DAILY_COUNTS: partial(store.write, DAILY_COUNTS, days.agg(*[F.sum(name).alias(name) for name in conditions])),
+        DAILY_COUNTS: partial(store.merge, DAILY_COUNTS, days, ["update_day"], ["update_day"]),
     }
     return run_together(store.spark, writes)
 

@@ -41,8 +41,7 @@ def operator_metrics(rows, operator, metric):
 
 @pytest.mark.parametrize(
     "value",
-    ["id * 9007199254740993", "date_add(DATE '2023-01-01', int(id))", "concat('it\\'s ', lpad(id + 500, 4, '0'))"]
-    + ["timestampadd(MILLISECOND, id * 700, TIMESTAMP_NTZ '2023-03-12 02:30:00')"],
+    ["id * 9007199254740993", "date_add(DATE '2023-01-01', int(id))", "concat('it\\'s ', lpad(id + 500, 4, '0'))"],
 )
 def test_ranges_cover_every_span_and_leave_out_the_widest_gaps(spark, value):
     chance = random.Random(1)
