@@ -165,5 +165,10 @@ def _dot(a: Column | str, b: Column | str) -> Column:
 
 
 def _unit(vector: str) -> Column:
-    lengths = F.array_repeat(F.sqrt(_dot(vector, vector)), F.size(vector))
-    return F.zip_with(vector, lengths, lambda x, length: x / length)
+    """The vector at length 1. It is first divided by its largest component, so that its squares stay in range."""
+    scaled = _divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return _divided(scaled, F.sqrt(_dot(scaled, scaled)))
+
+
+def _divided(vector: Column | str, divisor: Column) -> Column:
+    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda x, by: x / by)

@@ -84,3 +84,9 @@ def test_no_vectors_have_no_links(spark):
     assert similar_vectors(table(spark, EMBEDDINGS, [])).count() == 0
     with pytest.raises(ValueError, match="threshold"):
         similar_vectors(table(spark, EMBEDDINGS, []), threshold=1.5)
+
+
+def test_links_do_not_depend_on_the_length_of_a_vector(spark):
+    rows = [(n, [3 * scale, -4 * scale]) for n, scale in enumerate([1e-200, 1.0, 1e200])] + [(3, [4e200, 3e200])]
+    expected = [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False), (3, 0, 3, True)]
+    assert_same_rows(similar_vectors(table(spark, "vec_id long, embedding array<double>", rows)), expected)
