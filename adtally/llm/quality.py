@@ -9,17 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.arrays import from_binary
+from adtally.llm.arrays import GOLDEN_RATIO, from_binary, mix
 from adtally.llm.frames import stored
 from adtally.llm.kneser_ney import kneser_ney_weights
 from adtally.llm.ngrams import Grams, Ragged
 from adtally.llm.sharded import BLOCK_BYTES, Model, blocks_for, count_keys, score_blocks
+from adtally.llm.shingles import multiset_min_hash
 from adtally.llm.vocabulary import Vocabulary
 from adtally.llm.words import chunks
 from adtally.scaling.joins import Lookup, join_lookup
 
 # Quantiles are read from a histogram of log10 perplexity with this many bins per unit, and rounded up to a bin's edge.
 BINS_PER_DECADE = 1000
+# A text's family is the least hash of its runs of this many symbols: copies share it, and so do most near copies.
+FAMILY_SYMBOLS = 13
 
 _LEAST_LANGUAGE_BITS = 15
 # A word and its space take about three times the two bytes of its symbol.
@@ -58,7 +61,7 @@ class QualityModel:
         return cls(vocabulary, grams, stored(kneser_ney_weights(grams, windows), "quality-model"))
 
     def perplexities(self, documents: DataFrame, block_bytes: int = _TEXT_BYTES_PER_BLOCK) -> DataFrame:
-        """``doc_id``, ``lang``, ``n_tokens`` with the end, and ``perplexity`` for each row, also a repeated one.
+        """``doc_id``, ``lang``, ``n_tokens`` with the end, ``perplexity`` and ``family`` of every row.
 
         Null is a language like any other. The perplexity is null for a text without words, and in a language without
         trusted text. Other columns are ignored.
@@ -66,7 +69,7 @@ class QualityModel:
         encoded = _encoded(documents.select("doc_id", "lang", "text"), self.vocabulary, self.grams)
         model = Model(self.weights, _Perplexity(self.grams))
         scored = score_blocks(encoded, "symbols", [model], blocks_for(documents, block_bytes))
-        return scored.select("doc_id", "lang", "n_tokens", "perplexity")
+        return scored.select("doc_id", "lang", "n_tokens", "perplexity", "family")
 
 
 def classify(documents: DataFrame, model: QualityModel, quantile: float = 2 / 3, tolerance: float = 10.0) -> DataFrame:
@@ -76,16 +79,20 @@ def classify(documents: DataFrame, model: QualityModel, quantile: float = 2 / 3,
     share of any corpus; the default rejects only what lies far above the bulk, so a clean corpus stays whole. Ties with
     the threshold are kept. A null or wordless text is rejected, any other text without a model is kept, and an empty
     table gives an empty result.
+
+    A family of copies enters the quantile once, with its mean. Otherwise one text that fills a third of the corpus
+    would set the threshold: if junk, so high that all junk passes, and if trusted, so low that little else does.
     """
     scored = stored(model.perplexities(documents), "perplexities")
-    bins = F.ceil(F.log10("perplexity") * BINS_PER_DECADE).alias("bin")
-    histogram = scored.where("perplexity IS NOT NULL").groupBy("lang", bins).count()
+    mean_bin = F.ceil(F.avg(F.ceil(F.log10("perplexity") * BINS_PER_DECADE))).alias("bin")
+    families = scored.where("perplexity IS NOT NULL").groupBy("lang", "family").agg(mean_bin)
+    histogram = families.groupBy("lang", "bin").count()
     language = Window.partitionBy("lang")
     reached = F.sum("count").over(language.orderBy("bin")) >= quantile * F.sum("count").over(language)
     threshold = F.pow(10.0, F.min("bin") / BINS_PER_DECADE + math.log10(tolerance)).alias("threshold")
     thresholds = histogram.withColumn("reached", reached).where("reached").groupBy("lang").agg(threshold)
 
-    judged = join_lookup(scored, Lookup.of_query(thresholds), ["lang"], "left", spread_by=["doc_id"])
+    judged = join_lookup(scored.drop("family"), Lookup.of_query(thresholds), ["lang"], "left", spread_by=["doc_id"])
     return judged.withColumn("kept", F.expr("n_tokens > 1 AND coalesce(perplexity <= threshold, true)"))
 
 
@@ -103,10 +110,15 @@ def _encoded(documents: DataFrame, vocabulary: Vocabulary, grams: Grams) -> Data
     return vocabulary.encode(documents).withColumn("model", F.pmod(F.xxhash64("lang"), F.lit(1 << grams.spare_bits)))
 
 
+def _families(rows: pa.RecordBatch) -> np.ndarray:
+    symbols, offsets = from_binary(rows["symbols"], "<u2")
+    return multiset_min_hash(mix(symbols.astype(np.uint64) + GOLDEN_RATIO), offsets, FAMILY_SYMBOLS)
+
+
 @dataclass(frozen=True)
 class _Perplexity:
     grams: Grams
-    schema = "n_tokens long, perplexity double"
+    schema = "n_tokens long, perplexity double, family long"
 
     def windows(self, rows: pa.RecordBatch) -> Ragged:
         return self.grams.windows(*from_binary(rows["symbols"], "<u2"), rows["model"].to_numpy())
@@ -118,7 +130,11 @@ class _Perplexity:
         scores, trained = self.grams.log_probabilities(self._texts(block), keys, weights)
         n_tokens = np.diff(from_binary(block["symbols"], "<u2")[1]) + 1
         perplexities = 10 ** ((block["spelling_cost"].to_numpy() - scores) / n_tokens)
-        return {"n_tokens": n_tokens, "perplexity": pa.array(perplexities, mask=~trained | (n_tokens == 1))}
+        return {
+            "n_tokens": n_tokens,
+            "perplexity": pa.array(perplexities, mask=~trained | (n_tokens == 1)),
+            "family": np.concatenate([_families(rows) for rows in chunks(block, "symbols")]),
+        }
 
     def _texts(self, block: pa.Table) -> Iterator[Ragged]:
         return map(self.windows, chunks(block, "symbols"))

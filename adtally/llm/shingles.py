@@ -12,11 +12,28 @@ from adtally.llm.words import Words
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's different runs of ``width`` words as a ragged array. Fewer words are one shingle; none are none."""
     words = Words.of(texts)
-    n_words = np.diff(words.offsets)
+    shingles, offsets, first = _sorted_shingles(words.hashes(), words.offsets, width)
+    return shingles[first], offsets_of(first)[offsets]
+
+
+def multiset_min_hash(words: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """One min-hash of the shingles of each row of word hashes, in which every repeat counts; 0 for an empty row."""
+    shingles, offsets, first = _sorted_shingles(words, offsets, width)
+    places = np.arange(len(shingles), dtype=np.uint64)
+    numbered = mix(shingles + places - np.maximum.accumulate(places * first))
+    filled = offsets[:-1] < offsets[1:]
+    least = np.zeros(len(filled), np.int64)
+    least[filled] = np.minimum.reduceat(numbered.view(np.int64), offsets[:-1][filled])
+    return least
+
+
+def _sorted_shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All shingles of each row of word hashes as a ragged array, and whether each is the first of its value there."""
+    n_words = np.diff(offsets)
     # Blanks after each text complete the one shingle of a short text.
     padded_offsets = offsets_of(n_words + width)
     padded = np.zeros(padded_offsets[-1], np.uint64)
-    padded[ranges(padded_offsets[:-1], n_words)] = words.hashes()
+    padded[ranges(padded_offsets[:-1], n_words)] = words
     rolled = padded.copy()
     for ahead in range(1, width):
         rolled *= GOLDEN_RATIO
@@ -28,7 +45,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         shingles[start:end].sort()
     first = run_starts(shingles)
     first[offsets[:-1][counts > 0]] = True
-    return shingles[first], offsets_of(first)[offsets]
+    return shingles, offsets, first
 
 
 def fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

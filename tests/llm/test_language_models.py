@@ -141,3 +141,17 @@ def test_each_language_has_its_own_model_and_threshold(spark):
 def test_an_empty_table_is_judged_without_a_model(spark):
     labels = table(spark, "doc_id long, quality int", [(1, None)])
     assert queries.judge_quality(documents(spark, []), labels).count() == 0
+
+
+@pytest.mark.parametrize("copies_are_clean", [True, False])
+def test_copies_on_a_third_of_the_rows_do_not_set_the_threshold_of_their_language(spark, copies_are_clean):
+    clean = [(n, prose(n, 120), "fr" if n < 100 else "en", "web") for n in range(800)]
+    # Deliberately corrupted text, made up for the test.
+    junk = [(900, "KA### LO$$$ " * 40, "fr", "web")]
+    copied = prose(999, 200) if copies_are_clean else "MI%%% NE&&& " * 100
+    copies = [(1000 + n, f"{copied} {prose(n, n % 3)}", "fr", "web") for n in range(400)]
+    good = [row[0] for row in clean + copies * copies_are_clean]
+
+    docs = table(spark, DOCUMENTS, clean + junk + copies)
+    model = quality.QualityModel.train(docs, table(spark, "doc_id long", [(n,) for n in good[::4]]))
+    assert sorted(row.doc_id for row in quality.classify(docs, model).where("kept").collect()) == good
