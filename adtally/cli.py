@@ -68,8 +68,7 @@ def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def infer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV files of differing layouts as one table with inferred types."""
-    lines = csv_files.read_lines(spark, args.source, skip_blank=True)
-    return loads.load_inferred(lines, TableStore(spark, args.store), args.columns)
+    return loads.load_inferred(args.source, TableStore(spark, args.store), args.columns)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

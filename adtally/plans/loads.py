@@ -4,11 +4,11 @@ The ``write_`` functions only prepare new table versions, so that a longer job c
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators import cleaning, profiling
@@ -36,6 +36,11 @@ SKIPPED_FILES = "skipped_files"
 CAMPAIGN_KEYS = {CAMPAIGN_TABLE: Keys("campaign_id")}
 
 
+def skipped_files(spark: SparkSession, folder: str, extensions: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
+    """For ``write_all``: the table of the folder's files that a reader of these extensions passes over."""
+    return {SKIPPED_FILES: partial(other_files, spark, folder, extensions)}
+
+
 def _write_lines(
     parsed: DataFrame, columns: Mapping[str, Sequence[str]], folder: str, extensions: Sequence[str], store: TableStore
 ) -> Tables:
@@ -44,7 +49,7 @@ def _write_lines(
     destination = F.when(is_record, STAGING).when(~is_record, MALFORMED_LINES).otherwise(DAMAGED_ARCHIVES)
     writes = {
         "lines": partial(store.write_split, parsed, destination, columns),
-        "files": partial(store.write_all, {SKIPPED_FILES: partial(other_files, store.spark, folder, extensions)}),
+        "files": partial(store.write_all, skipped_files(store.spark, folder, extensions)),
     }
     written = run_together(store.spark, writes)
     return written["lines"] | written["files"]
@@ -78,17 +83,21 @@ def load_archives(source_folder: str, store: TableStore) -> DataFrame:
     return store.table(STAGING)
 
 
-def load_inferred(lines: DataFrame, store: TableStore, columns: Sequence[str] | None = None) -> DataFrame:
-    """The same for CSV lines of senders who share no layout, as one table whose types are inferred."""
+def load_inferred(source_folder: str, store: TableStore, columns: Sequence[str] | None = None) -> DataFrame:
+    """The same for CSV files of senders who share no layout, as one table whose types are inferred."""
+    lines = csv_files.read_lines(store.spark, source_folder, skip_blank=True)
     table, set_aside = inference.read_inferred(lines, columns)
-    store.publish(store.write_all({STAGING: table, MALFORMED_LINES: set_aside}))
+    skipped = skipped_files(store.spark, source_folder, csv_files.EXTENSIONS)
+    store.publish(store.write_all({STAGING: table, MALFORMED_LINES: set_aside, **skipped}))
     return store.table(STAGING)
 
 
 def export_cleaned(source_folder: str, store: TableStore) -> DataFrame:
     """Replace the CSV export by the archives' complete, distinct records with their click-through rate."""
     cleaned = with_ctr(cleaning.clean_complete(zip_archives.read_records(store.spark, source_folder)))
-    return store.replace(CLEANED_EXPORT, cleaned, "csv")
+    skipped = store.write_all(skipped_files(store.spark, source_folder, zip_archives.EXTENSIONS))
+    store.publish({CLEANED_EXPORT: store.write(CLEANED_EXPORT, cleaned, "csv"), **skipped})
+    return store.table(CLEANED_EXPORT)
 
 
 def write_campaigns(staged: DataFrame, warehouse: Warehouse) -> Tables:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import breakdowns, cleaning, correlation, distribution, features, profiling, rankings, trends
 from adtally.operators.totals import SharedTotals
-from adtally.plans.loads import CAMPAIGN_TABLE, CLEANED_EXPORT
+from adtally.plans.loads import CAMPAIGN_TABLE, CLEANED_EXPORT, skipped_files
 from adtally.schemas import CAMPAIGN_COLUMNS
 from adtally.sources import zip_archives
 from adtally.sources.store import TableStore
@@ -90,5 +90,6 @@ def run_exploration(spark: SparkSession, archive_folder: str, output_folder: str
     reports = {report.__name__: partial(report, cleaned) for report in EXPLORATION_REPORTS}
     reports |= {report.__name__: partial(report, raw) for report in RAW_PROFILES}
     reports["top_campaigns"] = partial(rankings.top_rows_by_column, cleaned, ["roi"])
+    reports |= skipped_files(spark, archive_folder, zip_archives.EXTENSIONS)
     store.publish(tables | store.write_all(reports))
     return store.table("period_kpis")

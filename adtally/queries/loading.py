@@ -65,8 +65,7 @@ def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files of senders who share no layout into one typed table, setting aside what does not fit."""
     folder = land_files(read_table(spark, data_dir, "mixed_csv_files"), "body", new_folder(spark, "landing"), "csv")
-    lines = csv_files.read_lines(spark, folder, skip_blank=True)
-    return loads.load_inferred(lines, TableStore(spark, new_folder(spark, "staging")))
+    return loads.load_inferred(folder, TableStore(spark, new_folder(spark, "staging")))
 
 
 def campaign_table_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 
 import pytest
 
-from adtally.plans import loads
+from adtally.plans import loads, reports
 from adtally.queries import loading, streams, warehouse
 from adtally.scaling.concurrency import run_together
 from adtally.sources import csv_files, inference, zip_archives
@@ -252,6 +252,23 @@ def test_extensions_match_in_any_case_and_other_files_are_listed(source, store):
     assert skipped() == ["2.CSV", "packed.Csv.GZ"]
 
 
+def test_the_inferred_load_the_export_and_the_exploration_list_other_files_too(spark, source, store):
+    (source / "1.csv").write_text(csv_text(staged("1")))
+    (source / "2.zip").write_bytes(zipped({"a.csv": csv_text(staged("2"))}))
+
+    def skipped():
+        listed = TableStore(spark, store.location).table(loads.SKIPPED_FILES)
+        return sorted(row.path.rpartition("/")[2] for row in listed.collect())
+
+    loads.load_inferred(str(source), store)
+    assert skipped() == ["2.zip"]
+    loads.export_cleaned(str(source), store)
+    assert skipped() == ["1.csv"]
+    (source / "notes.txt").write_text("not a delivery")
+    reports.run_exploration(spark, str(source), store.location)
+    assert skipped() == ["1.csv", "notes.txt"]
+
+
 @pytest.mark.parametrize("in_memory_bytes", [0, zip_archives.IN_MEMORY_BYTES])
 def test_a_corrupt_member_is_damage_at_any_size(spark, source, in_memory_bytes):
     methods = [zipfile.ZIP_BZIP2, zipfile.ZIP_DEFLATED, zipfile.ZIP_LZMA]
@@ -280,7 +297,7 @@ def test_repeated_and_case_variant_names_lose_no_value(spark, source, store):
     (source / "1.csv").write_text('\n  \na,a, ROI ,File_ID,\n1,2,3,4,5\n"a","a"," ROI ",File_ID,""\n1,2\n')
     (source / "2.csv").write_text("roi,A_2\n0.5,x\n")
     (source / "3.csv").write_text('a,"broken\n1,2\n')
-    table = loads.load_inferred(csv_files.read_lines(spark, str(source), skip_blank=True), store)
+    table = loads.load_inferred(str(source), store)
     assert [row.asDict() for row in table.orderBy("file_id").collect()] == [
         {"file_id": 1, "a": 1, "a_3": 2, "roi": 3.0, "file_id_2": 4, "unnamed": 5, "a_2": None},
         {"file_id": 2, "a": None, "a_3": None, "roi": 0.5, "file_id_2": None, "unnamed": None, "a_2": "x"},
