@@ -57,6 +57,14 @@ def sieved(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.join(F.broadcast(bitmap), passes, "left_semi")
 
 
+def wrapped(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Documents ready for a join: the ``keys``, a ``digest`` of the text to salt by, and all columns within ``row``.
+
+    In there, no name of theirs can clash with one that the join brings.
+    """
+    return documents.select(*keys, F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
+
+
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``, with all their columns. Null matches null."""
     ids = unwanted.select("doc_id").distinct().alias("unwanted")

@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import each_of, stored
+from adtally.llm.frames import each_of, join_salted, stored, wrapped
 from adtally.llm.words import WORD_PATTERN
-from adtally.scaling.joins import Lookup, join_lookup, join_null_safe
+from adtally.scaling.joins import Lookup, join_lookup
 from adtally.scaling.windows import SlicedWindow, after, before, overall
 
 # Weights by source name, or a cycle of weights that is dealt to the sources in code point order, null last.
@@ -89,8 +89,8 @@ def source_targets(sources: DataFrame, weights: SourceWeights, budget: float, ma
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``documents``, with all its columns, as many times as the plan takes it."""
-    rows = documents.select("doc_id", "source", F.struct("*").alias("row"))
-    rows = join_null_safe(rows, plan.select("doc_id", "source", "copies"), ["doc_id", "source"])
+    keys = ["doc_id", "source"]
+    rows = join_salted(wrapped(documents, keys), plan.select(*keys, "copies"), keys, ["digest"])
     return rows.select("row", each_of(F.col("copies"))).select("row.*")
 
 

@@ -80,7 +80,10 @@ def count_keys(rows: DataFrame, column: str, kinds: Sequence[KeysOfRows]) -> lis
 
 
 def score_blocks(rows: DataFrame, column: str, models: Sequence[Model], blocks: int) -> DataFrame:
-    """Replace ``column`` by the scores of all models. ``doc_id`` deals the rows into that many blocks."""
+    """Replace ``column`` by the scores of all models.
+
+    The rows are dealt into that many blocks by id and content, so those with a null or shared id fill no single block.
+    """
     scorers = [model.scorer for model in models]
     n_keys = sum(model.table.count() for model in models)
     tasks = parts_for(blocks, BLOCKS_PER_TASK)
@@ -105,7 +108,7 @@ def score_blocks(rows: DataFrame, column: str, models: Sequence[Model], blocks:
             columns |= scorer.score(block, keys, weights)
         return pa.table(columns)
 
-    dealt = rows.withColumn("block", hashed_into(blocks, "doc_id"))
+    dealt = rows.withColumn("block", hashed_into(blocks, "doc_id", column))
     messages = dealt.groupBy("block").applyInArrow(ask, from_arrow_schema(_MESSAGE))
     for table, model in enumerate(models):
         messages = messages.union(_offered(model.table, table, shards))
