@@ -66,7 +66,9 @@ def wrapped(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``unwanted``, with all their columns. Null matches null."""
-    ids = unwanted.select("doc_id").distinct().alias("unwanted")
-    same_id = F.col("document.doc_id").eqNullSafe(F.col("unwanted.doc_id"))
-    return documents.alias("document").join(ids, same_id, "left_anti")
+    """The documents whose ``doc_id`` is not in ``unwanted``, with all their columns. Null matches null.
+
+    The ids are stored and measured first, so the texts are shuffled only where there are too many ids to broadcast.
+    """
+    ids = Lookup.of_stored(stored(unwanted.select("doc_id").distinct(), "unwanted-ids"))
+    return join_lookup(wrapped(documents, ["doc_id"]), ids, ["doc_id"], "left_anti", ["digest"]).select("row.*")

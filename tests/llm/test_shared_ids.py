@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import stored
+from adtally.llm.frames import stored, without_ids
 from adtally.llm.mixing import apply_mix
 from adtally.llm.sharded import Model, score_blocks
+from tests.llm.corpus import DOCUMENTS, table
 from tests.support import settings
 
 ROWS = 600_000
@@ -40,3 +41,12 @@ def test_the_mix_is_spread_over_its_tasks(spark, half_without_ids):
         tasks = apply_mix(half_without_ids, plan).groupBy(F.spark_partition_id()).count().collect()
     sizes = [task["count"] for task in tasks]
     assert sum(sizes) == 2 * ROWS and max(sizes) < sum(sizes) / 3
+
+
+def test_unwanted_ids_take_all_their_rows_along(spark, either_join):
+    rows = [(1, "a"), (1, "b"), (2, None), (None, "c"), (None, "d"), (3, "e"), (3, "e")]
+    documents = table(spark, DOCUMENTS, [(*row, "en", "web") for row in rows])
+    documents = documents.withColumns({name: F.lit("extra") for name in ("digest", "_salt", "_right_doc_id")})
+    kept = without_ids(documents, table(spark, "doc_id long", [(1,), (1,), (None,), (9,)]))
+    assert kept.dtypes == documents.dtypes
+    assert sorted(row[:2] for row in kept.collect()) == [(2, None), (3, "e"), (3, "e")]
