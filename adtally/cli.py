@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.plans import loads, maintenance, reports, star_schema
 from adtally.queries.catalog import named_queries
 from adtally.session import build_session
-from adtally.sources import csv_files
 from adtally.sources.incremental import IncrementalStore
 from adtally.sources.store import FORMAT_OPTIONS, TableStore
 from adtally.sources.tables import read_table, stream_table
@@ -57,7 +56,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the new campaigns in CSV files to the warehouse and its star schema."""
     warehouse = Warehouse(spark, args.store, args.database)
-    star_schema.publish_changes(loads.write_appended(csv_files.read_records(spark, args.source), warehouse), warehouse)
+    star_schema.publish_changes(loads.write_appended_files(args.source, warehouse), warehouse)
 
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +72,7 @@ def infer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the flat analysis on CSV files."""
-    return reports.run_flat_analysis(csv_files.read_records(spark, args.source), args.store)
+    return reports.run_flat_analysis_of_files(spark, args.source, args.store)
 
 
 def explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,7 +82,7 @@ def explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a typed campaign table current as CSV files arrive."""
-    job = ingest.ingest_csv(csv_files.stream_lines(spark, args.source))
+    job = ingest.ingest_folder(spark, args.source)
     job.start(IncrementalStore(spark, args.store), args.every).awaitTermination()
 
 

@@ -152,6 +152,13 @@ def write_appended(staged: DataFrame, store: IncrementalStore) -> CampaignChange
     return write_changes(delivered.join(resent.select("campaign_id"), "campaign_id", "left_anti"), store)
 
 
+def write_appended_files(source_folder: str, store: IncrementalStore) -> CampaignChanges:
+    """The same from CSV files, which also become the next ``staging``, ``malformed_lines`` and ``skipped_files``."""
+    delivery = write_staging(source_folder, store)
+    changes = write_appended(store.read(delivery[STAGING]), store)
+    return CampaignChanges(delivery | changes.tables, changes.rows)
+
+
 def append_campaigns(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the new campaigns of a delivery. They become visible all at once, after the primary key is verified."""
     warehouse.publish(write_appended(staged, warehouse).tables)

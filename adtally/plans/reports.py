@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import breakdowns, cleaning, correlation, distribution, features, profiling, rankings, trends
 from adtally.operators.totals import SharedTotals
-from adtally.plans.loads import CAMPAIGN_TABLE, CLEANED_EXPORT, skipped_files
+from adtally.plans.loads import CAMPAIGN_TABLE, CLEANED_EXPORT, STAGING, skipped_files, write_staging
 from adtally.schemas import CAMPAIGN_COLUMNS
 from adtally.sources import zip_archives
-from adtally.sources.store import TableStore
+from adtally.sources.store import Tables, TableStore
 
 # The reports of the flat analysis that need only totals, and the keys that those totals are taken by.
 TOTALS_REPORTS = (
@@ -65,13 +65,25 @@ def run_flat_analysis(staged: DataFrame, output_folder: str) -> DataFrame:
     Each report is stored under the name of its function.
     """
     store = TableStore(staged.sparkSession, output_folder)
+    store.publish(_write_flat_analysis(staged, store))
+    return store.table("headline_figures")
+
+
+def run_flat_analysis_of_files(spark: SparkSession, csv_folder: str, output_folder: str) -> DataFrame:
+    """The same from CSV files. The release also holds their ``staging``, ``malformed_lines`` and ``skipped_files``."""
+    store = TableStore(spark, output_folder)
+    delivery = write_staging(csv_folder, store)
+    store.publish(delivery | _write_flat_analysis(store.read(delivery[STAGING]), store))
+    return store.table("headline_figures")
+
+
+def _write_flat_analysis(staged: DataFrame, store: TableStore) -> Tables:
     typed = store.write(CAMPAIGN_TABLE, cleaning.clean_required(staged))
     campaigns = store.read(typed)
     totals = SharedTotals(campaigns, TOTALS_KEYS)
     reports = {report.__name__: partial(report, campaigns) for report in TABLE_REPORTS}
     reports |= {report.__name__: partial(report, totals) for report in TOTALS_REPORTS}
-    store.publish({CAMPAIGN_TABLE: typed, **store.write_all(reports)})
-    return store.table("headline_figures")
+    return {CAMPAIGN_TABLE: typed, **store.write_all(reports)}
 
 
 def run_exploration(spark: SparkSession, archive_folder: str, output_folder: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.plans.loads import CAMPAIGN_TABLE
 from adtally.queries import sql_parts as sql
-from adtally.sources.csv_files import stream_lines
 from adtally.sources.incremental import IncrementalStore
 from adtally.sources.landing import land_csv_files
 from adtally.sources.scratch import new_folder
@@ -19,7 +18,7 @@ def _caught_up(spark: SparkSession, job: StreamJob) -> IncrementalStore:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the typed campaign table current as CSV files arrive, setting bad lines and records aside."""
-    job = ingest.ingest_csv(stream_lines(spark, land_csv_files(spark, data_dir)))
+    job = ingest.ingest_folder(spark, land_csv_files(spark, data_dir))
     return _caught_up(spark, job).table(CAMPAIGN_TABLE)
 
 

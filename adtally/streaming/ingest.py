@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators import cleaning
-from adtally.plans.loads import CAMPAIGN_TABLE, MALFORMED_LINES, REJECTED_ROWS
+from adtally.plans.loads import CAMPAIGN_TABLE, MALFORMED_LINES, REJECTED_ROWS, skipped_files
 from adtally.scaling.concurrency import run_together
 from adtally.schemas import CAMPAIGN_COLUMNS
 from adtally.sources import csv_files
@@ -24,6 +24,15 @@ def ingest_csv(lines: DataFrame) -> StreamJob:
     return StreamJob(lines, _apply)
 
 
+def ingest_folder(spark: SparkSession, folder: str) -> StreamJob:
+    """The same for a landing folder. Each batch also renews ``skipped_files``, the list of its files of other kinds."""
+
+    def apply(lines: DataFrame, store: IncrementalStore) -> Tables:
+        return _apply(lines, store) | store.write_all(skipped_files(spark, folder, csv_files.EXTENSIONS))
+
+    return StreamJob(csv_files.stream_lines(spark, folder), apply)
+
+
 def _apply(lines: DataFrame, store: IncrementalStore) -> Tables:
     parsed = csv_files.parse_by_position(lines).persist()
     records = csv_files.records(parsed)

@@ -1,5 +1,7 @@
 """The command line, from delivered files to tables that SQL can read."""
 
+import pytest
+
 from adtally.cli import main
 from adtally.sources.incremental import IncrementalStore
 from adtally.sources.store import TableStore
@@ -48,3 +50,19 @@ def test_analysis_runs_and_streams(spark, tmp_path):
         store = str(tmp_path / arguments[0])
         main([*arguments, "--store", store])
         assert IncrementalStore(spark, store).table(table).count() == 1
+
+
+@pytest.mark.parametrize("command", ["report", "append", "watch"])
+def test_what_a_delivery_does_not_load_is_listed(spark, tmp_path, command):
+    source, store = tmp_path / "source", str(tmp_path / "store")
+    source.mkdir()
+    (source / "1.csv").write_text(csv_text(staged("1")))
+    if command == "append":
+        main(["refresh", "--source", str(source), "--store", store])
+    (source / "2.CSV").write_text(csv_text(staged("2")) + "\ntoo,short\n")
+    (source / "3.tsv").write_text("Campaign_ID\n3\n")
+    main([command, "--source", str(source), "--store", store])
+    table = IncrementalStore(spark, store).table
+    assert tuples(table("campaigns").select("campaign_id").orderBy("campaign_id")) == [(1,), (2,)]
+    assert tuples(table("malformed_lines")) == [(2, "too,short")]
+    assert [row.path.rsplit("/", 1)[1] for row in table("skipped_files").collect()] == ["3.tsv"]
