@@ -1,9 +1,10 @@
 """Groups of near-duplicate embeddings by sorted projection passes.
 
 Each pass hashes a vector to the signs of 64 random projections and sorts all vectors by that string of bits. Vectors
-at a small angle share a long prefix, so each is compared only with a window of its neighbours in that order. The
-links that the passes confirm are united into components, within which every link is then counted exactly, also where
-a group is far larger than the window.
+at a small angle share a long prefix, so each is compared with a window of its neighbours in that order, and with its
+whole *run*: all vectors that share its leading bits, however many a dense cluster puts there. Whether two vectors share
+a run depends on their angle alone, so the recall holds for any spread of the others. The links that the passes confirm
+are united into components, within which every link is then counted exactly.
 """
 
 import math
@@ -19,6 +20,7 @@ from adtally.llm.arrays import to_lists
 from adtally.llm.components import connected_components, merge_labels
 from adtally.llm.frames import each_of, hashed_into, join_salted, stored
 from adtally.llm.vectors import directions, usable
+from adtally.scaling.joins import Lookup, join_lookup
 from adtally.scaling.windows import SlicedWindow, before
 
 WINDOW = 1024
@@ -27,6 +29,7 @@ TILE_VECTORS = 2048
 _KEY_BITS = 64
 _WINDOWS_PER_SEGMENT = 8
 _ROWS_PER_PRODUCT = 256
+_RUN = ["dimension", "pass", "prefix"]
 
 
 def similar_vectors(
@@ -48,14 +51,22 @@ def similar_vectors(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     vectors = stored(usable(embeddings), "vectors")
-    passes = passes_needed(vectors.count(), window, threshold, recall)
-    segments = _segments(stored(_sort_keys(vectors, passes, seed), "sort-keys"), window)
+    n_vectors = vectors.count()
+    keys = stored(_sort_keys(vectors, passes_needed(n_vectors, window, threshold, recall), seed), "sort-keys")
+    places = stored(_places(keys, _prefix_bits(n_vectors, window), window), "places")
+    segments = places.selectExpr("vec_id", "pass", "prefix", "place", "explode(sequence(segment, reach)) AS segment")
 
     def link_segment(segment: pa.Table) -> pa.Table:
         return _window_links(segment.sort_by("place"), window, threshold)
 
     placed = vectors.join(segments, "vec_id").groupBy("dimension", "pass", "segment")
     components = connected_components(placed.applyInArrow(link_segment, "a long, b long").distinct())
+    split = places.groupBy(*_RUN).agg((F.min("reach") < F.max("segment")).alias("split")).where("split")
+    split = Lookup.of_query(split.select(*_RUN))
+    if split.size:
+        in_split_runs = join_lookup(places.select("vec_id", *_RUN), split, _RUN, "left_semi", ["vec_id"])
+        links = _run_links(in_split_runs, vectors, components, threshold, tile_vectors)
+        components = connected_components(components.union(links))
     members = vectors.join(components.toDF("vec_id", "component"), "vec_id")
     counted = _count_links(members, threshold, tile_vectors)
 
@@ -69,13 +80,17 @@ def similar_vectors(
 
 
 def passes_needed(n_vectors: int, window: int, threshold: float, recall: float) -> int:
-    """A pair meets in a pass if it agrees in the leading bits that narrow all vectors down to one window."""
+    """A pair meets in a pass if it shares a run, whose prefix has ``log2(n_vectors / window)`` bits at most."""
     if n_vectors <= window:
         return 1
     meets = (1 - math.acos(threshold) / math.pi) ** math.log2(n_vectors / window)
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
+def _prefix_bits(n_vectors: int, window: int) -> int:
+    return max(n_vectors // window, 1).bit_length() - 1
+
+
 def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,24 +105,74 @@ def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     return keyed.select("vec_id", "dimension", F.posexplode("keys").alias("pass", "key"))
 
 
-def _segments(keys: DataFrame, window: int) -> DataFrame:
-    """Each vector's ``place`` in each pass, and its ``segment`` there. A segment's last window also opens the next."""
+def _places(keys: DataFrame, prefix_bits: int, window: int) -> DataFrame:
+    """Each vector's ``prefix``, ``place`` and ``segment`` in each pass.
+
+    A segment's last window also opens the next, so ``reach`` is the last segment that holds the vector.
+    """
     ordered = SlicedWindow.by_sample(["dimension", "pass"], ["key", "vec_id"], keys)
     placed = ordered.annotate(keys, place=before(F.sum, F.lit(1)))
+    placed = placed.withColumn("prefix", F.shiftright("key", _KEY_BITS - prefix_bits) if prefix_bits else F.lit(0))
     length = _WINDOWS_PER_SEGMENT * window
-    segments = f"explode(sequence(place div {length}, (place + {window}) div {length})) AS segment"
-    return placed.selectExpr("vec_id", "pass", "place", segments)
+    segments = [f"place div {length} AS segment", f"(place + {window}) div {length} AS reach"]
+    return placed.selectExpr("vec_id", *_RUN, "place", *segments)
 
 
 def _window_links(segment: pa.Table, window: int, threshold: float) -> pa.Table:
-    """Pairs that connect the same vectors as all the links within windows do: fewer than there are vectors."""
+    """Pairs that connect the same vectors as all the segment's links within windows and within runs do."""
     unit, ids, labels = directions(segment["embedding"]), segment["vec_id"].to_numpy(), np.arange(len(segment))
+    prefixes = segment["prefix"].to_numpy()
+    back_to = np.minimum(np.searchsorted(prefixes, prefixes), np.maximum(np.arange(len(unit)) - window, 0))
     for first in range(0, len(unit), _ROWS_PER_PRODUCT):
-        earliest, end = max(first - window, 0), first + _ROWS_PER_PRODUCT
+        earliest, end = back_to[first], first + _ROWS_PER_PRODUCT
         later, earlier = np.nonzero(unit[first:end] @ unit[earliest:end].T >= threshold)
         later, earlier = later + first, earlier + earliest
-        in_window = (earlier < later) & (later - earlier <= window)
-        labels = merge_labels(labels, later[in_window], earlier[in_window])
+        meet = (earlier < later) & (earlier >= back_to[later])
+        labels = merge_labels(labels, later[meet], earlier[meet])
+    return _spanning_pairs(ids, labels)
+
+
+def _run_links(
+    runs: DataFrame, vectors: DataFrame, components: DataFrame, threshold: float, tile_vectors: int
+) -> DataFrame:
+    """Pairs that connect the components as all the links within these runs do, compared exactly in tiles.
+
+    The members of a run's largest component are connected already. They meet only the others, so a group of copies is
+    not paired with itself.
+    """
+
+    def link_tiles(tiles: pa.Table) -> pa.Table:
+        unit, ids, tile = directions(tiles["embedding"]), tiles["component"].to_numpy(), tiles["tile"].to_numpy()
+        rows, columns = (np.flatnonzero(tile == tiles[side][0].as_py()) for side in ("row", "column"))
+        _, firsts, numbers = np.unique(ids, return_index=True, return_inverse=True)
+        labels, partners = firsts[numbers], unit[columns].T
+        for first in range(0, len(rows), _ROWS_PER_PRODUCT):
+            asking = rows[first : first + _ROWS_PER_PRODUCT]
+            left, right = np.nonzero(unit[asking] @ partners >= threshold)
+            labels = merge_labels(labels, asking[left], columns[right])
+        return _spanning_pairs(ids, labels)
+
+    members = runs.join(components.toDF("vec_id", "component"), "vec_id", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "vec_id")), "run-members")
+    sizes = members.groupBy(*_RUN, "component").count()
+    tilings = sizes.groupBy(*_RUN).agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.ceil(F.max("count") / tile_vectors).alias("largest_tiles"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_vectors).alias("other_tiles"),
+    )
+    members = join_lookup(members, Lookup.of_query(tilings.where("other_tiles > 0")), _RUN, spread_by=["vec_id"])
+
+    in_largest, largest, others = F.col("component") == F.col("largest"), F.col("largest_tiles"), F.col("other_tiles")
+    tile = F.when(in_largest, others + hashed_into(largest, "vec_id")).otherwise(hashed_into(others, "vec_id"))
+    partner = each_of(F.when(in_largest, others).otherwise(others + largest))
+    tiled = members.join(vectors.drop("dimension"), "vec_id")
+    tiled = tiled.select(*_RUN, "component", "embedding", tile.alias("tile"), partner.alias("partner"))
+    tiled = tiled.withColumns({"row": F.least("tile", "partner"), "column": F.greatest("tile", "partner")})
+    return tiled.groupBy(*_RUN, "row", "column").applyInArrow(link_tiles, "a long, b long").distinct()
+
+
+def _spanning_pairs(ids: np.ndarray, labels: np.ndarray) -> pa.Table:
+    """Each id with the least id of its label: fewer pairs than there are ids."""
     least = ids.copy()
     np.minimum.at(least, labels, ids)
     linked = least[labels] != ids

@@ -76,6 +76,27 @@ def test_links_equal_those_of_all_pairs_in_groups_far_larger_than_the_window(spa
     assert_same_rows(similar_vectors(table(spark, EMBEDDINGS, rows), window=16, tile_vectors=40), expected)
 
 
+def test_pairs_near_the_threshold_are_found_in_a_cluster_far_larger_than_the_window(spark):
+    random = np.random.default_rng(0)
+
+    def scaled(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    # Members of the cluster have a cosine of about 0.78 with each other, and of 0.905 with their partner.
+    own, other = scaled(random.standard_normal((1200, 63))), random.standard_normal((300, 63))
+    other = scaled(other - (other * own[:300]).sum(axis=1, keepdims=True) * own[:300])
+    angle = math.acos((0.905 - 0.78) / 0.22)
+    around = np.concatenate([own, math.cos(angle) * own[:300] + math.sin(angle) * other, own[[0] * 200]])
+    cluster = np.insert(math.sqrt(0.22) * around, 0, math.sqrt(0.78), axis=1)
+    vectors = random.permutation(np.concatenate([cluster, random.standard_normal((300, 64))])).astype(np.float32)
+    unit = scaled(vectors.astype(float))
+    linked = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
+    least = least_reachable(range(len(unit)), np.argwhere(linked).tolist())
+
+    found = similar_vectors(table(spark, EMBEDDINGS, enumerate(vectors.tolist())), window=8, tile_vectors=150)
+    assert_same_rows(found, [(n, int(linked[n].sum()), least[n], least[n] == n) for n in least])
+
+
 def test_passes_grow_with_the_table_to_keep_the_recall():
     assert [passes_needed(n, 1024, 0.9, 0.999) for n in (0, 1024, 10_000, 10**6)] == [1, 1, 8, 29]
 
