@@ -16,13 +16,15 @@ from adtally.llm.ngrams import Grams, Ragged
 from adtally.llm.sharded import BLOCK_BYTES, Model, blocks_for, count_keys, score_blocks
 from adtally.llm.shingles import multiset_min_hash
 from adtally.llm.vocabulary import Vocabulary
-from adtally.llm.words import chunks
-from adtally.scaling.joins import Lookup, join_lookup
+from adtally.llm.words import Words, chunks
+from adtally.scaling.joins import Lookup, join_lookup, join_null_safe
 
 # Quantiles are read from a histogram of log10 perplexity with this many bins per unit, and rounded up to a bin's edge.
 BINS_PER_DECADE = 1000
 # A text's family is the least hash of its runs of this many symbols: copies share it, and so do most near copies.
 FAMILY_SYMBOLS = 13
+# One in this many families of trusted texts is never trained on, however few there are.
+HELD_OUT_ONE_IN = 5
 
 _LEAST_LANGUAGE_BITS = 15
 # A word and its space take about three times the two bytes of its symbol.
@@ -31,11 +33,16 @@ _TEXT_BYTES_PER_BLOCK = 3 * BLOCK_BYTES
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One interpolated modified Kneser-Ney model per language, over one vocabulary and in one table."""
+    """One interpolated modified Kneser-Ney model per language, over one vocabulary and in one table.
+
+    ``held_out_ids`` are the trusted documents of the ``corpus`` of which the model has seen no copy.
+    """
 
     vocabulary: Vocabulary
     grams: Grams
     weights: DataFrame
+    corpus: DataFrame
+    held_out_ids: DataFrame
 
     @classmethod
     def train(
@@ -48,9 +55,12 @@ class QualityModel:
     ) -> "QualityModel":
         """Learn from the documents whose ``doc_id`` is trusted.
 
-        At most ``max_training_documents`` of them are used, whole, drawn by hash in equal numbers per language.
+        At most ``max_training_documents`` of them are used, whole, drawn by hash in equal numbers per language. All
+        others, but for copies of those, are held out to set the thresholds.
         """
-        sample = stored(_training_sample(documents, trusted_ids, max_training_documents), "trusted-sample")
+        texts = documents.select("doc_id", "lang", "text")
+        training_ids, held_out_ids = _split(_with_ids(texts, trusted_ids), max_training_documents)
+        sample = stored(texts.join(F.broadcast(training_ids), "doc_id", "left_semi"), "trusted-sample")
         vocabulary = Vocabulary.learn(sample, vocabulary_size)
         grams = Grams(order, vocabulary.n_symbols)
         if grams.spare_bits < _LEAST_LANGUAGE_BITS:
@@ -58,7 +68,8 @@ class QualityModel:
         # Encoding and counting in one task would take two Python workers per core.
         encoded, reader = stored(_encoded(sample, vocabulary, grams), "trusted-symbols"), _Perplexity(grams)
         (windows,) = count_keys(encoded, "symbols", [lambda rows: reader.windows(rows)[0]])
-        return cls(vocabulary, grams, stored(kneser_ney_weights(grams, windows), "quality-model"))
+        weights = stored(kneser_ney_weights(grams, windows), "quality-model")
+        return cls(vocabulary, grams, weights, documents, held_out_ids)
 
     def perplexities(self, documents: DataFrame, block_bytes: int = _TEXT_BYTES_PER_BLOCK) -> DataFrame:
         """``doc_id``, ``lang``, ``n_tokens`` with the end, ``perplexity`` and ``family`` of every row.
@@ -75,19 +86,25 @@ class QualityModel:
 def classify(documents: DataFrame, model: QualityModel, quantile: float = 2 / 3, tolerance: float = 10.0) -> DataFrame:
     """The documents' perplexities with the ``threshold`` of their language, and whether they are ``kept``.
 
-    The threshold is ``tolerance`` times a quantile of all the language's perplexities. A tolerance of 1 rejects a fixed
-    share of any corpus; the default rejects only what lies far above the bulk, so a clean corpus stays whole. Ties with
-    the threshold are kept. A null or wordless text is rejected, any other text without a model is kept, and an empty
-    table gives an empty result.
+    The threshold is ``tolerance`` times a quantile of the perplexities of the language's held-out trusted documents, so
+    no share of junk among the judged ones can move it. The default rejects only what lies far above trusted text, and a
+    clean corpus stays whole. Ties with the threshold are kept. A null or wordless text is rejected, any other text
+    without a model is kept, and an empty table gives an empty result.
 
-    A family of copies enters the quantile once, with its mean. Otherwise one text that fills a third of the corpus
-    would set the threshold: if junk, so high that all junk passes, and if trusted, so low that little else does.
+    A family of copies enters the quantile once, with its mean. A language whose trusted texts are all one family has
+    nothing to hold out, and only there is the quantile taken over the judged documents.
     """
     scored = stored(model.perplexities(documents), "perplexities")
+    if documents is model.corpus:
+        held_out = _with_ids(scored, model.held_out_ids)
+    else:
+        held_out = model.perplexities(_with_ids(model.corpus.select("doc_id", "lang", "text"), model.held_out_ids))
+    both = held_out.withColumn("held_out", F.lit(True)).unionByName(scored.withColumn("held_out", F.lit(False)))
     mean_bin = F.ceil(F.avg(F.ceil(F.log10("perplexity") * BINS_PER_DECADE))).alias("bin")
-    families = scored.where("perplexity IS NOT NULL").groupBy("lang", "family").agg(mean_bin)
-    histogram = families.groupBy("lang", "bin").count()
+    families = both.where("perplexity IS NOT NULL").groupBy("lang", "held_out", "family").agg(mean_bin)
+    histogram = families.groupBy("lang", "held_out", "bin").count()
     language = Window.partitionBy("lang")
+    histogram = histogram.withColumn("decides", F.col("held_out") == F.max("held_out").over(language)).where("decides")
     reached = F.sum("count").over(language.orderBy("bin")) >= quantile * F.sum("count").over(language)
     threshold = F.pow(10.0, F.min("bin") / BINS_PER_DECADE + math.log10(tolerance)).alias("threshold")
     thresholds = histogram.withColumn("reached", reached).where("reached").groupBy("lang").agg(threshold)
@@ -96,14 +113,33 @@ def classify(documents: DataFrame, model: QualityModel, quantile: float = 2 / 3,
     return judged.withColumn("kept", F.expr("n_tokens > 1 AND coalesce(perplexity <= threshold, true)"))
 
 
-def _training_sample(documents: DataFrame, trusted_ids: DataFrame, size: int) -> DataFrame:
-    trusted = documents.select("doc_id", "lang").join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
-    languages = Lookup.of_query(trusted.groupBy("lang").count())
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return join_lookup(rows, Lookup.of_query(ids.select("doc_id").dropna().distinct()), ["doc_id"], "left_semi")
+
+
+def _split(trusted: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The ids of up to ``size`` texts to train on, and of all texts that share no family with those."""
+
+    def add_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch, "text"):
+                words = Words.of(rows["text"])
+                families = pa.array(multiset_min_hash(words.hashes(), words.offsets, FAMILY_SYMBOLS))
+                yield rows.drop_columns("text").append_column("family", families).filter(np.diff(words.offsets) > 0)
+
+    trusted = trusted.mapInArrow(add_families, f"{trusted.drop('text').schema.toDDL()}, family long")
+    # A min-hash is smaller for a longer text; hashed again it is uniform.
+    trusted, family = stored(trusted.withColumn("family", F.xxhash64("family")), "trusted-families"), F.col("family")
+    extremes = [F.min(family).alias("least"), F.max(family).alias("greatest")]
+    languages = Lookup.of_query(trusted.groupBy("lang").agg(F.count("*").alias("count"), *extremes))
+    # With two families or more, a language has one on either side.
+    trainable = (family == F.col("greatest")) | ((family != F.col("least")) & (family % HELD_OUT_ONE_IN != 0))
+    candidates = join_lookup(trusted, languages, ["lang"], spread_by=["doc_id"]).where(trainable)
     # Scaling a uniform draw by the size of the language makes small draws equally frequent in every language.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double") * F.col("count")
-    chosen = join_lookup(trusted, languages, ["lang"], spread_by=["doc_id"]).orderBy(draw, "doc_id").limit(size)
-    texts = documents.select("doc_id", "lang", "text")
-    return texts.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
+    chosen = stored(candidates.orderBy(draw, "doc_id").limit(size).select("doc_id"), "training-ids")
+    seen = trusted.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "family").distinct()
+    return chosen, join_null_safe(trusted, F.broadcast(seen), ["lang", "family"], "left_anti").select("doc_id")
 
 
 def _encoded(documents: DataFrame, vocabulary: Vocabulary, grams: Grams) -> DataFrame:

@@ -132,8 +132,10 @@ def test_each_language_has_its_own_model_and_threshold(spark):
     judged = quality.classify(docs, model).select("doc_id", "kept")
     assert_same_rows(judged, [(row[0], row not in rejected) for row in clean + others + rejected])
     halved = quality.classify(docs, model, quantile=0.5, tolerance=1).where("perplexity IS NOT NULL").collect()
+    held_out = {row.doc_id for row in model.held_out_ids.collect()}
+    assert len(held_out) >= 90 and held_out < set(range(130))
     for lang in ("en", None):
-        own = sorted(row.perplexity for row in halved if row.lang == lang)
+        own = sorted({row.perplexity for row in halved if row.lang == lang and row.doc_id in held_out})
         (threshold,) = {row.threshold for row in halved if row.lang == lang}
         assert 1 <= threshold / own[math.ceil(len(own) / 2) - 1] < 1.003
 
@@ -155,3 +157,19 @@ def test_copies_on_a_third_of_the_rows_do_not_set_the_threshold_of_their_languag
     docs = table(spark, DOCUMENTS, clean + junk + copies)
     model = quality.QualityModel.train(docs, table(spark, "doc_id long", [(n,) for n in good[::4]]))
     assert sorted(row.doc_id for row in quality.classify(docs, model).where("kept").collect()) == good
+
+
+def test_different_junk_texts_on_over_a_third_of_the_rows_do_not_move_the_threshold(spark):
+    clean = [(n, prose(n % 100, 120), "en", "web") for n in range(200)]
+    # Deliberately corrupted text, made up for the test.
+    draw, marks = random.Random(0), ["###", "$$$", "!!", "&7", "%"]
+    junk = [(n, " ".join(w + draw.choice(marks) for w in prose(n, 120).split()), "en", "spam") for n in range(200, 350)]
+    docs = table(spark, DOCUMENTS, clean + junk)
+    model = quality.QualityModel.train(docs, docs.where("doc_id < 200 AND doc_id % 2 = 0"))
+
+    judged = quality.classify(docs, model).collect()
+    assert sorted(row.doc_id for row in judged if row.kept) == list(range(200))
+    junk_alone = quality.classify(docs.where("source = 'spam'"), model).collect()
+    assert {(row.threshold, row.kept) for row in junk_alone} == {(judged[0].threshold, False)}
+    copies_held_out = Counter(row.doc_id % 100 for row in model.held_out_ids.collect())
+    assert set(copies_held_out.values()) == {2}
