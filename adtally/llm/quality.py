@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.arrays import GOLDEN_RATIO, from_binary, mix
-from adtally.llm.frames import stored
+from adtally.llm.arrays import GOLDEN_RATIO, distinct, from_binary, mix, row_sums
+from adtally.llm.frames import parts_for, stored
+from adtally.llm.key_index import KeyIndex
 from adtally.llm.kneser_ney import kneser_ney_weights
 from adtally.llm.ngrams import Grams, Ragged
 from adtally.llm.sharded import BLOCK_BYTES, Model, blocks_for, count_keys, score_blocks
@@ -26,14 +27,15 @@ FAMILY_SYMBOLS = 13
 # One in this many families of trusted texts is never trained on, however few there are.
 HELD_OUT_ONE_IN = 5
 
-_LEAST_LANGUAGE_BITS = 15
+# The sieve over a model's keys has this many bits a key, up to a size beyond which it only lets more others pass.
+_SIEVE_BITS_PER_KEY, _SIEVE_CELLS = 16, 1 << 21
 # A word and its space take about three times the two bytes of its symbol.
 _TEXT_BYTES_PER_BLOCK = 3 * BLOCK_BYTES
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One interpolated modified Kneser-Ney model per language, over one vocabulary and in one table.
+    """One interpolated modified Kneser-Ney model per language, each over its own vocabulary, in one table.
 
     ``held_out_ids`` are the trusted documents of the ``corpus`` of which the model has seen no copy.
     """
@@ -41,6 +43,7 @@ class QualityModel:
     vocabulary: Vocabulary
     grams: Grams
     weights: DataFrame
+    sieve: np.ndarray
     corpus: DataFrame
     held_out_ids: DataFrame
 
@@ -50,26 +53,27 @@ class QualityModel:
         documents: DataFrame,
         trusted_ids: DataFrame,
         order: int = 3,
-        vocabulary_size: int = 2000,
+        vocabulary_size: int | None = None,
         max_training_documents: int = 4000,
     ) -> "QualityModel":
         """Learn from the documents whose ``doc_id`` is trusted.
 
         At most ``max_training_documents`` of them are used, whole, drawn by hash in equal numbers per language. All
-        others, but for copies of those, are held out to set the thresholds.
+        others, but for copies of those, are held out to set the thresholds. The vocabulary has every word that is not
+        rare in its language, unless a ``vocabulary_size`` is given.
         """
         texts = documents.select("doc_id", "lang", "text")
         training_ids, held_out_ids = _split(_with_ids(texts, trusted_ids), max_training_documents)
         sample = stored(texts.join(F.broadcast(training_ids), "doc_id", "left_semi"), "trusted-sample")
         vocabulary = Vocabulary.learn(sample, vocabulary_size)
         grams = Grams(order, vocabulary.n_symbols)
-        if grams.spare_bits < _LEAST_LANGUAGE_BITS:
+        if grams.spare_bits < len(vocabulary.languages).bit_length():
             raise ValueError("lower the order or the vocabulary size: the keys leave no room for the language")
         # Encoding and counting in one task would take two Python workers per core.
-        encoded, reader = stored(_encoded(sample, vocabulary, grams), "trusted-symbols"), _Perplexity(grams)
-        (windows,) = count_keys(encoded, "symbols", [lambda rows: reader.windows(rows)[0]])
+        encoded, dtype = stored(vocabulary.encode(sample), "trusted-symbols"), vocabulary.dtype
+        (windows,) = count_keys(encoded, "symbols", [lambda rows: _windows(rows, grams, dtype)[0]])
         weights = stored(kneser_ney_weights(grams, windows), "quality-model")
-        return cls(vocabulary, grams, weights, documents, held_out_ids)
+        return cls(vocabulary, grams, weights, _sieve(weights), documents, held_out_ids)
 
     def perplexities(self, documents: DataFrame, block_bytes: int = _TEXT_BYTES_PER_BLOCK) -> DataFrame:
         """``doc_id``, ``lang``, ``n_tokens`` with the end, ``perplexity`` and ``family`` of every row.
@@ -77,8 +81,8 @@ class QualityModel:
         Null is a language like any other. The perplexity is null for a text without words, and in a language without
         trusted text. Other columns are ignored.
         """
-        encoded = _encoded(documents.select("doc_id", "lang", "text"), self.vocabulary, self.grams)
-        model = Model(self.weights, _Perplexity(self.grams))
+        encoded = self.vocabulary.encode(documents.select("doc_id", "lang", "text"))
+        model = Model(self.weights, _Perplexity(self.grams, self.vocabulary.dtype, self.sieve))
         scored = score_blocks(encoded, "symbols", [model], blocks_for(documents, block_bytes))
         return scored.select("doc_id", "lang", "n_tokens", "perplexity", "family")
 
@@ -142,35 +146,62 @@ def _split(trusted: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     return chosen, join_null_safe(trusted, F.broadcast(seen), ["lang", "family"], "left_anti").select("doc_id")
 
 
-def _encoded(documents: DataFrame, vocabulary: Vocabulary, grams: Grams) -> DataFrame:
-    return vocabulary.encode(documents).withColumn("model", F.pmod(F.xxhash64("lang"), F.lit(1 << grams.spare_bits)))
+def _sieve(weights: DataFrame) -> np.ndarray:
+    """A bitmap in 64-bit cells. Each key sets the bit at its remainder modulo one less than the number of bits."""
+    cells = min(parts_for(_SIEVE_BITS_PER_KEY * weights.count(), 64), _SIEVE_CELLS) | 1
+    places = weights.select(F.pmod("key", F.lit(64 * cells - 1)).alias("place"))
+    bits = places.selectExpr("place div 64 AS cell", "shiftleft(1L, int(place % 64)) AS bit")
+    filled, sieve = bits.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow(), np.zeros(cells, np.int64)
+    sieve[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve
 
 
-def _families(rows: pa.RecordBatch) -> np.ndarray:
-    symbols, offsets = from_binary(rows["symbols"], "<u2")
+def _windows(rows: pa.RecordBatch, grams: Grams, dtype: str) -> Ragged:
+    return grams.windows(*from_binary(rows["symbols"], dtype), rows["model"].to_numpy())
+
+
+def _families(rows: pa.RecordBatch, dtype: str) -> np.ndarray:
+    symbols, offsets = from_binary(rows["symbols"], dtype)
     return multiset_min_hash(mix(symbols.astype(np.uint64) + GOLDEN_RATIO), offsets, FAMILY_SYMBOLS)
 
 
 @dataclass(frozen=True)
 class _Perplexity:
+    """Most n-grams of a text are not in the model and weigh nothing, so a block asks only for those in the sieve."""
+
     grams: Grams
+    dtype: str
+    sieve: np.ndarray
     schema = "n_tokens long, perplexity double, family long"
 
-    def windows(self, rows: pa.RecordBatch) -> Ragged:
-        return self.grams.windows(*from_binary(rows["symbols"], "<u2"), rows["model"].to_numpy())
-
     def keys(self, block: pa.Table) -> np.ndarray:
-        return self.grams.needed_keys(self._texts(block))
+        needed = KeyIndex(distinct(self._empty_grams(block)))
+        for rows in chunks(block, "symbols"):
+            for keys, _ in self._grams(rows):
+                places = keys % (64 * len(self.sieve) - 1)
+                needed.intern(keys[(self.sieve[places >> 6] >> (places & 63)) & 1 == 1])
+        return np.sort(needed.keys)
 
     def score(self, block: pa.Table, keys: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-        scores, trained = self.grams.log_probabilities(self._texts(block), keys, weights)
-        n_tokens = np.diff(from_binary(block["symbols"], "<u2")[1]) + 1
+        index, weights = KeyIndex(keys), np.append(weights, 0.0)
+        gains = [
+            sum(row_sums(weights[index.find(grams)], offsets) for grams, offsets in self._grams(rows))
+            for rows in chunks(block, "symbols")
+        ]
+        n_tokens = np.diff(from_binary(block["symbols"], self.dtype)[1]) + 1
+        unconditional = weights[index.find(self._empty_grams(block))]
+        scores = np.concatenate(gains) + n_tokens * (unconditional - math.log10(self.grams.alphabet + 1))
         perplexities = 10 ** ((block["spelling_cost"].to_numpy() - scores) / n_tokens)
         return {
             "n_tokens": n_tokens,
-            "perplexity": pa.array(perplexities, mask=~trained | (n_tokens == 1)),
-            "family": np.concatenate([_families(rows) for rows in chunks(block, "symbols")]),
+            "perplexity": pa.array(perplexities, mask=(unconditional == 0) | (n_tokens == 1)),
+            "family": np.concatenate([_families(rows, self.dtype) for rows in chunks(block, "symbols")]),
         }
 
-    def _texts(self, block: pa.Table) -> Iterator[Ragged]:
-        return map(self.windows, chunks(block, "symbols"))
+    def _empty_grams(self, block: pa.Table) -> np.ndarray:
+        return block["model"].to_numpy() << self.grams.length * self.grams.bits
+
+    def _grams(self, rows: pa.RecordBatch) -> Iterator[Ragged]:
+        windows, offsets = _windows(rows, self.grams, self.dtype)
+        for length in range(1, self.grams.length + 1):
+            yield windows & self.grams.suffix_mask(length), offsets

@@ -1,19 +1,21 @@
-"""A closed vocabulary for judging how text is written rather than what it is about.
+"""A vocabulary for each language, with shapes for the words that are too rare to learn from.
 
-Frequent words are symbols of their own. Any other word stands for its shape: its length, and the kinds of character
-that it starts and ends with. It then costs what it takes to pick one of the words of that shape. Three or more equal
-words in a row have a shape of their own, because an n-gram model cannot tell a stutter from a likely word.
+Every word that occurs ``LEAST_COUNT`` times in a language is a symbol of its own there. Any other word stands for its
+shape: its length, and the kinds of character that it starts and ends with. It then costs what it takes to pick one of
+the language's words of that shape. Three or more equal words in a row have a shape of their own, because an n-gram
+model cannot tell a stutter from a likely word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.arrays import row_sums, run_starts, to_binary
+from adtally.llm.arrays import ranges, row_sums, run_starts, to_binary
 from adtally.llm.key_index import KeyIndex
 from adtally.llm.sharded import count_keys
 from adtally.llm.words import Words, chunks
@@ -34,48 +36,83 @@ _SHAPES = 512
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The keys of the frequent words, and for each shape the log10 of the number of its rare words."""
+    """The keys of the words, language by language, and how many words each language has.
 
+    ``spelling_costs`` has for each language and shape the log10 of the number of its rare words. Languages are numbered
+    by their place in ``languages``, and all others share the next number.
+    """
+
+    languages: Sequence[str | None]
     words: np.ndarray
+    sizes: np.ndarray
     spelling_costs: np.ndarray
 
     @classmethod
-    def learn(cls, documents: DataFrame, size: int) -> "Vocabulary":
-        """Take the ``size`` most frequent words of the texts."""
-        if _SHAPES + size > 1 << 16:
-            raise ValueError(f"a vocabulary has {(1 << 16) - _SHAPES} words at most")
-        (counts,) = count_keys(documents.select("text"), "text", [lambda rows: _tokens(rows["text"])[0]])
-        counts = counts.withColumn("shape", F.pmod("key", F.lit(_SHAPES)))
-        frequent = counts.where((F.col("n") >= LEAST_COUNT) & (F.col("shape") < _WORD_SHAPES))
-        words = frequent.orderBy(F.desc("n"), "key").limit(size).toArrow()["key"].to_numpy()
-        shapes = counts.groupBy("shape").count().toArrow()
-        rare = np.bincount(shapes["shape"].to_numpy(), shapes["count"].to_numpy(), _SHAPES)
-        rare = rare - np.bincount(words % _SHAPES, minlength=_SHAPES)
+    def learn(cls, documents: DataFrame, size: int | None = None) -> "Vocabulary":
+        """Take all words that are not rare in their language or, given a ``size``, that many of the most frequent."""
+        languages = [row.lang for row in documents.select("lang").distinct().collect()]
+        languages.sort(key=repr)
+        (counts,) = count_keys(documents.select("lang", "text"), "text", [lambda rows: _keys(rows, languages)[0]])
+        classes = _classes(languages)
+        frequent = counts.where((F.col("n") >= LEAST_COUNT) & (F.pmod("key", F.lit(_SHAPES)) < _WORD_SHAPES))
+        if size is not None:
+            frequent = frequent.orderBy(F.desc("n"), "key").limit(size)
+        words = frequent.select("key").toArrow()["key"].to_numpy()
+        words = words[np.lexsort((words, words % classes // _SHAPES))]
+
+        known = np.bincount(words % classes, minlength=classes).reshape(-1, _SHAPES)
+        shapes = counts.groupBy(F.pmod("key", F.lit(classes)).alias("class")).count().toArrow()
+        rare = np.bincount(shapes["class"].to_numpy(), shapes["count"].to_numpy(), classes).reshape(-1, _SHAPES) - known
         # A run, or a shape that was never seen, could be any word.
         counted = (rare > 0) & (np.arange(_SHAPES) < _WORD_SHAPES)
-        return cls(words, np.log10(1 + np.where(counted, rare, rare.sum())))
+        costs = np.log10(1 + np.where(counted, rare, rare.sum(axis=1, keepdims=True)))
+        return cls(languages, words, known.sum(axis=1), costs)
 
     @property
     def n_symbols(self) -> int:
-        return _SHAPES + len(self.words)
+        return _SHAPES + int(self.sizes.max())
+
+    @property
+    def dtype(self) -> str:
+        return "<u2" if self.n_symbols <= 1 << 16 else "<u4"
 
     def encode(self, documents: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``symbols``, an array of 16-bit integers as bytes, and their ``spelling_cost``."""
-        index, costs = KeyIndex(self.words), np.append(self.spelling_costs, np.zeros(len(self.words)))
+        """Replace ``text`` by ``symbols``, an array of ``dtype`` as bytes, and their ``spelling_cost``.
+
+        Each language numbers its own symbols, and ``model`` is the number of the language.
+        """
+        languages, dtype, costs = self.languages, self.dtype, self.spelling_costs.ravel()
+        index, word_symbols = KeyIndex(self.words), np.append(ranges(_SHAPES, self.sizes), 0)
 
         def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in chunks(batch, "text"):
-                    keys, offsets = _tokens(rows["text"])
+                    keys, offsets, models = _keys(rows, languages)
                     numbers = index.find(keys)
-                    symbols = np.where(numbers < 0, keys & (_SHAPES - 1), _SHAPES + numbers)
-                    rows = rows.drop_columns("text").append_column("symbols", to_binary(symbols.astype("<u2"), offsets))
-                    yield rows.append_column("spelling_cost", pa.array(row_sums(costs[symbols], offsets)))
+                    symbols = np.where(numbers < 0, keys & (_SHAPES - 1), word_symbols[numbers])
+                    spelling = row_sums(np.where(numbers < 0, costs[keys & (len(costs) - 1)], 0), offsets)
+                    rows = rows.drop_columns("text").append_column("symbols", to_binary(symbols.astype(dtype), offsets))
+                    rows = rows.append_column("spelling_cost", pa.array(spelling))
+                    yield rows.append_column("model", pa.array(models))
 
-        schema = f"{documents.drop('text').schema.toDDL()}, symbols binary, spelling_cost double"
+        schema = f"{documents.drop('text').schema.toDDL()}, symbols binary, spelling_cost double, model long"
         return documents.mapInArrow(encode_all, schema)
 
 
+def _classes(languages: Sequence[str | None]) -> int:
+    """A power of two with room for every pair of a language and a shape."""
+    return _SHAPES << len(languages).bit_length()
+
+
+def _keys(rows: pa.RecordBatch, languages: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of the texts with the number of their language above their shape, and that number for each text."""
+    numbers = pc.index_in(rows["lang"], pa.array(languages, rows["lang"].type))
+    numbers = numbers.fill_null(len(languages)).to_numpy().astype(np.int64)
+    keys, offsets = _tokens(rows["text"])
+    keys &= -_classes(languages) | _SHAPES - 1
+    return keys | np.repeat(numbers * _SHAPES, np.diff(offsets)), offsets, numbers
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of the texts as a ragged array of keys: hashes with the shape in their lowest bits."""
     words = Words.of(texts)

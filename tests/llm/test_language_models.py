@@ -173,3 +173,26 @@ def test_different_junk_texts_on_over_a_third_of_the_rows_do_not_move_the_thresh
     assert {(row.threshold, row.kept) for row in junk_alone} == {(judged[0].threshold, False)}
     copies_held_out = Counter(row.doc_id % 100 for row in model.held_out_ids.collect())
     assert set(copies_held_out.values()) == {2}
+
+
+def test_every_word_that_is_not_rare_in_its_language_is_told_from_an_unseen_one(spark):
+    # Random letters as words, made up for the test.
+    draw = random.Random(0)
+    lexicon = ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(70_200)]
+    trusted = [(0, " ".join(lexicon[:70_000] * 3), "en"), (1, " ".join(lexicon[70_000:70_100] * 3), "fr")]
+    starts = [*range(0, 70_000, 10_000), 70_000, 70_100]
+    docs = table(spark, DOCUMENTS, trusted + [(2 + at, " ".join(lexicon[at : at + 100]), "en") for at in starts])
+    model, probes = quality.QualityModel.train(docs, docs.where("doc_id < 2")), docs.where("doc_id >= 2")
+
+    found = dict(model.perplexities(probes).select("doc_id", "perplexity").collect())
+    *known, foreign, unseen = (found[2 + at] for at in starts)
+    assert 10 * max(known) < unseen and foreign == pytest.approx(unseen)
+    assert len(model.vocabulary.words) == 70_100
+
+    weights = dict(zip(*model.weights.toArrow().to_pydict().values()))
+    for row in model.vocabulary.encode(probes.select("doc_id", "lang", "text")).collect():
+        symbols = np.frombuffer(row.symbols, model.vocabulary.dtype)
+        text = [model.grams.windows(symbols, offsets_of([100]), np.array([row.model]))]
+        keys = model.grams.needed_keys(text)
+        (score,), _ = model.grams.log_probabilities(text, keys, np.array([weights.get(key, 0.0) for key in keys]))
+        assert found[row.doc_id] == pytest.approx(10 ** ((row.spelling_cost - score) / 101))
