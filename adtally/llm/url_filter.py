@@ -70,7 +70,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """``url`` and ``target`` of each page's first canonical link and first refresh tag before its body."""
+    """``url`` and ``target`` of each page's first canonical link before its body, and first refresh tag anywhere."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,15 +84,16 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 def _targets(url: str, html: str) -> Iterator[str]:
     found: dict[str, str] = {}
+    in_body = False
     for _, name, closing, unparsed in markup.tags(html):
-        if name == "body":
-            break
+        in_body = in_body or name == "body"
         if closing or name not in ("base", "link", "meta"):
             continue
         values = markup.attributes(_REFERENCE.sub(lambda reference: markup.decoded(reference[0]), unparsed))
-        if "href" in values and (name == "base" or "canonical" in values.get("rel", "").lower().split()):
+        canonical = not in_body and "canonical" in values.get("rel", "").lower().split()
+        if "href" in values and (name == "base" or canonical):
             found.setdefault(name, values["href"])
-        elif values.get("http-equiv", "").lower() == "refresh":
+        elif name == "meta" and values.get("http-equiv", "").lower() == "refresh":
             if refresh := _REFRESH_TARGET.match(values.get("content", "")):
                 found.setdefault(name, refresh[1])
     base = found.pop("base", "")

@@ -59,6 +59,23 @@ def test_a_block_reaches_every_alias_that_no_rule_allows(spark):
     assert_same_rows(judged.select("page_id", "verdict", "blocked_alias"), expected)
 
 
+def test_the_first_refresh_tag_counts_also_within_the_body(spark):
+    def refresh(target):
+        return f'<meta http-equiv="refresh" content="0; url={target}">'
+
+    cases = [
+        (f"<body><p>text</p>{refresh(BLOCKED)}</body>", "block"),
+        (f"{canonical('/own')}</body>{refresh(BLOCKED)}", "block"),
+        (f'<body><base href="https://example.com/en/">{refresh("1")}', "block"),
+        (f"{refresh('/first')}<body>{refresh(BLOCKED)}", "allow"),
+        (f"<body><!-- {refresh(BLOCKED)} --><script>'{refresh(BLOCKED)}'</script>", "allow"),
+        (f"<body>{canonical(BLOCKED)}{refresh('/other')}", "allow"),
+    ]
+    pages = table(spark, PAGES, [(n, f"https://a.org/{n}", html) for n, (html, _) in enumerate(cases)])
+    judged = filter_urls(pages, rule_table(spark, URL_RULES)).select("page_id", "verdict")
+    assert_same_rows(judged, [(n, verdict) for n, (_, verdict) in enumerate(cases)])
+
+
 def test_allow_wins_a_tie_and_odd_rules_are_ignored_or_refused(spark):
     pages = table(spark, PAGES, [(1, "http://a.org/", None)])
     rules = rule_table(spark, [("block", "a.org", "/"), ("allow", "A.org", "/"), ("block", None, "/")])
