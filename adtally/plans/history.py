@@ -14,6 +14,7 @@ from adtally.functions.sql_text import sql_literal
 from adtally.operators import revisions
 from adtally.operators.cleaning import drop_lacking_required
 from adtally.scaling.concurrency import run_together
+from adtally.scaling.sieve import Sieve
 from adtally.scaling.windows import SlicedWindow, after, before
 from adtally.schemas import CAMPAIGN_COLUMNS
 from adtally.sources.incremental import DELETED, IncrementalStore, among
@@ -39,7 +40,7 @@ def start_history(campaigns: DataFrame, store: IncrementalStore) -> DataFrame:
 
 def merge_history(updates: DataFrame, store: IncrementalStore) -> DataFrame:
     """Merge updates, in any order and however often, and return the history. Only changed versions are written."""
-    arrived = checkpointed(_last_per_moment(drop_lacking_required(updates).withColumn("was_stored", F.lit(False))))
+    arrived = checkpointed(drop_lacking_required(updates).select(*_MOMENT, *_STATE, F.lit(False).alias("was_stored")))
     touched = checkpointed(arrived.select("campaign_id").distinct())
     old = checkpointed(store.read(store.published(VERSIONS), among(touched, ["campaign_id"], ["version"])))
     counted = store.rows_so_far(COUNTED_UPDATES, arrived, among(touched, ["campaign_id"], ["update_id"]))
@@ -48,8 +49,9 @@ def merge_history(updates: DataFrame, store: IncrementalStore) -> DataFrame:
     states = checkpointed(_last_per_moment(arrived.unionByName(held.withColumn("was_stored", F.lit(True)))))
 
     fresh = states.where(~F.col("was_stored")).drop("was_stored")
+    changes = _differences(old, checkpointed(_versions(states)))
     merges = {
-        VERSIONS: partial(store.merge, VERSIONS, _differences(old, _versions(states)), _VERSION_KEY, _VERSION_KEY),
+        VERSIONS: partial(store.merge, VERSIONS, changes, _VERSION_KEY, _VERSION_KEY),
         COUNTED_UPDATES: partial(store.merge, COUNTED_UPDATES, fresh, _MOMENT, _MOMENT),
     }
     store.publish(run_together(store.spark, merges))
@@ -69,7 +71,7 @@ def _last_per_moment(states: DataFrame) -> DataFrame:
 
 
 def _versions(states: DataFrame) -> DataFrame:
-    timeline = SlicedWindow.by_sample(["campaign_id"], ["updated_at"], states)
+    states, timeline = SlicedWindow.by_sample(["campaign_id"], ["updated_at"], states).shuffled(states)
     record = F.struct(*CAMPAIGN_COLUMNS[1:])
     paired = timeline.annotate(states, previous=before(F.max, F.struct("updated_at", record.alias("record"))))
     opening = paired.where(~record.eqNullSafe(F.col("previous.record")))
@@ -84,7 +86,8 @@ def _as_versions(opening: DataFrame) -> DataFrame:
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The new versions that differ from the stored ones, and deletions for the stored ones that have ceased to be."""
-    was, now = (rows.select(*_VERSION_KEY, F.struct("*").alias(name)) for name, rows in (("was", old), ("now", new)))
+    known, added = Sieve.of_stored(old.select(*_VERSION_KEY)).split(new)
+    was, now = (rows.select(*_VERSION_KEY, F.struct("*").alias(name)) for name, rows in (("was", old), ("now", known)))
     differing = was.join(now, list(_VERSION_KEY), "full").where("NOT was <=> now")
     changes = differing.select(F.coalesce("now", "was").alias("row"), F.isnull("now").alias(DELETED))
-    return checkpointed(changes.select("row.*", DELETED))
+    return changes.select("row.*", DELETED).unionByName(added.withColumn(DELETED, F.lit(False)))

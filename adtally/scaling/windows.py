@@ -5,7 +5,7 @@ is windowed on its own, and what the other slices contribute is added from a tab
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,6 +95,15 @@ class SlicedWindow:
             rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if(get(_cuts, {SLICE} + {step - 1}) <= _at, {step}, 0)"))
         return rows.drop("_cuts", "_at")
 
+    def shuffled(self, rows: DataFrame) -> tuple[DataFrame, "SlicedWindow"]:
+        """Wide rows shuffled into their slices once for several annotations, and the window to annotate them with.
+
+        Left to ``annotate``, the shuffle would also carry the values that are aggregated.
+        """
+        # With the flag among the keys, Spark picks the cut groups out before the shuffle to total their slices.
+        window = self if self.cuts is None else replace(self, keys=[*self.keys, _IS_CUT])
+        return self.sliced(rows).repartition(*self.keys, SLICE), window
+
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates. The result keeps its slice columns, so annotating it again needs no shuffle."""
         rows = self.sliced(rows)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adtally.scaling.joins import Lookup, join_lookup, join_null_safe
 from adtally.scaling.ranges import within_ranges
+from adtally.scaling.sieve import Sieve
 from adtally.sources.filesystem import Folder
 from adtally.sources.store import TableFiles, TableStore, schema_text
 
@@ -44,7 +45,10 @@ def among(wanted: DataFrame, key: Sequence[str], spread_by: Sequence[str] = ())
 
     def restrict(rows: DataFrame) -> DataFrame:
         keys, in_range = prepared()
-        return join_lookup(rows.where(in_range), keys, key, "left_semi", spread_by)
+        rows = rows.where(in_range)
+        if not keys.fits_broadcast:
+            rows, _ = Sieve.of_stored(keys.table).split(rows)
+        return join_lookup(rows, keys, key, "left_semi", spread_by)
 
     return restrict
 
@@ -85,7 +89,9 @@ class IncrementalStore(TableStore):
         if not files.layers:
             return base
         changes = self._changes(files, restrict)
-        if files.key:
+        if files.key and restrict is _everything:
+            base = self._unchanged(base, files)
+        elif files.key:
             base = join_null_safe(base, changes.select(*files.key), files.key, "left_anti")
         return base.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, RELEASE))
 
@@ -93,8 +99,22 @@ class IncrementalStore(TableStore):
         """The published rows that ``restrict`` keeps; before the first release, none with the columns of ``like``."""
         return self.read(self.tables[name], restrict) if name in self.tables else like.where(F.lit(False))
 
+    def _layers(self, files: TableFiles) -> DataFrame:
+        return self.spark.read.schema(layer_schema(files)).parquet(*map(self.path, files.layers))
+
+    def _changed_keys(self, files: TableFiles) -> Lookup:
+        return Lookup.of_stored(self._layers(files).select(*files.key))
+
+    def _unchanged(self, base: DataFrame, files: TableFiles) -> DataFrame:
+        """The base rows that no layer replaces or removes. Only those that may have changed are ever shuffled."""
+        changed = self._changed_keys(files)
+        if changed.fits_broadcast:
+            return join_lookup(base, changed, files.key, "left_anti")
+        doubtful, untouched = Sieve.of_stored(changed.table).split(base)
+        return untouched.union(join_lookup(doubtful, changed, files.key, "left_anti"))
+
     def _changes(self, files: TableFiles, restrict: Restriction = _everything) -> DataFrame:
-        changes = restrict(self.spark.read.schema(layer_schema(files)).parquet(*map(self.path, files.layers)))
+        changes = restrict(self._layers(files))
         if not files.key or len(files.layers) == 1:
             return changes
         newest = changes.groupBy(*files.key).agg(F.max_by(F.struct(*changes.columns), RELEASE).alias("newest"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.functions.sql_text import sql_string
+from adtally.scaling.sieve import Sieve
 from adtally.sources.filesystem import Folder
 from adtally.sources.incremental import DELETED, RELEASE, IncrementalStore, layer_schema
 from adtally.sources.store import TableFiles, Tables
@@ -77,13 +78,22 @@ class Warehouse(IncrementalStore):
         layers = [self._external_table(TableFiles(folder, layer_schema(files))) for folder in files.layers]
         changes = f"({' UNION ALL '.join(f'SELECT * FROM {layer}' for layer in layers)})"
         if files.key:
-            same_key = " AND ".join(f"base.{column} <=> changed.{column}" for column in files.key)
-            base = f"{base} AS base LEFT ANTI JOIN {changes} AS changed ON {same_key}"
+            base = self._unchanged_relation(base, changes, files)
             newest = f"SELECT max_by(struct(*), {RELEASE}) AS newest FROM {changes} GROUP BY {', '.join(files.key)}"
             changes = f"(SELECT newest.* FROM ({newest}))" if len(layers) > 1 else changes
         changed = f"SELECT * EXCEPT ({DELETED}, {RELEASE}) FROM {changes} WHERE NOT {DELETED}"
         return f"(SELECT * FROM {base} UNION ALL {changed})"
 
+    def _unchanged_relation(self, base: str, changes: str, files: TableFiles) -> str:
+        """The SQL form of ``_unchanged``."""
+        changed = self._changed_keys(files)
+        same_key = " AND ".join(f"base.{column} <=> changed.{column}" for column in files.key)
+        join = f"AS base LEFT ANTI JOIN {changes} AS changed ON {same_key}"
+        if changed.fits_broadcast:
+            return f"(SELECT /*+ BROADCAST(changed) */ * FROM {base} {join})"
+        doubtful, untouched = Sieve.of_stored(changed.table).split_sql(base, changes)
+        return f"({untouched} UNION ALL SELECT /*+ MERGE(changed) */ * FROM {doubtful} {join})"
+
     def _expose(self, changed: Tables) -> None:
         versions = {name: self._relation(files) for name, files in self.tables.items()}
         views = {name: f"SELECT * FROM {versions[name]}" for name in changed}
