Shuffle campaigns once in high_roi_patterns

Symptom: high_roi_patterns shuffled about 25 times the bytes that it read.
Evidence: Each of the nine traits regrouped every cell under nine strings; 2 million campaigns wrote and read 1,203 MB of shuffle.
Fix: Group the campaigns once under integer codes of their frequent values, then grow the patterns by joins to lists that the minimum share bounds, and shuffle only their counts.
Effect: at 1 GB of input CPU 1312 -> 704 s, shuffle 7.16 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.61 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 4923 -> 2147 s, shuffle 32.12 -> 3.56 GB, spill 7.36 -> 0.00 GB, read 1.84 -> 3.69 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 885 -> 470 MB; with hot keys, at 1 GB of input CPU 1280 -> 710 s, shuffle 7.29 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.57 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -1,9 +1,10 @@
 """Combinations of traits under which campaigns return highly unusually often."""
 
 from decimal import Decimal
+from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.features import cost_bucket
@@ -13,10 +14,14 @@ from adtally.sources.scratch import checkpointed
 
 TRAITS = (*LABEL_WIDTHS, "cost_bucket")
 
-# Traits with many values are decided first, because leaving them open merges the most cells.
+# Traits with many values come first, while there are few patterns to pair their values with.
 _MANY_VALUED = ("company", "location")
 _COUNTS = ("num_campaigns", "high_roi_campaigns")
 
+# The code that null and all rare values share, and the id of the pattern that leaves every trait open.
+_NO_VALUE = 0
+_ALL_OPEN = 0
+
 
 def high_roi_patterns(
     campaigns: DataFrame,
@@ -28,28 +33,66 @@ def high_roi_patterns(
     """Every frequent pattern whose share of high-ROI campaigns is at least ``min_lift`` times that of all campaigns.
 
     A pattern gives values for some traits and leaves the others null. Cubing nine traits would make 512 rows of each
-    campaign. Here the traits are decided one at a time: a cell of counts either leaves the trait open, and merges with
-    its like, or keeps its value if the pattern so far is still frequent. No rare pattern is ever extended.
+    campaign. Here the campaigns are shuffled once, into cells of counts with codes in place of their values. The
+    patterns then grow one trait at a time, and only their counts are shuffled. No rare pattern is ever extended.
+
+    Each set of traits has at most ``1 / min_share`` frequent patterns, so nothing broadcast grows with the campaigns.
     """
-    counts = [F.count("*").alias("num_campaigns"), F.count_if(F.col("roi") >= high_roi).alias("high_roi_campaigns")]
-    cells = checkpointed(campaigns.withColumn("cost_bucket", cost_bucket()).groupBy(*TRAITS).agg(*counts))
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
-    n_all, n_high = (total or 0 for total in cells.agg(*sums).first())
-    is_frequent = F.col("num_campaigns") >= max(min_campaigns, ceil(min_share * n_all))
-
-    decided: list[str] = []
-    for trait in sorted(TRAITS, key=lambda name: name not in _MANY_VALUED):
-        decided.append(trait)
-        valued = cells.where(F.col(trait).isNotNull())
-        frequent = Lookup.of_query(valued.groupBy(*decided).agg(*sums).where(is_frequent).select(*decided))
-        kept = join_lookup(valued, frequent, decided, "left_semi", [name for name in TRAITS if name not in decided])
-        left_open = cells.withColumn(trait, F.lit(None).cast("string")).groupBy(*TRAITS).agg(*sums)
-        cells = checkpointed(left_open.unionByName(kept))
+    rows = campaigns.withColumn("cost_bucket", cost_bucket()).select(*TRAITS, (F.col("roi") >= high_roi).alias("high"))
+    counts = [F.count("*").alias("num_campaigns"), F.count_if("high").alias("high_roi_campaigns")]
+    values = rows.select(F.posexplode(F.array(*TRAITS)).alias("trait", "value"), "high")
+    values = checkpointed(values.groupBy("trait", "value").agg(*counts))
+    n_all, n_high = (total or 0 for total in values.where(F.col("trait") == 0).agg(*_sums()).first())
+
+    # Both counts only fall as a pattern grows, so one with too few high-ROI campaigns for the lift is rare as well.
+    fewest = max(min_campaigns, ceil(min_share * n_all))
+    fewest_high = Fraction(min_lift) * fewest * n_high // max(n_all, 1)
+    is_frequent = (F.col("num_campaigns") >= fewest) & (F.col("high_roi_campaigns") >= fewest_high)
+
+    known = _value_lists(values.where(is_frequent & F.col("value").isNotNull()))
+    codes = {name: F.coalesce(F.array_position(known[name], F.col(name)), F.lit(_NO_VALUE)) for name in TRAITS}
+    cells = checkpointed(rows.groupBy(*[codes[name].cast("int").alias(name) for name in TRAITS]).agg(*counts))
+    patterns = _frequent_patterns(cells, is_frequent)
 
     # Both shares over their common denominator, so that the lift is compared exactly.
     own = F.col("high_roi_campaigns").cast("decimal(15,0)") * F.lit(Decimal(n_all))
     usual = F.col("num_campaigns").cast("decimal(15,0)") * F.lit(Decimal(n_high))
     n_traits = sum(F.col(name).isNotNull().cast("int") for name in TRAITS)
     lift = F.try_divide(own.cast("double"), usual.cast("double"))
-    patterns = cells.where((n_traits > 0) & (usual > 0) & (own >= usual * F.lit(min_lift)))
+    patterns = patterns.where((n_traits > 0) & (usual > 0) & (own >= usual * F.lit(min_lift)))
+    patterns = patterns.withColumns({name: F.element_at(known[name], F.col(name)) for name in TRAITS})
     return patterns.select(*TRAITS, n_traits.alias("n_traits"), *_COUNTS, lift.alias("lift"))
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
+
+
+def _value_lists(values: DataFrame) -> dict[str, Column]:
+    """Each trait's values, commonest first so that they are found soonest. A value's code is its position."""
+    entry = F.struct("num_campaigns", "value")
+    entries = {name: F.collect_list(F.when(F.col("trait") == at, entry)) for at, name in enumerate(TRAITS)}
+    lists = checkpointed(values.agg(*[F.sort_array(entries[name], asc=False)["value"].alias(name) for name in TRAITS]))
+    return {name: lists.select(name).scalar() for name in TRAITS}
+
+
+def _frequent_patterns(cells: DataFrame, is_frequent: Column) -> DataFrame:
+    """The frequent patterns with their counts, each with an ``id`` and the codes of the traits that it gives."""
+    patterns = cells.sparkSession.range(0, 1, numPartitions=1).select(F.lit(_ALL_OPEN).alias("id"))
+    # One row for each cell and each pattern so far that matches it. These rows are only counted, never stored.
+    matches = cells.withColumn("id", F.lit(_ALL_OPEN))
+    for step, trait in enumerate(sorted(TRAITS, key=lambda name: name not in _MANY_VALUED)):
+        key = ["id", trait]
+        longer = matches.where(F.col(trait) != _NO_VALUE).groupBy(*key).agg(*_sums()).where(is_frequent)
+        longer = longer.withColumn("longer_id", F.row_number().over(Window.orderBy(*key)) * len(TRAITS) + step)
+        shorter = Lookup.of_stored(patterns.drop(*_COUNTS))
+        longer = Lookup.of_query(join_lookup(longer, shorter, ["id"]))
+        added = longer.table.drop("id").withColumnRenamed("longer_id", "id")
+        patterns = patterns.unionByName(added, allowMissingColumns=True)
+
+        # A cell that matches a longer pattern goes on under both ids: with the trait given, and with it left open.
+        both_ids = longer.table.select(*key, F.explode(F.array("longer_id", "id")).alias("next_id"))
+        # No key is null here, and a null-safe join would need a far larger and slower hash table for each trait.
+        matches = matches.join(F.broadcast(both_ids) if longer.fits_broadcast else both_ids, key, "left")
+        matches = matches.withColumn("id", F.coalesce("next_id", "id")).drop("next_id")
+    return patterns
