@@ -80,12 +80,22 @@ def is_fact() -> Column:
 
 
 def members_in_use(campaigns: DataFrame) -> DataFrame:
-    """From one scan: each ``dimension``'s different ``member_name`` or ``campaign_date``, and its ``num_campaigns``."""
+    """From one scan: each ``dimension``'s different ``member_name`` or ``campaign_date``, and its ``num_campaigns``.
+
+    ``num_facts`` counts those of them that have all four names.
+    """
     entries = [f"'{dimension.table}', {dimension.source}, NULL" for dimension in NAME_DIMENSIONS]
     entries.append(f"'{DATE_DIMENSION}', NULL, campaign_date")
-    stacked = campaigns.selectExpr(f"stack({len(entries)}, {', '.join(entries)})")
-    used = stacked.toDF("dimension", "member_name", "campaign_date")
-    return used.groupBy(*used.columns).agg(F.count("*").alias("num_campaigns"))
+    stacked = campaigns.select(F.expr(f"stack({len(entries)}, {', '.join(entries)})"), is_fact())
+    member = ["dimension", "member_name", "campaign_date"]
+    used = stacked.toDF(*member, "is_fact").groupBy(*member)
+    return used.agg(F.count("*").alias("num_campaigns"), F.count_if("is_fact").alias("num_facts"))
+
+
+def member_totals(members: DataFrame) -> DataFrame:
+    """The number of campaigns and of facts behind ``members_in_use``. Each dimension counts every campaign once."""
+    dates = members.where(F.col("dimension") == DATE_DIMENSION)
+    return dates.agg(*[or_zero(F.sum(name)).alias(name) for name in ("num_campaigns", "num_facts")])
 
 
 def number_members(members: DataFrame) -> DataFrame:

@@ -28,9 +28,17 @@ def _dimension_lookups(warehouse: Warehouse, tables: Tables) -> dict[str, Lookup
     return run_together(warehouse.spark, measurements)
 
 
-def write_star(campaigns: DataFrame, warehouse: Warehouse) -> Tables:
-    """New versions of the five dimensions, and of a fact table that points into them."""
-    members = checkpointed(star.number_members(star.members_in_use(campaigns)))
+def _used_members(campaigns: DataFrame) -> DataFrame:
+    """Numbering reads its input twice, so the members are kept rather than gathered from the campaigns again."""
+    return checkpointed(star.members_in_use(campaigns))
+
+
+def write_star(campaigns: DataFrame, warehouse: Warehouse, used: DataFrame | None = None) -> Tables:
+    """New versions of the five dimensions, and of a fact table that points into them.
+
+    ``used`` are the campaigns' members, if the caller has already gathered them.
+    """
+    members = checkpointed(star.number_members(_used_members(campaigns) if used is None else used))
     dimensions = {each.table: star.name_dimension(members, each) for each in star.NAME_DIMENSIONS}
     large = star.large_companies(star.name_dimension(members, star.COMPANY_DIMENSION, "num_campaigns"))
     derived = {star.DATE_DIMENSION: star.date_dimension(members), star.LARGE_COMPANIES: large}
@@ -41,7 +49,7 @@ def write_star(campaigns: DataFrame, warehouse: Warehouse) -> Tables:
 
 def _extend_dimensions(campaigns: DataFrame, warehouse: Warehouse) -> Tables:
     """The dimensions with the campaigns' new names and dates appended. No member is renumbered or removed."""
-    used = checkpointed(star.members_in_use(campaigns))
+    used = _used_members(campaigns)
     stored = {name: warehouse.read(warehouse.published(name)) for name in (*star.STAR_KEYS, star.LARGE_COMPANIES)}
     names = checkpointed(star.new_members(used, stored))
     added = {each.table: star.name_dimension(names, each) for each in star.NAME_DIMENSIONS}
@@ -67,8 +75,8 @@ def publish_changes(changes: loads.CampaignChanges, warehouse: Warehouse) -> Non
     tables[star.FACT] = warehouse.merge(star.FACT, facts, ["campaign_id"])
 
     touched = among(changes.rows, ["campaign_id"])
-    stored = {name: warehouse.read(tables[name]) for name in star.STAR_KEYS}
-    stored[star.FACT] = warehouse.read(tables[star.FACT], touched)
+    stored = {name: warehouse.read(tables[name]) for name in star.STAR_KEYS if name != star.FACT}
+    stored[star.FACT] = warehouse.read_changed(tables[star.FACT], touched)
     replaced = warehouse.read(warehouse.published(loads.CAMPAIGN_TABLE), touched).where(~star.is_fact())
     checks = {"keys": partial(verify_keys, stored, star.STAR_KEYS), "now": nameless.count, "before": replaced.count}
     outcomes = run_together(warehouse.spark, checks)
@@ -76,15 +84,11 @@ def publish_changes(changes: loads.CampaignChanges, warehouse: Warehouse) -> Non
     warehouse.publish(changes.tables | tables, campaigns_without_fact=lost)
 
 
-def _verify_and_publish(campaigns: DataFrame, tables: Tables, warehouse: Warehouse) -> None:
+def _verify_and_publish(tables: Tables, warehouse: Warehouse, n_campaigns: int, n_facts: int) -> None:
     keys = {name: declared for name, declared in (loads.CAMPAIGN_KEYS | star.STAR_KEYS).items() if name in tables}
-    stored = {name: warehouse.read(tables[name]) for name in keys}
-    outcomes = run_together(
-        warehouse.spark,
-        {"keys": partial(verify_keys, stored, keys), "campaigns": campaigns.count, "facts": stored[star.FACT].count},
-    )
-    lost = outcomes["campaigns"] - outcomes["facts"]
-    log.info("a missing name kept %d of %d campaigns out of the fact table", lost, outcomes["campaigns"])
+    verify_keys({name: warehouse.read(tables[name]) for name in keys}, keys)
+    lost = n_campaigns - n_facts
+    log.info("a missing name kept %d of %d campaigns out of the fact table", lost, n_campaigns)
     warehouse.publish(tables, REPORTING_VIEWS, campaigns_without_fact=lost)
 
 
@@ -93,7 +97,9 @@ def build_star_schema(campaigns: DataFrame, warehouse: Warehouse) -> None:
 
     The number of campaigns that a null name kept out is logged, and kept as the note ``campaigns_without_fact``.
     """
-    _verify_and_publish(campaigns, write_star(campaigns, warehouse), warehouse)
+    used = _used_members(campaigns)
+    n_campaigns, n_facts = star.member_totals(used).first()
+    _verify_and_publish(write_star(campaigns, warehouse, used), warehouse, n_campaigns, n_facts)
 
 
 def named_facts(warehouse: Warehouse) -> DataFrame:
@@ -121,5 +127,5 @@ def refresh_warehouse(spark: SparkSession, source_folder: str, location: str, da
     tables |= warehouse.resume("campaigns", source, partial(loads.write_campaigns, staged, warehouse))
     campaigns = warehouse.read(tables[loads.CAMPAIGN_TABLE])
     tables |= warehouse.resume("star", source, partial(write_star, campaigns, warehouse))
-    _verify_and_publish(campaigns, tables, warehouse)
+    _verify_and_publish(tables, warehouse, campaigns.count(), warehouse.read(tables[star.FACT]).count())
     return relation_sizes(warehouse, [loads.STAGING, loads.CAMPAIGN_TABLE, *star.STAR_KEYS, *REPORTING_VIEWS])

@@ -150,7 +150,8 @@ def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = maintenance.write_upserted(read_table(spark, data_dir, "campaign_updates"), warehouse)
     star_schema.publish_changes(changes, warehouse)
 
-    revised = warehouse.table(loads.CAMPAIGN_TABLE).select("campaign_id", "last_update_id").dropna()
+    changed = warehouse.read_changed(warehouse.published(loads.CAMPAIGN_TABLE))
+    revised = changed.select("campaign_id", "last_update_id").dropna()
     return star_schema.named_facts(warehouse).drop("duration_days", "ctr").join(revised, "campaign_id", "left")
 
 

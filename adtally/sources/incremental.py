@@ -95,6 +95,15 @@ class IncrementalStore(TableStore):
             base = join_null_safe(base, changes.select(*files.key), files.key, "left_anti")
         return base.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, RELEASE))
 
+    def read_changed(self, files: TableFiles, restrict: Restriction = _everything) -> DataFrame:
+        """Like ``read``, but only the rows that the version's layers add or replace, so its base is not scanned.
+
+        A version without layers is read whole, because the latest changes may have been folded into its base.
+        """
+        if not files.layers:
+            return self.read(files, restrict)
+        return self._changes(files, restrict).where(~F.col(DELETED)).drop(DELETED, RELEASE)
+
     def rows_so_far(self, name: str, like: DataFrame, restrict: Restriction = _everything) -> DataFrame:
         """The published rows that ``restrict`` keeps; before the first release, none with the columns of ``like``."""
         return self.read(self.tables[name], restrict) if name in self.tables else like.where(F.lit(False))
