@@ -17,7 +17,7 @@ from adtally.scaling.concurrency import run_together
 from adtally.scaling.sieve import Sieve
 from adtally.scaling.windows import SlicedWindow, after, before
 from adtally.schemas import CAMPAIGN_COLUMNS
-from adtally.sources.incremental import DELETED, IncrementalStore, among
+from adtally.sources.incremental import ADDED, DELETED, IncrementalStore, among
 from adtally.sources.scratch import checkpointed
 
 VERSIONS = "campaign_versions"
@@ -89,5 +89,6 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     known, added = Sieve.of_stored(old.select(*_VERSION_KEY)).split(new)
     was, now = (rows.select(*_VERSION_KEY, F.struct("*").alias(name)) for name, rows in (("was", old), ("now", known)))
     differing = was.join(now, list(_VERSION_KEY), "full").where("NOT was <=> now")
-    changes = differing.select(F.coalesce("now", "was").alias("row"), F.isnull("now").alias(DELETED))
-    return changes.select("row.*", DELETED).unionByName(added.withColumn(DELETED, F.lit(False)))
+    changes = differing.withColumns({"row": F.coalesce("now", "was"), DELETED: F.isnull("now"), ADDED: F.isnull("was")})
+    added = added.withColumns({DELETED: F.lit(False), ADDED: F.lit(True)})
+    return changes.select("row.*", DELETED, ADDED).unionByName(added)

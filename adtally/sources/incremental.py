@@ -24,6 +24,8 @@ MAX_LAYERS = 16
 # The flag by which a change row removes its key, and the release that wrote the row.
 DELETED = "_deleted"
 RELEASE = "_release"
+# The optional flag by which a change row vouches that the table lacks its key, so that readers need not look for it.
+ADDED = "_added"
 
 Restriction = Callable[[DataFrame], DataFrame]
 
@@ -69,13 +71,15 @@ class IncrementalStore(TableStore):
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if name not in self.tables:
-            return self.write(name, changes.where(~F.col(DELETED)).drop(DELETED), order=order)
+            return self.write(name, changes.where(~F.col(DELETED)).drop(DELETED, ADDED), order=order)
 
         current = self.tables[name]
         base = self.read_folder(current)
         changes = changes.withColumns({c: F.col(c).cast(dtype) for c, dtype in base.dtypes if c in changes.columns})
-        layer = self.write(name, changes.withColumn(RELEASE, F.lit(self.release + 1).cast("bigint")), order=order)
-        schema = schema_text(base.unionByName(changes.drop(DELETED), allowMissingColumns=True).schema)
+        stamped = changes.withColumn(RELEASE, F.lit(self.release + 1).cast("bigint"))
+        # Added rows lie in pages of their own, which a scan for the other keys skips.
+        layer = self.write(name, stamped, order=[ADDED, *order] if order and ADDED in changes.columns else order)
+        schema = schema_text(base.unionByName(changes.drop(DELETED, ADDED), allowMissingColumns=True).schema)
         files = replace(current, schema=schema, layers=(*current.layers, layer.folder), key=tuple(key))
         return self._folded(name, files, order) if len(files.layers) > MAX_LAYERS else files
 
@@ -114,9 +118,15 @@ class IncrementalStore(TableStore):
     def _changed_keys(self, files: TableFiles) -> Lookup:
         return Lookup.of_stored(self._layers(files).select(*files.key))
 
+    def _replaced_keys(self, files: TableFiles) -> DataFrame:
+        """The changed keys that may be in the base. Rows without the flag, as in a folded layer, all count."""
+        layers = self.spark.read.schema(f"{files.schema}, {ADDED} boolean").parquet(*map(self.path, files.layers))
+        return layers.where(F.col(ADDED).isNull() | ~F.col(ADDED)).select(*files.key)
+
     def _unchanged(self, base: DataFrame, files: TableFiles) -> DataFrame:
         """The base rows that no layer replaces or removes. Only those that may have changed are ever shuffled."""
-        changed = self._changed_keys(files)
+        # Sized by all changed keys: a large batch stays with the sieve, which needs less memory than a broadcast.
+        changed = Lookup(self._replaced_keys(files), self._changed_keys(files).size)
         if changed.fits_broadcast:
             return join_lookup(base, changed, files.key, "left_anti")
         doubtful, untouched = Sieve.of_stored(changed.table).split(base)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from adtally.operators import star
 from adtally.operators.constraints import ConstraintError
-from adtally.plans import maintenance, star_schema
+from adtally.plans import history, maintenance, star_schema
 from adtally.queries import warehouse as queries
 from adtally.sources import incremental
-from adtally.sources.incremental import DELETED, IncrementalStore
+from adtally.sources.incremental import ADDED, DELETED, IncrementalStore
+from adtally.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, campaign, frame, tuples, update, write_data_folder
 from tests.test_incremental_jobs import built_warehouse
 
@@ -82,3 +83,31 @@ def test_a_revised_fact_with_a_broken_key_is_not_published(spark, tmp_path, monk
     with pytest.raises(ConstraintError, match="99 is missing"):
         star_schema.publish_changes(changes, warehouse)
     assert warehouse.release == release
+
+
+def test_reading_a_history_does_not_look_for_added_versions_among_the_stored(spark, tmp_path, either_join):
+    store = IncrementalStore(spark, str(tmp_path))
+    history.start_history(frame(spark, "campaigns", map(campaign, [None, 1, 1, 2, 2])), store)
+    updates = [update(n, n, 1, roi=3 + n % 2) for n in range(20_000)]
+    history.merge_history(frame(spark, "campaign_updates", updates), store)
+
+    # The layer is measured and read once. Every other scan of it needs only its first page.
+    with reading_at_most(spark, 50_000):
+        found = store.table(history.VERSIONS).select("campaign_id", "version", "is_current").collect()
+    first = [(None, 1, True), (1, 1, False), (1, 1, False), (2, 1, True), (2, 1, True)]
+    assert_same_rows(found, first + [(1, version, version == 20_001) for version in range(2, 20_002)])
+
+
+def test_a_key_that_is_removed_and_added_again_hides_its_first_row(spark, tmp_path, monkeypatch, either_join):
+    monkeypatch.setattr(incremental, "MAX_LAYERS", 2)
+    store = Warehouse(spark, str(tmp_path))
+    store.replace("items", spark.range(20_000).selectExpr("nullif(id, 0) AS id", "'old' AS state"))
+    removed = [(key, "old", True, False) for key in (None, 1)]
+    added = [(key, "new", False, True) for key in (None, 1)]
+    again = [(None, "new"), (1, "new"), (2, "old")]
+    for changes, layers, expected in ((removed, 1, [(2, "old")]), (added, 2, again), ([], 1, again)):
+        layer = spark.createDataFrame(changes, f"id bigint, state string, {DELETED} boolean, {ADDED} boolean")
+        store.publish({"items": store.merge("items", layer, ["id"], ["id"])})
+        assert len(store.published("items").layers) == layers
+        for rows in (store.read(store.published("items")), store.table("items")):
+            assert_same_rows(rows.where("id IS NULL OR id < 3"), expected)
